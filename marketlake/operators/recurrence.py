@@ -1,0 +1,104 @@
+"""Calculations in which each row's result depends on the result of the row before.
+
+SQL windows can't express these, so a small function walks each slice of a :class:`Timeline` inside
+a task. Slices of a cut series still run side by side: each first starts from a guess, and is run
+again for as long as the slice before it ends in another state than the one it started from. That
+ends in exactly the sequential result. Smoothing and thinning forget where they started within a few
+hundred rows, so the second pass is normally the last.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from marketlake.operators.timeline import SLICE, TICK, Timeline
+from marketlake.sources.scratch import materialize
+
+# Takes the sorted rows of a slice and the state before them, which is None at the start of a series.
+# Returns one value per row and the state after them. States are plain JSON values. A step must be a
+# closure that calls nothing from this package, so that executors can run it without having it installed.
+Step = Callable[[pa.Table, object], tuple[pa.Array, object]]
+
+# A state in JSON for each slice, which is named by the keys of its series and its number.
+States = dict[tuple, str]
+_NO_STATE = "null"
+
+
+def walk(rows: DataFrame, timeline: Timeline, step: Step, output: StructField) -> DataFrame:
+    """Run ``step`` along each series and add what it returns as the column ``output``."""
+    timeline = timeline.balanced_for(rows)
+    sliced = timeline.with_slices(rows.withColumn(TICK, F.expr(timeline.tick))).drop(TICK)
+    starts: States = {}
+    if timeline.is_cut:
+        sliced = materialize(sliced)
+        starts = _settle_starts(sliced.where(timeline.in_cut_series()), timeline, step)
+    run, name = _runner(timeline, step, starts), output.name
+
+    def add_output(key, table):
+        ordered, values, _ = run(key, table)
+        # Instants arrive labelled with the session's time zone, but must go back labelled as UTC.
+        in_utc = pa.timestamp("us", "UTC")
+        fields = [field.with_type(in_utc) if getattr(field.type, "tz", None) else field for field in ordered.schema]
+        return ordered.cast(pa.schema(fields)).append_column(name, values)
+
+    walked = sliced.groupBy(*timeline.slice_keys).applyInArrow(add_output, _nullable([*sliced.schema, output]))
+    return walked.drop(SLICE)
+
+
+def _settle_starts(rows: DataFrame, timeline: Timeline, step: Step) -> States:
+    """The true state at the start of each slice. One short text per slice is collected."""
+    starts: States = {}
+    ends = _end_states(rows, timeline, step, starts)
+    while corrections := _wrong_starts(starts, ends):
+        starts |= corrections
+        numbers = ", ".join(str(name[-1]) for name in corrections)
+        ends |= _end_states(rows.where(f"{SLICE} IN ({numbers})"), timeline, step, starts)
+    return starts
+
+
+def _wrong_starts(starts: States, ends: States) -> States:
+    """Better starting states for the slices that don't continue the slice before them."""
+    corrections = {}
+    for _, slices in groupby(sorted(ends), key=lambda name: name[:-1]):
+        state = _NO_STATE
+        for name in slices:
+            started_from = starts.get(name, _NO_STATE)
+            if started_from != state:
+                corrections[name] = state
+            # A slice that left its state alone will probably hand on the corrected one as well.
+            if ends[name] != started_from:
+                state = ends[name]
+    return corrections
+
+
+def _end_states(rows: DataFrame, timeline: Timeline, step: Step, starts: States) -> States:
+    run, slice_keys = _runner(timeline, step, starts), list(timeline.slice_keys)
+
+    def end_state(key, table):
+        _, _, state = run(key, table)
+        return table.select(slice_keys).slice(0, 1).append_column("state", pa.array([json.dumps(state)]))
+
+    schema = _nullable([*rows.select(*slice_keys).schema, StructField("state", StringType())])
+    return {row[:-1]: row.state for row in rows.groupBy(*slice_keys).applyInArrow(end_state, schema).collect()}
+
+
+def _runner(timeline: Timeline, step: Step, starts: States) -> Callable:
+    order = [(name, "ascending") for name in timeline.order]
+
+    def run(key, table):
+        ordered = table.sort_by(order)
+        start = starts.get(tuple(part.as_py() for part in key), _NO_STATE)
+        return ordered, *step(ordered, json.loads(start))
+
+    return run
+
+
+def _nullable(fields: list[StructField]) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in fields])
