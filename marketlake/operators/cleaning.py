@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite, is_finite
+from marketlake.functions.times import parse_stamp
 from marketlake.operators.parsing import LINEAGE
 from marketlake.operators.relational import first_per_key
 
@@ -52,7 +53,7 @@ def clean_snapshots(market: DataFrame, also_keep: Sequence[str] = ()) -> DataFra
     """One typed snapshot per coin and poll that has a price."""
     rows = priced_snapshots(market)
     # The date follows from the stamp. As part of the key, filters on it reach the scan.
-    key = [*SNAPSHOT_KEY, "ingestion_date"]
+    key = [*_time_first(SNAPSHOT_KEY), "ingestion_date"]
     precedence = first_loaded(rows)
     unique = first_per_key(rows, key, precedence) if precedence else rows.dropDuplicates(key)
     return unique.select(*SNAPSHOT_COLUMNS, *also_keep)
@@ -65,7 +66,7 @@ def candle_versions(candles: DataFrame) -> DataFrame:
 
 def current_candles(candles: DataFrame) -> DataFrame:
     """The newest usable version of each candle, for all pairs and intervals."""
-    return first_per_key(candle_versions(candles), CANDLE_KEY, newest_poll_first(candles))
+    return first_per_key(candle_versions(candles), _time_first(CANDLE_KEY), newest_poll_first(candles))
 
 
 def clean_candles(candles: DataFrame, pair_map: DataFrame, interval: str = HOURLY) -> DataFrame:
@@ -82,7 +83,7 @@ def observation_versions(macro: DataFrame) -> DataFrame:
 
 def current_observations(macro: DataFrame) -> DataFrame:
     """The newest version of each macro observation that has a value, with all its columns."""
-    return first_per_key(observation_versions(macro), OBSERVATION_KEY, newest_poll_first(macro))
+    return first_per_key(observation_versions(macro), _time_first(OBSERVATION_KEY), newest_poll_first(macro))
 
 
 def clean_observations(macro: DataFrame) -> DataFrame:
@@ -92,12 +93,21 @@ def clean_observations(macro: DataFrame) -> DataFrame:
 
 def final_labels(labels: DataFrame) -> DataFrame:
     """The last decided verdict on each snapshot, as ``label``."""
-    decided = labels.where("is_anomaly IS NOT NULL")
-    decided = decided.withColumn("ingested_at", F.col("ingested_at").try_cast("timestamp"))
-    last = first_per_key(decided, SNAPSHOT_KEY, [F.desc("labeled_at"), F.desc("label_id")])
+    decided = labels.where("is_anomaly IS NOT NULL").withColumn("ingested_at", _stamp_of(labels))
+    last = first_per_key(decided, _time_first(SNAPSHOT_KEY), [F.desc("labeled_at"), F.desc("label_id")])
     return last.select(*SNAPSHOT_KEY, F.col("is_anomaly").alias("label"))
 
 
+def _time_first(key: Sequence[str]) -> Sequence[str]:
+    """Keys end with their time, but Spark sorts fastest when the first column tells most rows apart."""
+    return key[::-1]
+
+
+def _stamp_of(rows: DataFrame) -> Column:
+    stamp = F.col("ingested_at")
+    return parse_stamp(stamp) if ("ingested_at", "string") in rows.dtypes else stamp
+
+
 def _having(rows: DataFrame, measure: str) -> DataFrame:
     return rows.where(is_finite(F.col(measure)))
 
@@ -105,7 +115,7 @@ def _having(rows: DataFrame, measure: str) -> DataFrame:
 def _typed(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     return rows.withColumns(
         {
-            "ingested_at": F.expr("try_cast(ingested_at AS timestamp)"),
+            "ingested_at": _stamp_of(rows),
             "ingestion_date": F.expr("try_cast(ingestion_date AS date)"),
             **{name: finite(F.col(name)) for name in measures},
         }

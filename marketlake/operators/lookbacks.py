@@ -166,7 +166,9 @@ def look_back(rows: DataFrame, timeline: Timeline, *lookbacks: Lookback) -> Data
             guests.append(_rows_before_slices(cut, timeline, row_windows))
         work = union_all([work, *guests])
 
-    work = work.repartition(*timeline.slice_keys)
+    # A radix sort on one number is cheap, and it leaves the windows' own sorts next to nothing to do.
+    rough_order = timeline.position().desc() if means else timeline.position()
+    work = work.repartition(*timeline.slice_keys).sortWithinPartitions(rough_order)
     for number, mean in means.items():
         work = mean.apply(work, timeline, number).where(f"{_GUEST_OF} != {number}")
     if running:

@@ -75,7 +75,7 @@ class Timeline:
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(step / slice_rows, seed=0).withColumn(TICK, F.expr(self.tick))
         series = Window.partitionBy("series")
-        ranked = sample.select(F.xxhash64(*self.keys).alias("series"), self._position().alias("position")).select(
+        ranked = sample.select(F.xxhash64(*self.keys).alias("series"), self.position().alias("position")).select(
             "*",
             (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
             F.count("*").over(series).alias("size"),
@@ -108,11 +108,12 @@ class Timeline:
             return rows
         splits = [-math.inf, *sorted(self.cuts.positions), math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-        bucketed = bucketizer.transform(rows.withColumn("_position", self._position()))
+        bucketed = bucketizer.transform(rows.withColumn("_position", self.position()))
         number = F.when(self.in_cut_series(), F.col("_bucket").cast("int")).otherwise(0)
         return bucketed.withColumn(SLICE, number).drop("_position", "_bucket")
 
-    def _position(self) -> Column:
+    def position(self) -> Column:
+        """Where a row with a ``TICK`` column lies on the axis that all series share."""
         lane = F.pmod(F.xxhash64(*self.keys), F.lit(_LANES))
         return lane * _LANE_SECONDS + F.col(TICK) / self.ticks_per_second
 

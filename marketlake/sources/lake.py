@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from marketlake.session import apply_defaults
 from marketlake.sources import files
-from marketlake.sources.scratch import scratch_root
+from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.table import Table
 
 _LAYERS = ("bronze", "silver", "gold")
@@ -53,8 +53,8 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the session's checkpoint folder."""
-        return cls(spark, files.new_folder(spark, scratch_root(spark), "lake"), f"lake_{uuid.uuid4().hex[:12]}_")
+        """A new, empty lake in the session's checkpoint folder, which lasts until the application ends."""
+        return cls(spark, scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}_")
 
     def bronze(self, feed: str) -> Table:
         """Every row that was ever loaded from a feed."""
