@@ -1,8 +1,9 @@
-"""Windows that look back along a :class:`Timeline`, exactly, in one shuffle and in linear time.
+"""Windows that look back along a :class:`Timeline`, with one shuffle, one sort and linear work.
 
-Each slice of a series is worked on alone. Whatever it must know about other slices is summed up
-beforehand and sent along as a few *guest* rows, which take part in the window and are then dropped.
-The only step that sees a whole series works on those summaries, a handful of rows per slice.
+Each slice of a series is worked on alone. Whatever it must know about the slices before it is summed
+up beforehand and sent along as *guest* rows, which sort ahead of its own rows, take part in the
+windows and are then dropped. A guest is null in every column but those of the lookback it serves.
+The only steps that see a whole cut series work on summaries, a handful of rows per slice.
 """
 
 from __future__ import annotations
@@ -16,80 +17,93 @@ from pyspark.sql import functions as F
 from marketlake.operators.relational import first_per_key, union_all
 from marketlake.operators.timeline import SLICE, TICK, Timeline
 
-# Says whom a row serves: 0 for the caller's own rows, else the number of a lookback.
-_GUEST_OF = "_guest_of"
-_OWN = 0
-_ALL_ROW_WINDOWS = -1
+_IS_OWN = "_is_own"
+_EXPIRES_IN = "_expires_in"
 _BEFORE_ALL_TICKS = -(2**62)
 
 
-@dataclass(frozen=True, eq=False)
-class TrailingMean:
+class Lookback:
+    """What :func:`look_back` asks of a calculation, in this order. Each step is optional."""
+
+    outputs: Sequence[str]
+
+    def inputs(self) -> dict[str, Column]:
+        """Helper columns to add to every row."""
+        return {}
+
+    def guests(self, rows: DataFrame, timeline: Timeline) -> list[DataFrame]:
+        """The guests that each slice needs, made from the rows of the series that are cut."""
+        return []
+
+    def over_rows(self, rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        """Add the columns whose frames are counted in rows."""
+        return rows
+
+    def over_ticks(self, rows: DataFrame, by_tick: WindowSpec) -> DataFrame:
+        """Add the columns whose frames are measured in ticks."""
+        return rows
+
+
+class TrailingMean(Lookback):
     """The mean of the non-null ``value`` over the ticks from ``span`` before a row's to the row's own.
 
     ``weight`` is for rows that stand in for several: ``value`` is then their sum, and ``weight`` their number.
 
-    Spark would add up the whole frame again for every row. Instead, time is divided into periods of
-    one span, and each value is echoed one span later. A frame is then the values of its period so far
-    plus the echoes still to come in it: two running sums. Nothing is ever subtracted, so a huge value
-    leaves no rounding error behind and a frame of zeros is exactly zero.
+    Spark adds up a sliding frame anew for every row, which takes quadratic time. Here a frame is the
+    running sum so far minus the running sum of what has expired. Both sums are compensated for rounding,
+    so a huge value doesn't blur the frames after it, and a frame of zeros is exactly zero.
     """
 
-    name: str
-    value: Column
-    span: int
-    weight: Column | None = None
-
-    @property
-    def parts(self) -> tuple[str, str]:
-        return f"{self.name}_sum", f"{self.name}_count"
+    def __init__(self, name: str, value: Column, span: int, weight: Column | None = None):
+        self.name, self.span, self.outputs = name, span, [name]
+        self._total, self._count, self._carried = f"{name}_total", f"{name}_count", f"{name}_carried"
+        self._inputs = {self._total: value, self._count: value.isNotNull().cast("long") if weight is None else weight}
 
     def inputs(self) -> dict[str, Column]:
-        weight = self.value.isNotNull().cast("long") if self.weight is None else self.weight
-        return dict(zip(self.parts, (self.value, weight)))
-
-    def guests(self, rows: DataFrame, timeline: Timeline, number: int) -> DataFrame:
-        """One echo at the very end of each slice's share of a period, worth what other slices add to it."""
-        is_own = F.col(_GUEST_OF) == _OWN
-        totals = (
-            rows.where(F.col(_GUEST_OF).isin(_OWN, number))
-            .groupBy(*timeline.slice_keys, self._period_start().alias("_period"))
-            .agg(
-                *[F.sum(F.when(is_own, F.col(part))).alias(f"{part}_own") for part in self.parts],
-                *[F.sum(F.when(~is_own, F.col(part))).alias(f"{part}_echo") for part in self.parts],
-            )
-        )
-        period = Window.partitionBy(*timeline.keys, "_period")
-        earlier = period.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        later = period.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        return totals.select(
-            *timeline.slice_keys,
-            (F.col("_period") + (self.span - 1)).alias(TICK),
-            F.lit(number).alias(_GUEST_OF),
-            *[
-                _add(F.sum(f"{part}_own").over(earlier), F.sum(f"{part}_echo").over(later)).alias(part)
-                for part in self.parts
-            ],
+        return self._inputs
+
+    def guests(self, rows: DataFrame, timeline: Timeline) -> list[DataFrame]:
+        """The earlier ticks that expire during a slice, one by one, and the sum of those that outlast it."""
+        sums = [F.sum(name).alias(name) for name in self._inputs]
+        ticks = timeline.with_slice_at(rows.groupBy(*timeline.slice_keys, TICK).agg(*sums), _EXPIRES_IN, self.span + 1)
+        # Choosing by explode, which stays above the shuffle, lets both kinds of guests share that shuffle.
+        later_slice = F.explode(F.expr(f"if({_EXPIRES_IN} > {SLICE}, array({_EXPIRES_IN}), array())"))
+        expiring = ticks.select(*timeline.keys, later_slice.alias(SLICE), TICK, *self._inputs)
+        return [expiring, self._outlasting(ticks.groupBy(*timeline.slice_keys, _EXPIRES_IN).agg(*sums), timeline)]
+
+    def over_rows(self, rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return _with_rounding_loss(rows, self._total, in_order)
+
+    def over_ticks(self, rows: DataFrame, by_tick: WindowSpec) -> DataFrame:
+        expired = by_tick.rangeBetween(Window.unboundedPreceding, -self.span - 1)
+        total, loss, count = (
+            F.zeroifnull(running.over(by_tick)) - F.zeroifnull(running.over(expired))
+            for running in map(F.sum, (self._total, f"{self._total}_loss", self._count))
         )
-
-    def apply(self, rows: DataFrame, timeline: Timeline, number: int) -> DataFrame:
-        period = Window.partitionBy(*timeline.slice_keys, "_period")
-        so_far, to_come = period.orderBy(TICK), period.orderBy(F.desc(TICK))
-        total, count = (
-            _add(
-                F.expr(f"sum(if({_GUEST_OF} = {number}, {part}, null))").over(to_come),
-                F.expr(f"sum(if({_GUEST_OF} = {_OWN}, {part}, null))").over(so_far),
-            )
-            for part in self.parts
+        if self._carried in rows.columns:
+            total += F.zeroifnull(F.max(f"{self._carried}.total").over(by_tick))
+            count += F.zeroifnull(F.max(f"{self._carried}.count").over(by_tick))
+        return rows.withColumn(self.name, F.nanvl(F.try_divide(total + loss, count), F.lit(None)))
+
+    def _outlasting(self, stretches: DataFrame, timeline: Timeline) -> DataFrame:
+        """From the sums by slice of origin and of expiry, what is in every frame of each slice.
+
+        Slice ``n`` takes two steps: ``2n - 1`` lets earlier values go, and ``2n`` takes in its own.
+        """
+        steps = f"stack(2, 2 * {SLICE}, 1, greatest(2 * {SLICE}, 2 * {_EXPIRES_IN} - 1), -1) AS (step, sign)"
+        changes = stretches.selectExpr("*", steps).withColumn("change", F.expr(f"sign * {self._total}"))
+        by_step = Window.partitionBy(*timeline.keys).orderBy("step")
+        total, loss, count, nonzero = (
+            F.sum(F.expr(term)).over(by_step.rangeBetween(Window.unboundedPreceding, -1))
+            for term in ("change", "change_loss", f"sign * {self._count}", "if(change != 0, sign, 0)")
         )
-        return rows.withColumn("_period", self._period_start()).withColumn(self.name, F.try_divide(total, count))
-
-    def _period_start(self) -> Column:
-        return F.expr(f"{TICK} - pmod({TICK}, {self.span})")
+        carried = F.struct(F.when(nonzero > 0, total + loss).alias("total"), count.alias("count"))
+        balances = _with_rounding_loss(changes, "change", by_step).withColumn(self._carried, carried).where("sign = 1")
+        return balances.select(*timeline.slice_keys, F.lit(_BEFORE_ALL_TICKS).alias(TICK), self._carried)
 
 
 @dataclass(frozen=True, eq=False)
-class Running:
+class Running(Lookback):
     """For each named value, its maximum or sum over all earlier rows of the series.
 
     The maximum of a struct that starts with a time is the latest value, which makes this an as-of
@@ -100,34 +114,36 @@ class Running:
     combine: Callable[[str], Column] = F.max
     skip_same_tick: bool = False
 
+    @property
+    def outputs(self) -> list[str]:
+        return list(self.values)
+
     def inputs(self) -> dict[str, Column]:
         return {f"{name}_input": value for name, value in self.values.items()}
 
-    def guests(self, rows: DataFrame, timeline: Timeline, number: int) -> DataFrame:
+    def guests(self, rows: DataFrame, timeline: Timeline) -> list[DataFrame]:
         """One row ahead of each slice that holds the result for all slices before it."""
-        columns = list(self.inputs())
-        totals = _own(rows).groupBy(*timeline.slice_keys).agg(*[self.combine(name).alias(name) for name in columns])
+        totals = rows.groupBy(*timeline.slice_keys).agg(*[self.combine(name).alias(name) for name in self.inputs()])
         earlier = Window.partitionBy(*timeline.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        return totals.select(
-            *timeline.slice_keys,
-            F.lit(_BEFORE_ALL_TICKS).alias(TICK),
-            F.lit(number).alias(_GUEST_OF),
-            *[self.combine(name).over(earlier).alias(name) for name in columns],
-        )
+        so_far = [self.combine(name).over(earlier).alias(name) for name in self.inputs()]
+        return [totals.select(*timeline.slice_keys, F.lit(_BEFORE_ALL_TICKS).alias(TICK), *so_far)]
+
+    def over_rows(self, rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows if self.skip_same_tick else self._over(rows, in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    def apply(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
-        if self.skip_same_tick:
-            earlier = Window.partitionBy(*timeline.slice_keys).orderBy(TICK).rangeBetween(Window.unboundedPreceding, -1)
-        else:
-            earlier = _in_order(timeline).rowsBetween(Window.unboundedPreceding, -1)
+    def over_ticks(self, rows: DataFrame, by_tick: WindowSpec) -> DataFrame:
+        return self._over(rows, by_tick.rangeBetween(Window.unboundedPreceding, -1)) if self.skip_same_tick else rows
+
+    def _over(self, rows: DataFrame, earlier: WindowSpec) -> DataFrame:
         return rows.withColumns({name: self.combine(f"{name}_input").over(earlier) for name in self.values})
 
 
 @dataclass(frozen=True, eq=False)
-class RowWindow:
+class RowWindow(Lookback):
     """Any calculation that reads ``columns`` of at most ``depth`` earlier rows, however old they are.
 
-    ``compute`` gets the rows and an ordered window, and returns the rows with ``outputs`` added.
+    ``compute`` gets the rows and an ordered window, and returns the rows with ``outputs`` added. It
+    must treat a row of nulls ahead of a series like no row.
     """
 
     depth: int
@@ -135,6 +151,9 @@ class RowWindow:
     outputs: Sequence[str]
     compute: Callable[[DataFrame, WindowSpec], DataFrame]
 
+    def over_rows(self, rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return self.compute(rows, in_order)
+
 
 def previous(**columns: str) -> RowWindow:
     """Values of the row before, as in ``previous(last_price="current_price")``."""
@@ -145,46 +164,27 @@ def previous(**columns: str) -> RowWindow:
     return RowWindow(1, list(columns.values()), list(columns), compute)
 
 
-Lookback = TrailingMean | Running | RowWindow
-
-
 def look_back(rows: DataFrame, timeline: Timeline, *lookbacks: Lookback) -> DataFrame:
-    """Add the columns of all lookbacks to the rows."""
-    numbered = list(enumerate(lookbacks, start=1))
-    means = {number: item for number, item in numbered if isinstance(item, TrailingMean)}
-    running = {number: item for number, item in numbered if isinstance(item, Running)}
-    row_windows = [item for item in lookbacks if isinstance(item, RowWindow)]
-    timeline = timeline.balanced_for(rows).with_room_for(mean.span for mean in means.values())
+    """Add the outputs of all lookbacks to the rows."""
+    spans = [item.span for item in lookbacks if isinstance(item, TrailingMean)]
+    timeline = timeline.balanced_for(rows).with_room_for(spans)
 
-    inputs = {name: value for item in (*means.values(), *running.values()) for name, value in item.inputs().items()}
-    work = rows.withColumns({TICK: F.expr(timeline.tick), **inputs})
-    work = timeline.with_slices(_with_echoes(work, timeline, means))
+    inputs = {name: value for item in lookbacks for name, value in item.inputs().items()}
+    work = timeline.with_slices(rows.withColumns({_IS_OWN: F.lit(True), **inputs}))
     if timeline.is_cut:
-        cut = work.where(timeline.in_cut_series())
-        guests = [item.guests(cut, timeline, number) for number, item in (means | running).items()]
-        if row_windows:
-            guests.append(_rows_before_slices(cut, timeline, row_windows))
-        work = union_all([work, *guests])
-
-    # A radix sort on one number is cheap, and it leaves the windows' own sorts next to nothing to do.
-    rough_order = timeline.position().desc() if means else timeline.position()
-    work = work.repartition(*timeline.slice_keys).sortWithinPartitions(rough_order)
-    for number, mean in means.items():
-        work = mean.apply(work, timeline, number).where(f"{_GUEST_OF} != {number}")
-    if running:
-        # One sort in the full order serves the windows by tick and those by row alike.
-        work = work.sortWithinPartitions(*timeline.slice_keys, TICK, *timeline.order)
-    for number, item in running.items():
-        work = item.apply(work, timeline).where(f"{_GUEST_OF} != {number}")
-    for item in row_windows:
-        work = item.compute(work, _in_order(timeline))
-
-    added = [
-        *(mean.name for mean in means.values()),
-        *(name for item in running.values() for name in item.values),
-        *(name for item in row_windows for name in item.outputs),
-    ]
-    return _own(work).select(*dict.fromkeys([*rows.columns, *added]))
+        work = union_all([work, *_guests(work.where(timeline.in_cut_series()), timeline, lookbacks)])
+
+    # A radix sort on one number is cheap, and it leaves the windows' own sort next to nothing to do.
+    work = work.repartition(*timeline.slice_keys).sortWithinPartitions(timeline.position())
+    slices = Window.partitionBy(*timeline.slice_keys)
+    in_order, by_tick = slices.orderBy(TICK, *timeline.order), slices.orderBy(TICK)
+    for item in lookbacks:
+        work = item.over_rows(work, in_order)
+    for item in lookbacks:
+        work = item.over_ticks(work, by_tick)
+
+    outputs = [name for item in lookbacks for name in item.outputs if name not in rows.columns]
+    return work.where(_IS_OWN).select(*rows.columns, *outputs)
 
 
 def attach_latest(rows: DataFrame, updates: DataFrame, timeline: Timeline) -> DataFrame:
@@ -198,50 +198,38 @@ def attach_latest(rows: DataFrame, updates: DataFrame, timeline: Timeline) -> Da
     return look_back(both, timeline.then_by("_asks"), Running(values)).where("_asks").drop("_asks")
 
 
-def _with_echoes(rows: DataFrame, timeline: Timeline, means: Mapping[int, TrailingMean]) -> DataFrame:
-    """Repeat each row one span later for every mean, empty but for what that mean adds up."""
-    if not means:
-        return rows.withColumn(_GUEST_OF, F.lit(_OWN))
-    echoed_for = {part: number for number, mean in means.items() for part in mean.parts}
-    delay = " ".join(f"WHEN {number} THEN {mean.span}L" for number, mean in means.items())
-    return rows.withColumn(_GUEST_OF, F.explode(F.lit([_OWN, *means]))).selectExpr(
-        *[f"`{key}`" for key in timeline.keys],
-        _GUEST_OF,
-        f"{TICK} + CASE {_GUEST_OF} {delay} ELSE 0L END AS {TICK}",
-        *[
-            f"if({_GUEST_OF} IN ({_OWN}, {echoed_for.get(name, _OWN)}), `{name}`, null) AS `{name}`"
-            for name in rows.columns
-            if name not in (*timeline.keys, TICK)
-        ],
-    )
+def _guests(rows: DataFrame, timeline: Timeline, lookbacks: Sequence[Lookback]) -> list[DataFrame]:
+    """The guests of all lookbacks. Row windows count rows, so they have to share theirs."""
+    guests = [guest for item in lookbacks for guest in item.guests(rows, timeline)]
+    row_windows = [item for item in lookbacks if isinstance(item, RowWindow)]
+    return [*guests, _rows_before_slices(rows, timeline, row_windows)] if row_windows else guests
 
 
 def _rows_before_slices(rows: DataFrame, timeline: Timeline, row_windows: Sequence[RowWindow]) -> DataFrame:
-    """For each slice, copies of the last rows before it, which may stem from several short slices."""
+    """For each slice, copies of the last rows before it, which may stem from several short slices.
+
+    They all get the tick of the very last one, so that no other guest sorts in between them.
+    """
     depth = max(item.depth for item in row_windows)
     read = [name for item in row_windows for name in item.columns if name not in timeline.keys]
-    columns = list(dict.fromkeys([TICK, *timeline.order, *read]))
+    columns = list(dict.fromkeys([*timeline.order, *read]))
     newest_first = [F.desc(name) for name in timeline.order]
-    tails = first_per_key(_own(rows).select(*timeline.slice_keys, *columns), timeline.slice_keys, newest_first, depth)
+    tails = first_per_key(rows.select(*timeline.slice_keys, TICK, *columns), timeline.slice_keys, newest_first, depth)
 
     in_order = Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
     handovers = tails.select(
         *timeline.slice_keys,
+        TICK,
         F.lead(SLICE).over(in_order).alias("_next_slice"),
         F.collect_list(F.struct(*columns)).over(in_order.rowsBetween(1 - depth, 0)).alias("_tail"),
     ).where(f"_next_slice != {SLICE}")
-    return handovers.select(
-        *timeline.keys, F.col("_next_slice").alias(SLICE), F.lit(_ALL_ROW_WINDOWS).alias(_GUEST_OF), F.inline("_tail")
-    )
-
-
-def _in_order(timeline: Timeline) -> WindowSpec:
-    return Window.partitionBy(*timeline.slice_keys).orderBy(TICK, *timeline.order)
-
-
-def _own(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{_GUEST_OF} = {_OWN}")
+    return handovers.select(*timeline.keys, F.col("_next_slice").alias(SLICE), TICK, F.inline("_tail"))
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.zeroifnull(first) + F.zeroifnull(second)
+def _with_rounding_loss(rows: DataFrame, value: str, in_order: WindowSpec) -> DataFrame:
+    """Add ``<value>_loss``, what a running sum in this order loses when it adds the row (Neumaier, 1974)."""
+    before = f"{value}_before"
+    after = f"({before} + {value})"
+    loss = f"if(abs({before}) >= abs({value}), ({before} - {after}) + {value}, ({value} - {after}) + {before})"
+    summed = rows.withColumn(before, F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    return summed.withColumn(f"{value}_loss", F.expr(loss))

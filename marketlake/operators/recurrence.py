@@ -15,7 +15,6 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.operators.timeline import SLICE, TICK, Timeline
@@ -34,7 +33,7 @@ _NO_STATE = "null"
 def walk(rows: DataFrame, timeline: Timeline, step: Step, output: StructField) -> DataFrame:
     """Run ``step`` along each series and add what it returns as the column ``output``."""
     timeline = timeline.balanced_for(rows)
-    sliced = timeline.with_slices(rows.withColumn(TICK, F.expr(timeline.tick))).drop(TICK)
+    sliced = timeline.with_slices(rows).drop(TICK)
     starts: States = {}
     if timeline.is_cut:
         sliced = materialize(sliced)

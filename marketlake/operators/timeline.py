@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -22,10 +24,10 @@ TICK = "_tick"
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.marketlake.minSliceRows"
-_MIN_SLICE_ROWS = 100_000
+_MIN_SLICE_ROWS = 250_000
 _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 200_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 3
 _SAMPLES_PER_SLICE = 50
 
 # Series are laid out on one axis, each in a lane of about 270 years, so that a single sorted list
@@ -36,9 +38,9 @@ _LANE_SECONDS = 2**33
 
 @dataclass(frozen=True)
 class Cuts:
-    """The hashes of the series that are cut, and the positions of the cuts on the shared axis."""
+    """The keys of the series that are cut, and the positions of the cuts on the shared axis."""
 
-    series: frozenset[int] = frozenset()
+    series: frozenset[tuple] = frozenset()
     positions: frozenset[float] = frozenset()
 
 
@@ -60,10 +62,10 @@ class Timeline:
         return replace(self, order=self.order + tie_breakers)
 
     def balanced_for(self, rows: DataFrame) -> Timeline:
-        """Choose the cuts, unless they are chosen already.
+        """Choose the cuts, unless they are chosen already. This counts the rows and samples large inputs.
 
         Any rows that are spread like the real ones will do, so prefer a plain scan to the result of
-        a shuffle. About one number per slice is collected, and there are at most ``_MAX_SLICES``.
+        a shuffle. One short row per slice is collected, and there are about ``_MAX_SLICES`` at most.
         """
         if self.cuts is not None:
             return self
@@ -75,7 +77,7 @@ class Timeline:
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(step / slice_rows, seed=0).withColumn(TICK, F.expr(self.tick))
         series = Window.partitionBy("series")
-        ranked = sample.select(F.xxhash64(*self.keys).alias("series"), self.position().alias("position")).select(
+        ranked = sample.select(F.struct(*self.keys).alias("series"), self.position().alias("position")).select(
             "*",
             (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
             F.count("*").over(series).alias("size"),
@@ -99,23 +101,29 @@ class Timeline:
         return (*self.keys, SLICE) if self.is_cut else self.keys
 
     def in_cut_series(self) -> Column:
-        hashes = ", ".join(f"{value}L" for value in sorted(self.cuts.series))
-        return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({hashes})")
+        """True for all series that are cut. It tests key by key, so that it can be pushed into a scan."""
+        values = zip(*self.cuts.series)
+        return reduce(and_, (F.col(key).isin(*set(listed)) for key, listed in zip(self.keys, values)))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of rows that have a ``TICK`` column. Later slices get higher numbers."""
+        """Add each row's ``TICK`` and, if any series is cut, the number of its ``SLICE``."""
+        ticked = rows.withColumn(TICK, F.expr(self.tick))
         if not self.is_cut:
-            return rows
+            return ticked
+        number = F.when(self.in_cut_series(), F.col(SLICE)).otherwise(0)
+        return self.with_slice_at(ticked, SLICE).withColumn(SLICE, number)
+
+    def with_slice_at(self, rows: DataFrame, name: str, delay: int = 0) -> DataFrame:
+        """Add the slice in which a cut series is ``delay`` ticks after the row. Later slices count higher."""
         splits = [-math.inf, *sorted(self.cuts.positions), math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-        bucketed = bucketizer.transform(rows.withColumn("_position", self.position()))
-        number = F.when(self.in_cut_series(), F.col("_bucket").cast("int")).otherwise(0)
-        return bucketed.withColumn(SLICE, number).drop("_position", "_bucket")
-
-    def position(self) -> Column:
-        """Where a row with a ``TICK`` column lies on the axis that all series share."""
-        lane = F.pmod(F.xxhash64(*self.keys), F.lit(_LANES))
-        return lane * _LANE_SECONDS + F.col(TICK) / self.ticks_per_second
+        bucketed = bucketizer.transform(rows.withColumn("_position", self.position(delay)))
+        return bucketed.withColumn(name, F.col("_bucket").cast("int")).drop("_position", "_bucket")
+
+    def position(self, delay: int = 0) -> Column:
+        """Where a row with a ``TICK`` column, moved ``delay`` ticks later, lies on the shared axis."""
+        lane = f"pmod(xxhash64({', '.join(f'`{key}`' for key in self.keys)}), {_LANES})"
+        return F.expr(f"{lane} * {_LANE_SECONDS} + ({TICK} + {delay}) / {self.ticks_per_second}")
 
 
 def _slice_rows(rows: DataFrame, total: int) -> int:
