@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import finite
-
 _END_MARK = "end of body 7c1e"
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
@@ -37,8 +35,8 @@ def text_at(value: Column, path: str) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """A finite decimal number, else null. A plain cast would also take ``1d``, ``0x1p3`` and ``NaN``."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    """A decimal number, else null. A plain cast would also take ``1d``, ``0x1p3`` and ``NaN``."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def to_long(text: Column) -> Column:

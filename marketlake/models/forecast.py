@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.models.signals import as_vector, weighted_sum
+from marketlake.operators.cleaning import COIN_DAY
 from marketlake.operators.daily import day_before
-from marketlake.operators.enrichment import COIN_DAY
 
 _USUAL_DAYS = 14
 # No forecast is further than this factor from the day before.

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite, is_finite
 from marketlake.functions.times import parse_stamp
+from marketlake.operators.blocks import POLL_IN_BLOCK, POLLS, in_blocks, is_in_blocks, select_in_place
 from marketlake.operators.parsing import LINEAGE
 from marketlake.operators.relational import first_per_key
 
 SNAPSHOT_KEY = ("coin_id", "ingested_at")
+# The date follows from the stamp. As part of the key, filters on it reach the scan.
+DATED_SNAPSHOT_KEY = ("ingested_at", "coin_id", "ingestion_date")
+COIN_DAY = ("coin_id", "ingestion_date")
 SNAPSHOT_MEASURES = ("current_price", "market_cap", "total_volume", "price_change_percentage_24h", "circulating_supply")
 SNAPSHOT_COLUMNS = (*SNAPSHOT_KEY, "ingestion_date", "symbol", *SNAPSHOT_MEASURES)
 
@@ -39,6 +43,12 @@ def newest_poll_first(rows: DataFrame) -> list[Column]:
     return [F.desc("ingested_at"), *first_loaded(rows)]
 
 
+def snapshot_fields(market: DataFrame) -> DataFrame:
+    """Bronze market rows without the columns that snapshots have no use for, among them all long texts."""
+    wanted = {"id", *SNAPSHOT_COLUMNS, *LINEAGE}
+    return market.select(*[name for name in market.columns if name in wanted])
+
+
 def typed_snapshots(market: DataFrame) -> DataFrame:
     """All bronze market rows under the names and types of snapshots, repeats included."""
     return _typed(market.withColumnRenamed("id", "coin_id"), SNAPSHOT_MEASURES)
@@ -51,14 +61,20 @@ def priced_snapshots(market: DataFrame) -> DataFrame:
 
 def clean_snapshots(market: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
     """One typed snapshot per coin and poll that has a price."""
-    rows = priced_snapshots(market)
-    # The date follows from the stamp. As part of the key, filters on it reach the scan.
-    key = [*_time_first(SNAPSHOT_KEY), "ingestion_date"]
-    precedence = first_loaded(rows)
+    rows, key, precedence = priced_snapshots(market), list(DATED_SNAPSHOT_KEY), first_loaded(market)
     unique = first_per_key(rows, key, precedence) if precedence else rows.dropDuplicates(key)
     return unique.select(*SNAPSHOT_COLUMNS, *also_keep)
 
 
+def clean_snapshots_in_blocks(market: DataFrame) -> DataFrame:
+    """As :func:`clean_snapshots`, but the same shuffle also readies the rows for sums by poll and for a write."""
+    rows = in_blocks(priced_snapshots(market), POLLS.balanced_for(typed_snapshots(market)))
+    if not is_in_blocks(rows):
+        return clean_snapshots(market)
+    unique = first_per_key(rows, [*POLL_IN_BLOCK, "coin_id"], first_loaded(rows) or ["coin_id"])
+    return select_in_place(unique, *SNAPSHOT_COLUMNS)
+
+
 def candle_versions(candles: DataFrame) -> DataFrame:
     """Every polled version of a candle that has a volume."""
     return _stamped(_typed(_having(candles, "volume"), CANDLE_PRICES))
@@ -82,8 +98,13 @@ def observation_versions(macro: DataFrame) -> DataFrame:
 
 
 def current_observations(macro: DataFrame) -> DataFrame:
-    """The newest version of each macro observation that has a value, with all its columns."""
-    return first_per_key(observation_versions(macro), _time_first(OBSERVATION_KEY), newest_poll_first(macro))
+    """The newest version of each macro observation that has a value, with its stamp and any lineage."""
+    versions = observation_versions(macro)
+    if not first_loaded(macro):
+        # Each observation comes with every poll, and an aggregation thins these out far faster than a sort.
+        newest = [F.max_by("value", "ingested_at").alias("value"), F.max("ingested_at").alias("ingested_at")]
+        versions = versions.groupBy(*OBSERVATION_KEY, "indicator").agg(*newest).repartition("date")
+    return first_per_key(versions, _time_first(OBSERVATION_KEY), newest_poll_first(macro))
 
 
 def clean_observations(macro: DataFrame) -> DataFrame:
@@ -123,4 +144,6 @@ def _typed(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.where("ingested_at IS NOT NULL")
+    """Drop the rows whose stamp couldn't be read."""
+    # A bare filter would be pushed below the parsing of the stamp and repeat it. It can't pass an explode.
+    return rows.withColumn("ingested_at", F.explode(F.array("ingested_at"))).where("ingested_at IS NOT NULL")

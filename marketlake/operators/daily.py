@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import percent_change, percent_of, ratio
 from marketlake.functions.severity import is_alert
-from marketlake.operators.enrichment import COIN_DAY
+from marketlake.operators.cleaning import COIN_DAY
 from marketlake.operators.relational import first_per_key
 from marketlake.sources.scratch import materialize
 
@@ -23,9 +23,13 @@ def day_before(value: str, series: str = "coin_id") -> Column:
     return F.when(F.datediff("ingestion_date", F.lag("ingestion_date").over(by_date)) == 1, F.lag(value).over(by_date))
 
 
-def coin_summary(featured: DataFrame) -> DataFrame:
-    """Prices, spikes, RSI and dominance per coin and day, from snapshots with those features."""
-    return featured.groupBy(*COIN_DAY).agg(
+def coin_summary(featured: DataFrame, shares: DataFrame) -> DataFrame:
+    """Prices, spikes, RSI and dominance per coin and day.
+
+    ``featured`` are snapshots with spike ratio and RSI, and ``shares`` the same snapshots with dominance.
+    A gold table serves as both. Taking them apart lets each be reduced to days before they meet.
+    """
+    days = featured.groupBy(*COIN_DAY).agg(
         F.count("*").alias("snapshots"),
         F.min_by("current_price", "ingested_at").alias("first_price"),
         F.max_by("current_price", "ingested_at").alias("last_price"),
@@ -34,8 +38,9 @@ def coin_summary(featured: DataFrame) -> DataFrame:
         F.max("vol_spike_ratio").alias("max_spike_ratio"),
         F.count_if(is_alert()).alias("alerts"),
         F.max_by("rsi_14", "ingested_at").alias("last_rsi"),
-        F.avg("mcap_dominance_pct").alias("avg_dominance_pct"),
     )
+    dominance = shares.groupBy(*COIN_DAY).agg(F.avg("mcap_dominance_pct").alias("avg_dominance_pct"))
+    return days.join(dominance, list(COIN_DAY), "left")
 
 
 def top_coins(snapshots: DataFrame, count: int = TOP_COINS) -> DataFrame:
@@ -92,6 +97,6 @@ def sensitivities(snapshots: DataFrame, macro_daily: DataFrame, min_days: int =
 
 
 def _last_positive(snapshots: DataFrame, measure: str) -> DataFrame:
-    """Each coin's last positive value of a measure on each day."""
+    """Each coin's last positive value of a measure on each day. Repeated snapshots do no harm here."""
     positive = snapshots.where(F.col(measure) > 0)
     return positive.groupBy(*COIN_DAY).agg(F.max_by(measure, "ingested_at").alias(measure))

@@ -8,19 +8,19 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import HOUR_MS, floor_to, from_epoch_millis
+from marketlake.functions.times import HOUR_MS, floor_to
 from marketlake.operators import cleaning
+from marketlake.operators.blocks import attach_in_place, select_in_place
 from marketlake.operators.candles import by_clock_hour
-from marketlake.operators.cleaning import CANDLE_COLUMNS, SNAPSHOT_COLUMNS
-from marketlake.operators.features import COINS
-from marketlake.operators.lookbacks import attach_latest
+from marketlake.operators.cleaning import CANDLE_COLUMNS, COIN_DAY, SNAPSHOT_COLUMNS
 from marketlake.operators.macro import INDICATORS, attach_macro, pivot_macro
 from marketlake.operators.relational import attach, first_per_key
-from marketlake.operators.timeline import Timeline
+from marketlake.session import run_together
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
+from marketlake.sources.scratch import materialize
 
 SILVER_COLUMNS = (*SNAPSHOT_COLUMNS, *CANDLE_COLUMNS, *INDICATORS)
-COIN_DAY = ("coin_id", "ingestion_date")
+_COIN_HOUR = ("coin_id", "clock_hour")
 
 
 class CandleMode(StrEnum):
@@ -39,8 +39,9 @@ def candles_by_day(candles: DataFrame, mode: CandleMode) -> DataFrame:
 
 
 def enrich(snapshots: DataFrame, day_candles: DataFrame, macro_daily: DataFrame) -> DataFrame:
-    """Attach the candles and macro values of each snapshot's day. No snapshot is lost."""
-    return attach_macro(attach(snapshots, day_candles, COIN_DAY), macro_daily).select(*SILVER_COLUMNS)
+    """Attach the stored candles and the macro values of each snapshot's day. No snapshot is lost."""
+    rows = attach_in_place(attach_macro(snapshots, macro_daily), day_candles, COIN_DAY)
+    return select_in_place(rows, *SILVER_COLUMNS)
 
 
 def daily_macro(macro: DataFrame) -> DataFrame:
@@ -49,24 +50,35 @@ def daily_macro(macro: DataFrame) -> DataFrame:
 
 
 def silver_rows(bronze: Mapping[str, DataFrame], pair_map: DataFrame, mode: CandleMode) -> DataFrame:
-    """Clean the three bronze feeds and join them."""
-    day_candles = candles_by_day(cleaning.clean_candles(bronze[CANDLE], pair_map), mode)
-    return enrich(cleaning.clean_snapshots(bronze[MARKET]), day_candles, daily_macro(bronze[MACRO]))
+    """Clean the three bronze feeds and join them. The rows come in blocks, ready to be written."""
+    snapshots, day_candles = run_together(
+        pair_map.sparkSession,
+        lambda: cleaning.clean_snapshots_in_blocks(bronze[MARKET]),
+        lambda: materialize(candles_by_day(cleaning.clean_candles(bronze[CANDLE], pair_map), mode)),
+    )
+    return enrich(snapshots, day_candles, daily_macro(bronze[MACRO]))
 
 
-def attach_covering_candle(snapshots: DataFrame, hourly_candles: DataFrame, timeline: Timeline = COINS) -> DataFrame:
+def attach_covering_candle(snapshots: DataFrame, hourly_candles: DataFrame) -> DataFrame:
     """Add the latest hourly candle that covers the snapshot's instant, or nulls, whenever it was polled."""
-    opened = hourly_candles.select(
-        "coin_id", from_epoch_millis(F.col("open_time")).alias("ingested_at"), F.struct(*CANDLE_COLUMNS).alias("candle")
+    # A clock hour has one candle per coin, or a few if the exchange opened some off the hour.
+    hours = by_clock_hour(hourly_candles).groupBy(*_COIN_HOUR).agg(
+        F.collect_list(F.struct(*CANDLE_COLUMNS)).alias("candles")
     )
-    still_running = F.col("candle.open_time") > F.unix_millis("ingested_at") - HOUR_MS
-    covered = attach_latest(snapshots, opened, timeline).withColumn("candle", F.when(still_running, F.col("candle")))
+    latest = F.array_max(F.filter("candles", lambda candle: _covers_snapshot(candle["open_time"])))
+    covered = attach(_with_clock_hour(snapshots), hours, _COIN_HOUR).withColumn("candle", latest)
     return covered.select(*snapshots.columns, "candle.*")
 
 
 def match_covering_candles(snapshots: DataFrame, hourly_candles: DataFrame) -> DataFrame:
     """One row per snapshot and hourly candle of its coin that covers it. Uncovered snapshots drop out."""
-    millis = F.unix_millis("ingested_at")
-    placed = snapshots.withColumn("clock_hour", floor_to(millis, HOUR_MS))
-    pairs = attach(placed, by_clock_hour(hourly_candles), ["coin_id", "clock_hour"], "inner")
-    return pairs.where((millis - F.col("open_time")).between(0, HOUR_MS - 1)).drop("clock_hour")
+    pairs = attach(_with_clock_hour(snapshots), by_clock_hour(hourly_candles), _COIN_HOUR, "inner")
+    return pairs.where(_covers_snapshot(F.col("open_time"))).drop("clock_hour")
+
+
+def _with_clock_hour(snapshots: DataFrame) -> DataFrame:
+    return snapshots.withColumn("clock_hour", floor_to(F.unix_millis("ingested_at"), HOUR_MS))
+
+
+def _covers_snapshot(open_time: Column) -> Column:
+    return (F.unix_millis("ingested_at") - open_time).between(0, HOUR_MS - 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import ratio
-from marketlake.operators.enrichment import COIN_DAY
+from marketlake.operators.cleaning import COIN_DAY
 from marketlake.operators.features import VOLUME_DAYS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

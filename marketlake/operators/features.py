@@ -7,16 +7,19 @@ they share a single shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import percent_change, percent_of, ratio
 from marketlake.functions.times import DAY, MINUTE
-from marketlake.operators.cleaning import typed_snapshots
+from marketlake.operators import cleaning
+from marketlake.operators.blocks import POLL_IN_BLOCK, POLLS, in_blocks, is_in_blocks
 from marketlake.operators.lookbacks import Lookback, RowWindow, Running, TrailingMean, look_back, previous
 from marketlake.operators.relational import attach
 from marketlake.operators.timeline import Timeline
+from marketlake.session import run_together
 
 # How far the features look back by default.
 VOLUME_DAYS = 30
@@ -38,18 +41,18 @@ class Feature:
 
 def coin_timeline(market: DataFrame) -> Timeline:
     """The timeline for the snapshots of these bronze rows, measured without cleaning them first."""
-    return COINS.balanced_for(typed_snapshots(market))
+    return COINS.balanced_for(cleaning.typed_snapshots(market))
 
 
 def volume_spike(
-    days: int = VOLUME_DAYS, name: str = "vol_spike_ratio", pooled: tuple[str, str] | None = None
+    days: int = VOLUME_DAYS, name: str = "vol_spike_ratio", pooled: tuple[Column, Column] | None = None
 ) -> Feature:
     """Volume as a multiple of the coin's mean over the trailing days, this second included.
 
-    ``pooled`` names a sum and a count column to average instead, for rows that stand in for several.
+    ``pooled`` gives a sum and a count of volumes to average instead, for rows that stand in for several.
     """
     volume = F.col("total_volume")
-    total, count = map(F.col, pooled) if pooled else (volume, None)
+    total, count = pooled or (volume, None)
     baseline = TrailingMean(f"_{name}_baseline", total, days * DAY, count)
     return Feature(name, baseline, ratio(volume, F.col(baseline.name)))
 
@@ -61,20 +64,29 @@ def price_velocity(name: str = "price_velocity") -> Feature:
     return Feature(name, previous(_last_price="current_price", _last_seen="ingested_at"), ratio(change, minutes))
 
 
+def price_move(in_order: WindowSpec) -> Column:
+    """The price minus that of the row before."""
+    return F.col("current_price") - F.lag("current_price").over(in_order)
+
+
+def strength_index(rises: str, falls: str) -> str:
+    """SQL for the share of the rises in all price moves, in percent; 100 if nothing fell."""
+    return f"if({falls} > 0, 100D * ({rises} / ({rises} + {falls})), 100D)"
+
+
 def rsi(length: int = RSI_LENGTH) -> Feature:
-    """The share of rises in the price moves into the last ``length`` rows; 100 if nothing fell."""
+    """The relative strength index of the price moves into the last ``length`` rows."""
     name = f"rsi_{length}"
 
     def compute(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
         recent = in_order.rowsBetween(1 - length, 0)
-        moves = rows.withColumn("_move", F.col("current_price") - F.lag("current_price").over(in_order))
-        sums = moves.withColumns(
+        sums = rows.withColumn("_move", price_move(in_order)).withColumns(
             {
                 "_rises": F.expr("sum(greatest(_move, 0D))").over(recent),
                 "_falls": F.expr("sum(greatest(-_move, 0D))").over(recent),
             }
         )
-        return sums.withColumn(name, F.expr("if(_falls > 0, 100D * (_rises / (_rises + _falls)), 100D)"))
+        return sums.withColumn(name, F.expr(strength_index("_rises", "_falls")))
 
     return Feature(name, RowWindow(length, ["current_price"], [name], compute), F.col(name))
 
@@ -87,25 +99,49 @@ def rate_change(rate: str = "fed_funds_rate", name: str = "macro_delta_rate", da
     return Feature(name, Running({last: seen}, skip_same_tick=True), F.when(is_recent, value - F.col(f"{last}.rate")))
 
 
-def add_features(rows: DataFrame, *features: Feature, timeline: Timeline = COINS) -> DataFrame:
-    """Add one column per feature and no helper columns."""
-    found = look_back(rows, timeline, *[feature.lookback for feature in features])
+def add_features(
+    rows: DataFrame, *features: Feature, timeline: Timeline = COINS, drop_repeats: bool = False
+) -> DataFrame:
+    """Add one column per feature and no helper columns. ``drop_repeats`` also keeps equal rows only once."""
+    found = look_back(rows, timeline, *[feature.lookback for feature in features], drop_repeats=drop_repeats)
     return found.select(*rows.columns, *[feature.value.alias(feature.name) for feature in features])
 
 
-def add_dominance(rows: DataFrame, polled: DataFrame | None = None) -> DataFrame:
-    """Add each row's share of the market cap of its poll.
+def snapshots_with(market: DataFrame, *features: Feature, timeline: Timeline = COINS) -> DataFrame:
+    """The clean snapshots of bronze market rows, with features. For exported history this is a single shuffle."""
+    timeline = timeline.balanced_for(cleaning.typed_snapshots(market))
+    if cleaning.first_loaded(market):
+        return add_features(cleaning.clean_snapshots(market), *features, timeline=timeline)
+    rows = cleaning.priced_snapshots(market).select(*cleaning.SNAPSHOT_COLUMNS)
+    return add_features(rows, *features, timeline=timeline, drop_repeats=True)
 
-    ``polled`` is a cheaper way to the same rows, such as the input of the windows that made ``rows``.
-    """
-    totals = (rows if polled is None else polled).groupBy("ingested_at").agg(F.sum("market_cap").alias("_poll_cap"))
-    share = percent_of(F.col("market_cap"), F.col("_poll_cap"))
-    return attach(rows, totals, ["ingested_at"]).select(*rows.columns, share.alias("mcap_dominance_pct"))
 
+def with_poll_totals(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """Add, under each given name, the sum of an amount over the row's poll."""
+    if is_in_blocks(rows):
+        poll = Window.partitionBy(*POLL_IN_BLOCK)
+        return rows.withColumns({name: F.sum(amount).over(poll) for name, amount in amounts.items()})
+    totals = rows.groupBy("ingested_at").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    return attach(rows, totals, ["ingested_at"])
 
-def add_gold_features(silver: DataFrame, timeline: Timeline = COINS) -> DataFrame:
-    """Add all five features. Copies of a snapshot, one per candle, are ordered by ``open_time``."""
+
+def add_dominance(rows: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """Add each row's share of the market cap of its poll, in which the row counts ``copies`` times."""
+    cap = F.col("market_cap")
+    totalled = with_poll_totals(rows, _poll_cap=cap * copies)
+    return totalled.select(*rows.columns, percent_of(cap, F.col("_poll_cap")).alias("mcap_dominance_pct"))
+
+
+def add_gold_features(
+    silver: DataFrame, coins: Timeline = COINS, polls: Timeline = POLLS, wanted: Column | None = None
+) -> DataFrame:
+    """Add all five features, and return the rows in blocks, ready to be written.
+
+    Copies of a snapshot, one per candle, are ordered by ``open_time``. ``wanted`` picks the polls to
+    return; the others only serve as history.
+    """
+    coins, polls = run_together(silver.sparkSession, *[partial(line.balanced_for, silver) for line in (coins, polls)])
     if "open_time" in silver.columns:
-        timeline = timeline.then_by("open_time")
-    rows = add_features(silver, volume_spike(), price_velocity(), rsi(), rate_change(), timeline=timeline)
-    return add_dominance(rows, silver)
+        coins = coins.then_by("open_time")
+    rows = add_features(silver, volume_spike(), price_velocity(), rsi(), rate_change(), timeline=coins)
+    return add_dominance(in_blocks(rows if wanted is None else rows.where(wanted), polls))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -164,20 +166,30 @@ def previous(**columns: str) -> RowWindow:
     return RowWindow(1, list(columns.values()), list(columns), compute)
 
 
-def look_back(rows: DataFrame, timeline: Timeline, *lookbacks: Lookback) -> DataFrame:
-    """Add the outputs of all lookbacks to the rows."""
+def look_back(rows: DataFrame, timeline: Timeline, *lookbacks: Lookback, drop_repeats: bool = False) -> DataFrame:
+    """Add the outputs of all lookbacks to the rows.
+
+    With ``drop_repeats``, rows that tie in the timeline's order are taken to be equal, and count once. That
+    costs no shuffle of its own, unless they pile up so high that they must be thinned before they meet.
+    """
     spans = [item.span for item in lookbacks if isinstance(item, TrailingMean)]
     timeline = timeline.balanced_for(rows).with_room_for(spans)
-
     inputs = {name: value for item in lookbacks for name, value in item.inputs().items()}
-    work = timeline.with_slices(rows.withColumns({_IS_OWN: F.lit(True), **inputs}))
+
+    def sliced(own: DataFrame) -> DataFrame:
+        return timeline.with_slices(own.withColumns({_IS_OWN: F.lit(True), **inputs}))
+
+    unique = rows.dropDuplicates([*timeline.order, *timeline.keys]) if drop_repeats else rows
+    work = sliced(unique if timeline.cuts.has_pileup else rows)
     if timeline.is_cut:
-        work = union_all([work, *_guests(work.where(timeline.in_cut_series()), timeline, lookbacks)])
+        work = union_all([work, *_guests(sliced(unique.where(timeline.in_cut_series())), timeline, lookbacks)])
+    work = timeline.gather(work)
 
-    # A radix sort on one number is cheap, and it leaves the windows' own sort next to nothing to do.
-    work = work.repartition(*timeline.slice_keys).sortWithinPartitions(timeline.position())
     slices = Window.partitionBy(*timeline.slice_keys)
     in_order, by_tick = slices.orderBy(TICK, *timeline.order), slices.orderBy(TICK)
+    if drop_repeats:
+        ties = [F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in timeline.order]
+        work = work.withColumn("_ties", reduce(and_, ties)).where(f"{_IS_OWN} IS NULL OR NOT _ties")
     for item in lookbacks:
         work = item.over_rows(work, in_order)
     for item in lookbacks:
@@ -232,4 +244,4 @@ def _with_rounding_loss(rows: DataFrame, value: str, in_order: WindowSpec) -> Da
     after = f"({before} + {value})"
     loss = f"if(abs({before}) >= abs({value}), ({before} - {after}) + {value}, ({value} - {after}) + {before})"
     summed = rows.withColumn(before, F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    return summed.withColumn(f"{value}_loss", F.expr(loss))
+    return summed.withColumn(f"{value}_loss", F.zeroifnull(F.expr(loss)))

@@ -36,9 +36,10 @@ def attach_macro(rows: DataFrame, daily: DataFrame) -> DataFrame:
 
 def dates_with_outdated_macro(enriched: DataFrame, daily: DataFrame) -> DataFrame:
     """The dates on which rows carry other indicator values than the daily table now has."""
-    carried = enriched.select("ingestion_date", *INDICATORS).distinct()
-    compared = attach_macro(carried.select("ingestion_date", F.struct(*INDICATORS).alias("carried")), daily)
-    return compared.where(F.col("carried") != F.struct(*INDICATORS)).select("ingestion_date")
+    indicators = [name for name in daily.columns if name != "date"]
+    carried = enriched.select("ingestion_date", *indicators).distinct()
+    compared = attach_macro(carried.select("ingestion_date", F.struct(*indicators).alias("carried")), daily)
+    return compared.where(F.col("carried") != F.struct(*indicators)).select("ingestion_date")
 
 
 def attach_recent_macro(rows: DataFrame, daily: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:

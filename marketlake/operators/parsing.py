@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import payloads
+from marketlake.functions.numbers import finite
 from marketlake.functions.payloads import text_at, to_double, to_long
 from marketlake.functions.times import parse_iso_date, utc_date
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
@@ -48,6 +49,9 @@ CANDLE_ENTRIES = {
     "quote_asset_volume": "double",
     "num_trades": "long",
 }
+# The fields of a macro observation.
+OBSERVATION_FIELDS = {"date": "date", "value": "double"}
+
 _READERS = {"string": lambda text: text, "double": to_double, "long": to_long, "date": parse_iso_date}
 
 
@@ -74,29 +78,32 @@ def split_elements(responses: DataFrame, member: str | None = None, refusal: Col
         .otherwise(refusal)
     )
     request = [name for name in responses.columns if name not in ("http_status", "body")]
-    judged = parsed.withColumn("reason", reason).selectExpr(
-        *[f"`{name}`" for name in request],
-        "reason",
-        "if(reason IS NULL, null, body) AS rejected_text",
-        "if(reason IS NULL, _elements, array(null)) AS _elements",
-    )
-    elements = judged.select("*", F.posexplode("_elements").alias("item_no", "element")).drop("_elements")
+    judged = parsed.withColumn("reason", reason).withColumn("rejected_text", F.expr("if(reason IS NULL, null, body)"))
+    # Exploding a plain column would make Spark add a filter for empty arrays, which parses each body again.
+    to_elements = F.posexplode(F.expr("if(reason IS NULL, _elements, array(null))")).alias("item_no", "element")
+    elements = judged.select(*request, "reason", "rejected_text", to_elements)
     return elements.withColumn("item_no", F.expr(f"if(reason IS NULL, item_no, {WHOLE_RESPONSE})"))
 
 
 def parse_markets(responses: DataFrame) -> DataFrame:
     """One snapshot row per object with an id. Fields that aren't known yet go to ``other_fields``."""
+    elements = split_elements(responses).withColumn("_members", F.col("element").try_cast("map<string, string>"))
+
+    def text_of(path: str) -> Column:
+        return text_at(F.col("element"), f"$.{path}") if "." in path else F.col("_members")[path]
+
+    fields = {path.replace(".", "_"): (text_of(path), kind) for path, kind in MARKET_FIELDS.items()}
     known = ", ".join(f"'{path.partition('.')[0]}'" for path in MARKET_FIELDS)
-    others = F.expr(f"map_filter(try_cast(element AS map<string, string>), (field, _) -> field NOT IN ({known}))")
-    fields = {path.replace(".", "_"): (f"$.{path}", kind) for path, kind in MARKET_FIELDS.items()}
-    typed = _read_fields(split_elements(responses), fields).withColumn("other_fields", F.to_json(others))
+    others = F.expr(f"to_json(map_filter(_members, (field, _) -> field NOT IN ({known})))")
+    typed = _read_fields(elements, fields).withColumn("other_fields", others)
     return _finish(typed, [*fields, "other_fields"], required="id", reason="no_id")
 
 
 def parse_candles(responses: DataFrame) -> DataFrame:
     """One candle row per positional array that starts with an open time."""
-    fields = {name: (f"$[{place}]", kind) for place, (name, kind) in enumerate(CANDLE_ENTRIES.items())}
-    typed = _read_fields(split_elements(responses), fields)
+    elements = split_elements(responses).withColumn("_entries", F.col("element").try_cast("array<string>"))
+    fields = {name: (F.get("_entries", place), kind) for place, (name, kind) in enumerate(CANDLE_ENTRIES.items())}
+    typed = _read_fields(elements, fields)
     return _finish(typed, ["symbol", "interval", *fields], required="open_time", reason="no_open_time")
 
 
@@ -104,7 +111,8 @@ def parse_observations(responses: DataFrame, series_map: DataFrame) -> DataFrame
     """One row per dated observation of a mapped series. The marker ``"."`` is no number and gives null."""
     named = responses.join(series_map, "series_id", "left")
     elements = split_elements(named, "observations", F.when(F.col("indicator").isNull(), "unknown_series"))
-    typed = _read_fields(elements, {"date": ("$.date", "date"), "value": ("$.value", "double")})
+    fields = {name: (text_at(F.col("element"), f"$.{name}"), kind) for name, kind in OBSERVATION_FIELDS.items()}
+    typed = _read_fields(elements, fields)
     return _finish(typed, ["series_id", "indicator", "date", "value"], required="date", reason="bad_date")
 
 
@@ -147,11 +155,11 @@ def history_as_bronze(feed: str, history: DataFrame) -> DataFrame:
     return rows.selectExpr(*LINEAGE, *fields, "'{}' AS other_fields", "ingested_at", "ingestion_date")
 
 
-def _read_fields(elements: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add a typed column for each JSON path. A bad value spoils only its own column."""
-    element = F.col("element")
-    texts = elements.withColumns({name: text_at(element, path) for name, (path, _) in fields.items()})
-    return texts.withColumns({name: _READERS[kind](F.col(name)) for name, (_, kind) in fields.items()})
+def _read_fields(elements: DataFrame, fields: dict[str, tuple[Column, str]]) -> DataFrame:
+    """Add a column for each field, given its text and its type. A bad value spoils only its own column."""
+    texts = elements.withColumns({name: text for name, (text, _) in fields.items()})
+    typed = texts.withColumns({name: _READERS[kind](F.col(name)) for name, (_, kind) in fields.items()})
+    return typed.withColumns({name: finite(F.col(name)) for name, (_, kind) in fields.items() if kind == "double"})
 
 
 def _finish(typed: DataFrame, columns: list[str], required: str, reason: str) -> DataFrame:

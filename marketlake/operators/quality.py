@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import is_finite, percent_of
 from marketlake.functions.payloads import json_type
 from marketlake.functions.times import HOUR, parse_iso_instant
-from marketlake.operators.cleaning import HOURLY, OBSERVATION_KEY, SNAPSHOT_KEY
-from marketlake.operators.enrichment import COIN_DAY
-from marketlake.operators.features import COINS
+from marketlake.operators.blocks import attach_in_place
+from marketlake.operators.cleaning import COIN_DAY, HOURLY, OBSERVATION_KEY, SNAPSHOT_KEY
+from marketlake.operators.features import COINS, with_poll_totals
 from marketlake.operators.lookbacks import look_back, previous
 from marketlake.operators.parsing import split_elements
-from marketlake.operators.relational import attach, union_all
+from marketlake.operators.relational import union_all
 from marketlake.operators.timeline import Timeline
 from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
+from marketlake.sources.scratch import materialize
 
 # A price that lies further than this outside its candle, in percent, is divergent.
 DIVERGENT_PCT = 1.0
@@ -106,21 +107,16 @@ def silver_grain(snapshots: DataFrame, candles: DataFrame) -> DataFrame:
 
     The copies are never made: each snapshot is weighted by the number it would have.
     """
-    counts = candles.groupBy(*COIN_DAY).agg(F.count("*").alias("copies"))
-    rows = attach(snapshots, counts, COIN_DAY).fillna({"copies": 1})
-    polls = rows.groupBy("ingested_at").agg(
-        F.expr("sum(market_cap * copies) AS copied_total"), F.sum("market_cap").alias("true_total")
-    )
-    shares = {kind: percent_of(F.col("market_cap"), F.col(f"{kind}_total")) for kind in ("copied", "true")}
-    return (
-        attach(rows, polls, ["ingested_at"])
-        .groupBy(*COIN_DAY)
-        .agg(
-            F.count("*").alias("snapshots"),
-            F.sum("copies").alias("silver_rows"),
-            F.expr("max(copies) = 1 AS passed"),
-            *[F.avg(share).alias(f"{kind}_dominance_pct") for kind, share in shares.items()],
-        )
+    counts = materialize(candles.groupBy(*COIN_DAY).agg(F.count("*").alias("copies")))
+    rows = attach_in_place(snapshots, counts, COIN_DAY).fillna({"copies": 1})
+    cap = F.col("market_cap")
+    totalled = with_poll_totals(rows, copied_total=cap * F.col("copies"), true_total=cap)
+    return totalled.groupBy(*COIN_DAY).agg(
+        F.count("*").alias("snapshots"),
+        F.sum("copies").alias("silver_rows"),
+        F.expr("max(copies) = 1 AS passed"),
+        F.avg(percent_of(cap, F.col("copied_total"))).alias("copied_dominance_pct"),
+        F.avg(percent_of(cap, F.col("true_total"))).alias("true_dominance_pct"),
     )
 
 
@@ -137,12 +133,15 @@ def price_divergence(covered: DataFrame) -> DataFrame:
 
 
 def freshness(snapshots: DataFrame, as_of: datetime, timeline: Timeline = COINS) -> DataFrame:
-    """Per coin, the age of its feed, its longest pause and its stale quotes. Needs ``last_updated``."""
+    """Per coin, the age of its feed, its longest pause and its stale quotes.
+
+    The snapshots need their ``last_updated``, and may be repeated.
+    """
     second = F.unix_seconds("ingested_at")
     quote_age = second - F.unix_seconds(parse_iso_instant(F.col("last_updated")))
     polls = snapshots.select(*SNAPSHOT_KEY, (quote_age > STALE_SECONDS).alias("is_stale"))
     return (
-        look_back(polls, timeline, previous(last_seen="ingested_at"))
+        look_back(polls, timeline, previous(last_seen="ingested_at"), drop_repeats=True)
         .groupBy("coin_id")
         .agg(
             F.count("*").alias("snapshots"),

@@ -17,14 +17,17 @@ from functools import reduce
 from operator import and_
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import shuffle_partitions
+
 TICK = "_tick"
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.marketlake.minSliceRows"
-_MIN_SLICE_ROWS = 250_000
+# A series of up to this many rows always stays whole, because cutting it would cost more than it saves.
+WHOLE_SERIES_ROWS_SETTING = "spark.marketlake.wholeSeriesRows"
+_WHOLE_SERIES_ROWS = 500_000
 _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 200_000
 _SLICES_PER_PARTITION = 3
@@ -38,15 +41,21 @@ _LANE_SECONDS = 2**33
 
 @dataclass(frozen=True)
 class Cuts:
-    """The keys of the series that are cut, and the positions of the cuts on the shared axis."""
+    """The keys of the ``series`` that are cut, and the ``positions`` of the cuts on the shared axis.
+
+    ``has_pileup`` tells that a single tick, which no cut can divide, holds more rows than a slice should.
+    ``tasks`` is how many slices all rows together would fill.
+    """
 
     series: frozenset[tuple] = frozenset()
     positions: frozenset[float] = frozenset()
+    has_pileup: bool = False
+    tasks: int = 1
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """``keys`` name a series and ``order`` sorts its rows without ties.
+    """``keys`` name a series and ``order`` sorts its rows without ties. Without keys, all rows are one series.
 
     ``tick`` is a SQL expression for a row's time as a whole number, in which time ranges are
     measured. It must never fall along ``order``. Rows of one tick always share a slice.
@@ -70,8 +79,8 @@ class Timeline:
         if self.cuts is not None:
             return self
         total = rows.count()
-        slice_rows = _slice_rows(rows, total)
-        if total <= 2 * slice_rows:
+        slice_rows, whole_rows = _sizes(rows.sparkSession, total)
+        if total <= whole_rows:
             return replace(self, cuts=Cuts())
 
         step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -82,8 +91,10 @@ class Timeline:
             (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
             F.count("*").over(series).alias("size"),
         )
-        cuts = ranked.where(f"size > {2 * step} AND before > 0 AND before % {step} = 0").collect()
-        return replace(self, cuts=Cuts(frozenset(cut.series for cut in cuts), frozenset(cut.position for cut in cuts)))
+        cuts = ranked.where(f"size > {step * whole_rows // slice_rows} AND before > 0 AND before % {step} = 0").collect()
+        positions = frozenset(cut.position for cut in cuts)
+        chosen = Cuts(frozenset(cut.series for cut in cuts), positions, len(positions) < len(cuts), total // slice_rows)
+        return replace(self, cuts=chosen)
 
     def with_room_for(self, delays: Iterable[int]) -> Timeline:
         """Add the cuts that also balance copies of the rows, moved later by each of ``delays`` ticks."""
@@ -102,17 +113,29 @@ class Timeline:
 
     def in_cut_series(self) -> Column:
         """True for all series that are cut. It tests key by key, so that it can be pushed into a scan."""
-        values = zip(*self.cuts.series)
-        return reduce(and_, (F.col(key).isin(*set(listed)) for key, listed in zip(self.keys, values)))
+        tests = [F.col(key).isin(*set(listed)) for key, listed in zip(self.keys, zip(*self.cuts.series))]
+        return reduce(and_, tests, F.lit(True))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``TICK`` and, if any series is cut, the number of its ``SLICE``."""
         ticked = rows.withColumn(TICK, F.expr(self.tick))
         if not self.is_cut:
             return ticked
-        number = F.when(self.in_cut_series(), F.col(SLICE)).otherwise(0)
+        number = F.when(self.in_cut_series(), F.col(SLICE)).otherwise(F.expr(self._lane))
         return self.with_slice_at(ticked, SLICE).withColumn(SLICE, number)
 
+    def gather(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle the rows of :meth:`with_slices` so that each slice lies in one partition, sorted by time."""
+        if self.is_cut:
+            # Slices are dealt out in turn. Hashing would hand some tasks several and others none.
+            shuffled = sliced.repartitionById(self.cuts.tasks, SLICE)
+        elif self.cuts.tasks > 2 * shuffle_partitions(sliced.sparkSession):
+            shuffled = sliced.repartition(self.cuts.tasks, *self.slice_keys)
+        else:
+            shuffled = sliced.repartition(*self.slice_keys)
+        # A radix sort on one number is cheap, and it leaves the sort of a following window next to nothing to do.
+        return shuffled.sortWithinPartitions(self.position())
+
     def with_slice_at(self, rows: DataFrame, name: str, delay: int = 0) -> DataFrame:
         """Add the slice in which a cut series is ``delay`` ticks after the row. Later slices count higher."""
         splits = [-math.inf, *sorted(self.cuts.positions), math.inf]
@@ -122,13 +145,20 @@ class Timeline:
 
     def position(self, delay: int = 0) -> Column:
         """Where a row with a ``TICK`` column, moved ``delay`` ticks later, lies on the shared axis."""
-        lane = f"pmod(xxhash64({', '.join(f'`{key}`' for key in self.keys)}), {_LANES})"
-        return F.expr(f"{lane} * {_LANE_SECONDS} + ({TICK} + {delay}) / {self.ticks_per_second}")
+        return F.expr(f"{self._lane} * {_LANE_SECONDS} + ({TICK} + {delay}) / {self.ticks_per_second}")
+
+    @property
+    def _lane(self) -> str:
+        quoted = ", ".join(f"`{key}`" for key in self.keys)
+        return f"pmod(hash({quoted}), {_LANES})" if self.keys else "0"
 
 
-def _slice_rows(rows: DataFrame, total: int) -> int:
-    """A fraction of an average shuffle partition, within limits that keep slices worthwhile and few."""
-    settings = rows.sparkSession.conf
-    fair_share = total // (_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    return max(min(fair_share, _MAX_SLICE_ROWS), smallest, total // _MAX_SLICES, 1)
+def _sizes(spark: SparkSession, total: int) -> tuple[int, int]:
+    """The rows of a slice, and the rows that a series may have without being cut.
+
+    A slice is a fraction of an average shuffle partition, within limits that keep slices worthwhile and few.
+    """
+    whole_rows = int(spark.conf.get(WHOLE_SERIES_ROWS_SETTING, str(_WHOLE_SERIES_ROWS)))
+    fair_share = total // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slice_rows = max(min(fair_share, _MAX_SLICE_ROWS), whole_rows // 5, total // _MAX_SLICES, 1)
+    return slice_rows, max(whole_rows, 2 * slice_rows)

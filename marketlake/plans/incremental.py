@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, history, parsing
+from marketlake.operators.blocks import POLLS
 from marketlake.operators.enrichment import CandleMode, candles_by_day, daily_macro, enrich
 from marketlake.operators.features import COINS, add_gold_features
 from marketlake.operators.macro import dates_with_outdated_macro
 from marketlake.operators.relational import union_all
-from marketlake.operators.timeline import Timeline
 from marketlake.plans.ingestion import load_responses, stored_bronze
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
@@ -51,16 +51,27 @@ def update_silver(
 
     # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.
     candles = cleaning.clean_candles(bronze[CANDLE].where(F.col("ingestion_date") >= dates[0]), pair_map)
-    snapshots = cleaning.clean_snapshots(on_dates(bronze[MARKET], dates))
-    lake.silver.rewrite_dates(enrich(snapshots, candles_by_day(candles, CandleMode.LATEST), macro_daily), dates)
+    snapshots, day_candles = run_together(
+        lake.spark,
+        lambda: cleaning.clean_snapshots_in_blocks(on_dates(bronze[MARKET], dates)),
+        lambda: materialize(candles_by_day(candles, CandleMode.LATEST)),
+    )
+    lake.silver.rewrite_dates(enrich(snapshots, day_candles, macro_daily), dates)
     return dates
 
 
-def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date, timeline: Timeline = COINS) -> None:
+def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> None:
     """Recompute the dates from ``first`` to ``last`` from silver rows, and replace only those in gold."""
     if first > last:
         raise ValueError(f"the first date, {first}, lies after the last, {last}")
-    timeline = timeline.balanced_for(silver.where(history.with_lookback(first, last)))
-    rows = add_gold_features(history.needed_for(silver, first, last), timeline).where(history.dated(first, last))
+    in_range = history.dated(first, last)
+    dates, coins, polls = run_together(
+        gold.spark,
+        lambda: distinct_dates(silver.where(in_range)),
+        lambda: COINS.balanced_for(silver.where(history.with_lookback(first, last))),
+        lambda: POLLS.balanced_for(silver.where(in_range)),
+    )
+    rows = add_gold_features(history.needed_for(silver, first, last), coins, polls, wanted=in_range)
     gold.finish_rewrite()
-    gold.rewrite_dates(rows, [day for day in gold.dates() if first <= day <= last])
+    gold.overwrite_dates(rows, dates)
+    gold.empty_dates([day for day in gold.dates() if first <= day <= last and day not in dates])

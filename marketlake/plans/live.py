@@ -1,9 +1,9 @@
-"""Tables that follow the market feed batch by batch: features, alerts and price bars.
+"""Tables that follow the market feed batch by batch: features, alerts, anomaly scores and price bars.
 
-Each batch is first recorded in a table of clean snapshots, next to a digest of every date. A derived
-table is then recomputed from the batch's earliest date on. That reads those dates, the ones 30 days
-before them and the digests, so the cost of a batch doesn't grow with the length of the history. A late
-row needs no special case: it only moves the earliest date back.
+Each batch is first recorded in the job's :class:`SnapshotLog`. The table is then recomputed from the
+batch's earliest date on. That reads those dates, the ones 30 days before them and the digests of all
+others, so the cost of a batch hardly grows with the length of the history. A late row needs no special
+case: it only moves the earliest date back.
 """
 
 from __future__ import annotations
@@ -14,88 +14,88 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketlake.functions.times import utc_date
-from marketlake.operators import candles, cleaning, features, history, spikes
-from marketlake.operators.cleaning import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
-from marketlake.operators.features import FEATURE_COLUMNS, Feature
-from marketlake.operators.macro import INDICATORS, attach_macro, dates_with_outdated_macro, pivot_macro
-from marketlake.operators.parsing import LINEAGE, with_lineage
-from marketlake.plans.upserts import merge_observations, upsert
+from marketlake.models.distance import DistanceModel
+from marketlake.operators import candles, features, spikes
+from marketlake.operators.blocks import POLLS, in_blocks
+from marketlake.operators.cleaning import SNAPSHOT_KEY
+from marketlake.operators.macro import dates_with_outdated_macro, pivot_macro
+from marketlake.operators.parsing import LINEAGE
+from marketlake.plans.snapshot_log import SnapshotLog
+from marketlake.plans.upserts import merge_observations
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.table import distinct_dates
 
+# The only indicator that a feature depends on.
+_RATES = ("fed_funds_rate",)
 
-def record_snapshots(lake: Lake, market: DataFrame) -> list[date]:
-    """Add the snapshots of bronze market rows to the stored ones, and return the dates they are on."""
-    if precedence := cleaning.first_loaded(market):
-        return upsert(lake.snapshots, cleaning.clean_snapshots(market, LINEAGE), SNAPSHOT_KEY, precedence)
-    # Without lineage, a repeated key is a mere copy, and nothing stored ever has to be replaced.
-    dates = distinct_dates(cleaning.priced_snapshots(market))
-    lake.snapshots.append_missing(with_lineage(cleaning.clean_snapshots(market)), SNAPSHOT_KEY, dates)
-    return dates
 
+def update_features(lake: Lake, market: DataFrame, macro_daily: DataFrame) -> None:
+    """Bring the five gold features up to date with new market rows."""
+    log = _feature_log(lake)
+    log.advance(market, lambda dates: lake.live_features.overwrite_dates(_gold_rows(log, dates, macro_daily), dates))
 
-def record_history(lake: Lake, market: DataFrame) -> list[date]:
-    """Record the snapshots and renew the digests of their dates, which are returned."""
-    dates = record_snapshots(lake, market)
-    undigested = sorted(set(dates) | (set(lake.snapshots.dates()) - set(lake.snapshot_digests.dates())))
-    lake.snapshot_digests.overwrite_dates(history.digest(lake.snapshots.read(undigested)), undigested)
-    return dates
 
-
-def dates_from(lake: Lake, changed: Sequence[date]) -> list[date]:
-    """The recorded dates whose features a change on the given dates can reach."""
-    return [day for day in lake.snapshots.dates() if changed and day >= min(changed)]
-
-
-def recompute(lake: Lake, dates: Sequence[date], *wanted: Feature, macro_daily: DataFrame | None = None) -> DataFrame:
-    """The recorded snapshots of consecutive dates, with their volume spike ratio and any other features."""
-    first, last = (dates[0], dates[-1]) if dates else (date.max, date.max)
-    rows = history.abridged_for(lake.snapshots.read(), lake.snapshot_digests.read(None if dates else []), first, last)
-    timeline = features.COINS.balanced_for(rows)
-    if macro_daily is not None:
-        rows = attach_macro(rows, macro_daily)
-    featured = features.add_features(rows, history.pooled_volume_spike(), *wanted, timeline=timeline)
-    return featured.where(history.dated(first, last))
-
-
-def update_features(lake: Lake, market: DataFrame, macro_daily: DataFrame) -> list[date]:
-    """Bring the five gold features up to date with new market rows, and return the rewritten dates."""
-    dates = dates_from(lake, record_history(lake, market))
-    lake.live_features.overwrite_dates(_gold_rows(lake, dates, macro_daily), dates)
-    return dates
-
-
-def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -> list[date]:
+def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -> None:
     """As :func:`update_features`, for a batch that also brings new and revised macro rows."""
-    gold = lake.live_features
+    log, gold = _feature_log(lake), lake.live_features
     gold.finish_rewrite()
-    changed, _ = run_together(lake.spark, lambda: record_history(lake, market), lambda: merge_observations(lake, macro))
-    macro_daily = pivot_macro(lake.observations.read())
-    revised = distinct_dates(dates_with_outdated_macro(gold.read(), macro_daily)) if gold.exists() else []
+    changed, _ = run_together(lake.spark, lambda: log.record(market), lambda: merge_observations(lake, macro))
+    rates = pivot_macro(lake.observations.read(), _RATES)
+    revised = distinct_dates(dates_with_outdated_macro(gold.read(), rates)) if gold.exists() else []
 
-    dates = dates_from(lake, changed + revised)
+    dates = log.dates_from(changed + revised)
     # Revisions are found by comparing with gold, so a rerun couldn't tell that it was half rewritten.
     write = gold.rewrite_dates if revised else gold.overwrite_dates
-    write(_gold_rows(lake, dates, macro_daily), dates)
-    return dates
+    run_together(lake.spark, lambda: log.digest(changed), lambda: write(_gold_rows(log, dates, rates), dates))
 
 
 def update_alerts(lake: Lake, market: DataFrame) -> None:
     """Raise, change and withdraw volume alerts in the light of new market rows."""
+    log = SnapshotLog(lake, "alerts", also_keep=["symbol"])
     lake.spike_alerts.finish_rewrite()
-    dates = dates_from(lake, record_history(lake, market))
-    lake.spike_alerts.rewrite_dates(spikes.alerts(recompute(lake, dates)), dates)
+    log.advance(market, lambda dates: lake.spike_alerts.rewrite_dates(spikes.alerts(log.with_features(dates)), dates))
+
+
+def seed_scores(lake: Lake, market_history: DataFrame) -> None:
+    """Record exported history, which feeds the features of later snapshots but isn't scored itself."""
+    log = _score_log(lake)
+    log.digest(log.record(market_history))
+
+
+def update_scores(lake: Lake, market: DataFrame, model: DistanceModel) -> None:
+    """Score the snapshots of newly loaded market rows, and score again those whose features they change."""
+    log = _score_log(lake)
+
+    def publish(dates: list[date]) -> None:
+        landed = log.with_features(dates, features.price_velocity(), features.rsi()).where("response_id IS NOT NULL")
+        scores = model.score(landed).select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
+        lake.anomaly_scores.overwrite_dates(scores, dates)
+
+    log.advance(market, publish)
 
 
 def update_price_bars(lake: Lake, market: DataFrame) -> None:
     """Rebuild the hourly price bars of the dates that new market rows fall on."""
-    dates = record_snapshots(lake, market)
-    bars = candles.price_bars(lake.snapshots.read(dates))
+    log = SnapshotLog(lake, "price_bars")
+    dates = log.record(market)
+    bars = candles.price_bars(log.snapshots.read(dates))
     lake.price_bars.overwrite_dates(bars.withColumn("ingestion_date", utc_date("bar_start")), dates)
 
 
-def _gold_rows(lake: Lake, dates: Sequence[date], macro_daily: DataFrame) -> DataFrame:
+def _feature_log(lake: Lake) -> SnapshotLog:
+    return SnapshotLog(lake, "features", also_keep=["symbol", "market_cap", "price_change_percentage_24h"])
+
+
+def _score_log(lake: Lake) -> SnapshotLog:
+    return SnapshotLog(lake, "scores")
+
+
+def _gold_rows(log: SnapshotLog, dates: Sequence[date], macro_daily: DataFrame) -> DataFrame:
     wanted = (features.price_velocity(), features.rsi(), features.rate_change())
-    rows = features.add_dominance(recompute(lake, dates, *wanted, macro_daily=macro_daily), lake.snapshots.read(dates))
-    return rows.select(*SNAPSHOT_COLUMNS, *INDICATORS, *FEATURE_COLUMNS)
+    rows, polls = run_together(
+        macro_daily.sparkSession,
+        lambda: log.with_features(dates, *wanted, macro_daily=macro_daily.select("date", *_RATES)),
+        lambda: POLLS.balanced_for(log.snapshots.read(dates)),
+    )
+    return features.add_dominance(in_blocks(rows.drop(*LINEAGE, "volume_sum", "volume_count"), polls))

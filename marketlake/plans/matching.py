@@ -12,33 +12,35 @@ from marketlake.operators.candles import is_closed
 from marketlake.operators.cleaning import HOURLY, SNAPSHOT_KEY
 from marketlake.operators.enrichment import match_covering_candles
 from marketlake.operators.parsing import LINEAGE, with_lineage
-from marketlake.plans.live import record_snapshots
+from marketlake.plans.snapshot_log import SnapshotLog
 from marketlake.plans.upserts import upsert, with_open_date
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
+from marketlake.sources.table import Table
 
 _ONE_DAY = timedelta(days=1)
 
 
 def update_matches(lake: Lake, market: DataFrame, candles: DataFrame, pair_map: DataFrame) -> None:
     """Record new bronze rows of both sides, and match again the dates on which either side has changed."""
+    log, finished = SnapshotLog(lake, "matches"), lake.state("matches_candles", "open_date")
     snapshot_dates, candle_dates = run_together(
-        lake.spark, lambda: record_snapshots(lake, market), lambda: _record_finished_candles(lake, candles, pair_map)
+        lake.spark, lambda: log.record(market), lambda: _record_finished(finished, candles, pair_map)
     )
     # A candle that doesn't open on the hour can reach past midnight.
     dates = [
-        day for day in lake.snapshots.dates() if day in snapshot_dates or {day, day - _ONE_DAY} & set(candle_dates)
+        day for day in log.snapshots.dates() if day in snapshot_dates or {day, day - _ONE_DAY} & set(candle_dates)
     ]
-    covering = lake.finished_candles.read({*dates, *(day - _ONE_DAY for day in dates)})
+    covering = finished.read({*dates, *(day - _ONE_DAY for day in dates)})
     matches = match_covering_candles(
-        lake.snapshots.read(dates).select(*SNAPSHOT_KEY, "current_price", "ingestion_date"),
+        log.snapshots.read(dates).select(*SNAPSHOT_KEY, "current_price", "ingestion_date"),
         covering.select("coin_id", "open_time", "close", "volume"),
     )
     lake.candle_matches.overwrite_dates(matches, dates)
 
 
-def _record_finished_candles(lake: Lake, candles: DataFrame, pair_map: DataFrame) -> list[date]:
+def _record_finished(finished: Table, candles: DataFrame, pair_map: DataFrame) -> list[date]:
     hourly = cleaning.candle_versions(with_lineage(candles).where(F.col("interval") == HOURLY))
     newest = cleaning.current_candles(hourly.where(is_closed()).join(pair_map, "symbol"))
     batch = with_open_date(newest.select("coin_id", "symbol", "open_time", "close", "volume", "ingested_at", *LINEAGE))
-    return upsert(lake.finished_candles, batch, ["symbol", "open_time"], cleaning.newest_poll_first(batch))
+    return upsert(finished, batch, ["symbol", "open_time"], cleaning.newest_poll_first(batch))

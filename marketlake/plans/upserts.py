@@ -75,7 +75,7 @@ def candles_after(lake: Lake, batch_name: str) -> DataFrame:
 
 def merge_observations(lake: Lake, macro: DataFrame) -> list[date]:
     """Merge bronze macro rows into the current observations, and return the years concerned."""
-    newest = cleaning.current_observations(with_lineage(macro))
+    newest = with_lineage(cleaning.current_observations(macro))
     batch = _with_year_start(newest.select(*OBSERVATION_KEY, "indicator", "value", "ingested_at", *LINEAGE))
     return upsert(lake.observations, batch, OBSERVATION_KEY, newest_poll_first(batch))
 

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import features, smoothing
-from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_snapshots
+from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode, daily_macro
 from marketlake.operators.features import FEATURE_COLUMNS, coin_timeline
 from marketlake.operators.macro import INDICATORS, attach_macro
 from marketlake.plans.ingestion import import_history
 from marketlake.plans.runs import Run
 from marketlake.plans.transform import run_refresh, run_transform
-from marketlake.queries.inputs import landed, market_history, snapshots_with
+from marketlake.queries.inputs import landed, market_history
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
@@ -23,26 +23,26 @@ from marketlake.sources.schemas import MACRO, MARKET
 
 def feature_volume_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's volume as a multiple of the coin's mean over the trailing 30 days."""
-    rows = snapshots_with(market_history(spark, data_dir), features.volume_spike())
+    rows = features.snapshots_with(market_history(spark, data_dir), features.volume_spike())
     return rows.select(*SNAPSHOT_KEY, "total_volume", "vol_spike_ratio")
 
 
 def spike_ratio_lookbacks(spark: SparkSession, data_dir: str, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """The volume spike ratio for several lookbacks side by side."""
     ratios = [features.volume_spike(lookback, f"ratio_{lookback}d") for lookback in days]
-    rows = snapshots_with(market_history(spark, data_dir), *ratios)
+    rows = features.snapshots_with(market_history(spark, data_dir), *ratios)
     return rows.select(*SNAPSHOT_KEY, *[ratio.name for ratio in ratios])
 
 
 def feature_price_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's price change from the coin's previous one, in percent per minute."""
-    rows = snapshots_with(market_history(spark, data_dir), features.price_velocity())
+    rows = features.snapshots_with(market_history(spark, data_dir), features.price_velocity())
     return rows.select(*SNAPSHOT_KEY, "current_price", "price_velocity")
 
 
 def feature_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's relative strength index over its last 14 snapshots, with plain means."""
-    rows = snapshots_with(market_history(spark, data_dir), features.rsi())
+    rows = features.snapshots_with(market_history(spark, data_dir), features.rsi())
     return rows.select(*SNAPSHOT_KEY, "current_price", "rsi_14")
 
 
@@ -57,17 +57,18 @@ def feature_macro_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     market = data.history(MARKET)
     rows = features.add_features(
-        attach_macro(clean_snapshots(market), daily_macro(data.history(MACRO))),
+        attach_macro(priced_snapshots(market), daily_macro(data.history(MACRO))),
         features.rate_change(),
         features.rate_change("treasury_10y", "treasury_delta"),
         timeline=coin_timeline(market),
+        drop_repeats=True,
     )
     return rows.select(*SNAPSHOT_KEY, "fed_funds_rate", "macro_delta_rate", "treasury_10y", "treasury_delta")
 
 
 def feature_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's share of the total market cap of its poll."""
-    rows = features.add_dominance(clean_snapshots(market_history(spark, data_dir)))
+    rows = features.add_dominance(clean_snapshots_in_blocks(market_history(spark, data_dir)))
     return rows.select(*SNAPSHOT_KEY, "market_cap", "mcap_dominance_pct")
 
 

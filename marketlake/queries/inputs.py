@@ -7,8 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators.cleaning import clean_snapshots
-from marketlake.operators.features import Feature, add_features, coin_timeline
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.landing import LandingZone
@@ -21,11 +19,6 @@ def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).history(MARKET)
 
 
-def snapshots_with(market: DataFrame, *features: Feature) -> DataFrame:
-    """The clean snapshots of bronze market rows, with features."""
-    return add_features(clean_snapshots(market), *features, timeline=coin_timeline(market))
-
-
 def landed(data: Dataset, feeds: Iterable[str] = FEEDS) -> LandingZone:
     """A new landing zone that holds the dataset's responses as JSON files."""
     landing = LandingZone(data.spark, scratch_folder(data.spark, "landing"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import daily, estimates, features, smoothing
-from marketlake.operators.cleaning import clean_snapshots
+from marketlake.operators.cleaning import clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import daily_macro
-from marketlake.queries.inputs import market_history, snapshots_with
+from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
 from marketlake.sources.schemas import MACRO, MARKET
@@ -16,20 +16,20 @@ from marketlake.sources.schemas import MACRO, MARKET
 def daily_coin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a table with prices, spikes, RSI and dominance per coin and day."""
     market, lake = market_history(spark, data_dir), Lake.scratch(spark)
-    rows = snapshots_with(market, features.volume_spike(), features.rsi())
-    lake.daily_summary.replace(daily.coin_summary(features.add_dominance(rows, clean_snapshots(market))))
+    rows = features.snapshots_with(market, features.volume_spike(), features.rsi())
+    lake.daily_summary.replace(daily.coin_summary(rows, features.add_dominance(clean_snapshots_in_blocks(market))))
     return lake.daily_summary.read()
 
 
 def top_coins_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest coins of each day by market cap, and how they moved in rank."""
-    return daily.top_coins(clean_snapshots(market_history(spark, data_dir)))
+    return daily.top_coins(priced_snapshots(market_history(spark, data_dir)))
 
 
 def market_and_macro_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each coin's daily returns move with bitcoin and with the ten-year treasury rate."""
     data = Dataset(spark, data_dir)
-    return daily.sensitivities(clean_snapshots(data.history(MARKET)), daily_macro(data.history(MACRO)))
+    return daily.sensitivities(priced_snapshots(data.history(MARKET)), daily_macro(data.history(MACRO)))
 
 
 def price_chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

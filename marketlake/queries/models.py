@@ -15,10 +15,10 @@ from marketlake.models.evaluation import judge, latest_date, mark_test_period
 from marketlake.models.forecast import VolumeForecast, daily_examples
 from marketlake.models.registry import ModelRegistry
 from marketlake.operators import features
-from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_snapshots, final_labels, priced_snapshots
-from marketlake.operators.enrichment import COIN_DAY, daily_macro
+from marketlake.operators.cleaning import COIN_DAY, SNAPSHOT_KEY, clean_snapshots, final_labels, priced_snapshots
+from marketlake.operators.enrichment import daily_macro
 from marketlake.operators.macro import attach_macro
-from marketlake.queries.inputs import market_history, snapshots_with
+from marketlake.queries.inputs import market_history
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
@@ -92,6 +92,6 @@ def release_distance_model(lake: Lake, market: DataFrame) -> DataFrame:
 
 
 def _model_inputs(market: DataFrame) -> DataFrame:
-    rows = snapshots_with(market, features.volume_spike(), features.price_velocity(), features.rsi())
+    rows = features.snapshots_with(market, features.volume_spike(), features.price_velocity(), features.rsi())
     marked = mark_test_period(rows, latest_date(priced_snapshots(market)))
     return marked.select(*SNAPSHOT_KEY, "is_test", *INPUTS, "price_change_percentage_24h")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import quality
-from marketlake.operators.cleaning import clean_candles, clean_snapshots, priced_snapshots
+from marketlake.operators.cleaning import clean_candles, clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import CandleMode, attach_covering_candle
 from marketlake.operators.features import coin_timeline
 from marketlake.operators.panels import in_utc, latest_instant
@@ -36,18 +36,18 @@ def check_silver_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the candle join multiplies snapshots and distorts dominance, which still adds up to 100."""
     data = Dataset(spark, data_dir)
     candles = clean_candles(data.history(CANDLE), data.pair_map())
-    return quality.silver_grain(clean_snapshots(data.history(MARKET)), candles)
+    return quality.silver_grain(clean_snapshots_in_blocks(data.history(MARKET)), candles)
 
 
 def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's prices against the exchange's candles per coin and day, to expose glitches and freezes."""
     data = Dataset(spark, data_dir)
     market, candles = data.history(MARKET), clean_candles(data.history(CANDLE), data.pair_map())
-    return quality.price_divergence(attach_covering_candle(clean_snapshots(market), candles, coin_timeline(market)))
+    return quality.price_divergence(attach_covering_candle(clean_snapshots(market), candles))
 
 
 def snapshot_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How fresh and complete each coin's feed is at ``as_of``, by default the latest snapshot's instant."""
     market = market_history(spark, data_dir)
     as_of = in_utc(as_of or latest_instant(priced_snapshots(market)))
-    return quality.freshness(clean_snapshots(market, also_keep=["last_updated"]), as_of, coin_timeline(market))
+    return quality.freshness(priced_snapshots(market), as_of, coin_timeline(market))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import cleaning, enrichment, macro
 from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode
-from marketlake.operators.features import coin_timeline
 from marketlake.operators.macro import INDICATORS
 from marketlake.plans.transform import build_silver
 from marketlake.queries.inputs import market_history
@@ -49,9 +48,8 @@ def silver_latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_covering_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's price next to the hourly candle that covers its instant."""
-    market = market_history(spark, data_dir)
-    prices = cleaning.clean_snapshots(market).select(*SNAPSHOT_KEY, "current_price")
-    return enrichment.attach_covering_candle(prices, clean_candles(spark, data_dir), coin_timeline(market))
+    prices = clean_snapshots(spark, data_dir).select(*SNAPSHOT_KEY, "current_price")
+    return enrichment.attach_covering_candle(prices, clean_candles(spark, data_dir))
 
 
 def enrich_macro_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import co_spiking, estimates, spikes
 from marketlake.operators.cleaning import clean_snapshots, final_labels, priced_snapshots
-from marketlake.operators.features import add_features, coin_timeline, volume_spike
+from marketlake.operators.features import coin_timeline, snapshots_with, volume_spike
 from marketlake.operators.panels import latest_instant
-from marketlake.queries.inputs import market_history, snapshots_with
+from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
 
 
@@ -16,14 +16,14 @@ def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive alerts collapsed into episodes, so that one surge is reported once."""
     market = market_history(spark, data_dir)
     timeline = coin_timeline(market)
-    return spikes.episodes(add_features(clean_snapshots(market), volume_spike(), timeline=timeline), timeline)
+    return spikes.episodes(snapshots_with(market, volume_spike(), timeline=timeline), timeline)
 
 
 def alert_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of the alert: how the price moved 1, 4 and 24 hours after each one."""
     market = market_history(spark, data_dir)
     timeline = coin_timeline(market)
-    rated = add_features(clean_snapshots(market), volume_spike(), timeline=timeline)
+    rated = snapshots_with(market, volume_spike(), timeline=timeline)
     return spikes.forward_returns(rated, latest_instant(priced_snapshots(market)), timeline=timeline)
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_candles
+from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_candles, snapshot_fields
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode, candles_by_day, daily_macro
 from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.operators.macro import INDICATORS
 from marketlake.operators.parsing import LINEAGE
 from marketlake.operators.relational import union_all
-from marketlake.plans.live import record_history
+from marketlake.plans.live import seed_scores
 from marketlake.plans.upserts import CURRENT_CANDLE_COLUMNS
 from marketlake.queries.models import release_distance_model
 from marketlake.session import run_together
@@ -30,14 +30,12 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda *streams: jobs.ingest_bronze(lake, dict(zip(FEEDS, streams)), data.series_map()),
     )
     listed = {MARKET: ("id", "current_price"), CANDLE: ("symbol", "volume"), MACRO: ("series_id", "value")}
-    return union_all(
-        lake.bronze(feed)
-        .read()
-        .selectExpr(
-            f"'{feed}' AS source", *LINEAGE, f"{entity} AS entity", f"{measure} AS measure", "ingested_at", "ingestion_date"
-        )
-        for feed, (entity, measure) in listed.items()
-    )
+
+    def listing(feed: str, entity: str, measure: str) -> DataFrame:
+        shown = [f"{entity} AS entity", f"{measure} AS measure", "ingested_at", "ingestion_date"]
+        return lake.bronze(feed).read().selectExpr(f"'{feed}' AS source", *LINEAGE, *shown)
+
+    return union_all(listing(feed, *columns) for feed, columns in listed.items())
 
 
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +46,7 @@ def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(candles_by_day(clean_candles(data.history(CANDLE), data.pair_map()), CandleMode.LATEST)),
         lambda: materialize(daily_macro(data.history(MACRO))),
     )
-    replay([data.history(MARKET)], lambda market: jobs.enrich_silver(lake, market, day_candles, macro_daily))
+    replay([_market(data)], lambda market: jobs.enrich_silver(lake, market, day_candles, macro_daily))
     return lake.silver.read().select(*SILVER_COLUMNS)
 
 
@@ -69,7 +67,7 @@ def stream_macro_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly price bars for the live chart from the snapshot stream."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    replay([data.history(MARKET)], lambda market: jobs.maintain_price_bars(lake, market))
+    replay([_market(data)], lambda market: jobs.maintain_price_bars(lake, market))
     return lake.price_bars.read().drop("ingestion_date")
 
 
@@ -77,14 +75,14 @@ def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the five gold features from the snapshot stream, correcting them when late rows arrive."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     macro_daily = materialize(daily_macro(data.history(MACRO)))
-    replay([data.history(MARKET)], lambda market: jobs.maintain_features(lake, market, macro_daily))
+    replay([_market(data)], lambda market: jobs.maintain_features(lake, market, macro_daily))
     return lake.live_features.read().select(*SNAPSHOT_KEY, *FEATURE_COLUMNS)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise amber and red volume alerts from the snapshot stream, one per snapshot."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    replay([data.history(MARKET)], lambda market: jobs.raise_alerts(lake, market))
+    replay([_market(data)], lambda market: jobs.raise_alerts(lake, market))
     return lake.spike_alerts.read().drop("ingestion_date")
 
 
@@ -92,7 +90,7 @@ def stream_snapshot_candle_match(spark: SparkSession, data_dir: str) -> DataFram
     """Match two streams, so that each snapshot gets the finished hourly candle that covers it."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     replay(
-        [data.history(MARKET), data.history(CANDLE)],
+        [_market(data), data.history(CANDLE)],
         lambda market, candles: jobs.match_candles(lake, market, candles, data.pair_map()),
     )
     return lake.candle_matches.read().select(*SNAPSHOT_KEY, "open_time", "current_price", "close", "volume")
@@ -102,6 +100,10 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newly landed snapshots continuously with the distance model fitted on the history."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     market = data.history(MARKET)
-    run_together(spark, lambda: release_distance_model(lake, market), lambda: record_history(lake, market))
+    run_together(spark, lambda: release_distance_model(lake, market), lambda: seed_scores(lake, market))
     replay([data.responses(MARKET)], lambda responses: jobs.score_anomalies(lake, responses))
     return lake.anomaly_scores.read().drop("ingestion_date")
+
+
+def _market(data: Dataset) -> DataFrame:
+    return snapshot_fields(data.history(MARKET))

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of the smaller side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A small batch still writes one file per date, so keep it spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip by.
@@ -19,6 +21,8 @@ _DEFAULTS = {
 _LOCAL_DEFAULTS = {
     # On one machine, listing date folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
+    # Opening a local file is cheap, and repeated polls compress so well that a small one holds millions of rows.
+    "spark.sql.files.openCostInBytes": "512KB",
 }
 
 
@@ -27,6 +31,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the performance settings that the session doesn't set itself. None changes a result."""
     for key, value in (_DEFAULTS | _LOCAL_DEFAULTS if is_local(spark) else _DEFAULTS).items():

@@ -14,8 +14,6 @@ from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.table import Table
 
 _LAYERS = ("bronze", "silver", "gold")
-_BY_COIN = ("coin_id", "ingested_at")
-_BY_PAIR = ("symbol", "open_time")
 
 
 class Lake:
@@ -32,19 +30,16 @@ class Lake:
         self.prefix = prefix
         self._refuse_foreign_databases()
 
-        self.silver = self._table("silver", "enriched", sort_columns=_BY_COIN)
-        self.snapshots = self._table("silver", "snapshots", sort_columns=_BY_COIN)
-        self.snapshot_digests = self._table("silver", "snapshot_digests")
-        self.current_candles = self._table("silver", "current_candles", "open_date", _BY_PAIR)
-        self.finished_candles = self._table("silver", "finished_candles", "open_date", _BY_PAIR)
-        self.candle_matches = self._table("silver", "candle_matches", sort_columns=_BY_COIN)
+        self.silver = self._table("silver", "enriched")
+        self.current_candles = self._table("silver", "current_candles", "open_date")
+        self.candle_matches = self._table("silver", "candle_matches")
         self.price_bars = self._table("silver", "price_bars")
         self.observations = self._table("silver", "observations", "year_start")
         self.macro_daily = self._table("silver", "macro_daily", "year_start")
         self.macro_revisions = self._table("silver", "macro_revisions", None)
 
-        self.gold = self._table("gold", "features", sort_columns=_BY_COIN)
-        self.live_features = self._table("gold", "live_features", sort_columns=_BY_COIN)
+        self.gold = self._table("gold", "features")
+        self.live_features = self._table("gold", "live_features")
         self.spike_alerts = self._table("gold", "spike_alerts")
         self.anomaly_scores = self._table("gold", "anomaly_scores")
         self.daily_summary = self._table("gold", "daily_summary", None)
@@ -64,14 +59,16 @@ class Lake:
         """The responses and elements of a feed that couldn't be loaded, with their text."""
         return self._table("bronze", f"{feed}_rejected")
 
+    def state(self, name: str, date_column: str = "ingestion_date") -> Table:
+        """A table in which a job keeps, for its own use, what it has seen so far."""
+        return self._table("silver", f"state_{name}", date_column)
+
     def dashboard(self, dataset: str) -> Table:
         """One of the datasets that the dashboard shows."""
         return self._table("gold", f"dashboard_{dataset}", None)
 
-    def _table(
-        self, layer: str, name: str, date_column: str | None = "ingestion_date", sort_columns: tuple[str, ...] = ()
-    ) -> Table:
-        return Table(self.spark, self.prefix + layer, name, f"{self.root}/{layer}", date_column, sort_columns)
+    def _table(self, layer: str, name: str, date_column: str | None = "ingestion_date") -> Table:
+        return Table(self.spark, self.prefix + layer, name, f"{self.root}/{layer}", date_column)
 
     def _refuse_foreign_databases(self) -> None:
         catalog = self.spark.catalog

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from marketlake.sources import files
 
+# Marks rows that are already spread by date over tasks of bounded size. They are written where they lie.
+BLOCK = "_block"
+
 
 def distinct_dates(rows: DataFrame, column: str = "ingestion_date") -> list[date]:
     """The sorted dates in a column. The calendar bounds their number, whatever the number of rows."""
-    return sorted(row[0] for row in rows.select(F.col(column).cast("date")).distinct().collect())
+    return sorted(day for (day,) in rows.select(F.col(column).try_cast("date")).distinct().collect() if day)
 
 
 def on_dates(rows: DataFrame, dates: Collection[date], column: str = "ingestion_date") -> DataFrame:
@@ -28,8 +31,7 @@ def on_dates(rows: DataFrame, dates: Collection[date], column: str = "ingestion_
 class Table:
     """The table ``<database>.<name>``, stored in ``<folder>/<name>``.
 
-    ``date_column`` partitions it, and ``sort_columns`` order its files so that Parquet statistics
-    can skip them. Like any plain Parquet table, it takes one writer at a time.
+    ``date_column`` partitions it. Like any plain Parquet table, it takes one writer at a time.
     """
 
     spark: SparkSession
@@ -37,7 +39,6 @@ class Table:
     name: str
     folder: str
     date_column: str | None = "ingestion_date"
-    sort_columns: tuple[str, ...] = ()
 
     @property
     def identifier(self) -> str:
@@ -96,14 +97,13 @@ class Table:
         self.finish_rewrite()
         if self.exists():
             stored = self.read(distinct_dates(rows, self.date_column) if dates is None else dates)
-            rows = rows.join(stored.select(*key), list(key), "left_anti")
+            rows = rows.drop(BLOCK).join(stored.select(*key), list(key), "left_anti")
         self.append(rows)
 
     def overwrite_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Overwrite those of ``dates`` for which ``rows`` has a row, and no other date.
 
-        This suits rows that a rerun can compute again from other tables. Otherwise, and wherever a
-        date may end up without rows, use :meth:`rewrite_dates`.
+        This suits rows that a rerun can compute again from other tables. Otherwise use :meth:`rewrite_dates`.
         """
         if not self.exists():
             self._create(rows)
@@ -111,10 +111,15 @@ class Table:
         known = set(self.dates())
         if added := " ".join(self._partition(day) for day in dates if day not in known):
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
-        rows = rows.select(*self.spark.table(self.identifier).columns)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        writer = self._writer(rows, self.spark.table(self.identifier).columns)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self.spark.catalog.refreshTable(self.identifier)
 
+    def empty_dates(self, dates: Collection[date]) -> None:
+        """Leave the given dates without rows."""
+        for day in set(dates).intersection(self.dates()) if dates else ():
+            self.spark.sql(f"TRUNCATE TABLE {self.identifier} {self._partition(day)}")
+
     def rewrite_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``dates``. They may be computed from this very table.
 
@@ -142,9 +147,7 @@ class Table:
     def _publish(self, staged: DataFrame, dates: Collection[date]) -> None:
         filled = distinct_dates(staged, self.date_column)
         self.overwrite_dates(staged, filled)
-        if emptied := set(dates) - set(filled):
-            for day in emptied.intersection(self.dates()):
-                self.spark.sql(f"TRUNCATE TABLE {self.identifier} {self._partition(day)}")
+        self.empty_dates(set(dates) - set(filled))
         files.write_text(self.spark, self._rewrite_note, "")
 
     def _partition(self, day: date) -> str:
@@ -159,10 +162,11 @@ class Table:
         location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrameWriter:
+        kept = rows.select(*columns).drop(BLOCK)
         if not self.date_column:
-            return rows.write.format("parquet")
-        # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-        arranged = rows.hint("rebalance", F.col(self.date_column))
-        order = [name for name in (self.date_column, *self.sort_columns) if name in rows.columns]
-        return arranged.sortWithinPartitions(*order).write.format("parquet").partitionBy(self.date_column)
+            return kept.write.format("parquet")
+        if BLOCK not in rows.columns:
+            # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
+            kept = kept.hint("rebalance", F.col(self.date_column))
+        return kept.write.format("parquet").partitionBy(self.date_column)

@@ -6,7 +6,7 @@ date-partitioned tables instead, and each micro-batch touches only the dates it
 batch twice changes nothing, which together with Spark's saved progress makes every job exactly-once.
 
 Each job takes ``every``, a trigger interval such as ``"1 minute"``. Without it, the job works off
-what has arrived and ends. Jobs that write the same table must not run at the same time.
+what has arrived and ends. No two jobs share a table, so all of them can run at the same time.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.models.distance import DistanceModel
 from marketlake.models.registry import ModelRegistry
-from marketlake.operators import cleaning, features, parsing
-from marketlake.operators.cleaning import SNAPSHOT_KEY
+from marketlake.operators import cleaning, parsing
+from marketlake.operators.cleaning import DATED_SNAPSHOT_KEY, snapshot_fields
 from marketlake.operators.enrichment import enrich
 from marketlake.operators.relational import union_all
 from marketlake.plans import live, matching, upserts
@@ -48,11 +48,11 @@ def enrich_silver(
     """Append each snapshot of a bronze market stream to silver once, joined with tables at rest."""
 
     def append(batch: DataFrame, _: int) -> None:
-        dates = distinct_dates(cleaning.priced_snapshots(batch))
+        dates = distinct_dates(batch)
         rows = enrich(cleaning.clean_snapshots(batch), on_dates(day_candles, dates), macro_daily)
-        lake.silver.append_missing(rows, SNAPSHOT_KEY, dates)
+        lake.silver.append_missing(rows, DATED_SNAPSHOT_KEY, dates)
 
-    return _start(lake, "enrich_silver", market, append, every)
+    return _start(lake, "enrich_silver", snapshot_fields(market), append, every)
 
 
 def maintain_candles(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -72,21 +72,25 @@ def maintain_macro_daily(lake: Lake, macro: DataFrame, every: str | None = None)
 
 def maintain_price_bars(lake: Lake, market: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep hourly price bars for a bronze market stream."""
-    return _start(lake, "maintain_price_bars", market, lambda batch, _: live.update_price_bars(lake, batch), every)
+    rows = snapshot_fields(market)
+    return _start(lake, "maintain_price_bars", rows, lambda batch, _: live.update_price_bars(lake, batch), every)
 
 
-def maintain_features(lake: Lake, market: DataFrame, macro_daily: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_features(
+    lake: Lake, market: DataFrame, macro_daily: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the five gold features for a bronze market stream, correcting them when late rows arrive."""
 
     def update(batch: DataFrame, _: int) -> None:
         live.update_features(lake, batch, macro_daily)
 
-    return _start(lake, "maintain_features", market, update, every)
+    return _start(lake, "maintain_features", snapshot_fields(market), update, every)
 
 
 def raise_alerts(lake: Lake, market: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table of volume alerts for a bronze market stream."""
-    return _start(lake, "raise_alerts", market, lambda batch, _: live.update_alerts(lake, batch), every)
+    rows = snapshot_fields(market)
+    return _start(lake, "raise_alerts", rows, lambda batch, _: live.update_alerts(lake, batch), every)
 
 
 def match_candles(
@@ -96,10 +100,11 @@ def match_candles(
 
     Both go through one query, so that they advance under one record of progress.
     """
-    both = union_all([market.select(F.struct("*").alias("market")), candles.select(F.struct("*").alias("candle"))])
+    streams = {"market": snapshot_fields(market), "candle": candles}
+    both = union_all(stream.select(F.struct("*").alias(side)) for side, stream in streams.items())
 
     def update(batch: DataFrame, _: int) -> None:
-        sides = [batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("market", "candle")]
+        sides = [batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in streams]
         matching.update_matches(lake, *sides, pair_map)
 
     return _start(lake, "match_candles", both, update, every)
@@ -108,16 +113,13 @@ def match_candles(
 def score_anomalies(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Score the snapshots of a stream of market responses with the distance model that is in service.
 
-    Recorded history feeds their features but isn't scored itself.
+    Call :func:`marketlake.plans.live.seed_scores` first to give their features a history.
     """
     model = ModelRegistry(lake).load(DistanceModel)
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(parsing.loaded(parsing.parse_markets(batch))) as market:
-            dates = live.dates_from(lake, live.record_history(lake, market))
-        landed = live.recompute(lake, dates, features.price_velocity(), features.rsi()).where("response_id IS NOT NULL")
-        scores = model.score(landed).select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
-        lake.anomaly_scores.overwrite_dates(scores, dates)
+            live.update_scores(lake, market, model)
 
     return _start(lake, "score_anomalies", responses, update, every)
 

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.times import DAY
+from marketlake.functions.times import utc_date
 from marketlake.operators.relational import union_all
 from marketlake.session import run_together
 from marketlake.sources import files
 from marketlake.sources.scratch import scratch_folder
 
 DELIVERIES = 3
-# Like live rows, replayed ones arrive up to this many seconds after their poll.
-MAX_DELAY = 3 * DAY
+# Like live rows, replayed ones arrive up to this many days after their poll.
+MAX_DELAY = 3
 
 
 def replay(
@@ -32,14 +32,14 @@ def replay(
     it, so every delivery but the first is a restart from saved progress.
     """
     spark = tables[0].sparkSession
-    polls = union_all(table.select(_poll_second(table).alias("second")) for table in tables)
-    first, last = polls.agg(F.zeroifnull(F.min("second")), F.zeroifnull(F.max("second"))).first()
-    delivery_seconds = (last - first + max_delay + 1) / deliveries
+    polls = union_all(table.select(_poll_day(table).alias("day")) for table in tables)
+    first, last = polls.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
+    delivery_days = (last - first + max_delay + 1) / deliveries
 
     def hold_back(table: DataFrame) -> tuple[str, str]:
         held = f"{scratch_folder(spark, 'held')}/rows"
-        arrival = _poll_second(table) - first + F.rand(0) * max_delay
-        numbered = table.withColumn("delivery", F.zeroifnull(F.floor(arrival / delivery_seconds)))
+        arrival = _poll_day(table) - first + F.rand(0) * max_delay
+        numbered = table.withColumn("delivery", F.zeroifnull(F.floor(arrival / delivery_days)))
         numbered.write.partitionBy("delivery").parquet(held)
         return held, scratch_folder(spark, "inbox")
 
@@ -56,9 +56,10 @@ def replay(
                 # An empty first delivery lets the job create its tables even if no row ever comes.
                 table.where("false").write.parquet(f"{inbox}/{number}")
         started = start(*streams)
-        run_together(spark, *[query.awaitTermination for query in (started if isinstance(started, list) else [started])])
+        queries = started if isinstance(started, list) else [started]
+        run_together(spark, *[query.awaitTermination for query in queries])
 
 
-def _poll_second(table: DataFrame) -> Column:
-    polled = "fetched_at" if "fetched_at" in table.columns else "ingested_at"
-    return F.unix_seconds(F.col(polled).try_cast("timestamp"))
+def _poll_day(table: DataFrame) -> Column:
+    is_landed = "fetched_at" in table.columns
+    return F.unix_date(utc_date("fetched_at") if is_landed else F.col("ingestion_date").try_cast("date"))
