@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +32,9 @@ class AnomalyClassifier:
             count, anomalies = examples.selectExpr("count(*)", "count_if(label = 1)").first()
             if not 0 < anomalies < count:
                 return cls(math.log((anomalies + 1) / (count - anomalies + 1)), {})
-            # The penalty is a fixed prior on the weights, so it fades as labels accumulate.
-            fitted = LogisticRegression(regParam=5 / count, tol=1e-5).fit(examples)
+            # Newton steps need a handful of passes over the rows, where gradient steps need dozens. The
+            # penalty is a fixed prior on the weights, so it fades as labels accumulate.
+            fitted = GeneralizedLinearRegression(family="binomial", regParam=5 / count, tol=1e-3).fit(examples)
         return cls(fitted.intercept, dict(zip(signals, fitted.coefficients.toArray().tolist())))
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class SurgeDetector:
 
     @classmethod
     def fit(cls, training: DataFrame) -> SurgeDetector:
-        moments = training.selectExpr(*[f"array(avg({SIGNALS[name]}), stddev_pop({SIGNALS[name]}))" for name in _WEIGHTS])
+        signals = [F.expr(SIGNALS[name]) for name in _WEIGHTS]
+        moments = training.agg(*[F.array(F.avg(signal), F.stddev_pop(signal)) for signal in signals])
         # The last digits of a sum depend on the order of the rows. Dropping them makes fits repeatable.
         levels, spreads = zip(*([round(value or 0.0, 9) for value in pair] for pair in moments.first()))
         return cls(dict(zip(_WEIGHTS, levels)), dict(zip(_WEIGHTS, spreads)))

@@ -31,7 +31,9 @@ def judge(scored: DataFrame, score: str, is_probability: bool = False) -> dict[s
     squared error, the Brier score.
     """
     labeled = scored.where("label IS NOT NULL").select(F.col(score).alias("score"), F.col("label").cast("double"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     with cached(labeled):
-        rows, anomalies, error = labeled.selectExpr("count(*)", "count_if(label = 1)", "avg(pow(score - label, 2))").first()
-        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labeled) if 0 < anomalies < rows else None
+        totals = labeled.selectExpr("count(*)", "count_if(label = 1)", "avg(pow(score - label, 2))")
+        rows, anomalies, error = totals.first()
+        area = evaluator.evaluate(labeled) if 0 < anomalies < rows else None
     return {"labeled": rows, "anomalies": anomalies, "roc_auc": area, **({"brier": error} if is_probability else {})}

@@ -60,7 +60,8 @@ class VolumeForecast:
         if examples.count() < _MIN_EXAMPLES:
             return cls(0.0, {})
         change = F.expr("ln(actual_volume) - ln(previous_volume) AS label")
-        fitted = LinearRegression(solver="normal", regParam=0.01).fit(examples.select(change, as_vector(_TERMS, _TERMS)))
+        training = examples.select(change, as_vector(_TERMS, list(_TERMS)))
+        fitted = LinearRegression(solver="normal", regParam=0.01).fit(training)
         return cls(fitted.intercept, dict(zip(_TERMS, fitted.coefficients.toArray().tolist())))
 
     def predict(self, examples: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from marketlake.models.classifier import MARKET_SIGNALS, VOLUME_SIGNALS, Anomaly
 from marketlake.models.evaluation import judge
 from marketlake.models.registry import ModelRegistry
 from marketlake.operators.cleaning import SNAPSHOT_KEY, final_labels
+from marketlake.operators.relational import first_per_key
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import materialize
@@ -52,7 +53,11 @@ def retrain(
     registry = ModelRegistry(lake)
     validated_from = run_date - timedelta(days=validation_days - 1)
     known = final_labels(labels.where(utc_date("labeled_at") <= run_date))
-    examples = materialize(gold.where(F.col("ingestion_date") <= run_date).join(known, list(SNAPSHOT_KEY)))
+    labeled = gold.where(F.col("ingestion_date") <= run_date).join(known, list(SNAPSHOT_KEY))
+    # Of a snapshot's copies, one per candle, only the first has a price velocity.
+    if "open_time" in gold.columns:
+        labeled = first_per_key(labeled, SNAPSHOT_KEY, ["open_time"])
+    examples = materialize(labeled)
     is_held_out = F.col("ingestion_date") >= validated_from
 
     def validate(model: AnomalyClassifier) -> dict:

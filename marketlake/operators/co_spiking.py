@@ -24,6 +24,7 @@ from marketlake.functions.severity import is_alert
 from marketlake.functions.times import HOUR
 from marketlake.operators.components import connected_components, with_root
 from marketlake.operators.relational import attach, union_all
+from marketlake.session import shuffle_partitions
 from marketlake.sources.scratch import materialize
 
 MIN_SHARE = Fraction(1, 3)
@@ -33,7 +34,9 @@ _TILE_NODES = 256
 def co_spiking_groups(rated: DataFrame, min_share: Fraction = MIN_SHARE, tile_nodes: int = _TILE_NODES) -> DataFrame:
     """Each alerting coin with its number of alert hours, its group's smallest coin and the group's size."""
     hour = F.floor(F.unix_seconds("ingested_at") / HOUR).cast("int")
-    coins = materialize(rated.where(is_alert()).groupBy("coin_id").agg(F.sort_array(F.collect_set(hour)).alias("hours")))
+    # The calendar bounds a coin's set of hours, however many alerts it has.
+    hours = F.sort_array(F.collect_set(hour))
+    coins = materialize(rated.where(is_alert()).groupBy("coin_id").agg(hours.alias("hours")))
     nodes = coins.groupBy("hours").agg(F.min("coin_id").alias("node"))
 
     components = connected_components(similar_nodes(nodes, min_share, tile_nodes))
@@ -107,11 +110,13 @@ def _compare_in_tiles(longer: DataFrame, shorter: DataFrame, min_share: Fraction
     rows, columns = longer.groupBy("hour").agg(tiles.alias("rows")), shorter.groupBy("hour").agg(tiles.alias("columns"))
     grid = F.broadcast(rows.join(columns, "hour"))
     tile = ["hour", "row", "column"]
-    tasks = int(longer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(longer.sparkSession)
 
     def placed(entries: DataFrame, own: str, across: str) -> DataFrame:
         spread = entries.join(grid, "hour").selectExpr(
-            *entries.columns, f"pmod(xxhash64(node), {own}s) AS {own}", f"explode(sequence(0, {across}s - 1)) AS {across}"
+            *entries.columns,
+            f"pmod(xxhash64(node), {own}s) AS {own}",
+            f"explode(sequence(0, {across}s - 1)) AS {across}",
         )
         # Tiles are small to ship but costly to compare, so they must not be merged by their size.
         return spread.repartition(tasks, *tile)

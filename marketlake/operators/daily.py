@@ -76,7 +76,8 @@ def sensitivities(snapshots: DataFrame, macro_daily: DataFrame, min_days: int =
     leader = returns.where(F.col("coin_id") == MARKET_LEADER).toDF("factor", "ingestion_date", "move")
     rates = macro_daily.select(F.lit(RATE_FACTOR).alias("factor"), F.col("date").alias("ingestion_date"), RATE_FACTOR)
     eve = macro_daily.selectExpr("date_add(date, 1) AS ingestion_date", f"{RATE_FACTOR} AS rate_before")
-    rate = rates.join(eve, "ingestion_date").selectExpr("factor", "ingestion_date", f"{RATE_FACTOR} - rate_before AS move")
+    rate_move = f"{RATE_FACTOR} - rate_before AS move"
+    rate = rates.join(eve, "ingestion_date").selectExpr("factor", "ingestion_date", rate_move)
     # Two rows per calendar day.
     factors = F.broadcast(leader.unionByName(rate).where("move IS NOT NULL"))
 

@@ -23,7 +23,8 @@ def spike_quantiles(rated: DataFrame) -> DataFrame:
     """The median and upper quantiles of each coin's spike ratio."""
     estimates = F.percentile_approx("vol_spike_ratio", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     coins = rated.where("vol_spike_ratio IS NOT NULL").groupBy("coin_id")
-    return coins.agg(F.count("*").alias("ratios"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)])
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
+    return coins.agg(F.count("*").alias("ratios"), *quantiles)
 
 
 def median_baseline(snapshots: DataFrame, days: int = VOLUME_DAYS) -> DataFrame:
@@ -34,7 +35,10 @@ def median_baseline(snapshots: DataFrame, days: int = VOLUME_DAYS) -> DataFrame:
     daily = (
         snapshots.where("total_volume IS NOT NULL")
         .groupBy(*COIN_DAY)
-        .agg(F.max("total_volume").alias("max_volume"), F.kll_sketch_agg_double("total_volume", _KLL_SIZE).alias("sketch"))
+        .agg(
+            F.max("total_volume").alias("max_volume"),
+            F.kll_sketch_agg_double("total_volume", _KLL_SIZE).alias("sketch"),
+        )
     )
     period = Window.partitionBy("coin_id").orderBy(F.unix_date("ingestion_date")).rangeBetween(1 - days, 0)
     merged = daily.withColumn("sketch", F.kll_merge_agg_double("sketch", _KLL_SIZE).over(period)).select(

@@ -81,10 +81,11 @@ def repeated_snapshots(silver: DataFrame) -> DataFrame:
 def cleaning_audit(bronze: Mapping[str, DataFrame], pair_map: DataFrame) -> DataFrame:
     """Per feed and day, how many bronze rows cleaning keeps, and why it drops the others."""
     everything = F.lit(True)
+    candles = bronze[CANDLE].join(pair_map, "symbol", "left")
     is_wanted_candle = (F.col("interval") == HOURLY) & F.col("coin_id").isNotNull()
     tallies = {
         MARKET: _tally(bronze[MARKET], ("id", "ingested_at"), "current_price", everything),
-        CANDLE: _tally(bronze[CANDLE].join(pair_map, "symbol", "left"), ("symbol", "open_time"), "volume", is_wanted_candle),
+        CANDLE: _tally(candles, ("symbol", "open_time"), "volume", is_wanted_candle),
         MACRO: _tally(bronze[MACRO], OBSERVATION_KEY, "value", everything),
     }
     stacked = union_all(tallies[feed].withColumn("source", F.lit(feed)) for feed in FEEDS)
@@ -159,7 +160,9 @@ def schema_drift(market_responses: DataFrame) -> DataFrame:
     members = F.explode(F.col("element").try_cast("map<string, variant>")).alias("field_name", "value")
     fields = split_elements(market_responses).select("fetched_at", members)
     return fields.groupBy("field_name", json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("occurrences"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+        F.count("*").alias("occurrences"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
     )
 
 
@@ -169,6 +172,5 @@ def _tally(rows: DataFrame, key: Sequence[str], measure: str, in_scope: Column)
         {"arrived": F.lit(True), "in_scope": in_scope, "usable": in_scope & is_finite(F.col(measure))}
     )
     survivors = flagged.where("usable").groupBy(*key).agg(F.max("ingestion_date").alias("ingestion_date"))
-    return union_all(
-        [flagged.select("ingestion_date", "arrived", "in_scope", "usable"), survivors.selectExpr("ingestion_date", "true AS kept")]
-    )
+    kept = survivors.selectExpr("ingestion_date", "true AS kept")
+    return union_all([flagged.select("ingestion_date", "arrived", "in_scope", "usable"), kept])

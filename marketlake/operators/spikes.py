@@ -145,7 +145,11 @@ def spike_free_baseline(snapshots: DataFrame, spike_ratio: float = AMBER_RATIO)
     if spike_ratio <= 1:
         raise ValueError("a ratio of 1 or less would remove ordinary volumes too")
     volumes = materialize(snapshots.where("total_volume > 0").select("coin_id", "total_volume"))
-    remaining = [F.avg("total_volume").alias("baseline"), F.count("*").alias("kept"), F.max("total_volume").alias("peak")]
+    remaining = [
+        F.avg("total_volume").alias("baseline"),
+        F.count("*").alias("kept"),
+        F.max("total_volume").alias("peak"),
+    ]
     ceiling = F.col("baseline") * spike_ratio
     has_spike = F.col("peak") > ceiling
 

@@ -91,7 +91,8 @@ class Timeline:
             (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
             F.count("*").over(series).alias("size"),
         )
-        cuts = ranked.where(f"size > {step * whole_rows // slice_rows} AND before > 0 AND before % {step} = 0").collect()
+        oversized = ranked.where(F.col("size") > step * whole_rows // slice_rows)
+        cuts = oversized.where(f"before > 0 AND before % {step} = 0").collect()
         positions = frozenset(cut.position for cut in cuts)
         chosen = Cuts(frozenset(cut.series for cut in cuts), positions, len(positions) < len(cuts), total // slice_rows)
         return replace(self, cuts=chosen)

@@ -21,5 +21,6 @@ def refresh_dashboard(lake: Lake, as_of: datetime | None = None) -> datetime:
     """Replace the four datasets by their state at ``as_of``, by default gold's latest poll, and return it."""
     as_of = as_of or panels.latest_instant(lake.gold.read(lake.gold.dates()[-1:]))
     gold = lake.gold.read()
-    run_together(lake.spark, *[partial(lake.dashboard(name).replace, panel(gold, as_of)) for name, panel in DATASETS.items()])
+    writes = [partial(lake.dashboard(name).replace, panel(gold, as_of)) for name, panel in DATASETS.items()]
+    run_together(lake.spark, *writes)
     return panels.in_utc(as_of)

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, history, parsing
+from marketlake.operators import cleaning, history
 from marketlake.operators.blocks import POLLS
 from marketlake.operators.enrichment import CandleMode, candles_by_day, daily_macro, enrich
 from marketlake.operators.features import COINS, add_gold_features
 from marketlake.operators.macro import dates_with_outdated_macro
 from marketlake.operators.relational import union_all
-from marketlake.plans.ingestion import load_responses, stored_bronze
+from marketlake.plans.ingestion import load_responses, rows_of_responses, stored_bronze
+from marketlake.plans.runs import Backlog
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
@@ -31,35 +32,39 @@ def update_silver(
     Silver must have been built with one row per snapshot. A date is rewritten if it gains a snapshot
     or a candle, if it loses its candle to a later poll, or if one of its macro values has changed.
     """
-    lake.silver.finish_rewrite()
-    run_together(lake.spark, *[partial(load_responses, lake, feed, responses[feed], series_map) for feed in FEEDS])
-    bronze, silver = stored_bronze(lake), lake.silver.read()
-    macro_daily = materialize(daily_macro(bronze[MACRO]))
 
-    new_snapshots = cleaning.priced_snapshots(parsing.loaded(parsing.parse_markets(responses[MARKET])))
-    new_candles = cleaning.clean_candles(parsing.loaded(parsing.parse_candles(responses[CANDLE])), pair_map)
+    def load(feed: str) -> DataFrame:
+        load_responses(lake, feed, responses[feed], series_map)
+        if feed == MACRO:
+            return materialize(daily_macro(lake.bronze(MACRO).read()))
+        return rows_of_responses(lake, feed, responses[feed])
+
+    new_market, new_candles, macro_daily = run_together(lake.spark, *[partial(load, feed) for feed in FEEDS])
+    hourly, silver = cleaning.clean_candles(new_candles, pair_map), lake.silver.read()
     concerned = [
-        new_snapshots,
-        new_candles,
-        silver.join(new_candles, ["coin_id", "open_time"], "left_semi"),
+        cleaning.priced_snapshots(new_market),
+        hourly,
+        silver.join(hourly, ["coin_id", "open_time"], "left_semi"),
         dates_with_outdated_macro(silver, macro_daily),
     ]
     candidates = distinct_dates(union_all(rows.select("ingestion_date") for rows in concerned))
-    dates = sorted(set(candidates).intersection(lake.bronze(MARKET).dates()))
-    if not dates:
-        return dates
 
-    # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.
-    candles = cleaning.clean_candles(bronze[CANDLE].where(F.col("ingestion_date") >= dates[0]), pair_map)
-    snapshots, day_candles = run_together(
-        lake.spark,
-        lambda: cleaning.clean_snapshots_in_blocks(on_dates(bronze[MARKET], dates)),
-        lambda: materialize(candles_by_day(candles, CandleMode.LATEST)),
-    )
-    lake.silver.rewrite_dates(enrich(snapshots, day_candles, macro_daily), dates)
+    backlog = Backlog(lake.silver)
+    if dates := backlog.add(set(candidates).intersection(lake.bronze(MARKET).dates())):
+        Backlog(lake.gold).add(dates)
+        _rewrite_silver(lake, dates, pair_map, macro_daily)
+        backlog.clear()
     return dates
 
 
+def update_gold(lake: Lake) -> None:
+    """Recompute gold from the earliest date that :func:`update_silver` has changed since the last call."""
+    backlog = Backlog(lake.gold)
+    if dates := backlog.dates():
+        backfill_gold(lake.gold, lake.silver.read(), dates[0], max(dates + lake.silver.dates()))
+        backlog.clear()
+
+
 def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> None:
     """Recompute the dates from ``first`` to ``last`` from silver rows, and replace only those in gold."""
     if first > last:
@@ -72,6 +77,17 @@ def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> No
         lambda: POLLS.balanced_for(silver.where(in_range)),
     )
     rows = add_gold_features(history.needed_for(silver, first, last), coins, polls, wanted=in_range)
-    gold.finish_rewrite()
     gold.overwrite_dates(rows, dates)
     gold.empty_dates([day for day in gold.dates() if first <= day <= last and day not in dates])
+
+
+def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, macro_daily: DataFrame) -> None:
+    bronze = stored_bronze(lake)
+    # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.
+    candles = cleaning.clean_candles(bronze[CANDLE].where(F.col("ingestion_date") >= dates[0]), pair_map)
+    snapshots, day_candles = run_together(
+        lake.spark,
+        lambda: cleaning.clean_snapshots_in_blocks(on_dates(bronze[MARKET], dates)),
+        lambda: materialize(candles_by_day(candles, CandleMode.LATEST)),
+    )
+    lake.silver.overwrite_dates(enrich(snapshots, day_candles, macro_daily), dates)

@@ -1,4 +1,4 @@
-"""Tables that follow the market feed batch by batch: features, alerts, anomaly scores and price bars.
+"""Tables that follow the market feed batch by batch: features, alerts and price bars.
 
 Each batch is first recorded in the job's :class:`SnapshotLog`. The table is then recomputed from the
 batch's earliest date on. That reads those dates, the ones 30 days before them and the digests of all
@@ -14,12 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketlake.functions.times import utc_date
-from marketlake.models.distance import DistanceModel
 from marketlake.operators import candles, features, spikes
 from marketlake.operators.blocks import POLLS, in_blocks
-from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.macro import dates_with_outdated_macro, pivot_macro
 from marketlake.operators.parsing import LINEAGE
+from marketlake.plans.runs import Backlog
 from marketlake.plans.snapshot_log import SnapshotLog
 from marketlake.plans.upserts import merge_observations
 from marketlake.session import run_together
@@ -39,15 +38,17 @@ def update_features(lake: Lake, market: DataFrame, macro_daily: DataFrame) -> No
 def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -> None:
     """As :func:`update_features`, for a batch that also brings new and revised macro rows."""
     log, gold = _feature_log(lake), lake.live_features
-    gold.finish_rewrite()
     changed, _ = run_together(lake.spark, lambda: log.record(market), lambda: merge_observations(lake, macro))
     rates = pivot_macro(lake.observations.read(), _RATES)
     revised = distinct_dates(dates_with_outdated_macro(gold.read(), rates)) if gold.exists() else []
 
-    dates = log.dates_from(changed + revised)
-    # Revisions are found by comparing with gold, so a rerun couldn't tell that it was half rewritten.
-    write = gold.rewrite_dates if revised else gold.overwrite_dates
-    run_together(lake.spark, lambda: log.digest(changed), lambda: write(_gold_rows(log, dates, rates), dates))
+    # Revisions are found by comparing with gold, so a rerun couldn't find them in a half-rewritten table.
+    backlog = Backlog(gold)
+    dates = log.dates_from(backlog.add(changed + revised))
+    run_together(
+        lake.spark, lambda: log.digest(changed), lambda: gold.overwrite_dates(_gold_rows(log, dates, rates), dates)
+    )
+    backlog.clear()
 
 
 def update_alerts(lake: Lake, market: DataFrame) -> None:
@@ -57,24 +58,6 @@ def update_alerts(lake: Lake, market: DataFrame) -> None:
     log.advance(market, lambda dates: lake.spike_alerts.rewrite_dates(spikes.alerts(log.with_features(dates)), dates))
 
 
-def seed_scores(lake: Lake, market_history: DataFrame) -> None:
-    """Record exported history, which feeds the features of later snapshots but isn't scored itself."""
-    log = _score_log(lake)
-    log.digest(log.record(market_history))
-
-
-def update_scores(lake: Lake, market: DataFrame, model: DistanceModel) -> None:
-    """Score the snapshots of newly loaded market rows, and score again those whose features they change."""
-    log = _score_log(lake)
-
-    def publish(dates: list[date]) -> None:
-        landed = log.with_features(dates, features.price_velocity(), features.rsi()).where("response_id IS NOT NULL")
-        scores = model.score(landed).select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
-        lake.anomaly_scores.overwrite_dates(scores, dates)
-
-    log.advance(market, publish)
-
-
 def update_price_bars(lake: Lake, market: DataFrame) -> None:
     """Rebuild the hourly price bars of the dates that new market rows fall on."""
     log = SnapshotLog(lake, "price_bars")
@@ -87,10 +70,6 @@ def _feature_log(lake: Lake) -> SnapshotLog:
     return SnapshotLog(lake, "features", also_keep=["symbol", "market_cap", "price_change_percentage_24h"])
 
 
-def _score_log(lake: Lake) -> SnapshotLog:
-    return SnapshotLog(lake, "scores")
-
-
 def _gold_rows(log: SnapshotLog, dates: Sequence[date], macro_daily: DataFrame) -> DataFrame:
     wanted = (features.price_velocity(), features.rsi(), features.rate_change())
     rows, polls = run_together(

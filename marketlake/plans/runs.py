@@ -1,14 +1,17 @@
-"""Remembers which steps of a run are done, so that a restart carries on where the run stopped."""
+"""What is done and what is still to do, kept on storage so that a restart carries on where a run stopped."""
 
 from __future__ import annotations
 
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date
 
 from marketlake.sources import files
 from marketlake.sources.lake import Lake
+from marketlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -31,3 +34,23 @@ class Run:
         log.info("run %s: starting %s", self.run_id, name)
         action()
         files.write_text(self.lake.spark, marker, "")
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The dates of a table that are known to be out of date, from when that is found until they are rewritten."""
+
+    table: Table
+
+    def dates(self) -> list[date]:
+        text = files.read_text(self.table.spark, self.table.note("backlog")) or ""
+        return [date.fromisoformat(day) for day in text.split()]
+
+    def add(self, dates: Iterable[date]) -> list[date]:
+        """Note more dates, and return them sorted, together with any that an earlier run left behind."""
+        pending = sorted({*self.dates(), *dates})
+        files.write_text(self.table.spark, self.table.note("backlog"), "\n".join(day.isoformat() for day in pending))
+        return pending
+
+    def clear(self) -> None:
+        files.write_text(self.table.spark, self.table.note("backlog"), "")

@@ -58,7 +58,8 @@ def merge_candles(lake: Lake, candles: DataFrame, batch_name: str) -> None:
     batch = with_open_date(newest).withColumns({"inserted_by": F.lit(batch_name), "written_by": F.lit(batch_name)})
 
     def keep_first_batch(rivals: DataFrame) -> DataFrame:
-        return rivals.withColumn("inserted_by", F.max_by("inserted_by", "is_stored").over(Window.partitionBy(*CANDLE_KEY)))
+        same_candle = Window.partitionBy(*CANDLE_KEY)
+        return rivals.withColumn("inserted_by", F.max_by("inserted_by", "is_stored").over(same_candle))
 
     upsert(lake.current_candles, batch, CANDLE_KEY, newest_poll_first(batch), keep_first_batch)
 

@@ -38,7 +38,8 @@ def _long(path: str) -> str:
     return rf"CASE WHEN regexp_full_match({_text(path)}, '[+-]?\d+') THEN TRY_CAST({_text(path)} AS BIGINT) END"
 
 
-_DATE = rf"CASE WHEN regexp_full_match({_text('.date')}, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST({_text('.date')} AS DATE) END"
+_IS_ISO_DATE = rf"regexp_full_match({_text('.date')}, '\d{{4}}-\d\d-\d\d')"
+_DATE = f"CASE WHEN {_IS_ISO_DATE} THEN TRY_CAST({_text('.date')} AS DATE) END"
 _STAMPS = "fetched_at AS ingested_at, fetched_at::DATE AS ingestion_date"
 _MARKET = _judged("market_responses", "$")
 _CANDLE = _judged("candle_responses", "$")

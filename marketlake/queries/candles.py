@@ -26,7 +26,8 @@ def candle_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike ratio of minute and hourly candles, which show bursts that 24-hour volumes blur."""
     data = Dataset(spark, data_dir)
     history = data.history(CANDLE)
-    return candles.volume_spikes(current_candles(history), data.pair_map(), timeline=CANDLE_SERIES.balanced_for(history))
+    timeline = CANDLE_SERIES.balanced_for(history)
+    return candles.volume_spikes(current_candles(history), data.pair_map(), timeline=timeline)
 
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

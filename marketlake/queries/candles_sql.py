@@ -32,25 +32,31 @@ CANDLE_GAPS = f"""
         SELECT symbol, "interval",
             lag(open_time) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) + {_LENGTH} AS gap_start,
             open_time AS gap_end
-        FROM (SELECT DISTINCT symbol, "interval", open_time FROM {CANDLE_HISTORY} WHERE isfinite(volume) AND {IS_CLOSED}))
+        FROM (
+            SELECT DISTINCT symbol, "interval", open_time FROM {CANDLE_HISTORY}
+            WHERE isfinite(volume) AND {IS_CLOSED}))
     WHERE gap_end > gap_start"""
 
+_PRICED = "open + high + low + close IS NOT NULL"
+_ENDS_OFF_TIME = f"close_time IS DISTINCT FROM open_time + {_LENGTH} - 1"
 _PROBLEMS = {
     "missing_price": "open + high + low + close IS NULL",
-    "nonpositive_price": "open + high + low + close IS NOT NULL AND least(open, high, low, close) <= 0",
-    "bad_range": "open + high + low + close IS NOT NULL AND NOT (open BETWEEN low AND high AND close BETWEEN low AND high)",
+    "nonpositive_price": f"{_PRICED} AND least(open, high, low, close) <= 0",
+    "bad_range": f"{_PRICED} AND NOT (open BETWEEN low AND high AND close BETWEEN low AND high)",
     "negative_volume": "volume < 0",
-    "bad_time": f"{_LENGTH} > 0 AND (open_time % {_LENGTH} != 0 OR close_time IS DISTINCT FROM open_time + {_LENGTH} - 1)",
+    "bad_time": f"{_LENGTH} > 0 AND (open_time % {_LENGTH} != 0 OR {_ENDS_OFF_TIME})",
 }
 CHECK_CANDLES = " UNION ALL ".join(
-    f"""SELECT symbol, "interval", open_time, '{problem}' AS problem, ingested_at FROM {current_candles()} WHERE {test}"""
+    f"""SELECT symbol, "interval", open_time, '{problem}' AS problem, ingested_at
+    FROM {current_candles()} WHERE {test}"""
     for problem, test in _PROBLEMS.items()
 )
 
 RECONCILE_CANDLE_INTERVALS = f"""
     WITH closed AS (SELECT * FROM {current_candles()} WHERE {IS_CLOSED}),
     sums AS (
-        SELECT h.symbol, h.open_time, count(m.volume) AS minutes, sum(m.volume) AS minute_volume, h.volume AS hour_volume
+        SELECT h.symbol, h.open_time, count(m.volume) AS minutes, sum(m.volume) AS minute_volume,
+            h.volume AS hour_volume
         FROM closed h
         LEFT JOIN closed m
             ON m.symbol = h.symbol AND m."interval" = '1m' AND m.open_time - h.open_time BETWEEN 0 AND 3599999

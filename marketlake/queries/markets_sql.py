@@ -13,7 +13,8 @@ DAILY_COIN_SUMMARY = f"""
 
 TOP_COINS_DAILY = f"""
     WITH ranked AS (
-        SELECT *, (row_number() OVER (PARTITION BY ingestion_date ORDER BY market_cap DESC, coin_id))::INTEGER AS cap_rank,
+        SELECT *,
+            (row_number() OVER (PARTITION BY ingestion_date ORDER BY market_cap DESC, coin_id))::INTEGER AS cap_rank,
             100 * market_cap / sum(market_cap) OVER (PARTITION BY ingestion_date) AS share_pct
         FROM (
             SELECT coin_id, ingestion_date, arg_max(market_cap, ingested_at) AS market_cap
@@ -38,7 +39,8 @@ MARKET_AND_MACRO_SENSITIVITY = f"""
         SELECT 'treasury_10y', today.date, today.treasury_10y - eve.treasury_10y
         FROM rates today JOIN rates eve ON eve.date = today.date - 1)
     SELECT coin_id, factor, count(*) AS days,
-        CASE WHEN min(move) = max(move) THEN NULL WHEN min(gain) = max(gain) THEN 0 ELSE regr_slope(gain, move) END AS beta,
+        CASE WHEN min(move) = max(move) THEN NULL WHEN min(gain) = max(gain) THEN 0 ELSE regr_slope(gain, move) END
+            AS beta,
         CASE WHEN min(move) < max(move) AND min(gain) < max(gain) THEN corr(gain, move) END AS correlation
     FROM gains JOIN factors USING (date)
     GROUP BY coin_id, factor

@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.models import peers, retraining
 from marketlake.models.classifier import AnomalyClassifier
 from marketlake.models.detector import SurgeDetector, flag_highest
-from marketlake.models.distance import INPUTS, DistanceModel
+from marketlake.models.distance import DistanceModel
 from marketlake.models.evaluation import judge, latest_date, mark_test_period
 from marketlake.models.forecast import VolumeForecast, daily_examples
 from marketlake.models.registry import ModelRegistry
@@ -18,6 +17,7 @@ from marketlake.operators import features
 from marketlake.operators.cleaning import COIN_DAY, SNAPSHOT_KEY, clean_snapshots, final_labels, priced_snapshots
 from marketlake.operators.enrichment import daily_macro
 from marketlake.operators.macro import attach_macro
+from marketlake.plans.scoring import model_inputs, release_distance_model
 from marketlake.queries.inputs import market_history
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
@@ -29,14 +29,15 @@ from marketlake.sources.scratch import materialize
 def anomaly_distance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every snapshot by its distance from the normal joint behaviour of ratio, velocity and RSI."""
     lake = Lake.scratch(spark)
-    rows = release_distance_model(lake, market_history(spark, data_dir))
+    rows = materialize(model_inputs(market_history(spark, data_dir)))
+    release_distance_model(lake, rows)
     return ModelRegistry(lake).load(DistanceModel).score(rows).select(*SNAPSHOT_KEY, "is_test", "score", "is_flagged")
 
 
 def anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a detector without labels and flag the most unusual hundredth. Labels only measure its quality."""
     data = Dataset(spark, data_dir)
-    rows = materialize(_model_inputs(data.history(MARKET)))
+    rows = materialize(model_inputs(data.history(MARKET)))
     model = SurgeDetector.fit(rows.where("NOT is_test"))
     scored = model.score(rows).select(*SNAPSHOT_KEY, "is_test", "score")
     tested = scored.where("is_test").join(final_labels(data.labels()), list(SNAPSHOT_KEY))
@@ -49,10 +50,11 @@ def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from labeled snapshots which volume surges are harmful, and give every snapshot a probability."""
     data = Dataset(spark, data_dir)
     labels = final_labels(data.labels())
-    rows = materialize(_model_inputs(data.history(MARKET)).join(labels, list(SNAPSHOT_KEY), "left"))
+    rows = materialize(model_inputs(data.history(MARKET)).join(labels, list(SNAPSHOT_KEY), "left"))
     model = AnomalyClassifier.fit(rows.where("NOT is_test"))
     scored = model.score(rows).select(*SNAPSHOT_KEY, "is_test", "label", "probability")
-    ModelRegistry(Lake.scratch(spark)).release(model, judge(scored.where("is_test"), "probability", is_probability=True))
+    quality = judge(scored.where("is_test"), "probability", is_probability=True)
+    ModelRegistry(Lake.scratch(spark)).release(model, quality)
     return scored
 
 
@@ -72,8 +74,13 @@ def anomaly_model_retraining(spark: SparkSession, data_dir: str, weeks: int = 3)
 def expected_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each coin's daily volume in the test period from what was known the evening before."""
     market = market_history(spark, data_dir)
-    examples = mark_test_period(materialize(daily_examples(clean_snapshots(market))), latest_date(priced_snapshots(market)))
-    model = VolumeForecast.fit(examples.where(~F.col("is_test")))
+    days, last = run_together(
+        spark,
+        lambda: materialize(daily_examples(clean_snapshots(market))),
+        lambda: latest_date(priced_snapshots(market)),
+    )
+    examples = mark_test_period(days, last)
+    model = VolumeForecast.fit(examples.where("NOT is_test"))
     ModelRegistry(Lake.scratch(spark)).release(model)
     forecast = model.predict(examples.where("is_test"))
     return forecast.select(*COIN_DAY, "actual_volume", "previous_volume", "predicted_volume")
@@ -82,16 +89,3 @@ def expected_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of coins by size, volume and volatility."""
     return peers.peer_clusters(peers.coin_profiles(clean_snapshots(market_history(spark, data_dir))))
-
-
-def release_distance_model(lake: Lake, market: DataFrame) -> DataFrame:
-    """Fit the distance model on bronze market rows, put it into service, and return all rows with its inputs."""
-    rows = materialize(_model_inputs(market))
-    ModelRegistry(lake).release(DistanceModel.fit(rows.where("NOT is_test")))
-    return rows
-
-
-def _model_inputs(market: DataFrame) -> DataFrame:
-    rows = features.snapshots_with(market, features.volume_spike(), features.price_velocity(), features.rsi())
-    marked = mark_test_period(rows, latest_date(priced_snapshots(market)))
-    return marked.select(*SNAPSHOT_KEY, "is_test", *INPUTS, "price_change_percentage_24h")

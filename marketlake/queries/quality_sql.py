@@ -26,11 +26,13 @@ CLEANING_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source, ingestion_date, count(*) AS rows_in,
         count(*) FILTER (fault = 'scope') AS out_of_scope, count(*) FILTER (fault = 'value') AS missing_value,
-        count(*) FILTER (fault IS NULL AND place > 1) AS superseded, count(*) FILTER (fault IS NULL AND place = 1) AS kept
+        count(*) FILTER (fault IS NULL AND place > 1) AS superseded,
+        count(*) FILTER (fault IS NULL AND place = 1) AS kept
     FROM (
         SELECT *, row_number() OVER (PARTITION BY fault, {key} ORDER BY ingested_at DESC) AS place
         FROM (
-            SELECT *, CASE WHEN NOT ({in_scope}) THEN 'scope' WHEN isfinite({measure}) IS NOT TRUE THEN 'value' END AS fault
+            SELECT *,
+                CASE WHEN NOT ({in_scope}) THEN 'scope' WHEN isfinite({measure}) IS NOT TRUE THEN 'value' END AS fault
             FROM {rows}))
     GROUP BY ingestion_date"""
     for source, rows, key, measure, in_scope in _AUDITED

@@ -61,13 +61,17 @@ ALERT_THRESHOLD_SWEEP = f"""
 SPIKE_BREADTH_HOURLY = f"""
     SELECT hour, count(*) AS coins, count(*) FILTER (peak > 2.5 AND peak <= 5) AS amber_coins,
         count(*) FILTER (peak > 5) AS red_coins, 100 * count(*) FILTER (peak > 2.5) / count(*) AS spiking_pct
-    FROM (SELECT coin_id, date_trunc('hour', ingested_at) AS hour, max(vol_spike_ratio) AS peak FROM {FEATURED} GROUP BY ALL)
+    FROM (
+        SELECT coin_id, date_trunc('hour', ingested_at) AS hour, max(vol_spike_ratio) AS peak
+        FROM {FEATURED} GROUP BY ALL)
     GROUP BY hour"""
 
 CO_SPIKING_GROUPS = f"""
     WITH RECURSIVE hours AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY coin_id) AS alert_hours
-        FROM (SELECT DISTINCT coin_id, date_trunc('hour', ingested_at) AS hour FROM {FEATURED} WHERE vol_spike_ratio > 2.5)),
+        FROM (
+            SELECT DISTINCT coin_id, date_trunc('hour', ingested_at) AS hour
+            FROM {FEATURED} WHERE vol_spike_ratio > 2.5)),
     links AS MATERIALIZED (
         SELECT a.coin_id, b.coin_id AS other FROM hours a JOIN hours b USING (hour)
         GROUP BY a.coin_id, b.coin_id, a.alert_hours, b.alert_hours

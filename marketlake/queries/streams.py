@@ -10,9 +10,8 @@ from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.operators.macro import INDICATORS
 from marketlake.operators.parsing import LINEAGE
 from marketlake.operators.relational import union_all
-from marketlake.plans.live import seed_scores
+from marketlake.plans.scoring import prepare_scoring
 from marketlake.plans.upserts import CURRENT_CANDLE_COLUMNS
-from marketlake.queries.models import release_distance_model
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
@@ -99,8 +98,7 @@ def stream_snapshot_candle_match(spark: SparkSession, data_dir: str) -> DataFram
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newly landed snapshots continuously with the distance model fitted on the history."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    market = data.history(MARKET)
-    run_together(spark, lambda: release_distance_model(lake, market), lambda: seed_scores(lake, market))
+    prepare_scoring(lake, data.history(MARKET))
     replay([data.responses(MARKET)], lambda responses: jobs.score_anomalies(lake, responses))
     return lake.anomaly_scores.read().drop("ingestion_date")
 

@@ -8,8 +8,10 @@ from marketlake.queries.models_sql import distance_scores
 STREAM_BRONZE_INGEST = f"""
     SELECT 'market' AS source, response_id, item_no, id AS entity, current_price AS measure, ingested_at, ingestion_date
     FROM ({INGEST_MARKETS})
-    UNION ALL SELECT 'candle', response_id, item_no, symbol, volume, ingested_at, ingestion_date FROM ({INGEST_CANDLES})
-    UNION ALL SELECT 'macro', response_id, item_no, series_id, value, ingested_at, ingestion_date FROM ({INGEST_MACRO})"""
+    UNION ALL
+    SELECT 'candle', response_id, item_no, symbol, volume, ingested_at, ingestion_date FROM ({INGEST_CANDLES})
+    UNION ALL
+    SELECT 'macro', response_id, item_no, series_id, value, ingested_at, ingestion_date FROM ({INGEST_MACRO})"""
 
 STREAM_SILVER_ENRICH = silver_sql.SILVER_LATEST_CANDLE
 STREAM_MACRO_TABLE = silver_sql.PIVOT_MACRO

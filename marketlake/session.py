@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -44,12 +44,10 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a UTC session. Without ``master``, the choice is left to ``spark-submit``."""
+def build_session() -> SparkSession:
+    """Get a UTC session. Where it runs and with what resources is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("marketlake").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    return apply_defaults(builder.config("spark.ui.enabled", "false").getOrCreate())
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -25,12 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches the glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -59,6 +53,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def new_folder(spark: SparkSession, parent: str, label: str, *, until_exit: bool = False) -> str:
     """Make a folder with a unique name. With ``until_exit`` it goes when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

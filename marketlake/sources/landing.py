@@ -38,4 +38,5 @@ class LandingZone:
 
     def stream(self, feed: str) -> DataFrame:
         """The responses of the feed as they land."""
+        files.make_folder(self.spark, self.path(feed))
         return self.spark.readStream.schema(RESPONSE_SCHEMAS[feed]).options(**READ_OPTIONS).json(self.path(feed))

@@ -29,9 +29,10 @@ def on_dates(rows: DataFrame, dates: Collection[date], column: str = "ingestion_
 
 @dataclass(frozen=True)
 class Table:
-    """The table ``<database>.<name>``, stored in ``<folder>/<name>``.
+    """The table ``<database>.<name>``, stored in ``<folder>/<name>`` and partitioned by ``date_column``.
 
-    ``date_column`` partitions it. Like any plain Parquet table, it takes one writer at a time.
+    Every write creates the database and the table if they are absent. Like any plain Parquet table,
+    it takes one writer at a time.
     """
 
     spark: SparkSession
@@ -48,18 +49,17 @@ class Table:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    def note(self, subject: str) -> str:
+        """The path of a small text file that is kept about this table."""
+        return f"{self.folder}/_notes/{self.name}.{subject}"
+
     def exists(self) -> bool:
-        """Whether the table exists. Files that the catalog doesn't know yet are registered with it."""
+        """Whether the table exists. One that this session's catalog doesn't know yet is registered with it."""
         if self.spark.catalog.tableExists(self.identifier):
             return True
-        data_files = f"{self.date_column}=*/*.parquet" if self.date_column else "*.parquet"
-        if not files.any_match(self.spark, f"{self.path}/{data_files}"):
-            return False
-        self._create_database()
-        self.spark.catalog.createTable(self.identifier, path=self.path, source="parquet")
-        if self.date_column:
-            self.spark.catalog.recoverPartitions(self.identifier)
-        return True
+        if columns := files.read_text(self.spark, self.note("columns")):
+            self._register(columns)
+        return bool(columns)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or those of some dates."""
@@ -77,17 +77,18 @@ class Table:
         return sorted(date.fromisoformat(row[0].partition("=")[2]) for row in partitions)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema, creating the database and the table if they are absent."""
+        """Replace all rows and the schema."""
         self.finish_rewrite()
-        self._create(rows)
+        self._create_database()
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.option("path", self.path).saveAsTable(self.identifier)
+        self._note_columns(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the database and the table if they are absent."""
+        """Add rows."""
         self.finish_rewrite()
-        if self.exists():
-            self._writer(rows).mode("append").saveAsTable(self.identifier)
-        else:
-            self._create(rows)
+        self._create_for(rows)
+        self._writer(rows).mode("append").saveAsTable(self.identifier)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None = None) -> None:
         """Add the rows whose key the table doesn't hold, so that a repeated load adds nothing twice.
@@ -96,8 +97,10 @@ class Table:
         """
         self.finish_rewrite()
         if self.exists():
-            stored = self.read(distinct_dates(rows, self.date_column) if dates is None else dates)
-            rows = rows.drop(BLOCK).join(stored.select(*key), list(key), "left_anti")
+            dates = distinct_dates(rows, self.date_column) if dates is None else dates
+            # A load may have stopped after writing the files of a new date but before telling the catalog.
+            self._add_partitions(dates)
+            rows = rows.drop(BLOCK).join(self.read(dates).select(*key), list(key), "left_anti")
         self.append(rows)
 
     def overwrite_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
@@ -105,20 +108,17 @@ class Table:
 
         This suits rows that a rerun can compute again from other tables. Otherwise use :meth:`rewrite_dates`.
         """
-        if not self.exists():
-            self._create(rows)
-            return
-        known = set(self.dates())
-        if added := " ".join(self._partition(day) for day in dates if day not in known):
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
+        self._create_for(rows)
+        self._add_partitions(dates)
         writer = self._writer(rows, self.spark.table(self.identifier).columns)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         self.spark.catalog.refreshTable(self.identifier)
 
     def empty_dates(self, dates: Collection[date]) -> None:
         """Leave the given dates without rows."""
-        for day in set(dates).intersection(self.dates()) if dates else ():
-            self.spark.sql(f"TRUNCATE TABLE {self.identifier} {self._partition(day)}")
+        for day in set(dates).intersection(self.dates()):
+            nulls = ", ".join("null" for name in self.spark.table(self.identifier).columns if name != self.date_column)
+            self.spark.sql(f"INSERT OVERWRITE {self.identifier} {self._partition(day)} SELECT {nulls} WHERE false")
 
     def rewrite_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``dates``. They may be computed from this very table.
@@ -127,40 +127,52 @@ class Table:
         between would lose it. The rows are therefore staged first, and a note says where they are
         until every date has been replaced. Call :meth:`finish_rewrite` before reading rows to rewrite.
         """
+        rows = rows.drop(BLOCK)
         with files.working_folder(self.spark, f"{self.folder}/_staging", self.name) as folder:
             staged = f"{folder}/rows"
             rows.write.parquet(staged)
             note = {"rows": staged, "dates": [day.isoformat() for day in dates]}
-            files.write_text(self.spark, self._rewrite_note, json.dumps(note))
+            files.write_text(self.spark, self.note("rewrite"), json.dumps(note))
             self._publish(self.spark.read.schema(rows.schema).parquet(staged), dates)
 
     def finish_rewrite(self) -> None:
         """Complete the rewrite that an earlier run staged but didn't get to finish, if there is one."""
-        if text := files.read_text(self.spark, self._rewrite_note):
+        if text := files.read_text(self.spark, self.note("rewrite")):
             note = json.loads(text)
             self._publish(self.spark.read.parquet(note["rows"]), [date.fromisoformat(day) for day in note["dates"]])
 
-    @property
-    def _rewrite_note(self) -> str:
-        return f"{self.folder}/_staging/{self.name}.json"
-
     def _publish(self, staged: DataFrame, dates: Collection[date]) -> None:
         filled = distinct_dates(staged, self.date_column)
         self.overwrite_dates(staged, filled)
         self.empty_dates(set(dates) - set(filled))
-        files.write_text(self.spark, self._rewrite_note, "")
+        files.write_text(self.spark, self.note("rewrite"), "")
 
-    def _partition(self, day: date) -> str:
-        return f"PARTITION ({self.date_column} = '{day.isoformat()}')"
+    def _create_for(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self._register(self._note_columns(rows))
+
+    def _note_columns(self, rows: DataFrame) -> str:
+        """Keep the schema next to the files, so that a session without a lasting catalog finds the table."""
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name != BLOCK)
+        files.write_text(self.spark, self.note("columns"), columns)
+        return columns
 
-    def _create(self, rows: DataFrame) -> None:
+    def _register(self, columns: str) -> None:
         self._create_database()
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.option("path", self.path).saveAsTable(self.identifier)
+        layout = f"PARTITIONED BY ({self.date_column})" if self.date_column else ""
+        self.spark.sql(f"CREATE TABLE {self.identifier} ({columns}) USING parquet {layout} {_location(self.path)}")
+        if self.date_column and files.exists(self.spark, self.path):
+            self.spark.catalog.recoverPartitions(self.identifier)
 
     def _create_database(self) -> None:
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(self.folder)}")
+
+    def _add_partitions(self, dates: Collection[date]) -> None:
+        if added := " ".join(map(self._partition, set(dates).difference(self.dates()))):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
+
+    def _partition(self, day: date) -> str:
+        return f"PARTITION ({self.date_column} = '{day.isoformat()}')"
 
     def _writer(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrameWriter:
         kept = rows.select(*columns).drop(BLOCK)
@@ -170,3 +182,8 @@ class Table:
             # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
             kept = kept.hint("rebalance", F.col(self.date_column))
         return kept.write.format("parquet").partitionBy(self.date_column)
+
+
+def _location(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

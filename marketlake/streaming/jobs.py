@@ -11,7 +11,7 @@ what has arrived and ends. No two jobs share a table, so all of them can run at
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from marketlake.operators import cleaning, parsing
 from marketlake.operators.cleaning import DATED_SNAPSHOT_KEY, snapshot_fields
 from marketlake.operators.enrichment import enrich
 from marketlake.operators.relational import union_all
-from marketlake.plans import live, matching, upserts
+from marketlake.plans import live, matching, scoring, upserts
 from marketlake.plans.ingestion import load_responses
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import cached
@@ -113,17 +113,28 @@ def match_candles(
 def score_anomalies(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Score the snapshots of a stream of market responses with the distance model that is in service.
 
-    Call :func:`marketlake.plans.live.seed_scores` first to give their features a history.
+    Call :func:`marketlake.plans.scoring.prepare_scoring` first, to have a model and a history.
     """
     model = ModelRegistry(lake).load(DistanceModel)
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(parsing.loaded(parsing.parse_markets(batch))) as market:
-            live.update_scores(lake, market, model)
+            scoring.update_scores(lake, market, model)
 
     return _start(lake, "score_anomalies", responses, update, every)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _start(
     lake: Lake, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:

@@ -14,6 +14,7 @@ from marketlake.operators.relational import union_all
 from marketlake.session import run_together
 from marketlake.sources import files
 from marketlake.sources.scratch import scratch_folder
+from marketlake.streaming.jobs import await_all
 
 DELIVERIES = 3
 # Like live rows, replayed ones arrive up to this many days after their poll.
@@ -56,8 +57,7 @@ def replay(
                 # An empty first delivery lets the job create its tables even if no row ever comes.
                 table.where("false").write.parquet(f"{inbox}/{number}")
         started = start(*streams)
-        queries = started if isinstance(started, list) else [started]
-        run_together(spark, *[query.awaitTermination for query in queries])
+        await_all(started if isinstance(started, list) else [started])
 
 
 def _poll_day(table: DataFrame) -> Column:
