@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import ratio
-from marketlake.functions.times import DAY, HOUR_MS, MINUTE_MS, floor_to, from_epoch_millis, hour_start
+from marketlake.functions.times import DAY, HOUR_MS, MINUTE_MS, floor_to, from_epoch_millis, hour_start, utc_date
 from marketlake.operators.cleaning import CANDLE_KEY, CANDLE_PRICES, HOURLY, MINUTELY
 from marketlake.operators.features import VOLUME_DAYS
 from marketlake.operators.lookbacks import TrailingMean, look_back, previous
@@ -28,6 +28,11 @@ def is_closed() -> Column:
     return F.unix_millis("ingested_at") - interval_length() >= F.col("open_time")
 
 
+def open_date() -> Column:
+    """The UTC date on which the candle opens. Unlike the poll's date, it is the same for all its versions."""
+    return utc_date(from_epoch_millis(F.col("open_time")))
+
+
 def by_clock_hour(hourly_candles: DataFrame) -> DataFrame:
     """Key each hourly candle by the one or two clock hours it overlaps, making range joins equi-joins."""
     first = floor_to(F.col("open_time"), HOUR_MS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import HOUR_MS, floor_to
 from marketlake.operators import cleaning
 from marketlake.operators.blocks import attach_in_place, select_in_place
-from marketlake.operators.candles import by_clock_hour
+from marketlake.operators.candles import by_clock_hour, open_date
 from marketlake.operators.cleaning import CANDLE_COLUMNS, COIN_DAY, SNAPSHOT_COLUMNS
 from marketlake.operators.macro import INDICATORS, attach_macro, pivot_macro
 from marketlake.operators.relational import attach, first_per_key
@@ -32,8 +32,10 @@ class CandleMode(StrEnum):
     LATEST = "latest"
 
 
-def candles_by_day(candles: DataFrame, mode: CandleMode) -> DataFrame:
-    """The clean candles to attach, keyed by coin and by the day on which they were last polled."""
+def candles_by_day(candles: DataFrame, mode: CandleMode, by_opening: bool = False) -> DataFrame:
+    """The clean candles to attach, keyed by coin and by the day of their last poll or, if asked, of their opening."""
+    if by_opening:
+        candles = candles.withColumn("ingestion_date", open_date())
     keyed = candles.select(*COIN_DAY, *CANDLE_COLUMNS)
     return first_per_key(keyed, COIN_DAY, [F.desc("open_time")]) if mode == CandleMode.LATEST else keyed
 

@@ -176,13 +176,11 @@ def look_back(rows: DataFrame, timeline: Timeline, *lookbacks: Lookback, drop_re
     timeline = timeline.balanced_for(rows).with_room_for(spans)
     inputs = {name: value for item in lookbacks for name, value in item.inputs().items()}
 
-    def sliced(own: DataFrame) -> DataFrame:
-        return timeline.with_slices(own.withColumns({_IS_OWN: F.lit(True), **inputs}))
-
-    unique = rows.dropDuplicates([*timeline.order, *timeline.keys]) if drop_repeats else rows
-    work = sliced(unique if timeline.cuts.has_pileup else rows)
+    if drop_repeats and timeline.cuts.has_pileup:
+        rows = rows.dropDuplicates([*timeline.order, *timeline.keys])
+    work = timeline.with_slices(rows.withColumns({_IS_OWN: F.lit(True), **inputs}))
     if timeline.is_cut:
-        work = union_all([work, *_guests(sliced(unique.where(timeline.in_cut_series())), timeline, lookbacks)])
+        work = union_all([work, *_guests(work, timeline, lookbacks)])
     work = timeline.gather(work)
 
     slices = Window.partitionBy(*timeline.slice_keys)
@@ -210,21 +208,26 @@ def attach_latest(rows: DataFrame, updates: DataFrame, timeline: Timeline) -> Da
     return look_back(both, timeline.then_by("_asks"), Running(values)).where("_asks").drop("_asks")
 
 
-def _guests(rows: DataFrame, timeline: Timeline, lookbacks: Sequence[Lookback]) -> list[DataFrame]:
+def _guests(sliced: DataFrame, timeline: Timeline, lookbacks: Sequence[Lookback]) -> list[DataFrame]:
     """The guests of all lookbacks. Row windows count rows, so they have to share theirs."""
-    guests = [guest for item in lookbacks for guest in item.guests(rows, timeline)]
     row_windows = [item for item in lookbacks if isinstance(item, RowWindow)]
-    return [*guests, _rows_before_slices(rows, timeline, row_windows)] if row_windows else guests
+    read = [name for item in row_windows for name in item.columns if name not in timeline.keys]
+    row_columns = list(dict.fromkeys([*timeline.order, *read]))
+    inputs = [name for item in lookbacks for name in item.inputs()]
+    # Besides dropping repeats, this gives all guests one shuffle to start from, so the input is read once for them.
+    rows = sliced.where(timeline.in_cut_series()).select(*timeline.slice_keys, TICK, *row_columns, *inputs).distinct()
+
+    guests = [guest for item in lookbacks for guest in item.guests(rows, timeline)]
+    if row_windows:
+        guests.append(_rows_before_slices(rows, timeline, row_columns, max(item.depth for item in row_windows)))
+    return guests
 
 
-def _rows_before_slices(rows: DataFrame, timeline: Timeline, row_windows: Sequence[RowWindow]) -> DataFrame:
+def _rows_before_slices(rows: DataFrame, timeline: Timeline, columns: Sequence[str], depth: int) -> DataFrame:
     """For each slice, copies of the last rows before it, which may stem from several short slices.
 
     They all get the tick of the very last one, so that no other guest sorts in between them.
     """
-    depth = max(item.depth for item in row_windows)
-    read = [name for item in row_windows for name in item.columns if name not in timeline.keys]
-    columns = list(dict.fromkeys([*timeline.order, *read]))
     newest_first = [F.desc(name) for name in timeline.order]
     tails = first_per_key(rows.select(*timeline.slice_keys, TICK, *columns), timeline.slice_keys, newest_first, depth)
 

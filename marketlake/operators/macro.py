@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import OBSERVATION_KEY, observation_versions
-from marketlake.operators.lookbacks import Running, attach_latest, look_back, previous
+from marketlake.operators.lookbacks import attach_latest
 from marketlake.operators.relational import union_all
 from marketlake.operators.timeline import Timeline
-from marketlake.sources.scratch import materialize
+from marketlake.operators.versions import value_versions
 
 # The indicators that get a column in silver.
 INDICATORS = ("cpi", "fed_funds_rate", "treasury_10y")
@@ -76,31 +76,7 @@ def attach_known_macro(
 
 def revision_history(macro: DataFrame) -> DataFrame:
     """One row per value that an observation has had, with the period in which it was the known one."""
-    versions = observation_versions(macro)
-    timeline = _OBSERVATIONS.balanced_for(versions)
-    polls = versions.select(*OBSERVATION_KEY, "ingested_at", "value").distinct()
-
-    compared = look_back(polls, timeline, previous(last_value="value"), Running({"polls_before": F.lit(1)}, F.sum))
-    changes = compared.where("NOT value <=> last_value").fillna({"polls_before": 0}).withColumn("is_end", F.lit(False))
-    # Each version is reported by the boundary that follows it, so the last one needs an end mark.
-    ends = polls.groupBy(*OBSERVATION_KEY).agg(
-        F.max("ingested_at").alias("ingested_at"), F.count("*").alias("polls_before"), F.lit(True).alias("is_end")
-    )
-    boundaries = union_all([changes, ends])
-    closed = look_back(
-        materialize(boundaries) if timeline.is_cut else boundaries,
-        timeline.then_by("is_end"),
-        previous(version_value="value", valid_from="ingested_at", polls_before_version="polls_before"),
-        Running({"version_no": F.lit(1)}, F.sum),
-    )
-    return closed.where("valid_from IS NOT NULL").selectExpr(
-        *OBSERVATION_KEY,
-        "CAST(version_no AS int) AS version_no",
-        "version_value AS value",
-        "valid_from",
-        "if(is_end, null, ingested_at) AS valid_to",
-        "polls_before - polls_before_version AS polls",
-    )
+    return value_versions(observation_versions(macro), "value", _OBSERVATIONS)
 
 
 def _only_for(indicator: str, value: Column) -> Column:

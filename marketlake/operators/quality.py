@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import is_finite, percent_of
+from marketlake.functions.numbers import finite, is_finite, percent_of
 from marketlake.functions.payloads import json_type
-from marketlake.functions.times import HOUR, parse_iso_instant
+from marketlake.functions.times import HOUR, parse_iso_instant, utc_date
 from marketlake.operators.blocks import attach_in_place
 from marketlake.operators.cleaning import COIN_DAY, HOURLY, OBSERVATION_KEY, SNAPSHOT_KEY
 from marketlake.operators.features import COINS, with_poll_totals
@@ -89,7 +89,7 @@ def cleaning_audit(bronze: Mapping[str, DataFrame], pair_map: DataFrame) -> Data
         MACRO: _tally(bronze[MACRO], OBSERVATION_KEY, "value", everything),
     }
     stacked = union_all(tallies[feed].withColumn("source", F.lit(feed)) for feed in FEEDS)
-    days = stacked.groupBy("source", F.col("ingestion_date").cast("date").alias("ingestion_date")).agg(
+    days = stacked.groupBy("source", "ingestion_date").agg(
         *[F.count_if(name).alias(name) for name in ("arrived", "in_scope", "usable", "kept")]
     )
     return days.selectExpr(
@@ -166,9 +166,39 @@ def schema_drift(market_responses: DataFrame) -> DataFrame:
     )
 
 
+def poll_health(responses: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and day, how the services answered. No body is read, so this is cheap enough to watch closely."""
+    outcomes = {
+        "answered": "http_status < 400",
+        "timed_out": "http_status IS NULL",
+        "throttled": "http_status = 429",
+        "refused": "http_status BETWEEN 400 AND 499 AND http_status != 429",
+        "server_errors": "http_status >= 500",
+    }
+    polls = union_all(
+        rows.select(F.lit(feed).alias("source"), utc_date("fetched_at").alias("ingestion_date"), "http_status")
+        for feed, rows in responses.items()
+    )
+    days = polls.groupBy("source", "ingestion_date").agg(
+        F.count("*").alias("responses"), *[F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()]
+    )
+    return days.withColumn("answered_pct", percent_of(F.col("answered"), F.col("responses")))
+
+
+def unmapped_pairs(current: DataFrame, pair_map: DataFrame) -> DataFrame:
+    """The pairs whose current hourly candles never reach silver for want of a coin, with what they traded."""
+    lost = current.where(F.col("interval") == HOURLY).join(pair_map, "symbol", "left_anti")
+    return lost.groupBy("symbol").agg(
+        F.count("*").alias("candles"),
+        F.min("open_time").alias("first_open_time"),
+        F.max("open_time").alias("last_open_time"),
+        F.sum(finite(F.col("quote_asset_volume"))).alias("quote_volume"),
+    )
+
+
 def _tally(rows: DataFrame, key: Sequence[str], measure: str, in_scope: Column) -> DataFrame:
     """Flags to count by date: three on every row, and ``kept`` once per key on the day of its last usable poll."""
-    flagged = rows.withColumns(
+    flagged = rows.withColumn("ingestion_date", F.col("ingestion_date").try_cast("date")).withColumns(
         {"arrived": F.lit(True), "in_scope": in_scope, "usable": in_scope & is_finite(F.col(measure))}
     )
     survivors = flagged.where("usable").groupBy(*key).agg(F.max("ingestion_date").alias("ingestion_date"))

@@ -1,4 +1,4 @@
-"""Analyses of volume spikes. Unless noted, they take snapshots that have a ``vol_spike_ratio``."""
+"""Analyses of volume spikes. They take snapshots that have a ``vol_spike_ratio``."""
 
 from __future__ import annotations
 
@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import percent_change, percent_of, ratio
-from marketlake.functions.severity import AMBER_RATIO, is_alert, severity
+from marketlake.functions.severity import is_alert, severity
 from marketlake.functions.times import HOUR, hour_start, plus_seconds
 from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.features import COINS
 from marketlake.operators.lookbacks import Running, look_back
 from marketlake.operators.panels import SPIKE_HOURS
-from marketlake.operators.relational import attach
 from marketlake.operators.timeline import Timeline
 from marketlake.sources.scratch import materialize
 
@@ -136,36 +135,6 @@ def threshold_sweep(rated: DataFrame, labels: DataFrame, thresholds: Sequence[fl
     )
 
 
-def spike_free_baseline(snapshots: DataFrame, spike_ratio: float = AMBER_RATIO) -> DataFrame:
-    """Each coin's mean volume once all volumes above ``spike_ratio`` times that mean are gone.
-
-    Takes plain snapshots. The mean only ever falls, so the volumes that remain are those below the
-    latest ceiling: each pass is one filtered aggregation, and only a row per coin is carried along.
-    """
-    if spike_ratio <= 1:
-        raise ValueError("a ratio of 1 or less would remove ordinary volumes too")
-    volumes = materialize(snapshots.where("total_volume > 0").select("coin_id", "total_volume"))
-    remaining = [
-        F.avg("total_volume").alias("baseline"),
-        F.count("*").alias("kept"),
-        F.max("total_volume").alias("peak"),
-    ]
-    ceiling = F.col("baseline") * spike_ratio
-    has_spike = F.col("peak") > ceiling
-
-    start = volumes.groupBy("coin_id").agg(*remaining)
-    coins = materialize(start.selectExpr("*", "baseline AS raw_mean", "kept AS volumes", "0 AS rounds"))
-    while not coins.where(has_spike).isEmpty():
-        trimmed = (
-            attach(volumes, coins.where(has_spike), ["coin_id"], "inner")
-            .where(F.col("total_volume") <= ceiling)
-            .groupBy("coin_id", "raw_mean", "volumes", (F.col("rounds") + 1).alias("rounds"))
-            .agg(*remaining)
-        )
-        coins = materialize(coins.where(~has_spike).unionByName(trimmed).hint("rebalance"))
-    return coins.selectExpr("coin_id", "raw_mean", "baseline", "kept", "volumes - kept AS removed", "rounds")
-
-
 def _for_second_window(rated: DataFrame, timeline: Timeline) -> tuple[DataFrame, Timeline]:
     """Narrow the rows, and store them if the next window would otherwise compute the ratios twice."""
     rows = rated.select(*SNAPSHOT_KEY, "current_price", "vol_spike_ratio")

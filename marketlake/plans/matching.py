@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning
-from marketlake.operators.candles import is_closed
+from marketlake.operators.candles import is_closed, open_date
 from marketlake.operators.cleaning import HOURLY, SNAPSHOT_KEY
 from marketlake.operators.enrichment import match_covering_candles
 from marketlake.operators.parsing import LINEAGE, with_lineage
 from marketlake.plans.snapshot_log import SnapshotLog
-from marketlake.plans.upserts import upsert, with_open_date
+from marketlake.plans.upserts import upsert
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.table import Table
@@ -42,5 +42,6 @@ def update_matches(lake: Lake, market: DataFrame, candles: DataFrame, pair_map:
 def _record_finished(finished: Table, candles: DataFrame, pair_map: DataFrame) -> list[date]:
     hourly = cleaning.candle_versions(with_lineage(candles).where(F.col("interval") == HOURLY))
     newest = cleaning.current_candles(hourly.where(is_closed()).join(pair_map, "symbol"))
-    batch = with_open_date(newest.select("coin_id", "symbol", "open_time", "close", "volume", "ingested_at", *LINEAGE))
+    kept = ("coin_id", "symbol", "open_time", "close", "volume", "ingested_at", *LINEAGE)
+    batch = newest.select(*kept, open_date().alias("open_date"))
     return upsert(finished, batch, ["symbol", "open_time"], cleaning.newest_poll_first(batch))

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import from_epoch_millis, utc_date
 from marketlake.operators import cleaning
+from marketlake.operators.candles import open_date
 from marketlake.operators.cleaning import CANDLE_COLUMNS, CANDLE_KEY, OBSERVATION_KEY, newest_poll_first
 from marketlake.operators.macro import pivot_macro
 from marketlake.operators.parsing import LINEAGE, with_lineage
@@ -47,15 +47,11 @@ def upsert(
     return dates
 
 
-def with_open_date(candles: DataFrame) -> DataFrame:
-    """Add the date that partitions candle tables. Unlike the poll's date, it is the same for all versions."""
-    return candles.withColumn("open_date", utc_date(from_epoch_millis(F.col("open_time"))))
-
-
 def merge_candles(lake: Lake, candles: DataFrame, batch_name: str) -> None:
     """Merge bronze candle rows into the current candles, noting which batch inserted and last wrote each."""
     newest = cleaning.current_candles(with_lineage(candles)).select(*CURRENT_CANDLE_COLUMNS, *LINEAGE)
-    batch = with_open_date(newest).withColumns({"inserted_by": F.lit(batch_name), "written_by": F.lit(batch_name)})
+    name = F.lit(batch_name)
+    batch = newest.withColumns({"open_date": open_date(), "inserted_by": name, "written_by": name})
 
     def keep_first_batch(rivals: DataFrame) -> DataFrame:
         same_candle = Window.partitionBy(*CANDLE_KEY)

@@ -120,6 +120,19 @@ def gold(silver_rows: str) -> str:
         FROM {with_market_features(silver_rows, "ingested_at, open_time")})"""
 
 
+def value_versions(rows: str, keys: str, value: str) -> str:
+    in_order = f"PARTITION BY {keys} ORDER BY ingested_at"
+    return f"""
+        WITH polls AS (
+            SELECT *, {value} IS DISTINCT FROM lag({value}) OVER ({in_order}) AS is_new
+            FROM (SELECT DISTINCT {keys}, {value}, ingested_at FROM {rows} WHERE {value} IS NOT NULL)),
+        numbered AS (SELECT *, (count_if(is_new) OVER ({in_order}))::INTEGER AS version_no FROM polls)
+        SELECT {keys}, version_no, min({value}) AS {value}, min(ingested_at) AS valid_from,
+            lead(min(ingested_at)) OVER (PARTITION BY {keys} ORDER BY version_no) AS valid_to, count(*) AS polls
+        FROM numbered
+        GROUP BY {keys}, version_no"""
+
+
 SNAPSHOTS = snapshots()
 FEATURED = with_market_features(SNAPSHOTS)
 GOLD_WITH_COPIES = gold(silver(only_latest=False))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import daily, estimates, features, smoothing
 from marketlake.operators.cleaning import clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import daily_macro
+from marketlake.operators.versions import value_versions
 from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
@@ -32,6 +33,12 @@ def market_and_macro_sensitivity(spark: SparkSession, data_dir: str) -> DataFram
     return daily.sensitivities(priced_snapshots(data.history(MARKET)), daily_macro(data.history(MACRO)))
 
 
+def coin_symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker that a coin has had and when, to trace a renamed coin through panels that go by symbol."""
+    market = market_history(spark, data_dir)
+    return value_versions(priced_snapshots(market), "symbol", features.coin_timeline(market))
+
+
 def price_chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's price history thinned to few points that stay within one percent of every price."""
     market = market_history(spark, data_dir)

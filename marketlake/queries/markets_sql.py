@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact results of :mod:`marketlake.queries.markets`."""
 
-from marketlake.queries.inputs_sql import FEATURED, SNAPSHOTS, macro_daily
+from marketlake.queries.inputs_sql import FEATURED, SNAPSHOTS, macro_daily, value_versions
 
 DAILY_COIN_SUMMARY = f"""
     SELECT coin_id, ingestion_date, count(*) AS snapshots, arg_min(current_price, ingested_at) AS first_price,
@@ -45,3 +45,5 @@ MARKET_AND_MACRO_SENSITIVITY = f"""
     FROM gains JOIN factors USING (date)
     GROUP BY coin_id, factor
     HAVING count(*) >= 10"""
+
+COIN_SYMBOL_HISTORY = value_versions(SNAPSHOTS, "coin_id", "symbol")

@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import quality
-from marketlake.operators.cleaning import clean_candles, clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
+from marketlake.operators.cleaning import (
+    clean_candles,
+    clean_snapshots,
+    clean_snapshots_in_blocks,
+    current_candles,
+    priced_snapshots,
+)
 from marketlake.operators.enrichment import CandleMode, attach_covering_candle
 from marketlake.operators.features import coin_timeline
 from marketlake.operators.panels import in_utc, latest_instant
@@ -15,7 +21,7 @@ from marketlake.plans.transform import check_tables
 from marketlake.queries.gold import built_lake
 from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
-from marketlake.sources.schemas import CANDLE, MARKET
+from marketlake.sources.schemas import CANDLE, FEEDS, MARKET
 
 
 def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +57,15 @@ def snapshot_freshness(spark: SparkSession, data_dir: str, as_of: datetime | Non
     market = market_history(spark, data_dir)
     as_of = in_utc(as_of or latest_instant(priced_snapshots(market)))
     return quality.freshness(priced_snapshots(market), as_of, coin_timeline(market))
+
+
+def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeouts, throttling and errors per feed and day, to tell when to poll a service more slowly."""
+    data = Dataset(spark, data_dir)
+    return quality.poll_health({feed: data.responses(feed) for feed in FEEDS})
+
+
+def unmapped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled pairs that silver leaves out because they have no coin, to tell which are worth mapping."""
+    data = Dataset(spark, data_dir)
+    return quality.unmapped_pairs(current_candles(data.history(CANDLE)), data.pair_map())

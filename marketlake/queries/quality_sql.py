@@ -65,3 +65,22 @@ SNAPSHOT_FRESHNESS = f"""
             {seconds()} - {seconds("TRY_CAST(last_updated AS TIMESTAMP)")} AS quote_age
         FROM {inputs_sql.snapshots(also_keep=", last_updated")})
     GROUP BY coin_id"""
+
+POLL_HEALTH = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, make_timestamp(epoch_us(fetched_at))::DATE AS ingestion_date, count(*) AS responses,
+        count(*) FILTER (http_status < 400) AS answered, count(*) - count(http_status) AS timed_out,
+        count(*) FILTER (http_status = 429) AS throttled,
+        count(*) FILTER (http_status // 100 = 4) - throttled AS refused,
+        count(*) FILTER (http_status >= 500) AS server_errors, 100 * answered / responses AS answered_pct
+    FROM {source}_responses
+    GROUP BY ingestion_date"""
+    for source in ("market", "candle", "macro")
+)
+
+UNMAPPED_PAIRS = f"""
+    SELECT symbol, count(*) AS candles, min(open_time) AS first_open_time, max(open_time) AS last_open_time,
+        sum(quote_asset_volume) FILTER (isfinite(quote_asset_volume)) AS quote_volume
+    FROM {inputs_sql.current_candles()}
+    WHERE "interval" = '1h' AND symbol NOT IN (SELECT symbol FROM pair_map)
+    GROUP BY symbol"""

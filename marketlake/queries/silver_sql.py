@@ -37,16 +37,6 @@ ENRICH_MACRO_AS_KNOWN = f"""
         GROUP BY polls.ingested_at)
     SELECT coin_id, ingested_at, {", ".join(_INDICATORS)} FROM {SNAPSHOTS} LEFT JOIN known USING (ingested_at)"""
 
-MACRO_REVISION_HISTORY = f"""
-    WITH polls AS (
-        SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY series_id, date ORDER BY ingested_at) AS is_new
-        FROM (
-            SELECT DISTINCT series_id, date, value, ingested_at FROM {MACRO_HISTORY}
-            WHERE isfinite(value) AND date IS NOT NULL)),
-    numbered AS (
-        SELECT *, (count_if(is_new) OVER (PARTITION BY series_id, date ORDER BY ingested_at))::INTEGER AS version_no
-        FROM polls)
-    SELECT series_id, date, version_no, min(value) AS value, min(ingested_at) AS valid_from,
-        lead(min(ingested_at)) OVER (PARTITION BY series_id, date ORDER BY version_no) AS valid_to, count(*) AS polls
-    FROM numbered
-    GROUP BY series_id, date, version_no"""
+MACRO_REVISION_HISTORY = inputs_sql.value_versions(
+    f"(SELECT * FROM {MACRO_HISTORY} WHERE isfinite(value) AND date IS NOT NULL)", "series_id, date", "value"
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import co_spiking, estimates, spikes
+from marketlake.operators import baselines, co_spiking, estimates, spikes
 from marketlake.operators.cleaning import clean_snapshots, final_labels, priced_snapshots
 from marketlake.operators.features import coin_timeline, snapshots_with, volume_spike
 from marketlake.operators.panels import latest_instant
@@ -59,7 +59,7 @@ def approx_median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's normal volume, found by removing spikes again and again until none is left."""
-    return spikes.spike_free_baseline(clean_snapshots(market_history(spark, data_dir)))
+    return baselines.spike_free_baseline(clean_snapshots(market_history(spark, data_dir)))
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:

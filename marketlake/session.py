@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting where every partition of the smaller side turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A small batch still writes one file per date, so keep it spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip by.

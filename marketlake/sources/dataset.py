@@ -28,7 +28,10 @@ class Dataset:
 
     def responses(self, feed: str) -> DataFrame:
         """The answers of one feed that bronze doesn't hold yet."""
-        return self._read(f"{feed}_responses", schemas.RESPONSE_SCHEMAS[feed])
+        rows = self._read(f"{feed}_responses", schemas.RESPONSE_SCHEMAS[feed])
+        # A single row group can hold a minute of parsing, so an export in few files would leave cores idle.
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, "response_id") if len(rows.inputFiles()) < cores else rows
 
     def labels(self) -> DataFrame:
         """Verdicts on whether single snapshots were anomalies."""

@@ -83,6 +83,11 @@ def test_silver_attaches_candles_by_the_day_they_were_polled():
     assert tuples(silver_rows(bronze, support.pair_map(), CandleMode.LATEST), *shown) == with_all_candles[1:]
 
 
+def test_candles_can_be_dated_by_their_opening_instead():
+    hourly = cleaning.clean_candles(candles(candle(at(hours=-1), at(hours=9))), support.pair_map())
+    assert tuples(enrichment.candles_by_day(hourly, CandleMode.ALL, by_opening=True), "ingestion_date") == [(day(-1),)]
+
+
 def test_a_candle_covers_its_start_but_not_its_end():
     opened = [at(), at(minutes=40)]
     hourly = cleaning.clean_candles(candles(*[candle(start, at(days=5)) for start in opened]), support.pair_map())

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from marketlake.operators import spikes
+from marketlake.operators.baselines import spike_free_baseline
 from marketlake.operators.co_spiking import co_spiking_groups
 from marketlake.operators.components import connected_components
 from tests.support import about, at, frame, quote, snapshots, tuples
@@ -51,7 +52,7 @@ def test_removing_spikes_can_expose_further_ones():
     quotes = [
         quote(coin, at(hours=hour), volume=volume) for coin in volumes for hour, volume in enumerate(volumes[coin])
     ]
-    baselines = spikes.spike_free_baseline(snapshots(*quotes))
+    baselines = spike_free_baseline(snapshots(*quotes))
     assert tuples(baselines, *baselines.columns) == about(
         [("layered", 10_118 / 11, 1.0, 8, 3, 3), ("steady", 3.0, 3.0, 2, 0, 0)]
     )
