@@ -33,6 +33,11 @@ MINUTELY = "1m"
 OBSERVATION_KEY = ("series_id", "date")
 
 
+def time_first(key: Sequence[str]) -> Sequence[str]:
+    """A key that ends with its time, reversed. Spark sorts fastest when the first column tells most rows apart."""
+    return key[::-1]
+
+
 def first_loaded(rows: DataFrame) -> list[Column]:
     """The order that settles ties: imported history, then the lowest response, then its first element."""
     return [F.asc_nulls_first(name) for name in LINEAGE if name in rows.columns]
@@ -59,11 +64,11 @@ def priced_snapshots(market: DataFrame) -> DataFrame:
     return _stamped(typed_snapshots(_having(market, "current_price")))
 
 
-def clean_snapshots(market: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
+def clean_snapshots(market: DataFrame) -> DataFrame:
     """One typed snapshot per coin and poll that has a price."""
     rows, key, precedence = priced_snapshots(market), list(DATED_SNAPSHOT_KEY), first_loaded(market)
     unique = first_per_key(rows, key, precedence) if precedence else rows.dropDuplicates(key)
-    return unique.select(*SNAPSHOT_COLUMNS, *also_keep)
+    return unique.select(*SNAPSHOT_COLUMNS)
 
 
 def clean_snapshots_in_blocks(market: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def candle_versions(candles: DataFrame) -> DataFrame:
 
 def current_candles(candles: DataFrame) -> DataFrame:
     """The newest usable version of each candle, for all pairs and intervals."""
-    return first_per_key(candle_versions(candles), _time_first(CANDLE_KEY), newest_poll_first(candles))
+    return first_per_key(candle_versions(candles), time_first(CANDLE_KEY), newest_poll_first(candles))
 
 
 def clean_candles(candles: DataFrame, pair_map: DataFrame, interval: str = HOURLY) -> DataFrame:
@@ -104,7 +109,7 @@ def current_observations(macro: DataFrame) -> DataFrame:
         # Each observation comes with every poll, and an aggregation thins these out far faster than a sort.
         newest = [F.max_by("value", "ingested_at").alias("value"), F.max("ingested_at").alias("ingested_at")]
         versions = versions.groupBy(*OBSERVATION_KEY, "indicator").agg(*newest).repartition("date")
-    return first_per_key(versions, _time_first(OBSERVATION_KEY), newest_poll_first(macro))
+    return first_per_key(versions, time_first(OBSERVATION_KEY), newest_poll_first(macro))
 
 
 def clean_observations(macro: DataFrame) -> DataFrame:
@@ -115,15 +120,10 @@ def clean_observations(macro: DataFrame) -> DataFrame:
 def final_labels(labels: DataFrame) -> DataFrame:
     """The last decided verdict on each snapshot, as ``label``."""
     decided = labels.where("is_anomaly IS NOT NULL").withColumn("ingested_at", _stamp_of(labels))
-    last = first_per_key(decided, _time_first(SNAPSHOT_KEY), [F.desc("labeled_at"), F.desc("label_id")])
+    last = first_per_key(decided, time_first(SNAPSHOT_KEY), [F.desc("labeled_at"), F.desc("label_id")])
     return last.select(*SNAPSHOT_KEY, F.col("is_anomaly").alias("label"))
 
 
-def _time_first(key: Sequence[str]) -> Sequence[str]:
-    """Keys end with their time, but Spark sorts fastest when the first column tells most rows apart."""
-    return key[::-1]
-
-
 def _stamp_of(rows: DataFrame) -> Column:
     stamp = F.col("ingested_at")
     return parse_stamp(stamp) if ("ingested_at", "string") in rows.dtypes else stamp

@@ -1,64 +1,73 @@
 """Calculations in which each row's result depends on the result of the row before.
 
-SQL windows can't express these, so a small function walks each slice of a :class:`Timeline` inside
-a task. Slices of a cut series still run side by side: each first starts from a guess, and is run
-again for as long as the slice before it ends in another state than the one it started from. That
-ends in exactly the sequential result. Smoothing and thinning forget where they started within a few
-hundred rows, so the second pass is normally the last.
+SQL windows can't express these. Spark shuffles and sorts the slices of a :class:`Timeline`, and a small
+function then steps through them as they stream by in Arrow batches. Slices of a cut series still run side
+by side: each first starts from a guess, and is run again for as long as the slice before it ends in another
+state than the one it started from. That ends in exactly the sequential result. It takes two passes if a
+calculation forgets within one slice where it started, and more the longer it remembers.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from marketlake.operators.timeline import SLICE, TICK, Timeline
+from marketlake.operators.timeline import SLICE, Timeline
 from marketlake.sources.scratch import materialize
 
-# Takes the sorted rows of a slice and the state before them, which is None at the start of a series.
-# Returns one value per row and the state after them. States are plain JSON values. A step must be a
-# closure that calls nothing from this package, so that executors can run it without having it installed.
-Step = Callable[[pa.Table, object], tuple[pa.Array, object]]
-
 # A state in JSON for each slice, which is named by the keys of its series and its number.
 States = dict[tuple, str]
 _NO_STATE = "null"
 
 
-def walk(rows: DataFrame, timeline: Timeline, step: Step, output: StructField) -> DataFrame:
-    """Run ``step`` along each series and add what it returns as the column ``output``."""
+@dataclass(frozen=True)
+class Recurrence:
+    """``step(state, *inputs)`` returns a row's value for the column ``output``, and the state after the row.
+
+    The state is None at the start of a series, and otherwise made of plain JSON values. ``step`` must be a
+    closure that calls nothing from this package, so that executors can run it without having it installed.
+    """
+
+    inputs: Sequence[str]
+    step: Callable[..., tuple]
+    output: str
+    output_type: str
+
+
+def walk(rows: DataFrame, timeline: Timeline, recurrence: Recurrence) -> DataFrame:
+    """The timeline's columns, the inputs and the output of each row. Rows that tie in the order count once."""
     timeline = timeline.balanced_for(rows)
-    sliced = timeline.with_slices(rows).drop(TICK)
+    narrow = rows.select(*timeline.keys, *timeline.order, *recurrence.inputs)
+    sliced = timeline.with_slices(narrow.distinct() if timeline.cuts.has_pileup else narrow)
     starts: States = {}
     if timeline.is_cut:
-        sliced = materialize(sliced)
-        starts = _settle_starts(sliced.where(timeline.in_cut_series()), timeline, step)
-    run, name = _runner(timeline, step, starts), output.name
+        starts = _settle_starts(materialize(sliced.where(timeline.in_cut_series())), timeline, recurrence)
+    run, name, kind = _runner(timeline, recurrence, starts), recurrence.output, recurrence.output_type
 
-    def add_output(key, table):
-        ordered, values, _ = run(key, table)
-        # Instants arrive labelled with the session's time zone, but must go back labelled as UTC.
-        in_utc = pa.timestamp("us", "UTC")
-        fields = [field.with_type(in_utc) if getattr(field.type, "tz", None) else field for field in ordered.schema]
-        return ordered.cast(pa.schema(fields)).append_column(name, values)
+    def add_output(batches):
+        progress = {}
+        for batch in batches:
+            places, values = run(batch, progress)
+            yield batch.take(pa.array(places, "int32")).append_column(name, pa.array(values, kind))
 
-    walked = sliced.groupBy(*timeline.slice_keys).applyInArrow(add_output, _nullable([*sliced.schema, output]))
-    return walked.drop(SLICE)
+    ordered = _in_order(sliced, timeline, recurrence)
+    return ordered.mapInArrow(add_output, StructType(list(ordered.schema)).add(name, kind)).drop(SLICE)
 
 
-def _settle_starts(rows: DataFrame, timeline: Timeline, step: Step) -> States:
+def _settle_starts(rows: DataFrame, timeline: Timeline, recurrence: Recurrence) -> States:
     """The true state at the start of each slice. One short text per slice is collected."""
     starts: States = {}
-    ends = _end_states(rows, timeline, step, starts)
+    ends = _end_states(rows, timeline, recurrence, starts)
     while corrections := _wrong_starts(starts, ends):
         starts |= corrections
         numbers = ", ".join(str(name[-1]) for name in corrections)
-        ends |= _end_states(rows.where(f"{SLICE} IN ({numbers})"), timeline, step, starts)
+        ends |= _end_states(rows.where(f"{SLICE} IN ({numbers})"), timeline, recurrence, starts)
     return starts
 
 
@@ -77,27 +86,43 @@ def _wrong_starts(starts: States, ends: States) -> States:
     return corrections
 
 
-def _end_states(rows: DataFrame, timeline: Timeline, step: Step, starts: States) -> States:
-    run, slice_keys = _runner(timeline, step, starts), list(timeline.slice_keys)
+def _end_states(rows: DataFrame, timeline: Timeline, recurrence: Recurrence, starts: States) -> States:
+    run = _runner(timeline, recurrence, starts)
 
-    def end_state(key, table):
-        _, _, state = run(key, table)
-        return table.select(slice_keys).slice(0, 1).append_column("state", pa.array([json.dumps(state)]))
+    def report_ends(batches):
+        progress = {}
+        for batch in batches:
+            run(batch, progress)
+        for name, (_, state) in progress.items():
+            yield pa.record_batch({"name": [json.dumps(name)], "state": [json.dumps(state)]})
 
-    schema = _nullable([*rows.select(*slice_keys).schema, StructField("state", StringType())])
-    return {row[:-1]: row.state for row in rows.groupBy(*slice_keys).applyInArrow(end_state, schema).collect()}
+    ends = _in_order(rows, timeline, recurrence).mapInArrow(report_ends, "name string, state string")
+    return {tuple(json.loads(name)): state for name, state in ends.collect()}
 
 
-def _runner(timeline: Timeline, step: Step, starts: States) -> Callable:
-    order = [(name, "ascending") for name in timeline.order]
+def _in_order(sliced: DataFrame, timeline: Timeline, recurrence: Recurrence) -> DataFrame:
+    """Each slice in one partition and in order. The slices of a partition may be interleaved."""
+    columns = [*timeline.slice_keys, *timeline.order, *recurrence.inputs]
+    return timeline.gather(sliced).select(*columns).sortWithinPartitions(*timeline.order)
 
-    def run(key, table):
-        ordered = table.sort_by(order)
-        start = starts.get(tuple(part.as_py() for part in key), _NO_STATE)
-        return ordered, *step(ordered, json.loads(start))
 
-    return run
+def _runner(timeline: Timeline, recurrence: Recurrence, starts: States) -> Callable:
+    """A function from a batch to the places of its new rows and their values.
 
+    It keeps, in ``progress``, how far each slice of the partition has got and its state there.
+    """
+    parts, step = (timeline.slice_keys, timeline.order, recurrence.inputs), recurrence.step
 
-def _nullable(fields: list[StructField]) -> StructType:
-    return StructType([StructField(field.name, field.dataType) for field in fields])
+    def run(batch, progress):
+        tuples = [zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in part]) for part in parts]
+        places, values = [], []
+        for place, (name, position, inputs) in enumerate(zip(*tuples)):
+            reached, state = progress.get(name) or (None, json.loads(starts.get(name, _NO_STATE)))
+            if position != reached:
+                value, state = step(state, *inputs)
+                progress[name] = position, state
+                places.append(place)
+                values.append(value)
+        return places, values
+
+    return run

@@ -1,17 +1,13 @@
-"""Two walks along a coin's prices in which every step depends on the one before."""
+"""Two walks along a coin's prices in which every step depends on the one before. Snapshots may be repeated."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField
 
 from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.features import COINS, RSI_LENGTH
-from marketlake.operators.recurrence import Step, walk
+from marketlake.operators.recurrence import Recurrence, walk
 from marketlake.operators.timeline import Timeline
 
 # A thinned chart strays from the true price by at most this share of the price it shows.
@@ -22,60 +18,34 @@ _NEGLIGIBLE_RSI = 1e-6
 
 def wilder_rsi(snapshots: DataFrame, length: int = RSI_LENGTH, timeline: Timeline = COINS) -> DataFrame:
     """The RSI with recursive smoothing. It is null until a coin has had ``length`` price moves."""
-    prices = snapshots.select(*SNAPSHOT_KEY, "current_price")
-    walked = walk(prices, timeline, _wilder_step(length), StructField("index", DoubleType()))
+
+    def step(state, price):
+        moves, last_price, gain, loss, index = state or (0, price, 0.0, 0.0, None)
+        move = price - last_price
+        kept = 1.0 if moves <= length else (length - 1) / length
+        gain, loss = gain * kept + max(move, 0.0) / length, loss * kept - min(move, 0.0) / length
+        # A flat price shrinks both means alike. Leaving the index alone keeps it right when they underflow.
+        if moves == length or (moves > length and move):
+            index = 100 * (gain / (gain + loss)) if loss else 100.0
+        return index, (min(moves, length) + 1, price, gain, loss, index)
+
+    walked = walk(snapshots, timeline, Recurrence(["current_price"], step, "index", "double"))
     return walked.select(*SNAPSHOT_KEY, F.expr(f"if(index < {_NEGLIGIBLE_RSI}D, 0D, index) AS rsi_wilder"))
 
 
 def thin_prices(snapshots: DataFrame, tolerance: float = CHART_TOLERANCE, timeline: Timeline = COINS) -> DataFrame:
     """Each coin's first and last snapshot of every day, and those that a step chart can't do without."""
-    prices = snapshots.select(*SNAPSHOT_KEY, "current_price", F.unix_date("ingestion_date").alias("day"))
-    steps = walk(prices, timeline, _thinning_step(tolerance), StructField("is_kept", BooleanType())).where("is_kept")
+
+    def step(state, day, price):
+        shown_day, shown_price = state or (None, None)
+        if day != shown_day or abs(price - shown_price) > tolerance * abs(shown_price):
+            return True, (day, price)
+        return False, state
+
+    prices = snapshots.withColumn("day", F.unix_date("ingestion_date"))
+    steps = walk(prices, timeline, Recurrence(["day", "current_price"], step, "is_kept", "boolean")).where("is_kept")
     # The next day starts afresh, so keeping a day's last snapshot has no bearing on the walk.
     day_ends = prices.groupBy("coin_id", "day").agg(
         F.max("ingested_at").alias("ingested_at"), F.max_by("current_price", "ingested_at").alias("current_price")
     )
     return steps.drop("is_kept").unionByName(day_ends).drop("day").dropDuplicates(list(SNAPSHOT_KEY))
-
-
-def _wilder_step(length: int) -> Step:
-    """The state is: moves still needed for the first mean, last price, mean gain, mean loss, last index."""
-
-    def smooth(moves, warm_up, mean):
-        seeded = np.r_[mean + moves[:warm_up].sum() / length, moves[warm_up:]]
-        return pd.Series(seeded).ewm(alpha=1 / length, adjust=False).mean().to_numpy()
-
-    def step(rows, state):
-        prices = rows["current_price"].to_numpy()
-        # A coin's first price counts as one more move, of zero.
-        warm_up, last_price, gain, loss, last_index = state or (length + 1, prices[0], 0.0, 0.0, None)
-        moves = np.diff(prices, prepend=last_price)
-        gains, losses = smooth(moves.clip(min=0), warm_up, gain), smooth((-moves).clip(min=0), warm_up, loss)
-
-        index = 100 * np.divide(gains, gains + losses, out=np.ones_like(gains), where=losses > 0)
-        if not warm_up:
-            index[0] = last_index
-        # A flat price shrinks both means alike. Repeating the index keeps it right when they underflow.
-        last_move = np.maximum.accumulate(np.r_[True, moves[warm_up:] != 0] * np.arange(len(index)))
-        index = index[last_move]
-
-        per_row = np.r_[np.full(warm_up, np.nan), index][1 : len(prices) + 1]
-        after = [max(warm_up - len(prices), 0), *map(float, (prices[-1], gains[-1], losses[-1], index[-1]))]
-        return pa.array(per_row, from_pandas=True), after
-
-    return step
-
-
-def _thinning_step(tolerance: float) -> Step:
-    """The state is the day and the price of the last snapshot that was kept."""
-
-    def step(rows, state):
-        shown_day, shown_price = state or (None, None)
-        kept = np.zeros(len(rows), dtype=bool)
-        days, prices = (rows[name].to_numpy().tolist() for name in ("day", "current_price"))
-        for place, (day, price) in enumerate(zip(days, prices)):
-            if day != shown_day or abs(price - shown_price) > tolerance * abs(shown_price):
-                kept[place], shown_day, shown_price = True, day, price
-        return pa.array(kept), [shown_day, shown_price]
-
-    return step

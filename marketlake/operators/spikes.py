@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import percent_change, percent_of, ratio
@@ -15,6 +15,7 @@ from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.features import COINS
 from marketlake.operators.lookbacks import Running, look_back
 from marketlake.operators.panels import SPIKE_HOURS
+from marketlake.operators.relational import union_all
 from marketlake.operators.timeline import Timeline
 from marketlake.sources.scratch import materialize
 
@@ -107,31 +108,34 @@ def hourly_breadth(rated: DataFrame) -> DataFrame:
 
 
 def threshold_sweep(rated: DataFrame, labels: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
-    """For each threshold, the alerts it raises and how they agree with the labels, all in one pass."""
-    outcomes = {
-        "alerts": "{alerts}",
-        "true_alerts": "{alerts} AND label",
-        "false_alerts": "{alerts} AND NOT label",
-        "missed": "NOT {alerts} AND label",
-    }
-    per_coin, report = [], []
-    for place, threshold in enumerate(map(float, thresholds)):
-        exceeds = f"coalesce(vol_spike_ratio > {threshold}D, false)"
-        per_coin += [f"count_if({test.format(alerts=exceeds)}) AS {name}_{place}" for name, test in outcomes.items()]
-        totals = ", ".join(f"coalesce(sum({name}_{place}), 0) AS {name}" for name in outcomes)
-        report.append(f"struct({threshold}D AS threshold, count_if(alerts_{place} > 0) AS coins, {totals})")
-
-    coins = rated.join(labels, list(SNAPSHOT_KEY), "left").groupBy("coin_id").agg(*map(F.expr, per_coin))
-    sweep = coins.agg(F.array(*map(F.expr, report)).alias("sweep")).select(F.inline("sweep"))
-    return sweep.select(
-        "threshold",
-        "alerts",
-        "coins",
-        "true_alerts",
-        "false_alerts",
-        "missed",
-        ratio(F.col("true_alerts"), F.expr("true_alerts + false_alerts")).alias("alert_precision"),
-        ratio(F.col("true_alerts"), F.expr("true_alerts + missed")).alias("alert_recall"),
+    """For each threshold, the alerts it raises and how they agree with the labels.
+
+    Snapshots are first counted by the highest threshold they exceed, so only these counts meet every threshold.
+    """
+    limits = [float(threshold) for threshold in thresholds]
+    highest = F.array_max(F.array(*[F.when(F.col("vol_spike_ratio") > limit, limit) for limit in limits]))
+    labeled = rated.join(labels, list(SNAPSHOT_KEY), "left")
+    counts = labeled.groupBy("coin_id", "label", highest.alias("highest")).count()
+    # A count of nothing gives each threshold its row even if there are no snapshots.
+    nothing = rated.sparkSession.sql("SELECT 0L AS count")
+    tried = union_all([counts, nothing]).withColumn("threshold", F.explode(F.lit(limits)))
+    is_raised, is_anomaly = F.expr("coalesce(highest >= threshold, false)"), F.col("label")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    sweep = tried.groupBy("threshold").agg(
+        total(is_raised).alias("alerts"),
+        F.count_distinct(F.when(is_raised, F.col("coin_id"))).alias("coins"),
+        total(is_raised & is_anomaly).alias("true_alerts"),
+        total(is_raised & ~is_anomaly).alias("false_alerts"),
+        total(~is_raised & is_anomaly).alias("missed"),
+    )
+    return sweep.withColumns(
+        {
+            "alert_precision": ratio(F.col("true_alerts"), F.expr("true_alerts + false_alerts")),
+            "alert_recall": ratio(F.col("true_alerts"), F.expr("true_alerts + missed")),
+        }
     )
 
 

@@ -31,7 +31,7 @@ _WHOLE_SERIES_ROWS = 500_000
 _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 200_000
 _SLICES_PER_PARTITION = 3
-_SAMPLES_PER_SLICE = 50
+_SAMPLES_PER_SLICE = 100
 
 # Series are laid out on one axis, each in a lane of about 270 years, so that a single sorted list
 # holds all cuts. Series that happen to share a lane are merely cut more often than needed.
@@ -83,18 +83,14 @@ class Timeline:
         if total <= whole_rows:
             return replace(self, cuts=Cuts())
 
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.sample(step / slice_rows, seed=0).withColumn(TICK, F.expr(self.tick))
-        series = Window.partitionBy("series")
-        ranked = sample.select(F.struct(*self.keys).alias("series"), self.position().alias("position")).select(
-            "*",
-            (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
-            F.count("*").over(series).alias("size"),
-        )
-        oversized = ranked.where(F.col("size") > step * whole_rows // slice_rows)
-        cuts = oversized.where(f"before > 0 AND before % {step} = 0").collect()
+        cuts = self._sample_cuts(rows, slice_rows, whole_rows).collect()
         positions = frozenset(cut.position for cut in cuts)
-        chosen = Cuts(frozenset(cut.series for cut in cuts), positions, len(positions) < len(cuts), total // slice_rows)
+        chosen = Cuts(
+            series=frozenset(cut.series for cut in cuts),
+            positions=positions,
+            has_pileup=len(positions) < len(cuts),
+            tasks=max(total // slice_rows, len(positions) + 1),
+        )
         return replace(self, cuts=chosen)
 
     def with_room_for(self, delays: Iterable[int]) -> Timeline:
@@ -148,6 +144,20 @@ class Timeline:
         """Where a row with a ``TICK`` column, moved ``delay`` ticks later, lies on the shared axis."""
         return F.expr(f"{self._lane} * {_LANE_SECONDS} + ({TICK} + {delay}) / {self.ticks_per_second}")
 
+    def _sample_cuts(self, rows: DataFrame, slice_rows: int, whole_rows: int) -> DataFrame:
+        """The ``series`` and ``position`` of every sampled row that starts another slice of an oversized series."""
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.sample(step / slice_rows, seed=0).withColumn(TICK, F.expr(self.tick))
+        placed = sample.select(F.struct(*self.keys).alias("series"), self.position().alias("position"))
+        series = Window.partitionBy("series")
+        ranked = placed.where("position IS NOT NULL").select(
+            "*",
+            (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
+            F.count("*").over(series).alias("size"),
+        )
+        oversized = ranked.where(F.col("size") > step * whole_rows // slice_rows)
+        return oversized.where(f"before > 0 AND before % {step} = 0")
+
     @property
     def _lane(self) -> str:
         quoted = ", ".join(f"`{key}`" for key in self.keys)

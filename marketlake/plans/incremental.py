@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from marketlake.plans.ingestion import load_responses, rows_of_responses, stored
 from marketlake.plans.runs import Backlog
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
-from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
+from marketlake.sources.schemas import CANDLE, MACRO, MARKET
 from marketlake.sources.scratch import materialize
 from marketlake.sources.table import Table, distinct_dates, on_dates
 
@@ -32,25 +31,27 @@ def update_silver(
     Silver must have been built with one row per snapshot. A date is rewritten if it gains a snapshot
     or a candle, if it loses its candle to a later poll, or if one of its macro values has changed.
     """
+    silver = lake.silver.read()
 
     def load(feed: str) -> DataFrame:
         load_responses(lake, feed, responses[feed], series_map)
-        if feed == MACRO:
-            return materialize(daily_macro(lake.bronze(MACRO).read()))
         return rows_of_responses(lake, feed, responses[feed])
 
-    new_market, new_candles, macro_daily = run_together(lake.spark, *[partial(load, feed) for feed in FEEDS])
-    hourly, silver = cleaning.clean_candles(new_candles, pair_map), lake.silver.read()
-    concerned = [
-        cleaning.priced_snapshots(new_market),
-        hourly,
-        silver.join(hourly, ["coin_id", "open_time"], "left_semi"),
-        dates_with_outdated_macro(silver, macro_daily),
-    ]
-    candidates = distinct_dates(union_all(rows.select("ingestion_date") for rows in concerned))
+    def load_macro() -> tuple[DataFrame, list[date]]:
+        observed = distinct_dates(load(MACRO), "date")
+        daily = materialize(daily_macro(lake.bronze(MACRO).read()))
+        return daily, distinct_dates(dates_with_outdated_macro(on_dates(silver, observed), daily))
+
+    snapshot_dates, candle_dates, (macro_daily, macro_dates) = run_together(
+        lake.spark,
+        lambda: distinct_dates(cleaning.priced_snapshots(load(MARKET))),
+        lambda: _dates_gaining_or_losing(cleaning.clean_candles(load(CANDLE), pair_map), silver),
+        load_macro,
+    )
+    concerned = {*snapshot_dates, *candle_dates, *macro_dates}
 
     backlog = Backlog(lake.silver)
-    if dates := backlog.add(set(candidates).intersection(lake.bronze(MARKET).dates())):
+    if dates := backlog.add(concerned.intersection(lake.bronze(MARKET).dates())):
         Backlog(lake.gold).add(dates)
         _rewrite_silver(lake, dates, pair_map, macro_daily)
         backlog.clear()
@@ -81,6 +82,15 @@ def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> No
     gold.empty_dates([day for day in gold.dates() if first <= day <= last and day not in dates])
 
 
+def _dates_gaining_or_losing(new_candles: DataFrame, silver: DataFrame) -> list[date]:
+    """The dates on which the candles were polled, and those on which silver shows an earlier poll of them."""
+    key = ["coin_id", "open_time"]
+    candles = materialize(new_candles.select(*key, "ingestion_date"))
+    # With this filter, Parquet's statistics spare reading the history from before the batch's candles.
+    recent = silver.where(F.col("open_time") >= F.lit(candles.agg(F.min("open_time")).first()[0]))
+    return distinct_dates(union_all([candles, recent.join(candles, key, "left_semi")]))
+
+
 def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, macro_daily: DataFrame) -> None:
     bronze = stored_bronze(lake)
     # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.

@@ -38,9 +38,14 @@ def update_features(lake: Lake, market: DataFrame, macro_daily: DataFrame) -> No
 def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -> None:
     """As :func:`update_features`, for a batch that also brings new and revised macro rows."""
     log, gold = _feature_log(lake), lake.live_features
-    changed, _ = run_together(lake.spark, lambda: log.record(market), lambda: merge_observations(lake, macro))
+    changed, observed, _ = run_together(
+        lake.spark,
+        lambda: log.record(market),
+        lambda: distinct_dates(macro, "date"),
+        lambda: merge_observations(lake, macro),
+    )
     rates = pivot_macro(lake.observations.read(), _RATES)
-    revised = distinct_dates(dates_with_outdated_macro(gold.read(), rates)) if gold.exists() else []
+    revised = distinct_dates(dates_with_outdated_macro(gold.read(observed), rates)) if gold.exists() else []
 
     # Revisions are found by comparing with gold, so a rerun couldn't find them in a half-rewritten table.
     backlog = Backlog(gold)

@@ -41,7 +41,7 @@ def update_matches(lake: Lake, market: DataFrame, candles: DataFrame, pair_map:
 
 def _record_finished(finished: Table, candles: DataFrame, pair_map: DataFrame) -> list[date]:
     hourly = cleaning.candle_versions(with_lineage(candles).where(F.col("interval") == HOURLY))
-    newest = cleaning.current_candles(hourly.where(is_closed()).join(pair_map, "symbol"))
+    closed = hourly.where(is_closed()).join(pair_map, "symbol")
     kept = ("coin_id", "symbol", "open_time", "close", "volume", "ingested_at", *LINEAGE)
-    batch = newest.select(*kept, open_date().alias("open_date"))
+    batch = closed.select(*kept, open_date().alias("open_date"))
     return upsert(finished, batch, ["symbol", "open_time"], cleaning.newest_poll_first(batch))

@@ -32,7 +32,7 @@ class SnapshotLog:
     def record(self, market: DataFrame) -> list[date]:
         """Add the snapshots of bronze market rows, each once, and return the dates they are on."""
         if precedence := cleaning.first_loaded(market):
-            batch = cleaning.clean_snapshots(market, LINEAGE).select(*self._columns)
+            batch = cleaning.priced_snapshots(market).select(*self._columns)
             return upsert(self.snapshots, batch, SNAPSHOT_KEY, precedence)
         # Without lineage, a repeated key is a mere copy, and nothing stored ever has to be replaced.
         dates = distinct_dates(market)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning
 from marketlake.operators.candles import open_date
-from marketlake.operators.cleaning import CANDLE_COLUMNS, CANDLE_KEY, OBSERVATION_KEY, newest_poll_first
+from marketlake.operators.cleaning import CANDLE_COLUMNS, CANDLE_KEY, OBSERVATION_KEY, newest_poll_first, time_first
 from marketlake.operators.macro import pivot_macro
 from marketlake.operators.parsing import LINEAGE, with_lineage
 from marketlake.operators.relational import first_per_key, union_all
@@ -29,29 +29,34 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    reconcile: Callable[[DataFrame], DataFrame] = lambda rivals: rivals,
+    reconcile: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[date]:
-    """Keep per key the first of the stored and the new row in ``order``, and return the dates concerned.
+    """Keep per key the first of the stored and the new rows in ``order``, and return the dates concerned.
 
-    ``batch`` has one row per key, and a key belongs to one date. A tie goes to the stored row.
-    ``reconcile`` may adjust the rival rows, told apart by ``is_stored``, before one is chosen.
+    A key must belong to one date. A tie goes to the stored row. ``reconcile`` may adjust the stored and
+    the best new row of each key, told apart by ``is_stored``, before one of them is chosen.
     """
     table.finish_rewrite()
-    dates = distinct_dates(batch, table.date_column)
+    key, dates = time_first(key), distinct_dates(batch, table.date_column)
+    best_new = first_per_key(batch, key, order)
     if set(dates).isdisjoint(table.dates()):
-        table.overwrite_dates(batch, dates)
+        table.overwrite_dates(best_new, dates)
         return dates
-    sides = ((table.read(dates), True), (batch, False))
-    rivals = reconcile(union_all(rows.withColumn("is_stored", F.lit(is_stored)) for rows, is_stored in sides))
+
+    def against_stored(new: DataFrame) -> DataFrame:
+        sides = ((table.read(dates), True), (new, False))
+        return union_all(rows.withColumn("is_stored", F.lit(is_stored)) for rows, is_stored in sides)
+
+    rivals = reconcile(against_stored(best_new)) if reconcile else against_stored(batch)
     table.rewrite_dates(first_per_key(rivals, key, [*order, F.desc("is_stored")]).drop("is_stored"), dates)
     return dates
 
 
 def merge_candles(lake: Lake, candles: DataFrame, batch_name: str) -> None:
     """Merge bronze candle rows into the current candles, noting which batch inserted and last wrote each."""
-    newest = cleaning.current_candles(with_lineage(candles)).select(*CURRENT_CANDLE_COLUMNS, *LINEAGE)
+    versions = cleaning.candle_versions(with_lineage(candles)).select(*CURRENT_CANDLE_COLUMNS, *LINEAGE)
     name = F.lit(batch_name)
-    batch = newest.withColumns({"open_date": open_date(), "inserted_by": name, "written_by": name})
+    batch = versions.withColumns({"open_date": open_date(), "inserted_by": name, "written_by": name})
 
     def keep_first_batch(rivals: DataFrame) -> DataFrame:
         same_candle = Window.partitionBy(*CANDLE_KEY)

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import features, smoothing
-from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
+from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode, daily_macro
 from marketlake.operators.features import FEATURE_COLUMNS, coin_timeline
 from marketlake.operators.macro import INDICATORS, attach_macro
 from marketlake.plans.ingestion import import_history
 from marketlake.plans.runs import Run
-from marketlake.plans.transform import run_refresh, run_transform
-from marketlake.queries.inputs import landed, market_history
+from marketlake.plans.transform import run_refresh
+from marketlake.queries.inputs import built_lake, landed, market_history
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
@@ -49,7 +49,7 @@ def feature_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength index with recursive smoothing over each coin's whole history."""
     market = market_history(spark, data_dir)
-    return smoothing.wilder_rsi(clean_snapshots(market), timeline=coin_timeline(market))
+    return smoothing.wilder_rsi(priced_snapshots(market), timeline=coin_timeline(market))
 
 
 def feature_macro_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,3 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.lake.gold.read().select(
         *SNAPSHOT_KEY, "open_time", "ingestion_date", "current_price", "close", *INDICATORS, *FEATURE_COLUMNS
     )
-
-
-def built_lake(data: Dataset, mode: CandleMode) -> Lake:
-    """A scratch lake whose silver and gold are built from the dataset's bronze history."""
-    lake = Lake.scratch(data.spark)
-    run_transform(Run(lake), data.bronze(), data.pair_map(), mode)
-    return lake

@@ -18,8 +18,7 @@ from marketlake.operators.enrichment import CandleMode, attach_covering_candle
 from marketlake.operators.features import coin_timeline
 from marketlake.operators.panels import in_utc, latest_instant
 from marketlake.plans.transform import check_tables
-from marketlake.queries.gold import built_lake
-from marketlake.queries.inputs import market_history
+from marketlake.queries.inputs import built_lake, market_history
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.schemas import CANDLE, FEEDS, MARKET
 

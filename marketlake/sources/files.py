@@ -1,4 +1,4 @@
-"""Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
+"""Files on any storage that Spark can reach. Small ones are handled through Hadoop's file system API."""
 
 from __future__ import annotations
 
@@ -6,7 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for measures. They would take a third of the time and save little."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.format("parquet").options(**plain)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    files.parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -130,7 +130,7 @@ class Table:
         rows = rows.drop(BLOCK)
         with files.working_folder(self.spark, f"{self.folder}/_staging", self.name) as folder:
             staged = f"{folder}/rows"
-            rows.write.parquet(staged)
+            files.parquet_writer(rows).save(staged)
             note = {"rows": staged, "dates": [day.isoformat() for day in dates]}
             files.write_text(self.spark, self.note("rewrite"), json.dumps(note))
             self._publish(self.spark.read.schema(rows.schema).parquet(staged), dates)
@@ -159,9 +159,10 @@ class Table:
 
     def _register(self, columns: str) -> None:
         self._create_database()
+        files.make_folder(self.spark, self.path)
         layout = f"PARTITIONED BY ({self.date_column})" if self.date_column else ""
         self.spark.sql(f"CREATE TABLE {self.identifier} ({columns}) USING parquet {layout} {_location(self.path)}")
-        if self.date_column and files.exists(self.spark, self.path):
+        if self.date_column:
             self.spark.catalog.recoverPartitions(self.identifier)
 
     def _create_database(self) -> None:
@@ -177,11 +178,11 @@ class Table:
     def _writer(self, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrameWriter:
         kept = rows.select(*columns).drop(BLOCK)
         if not self.date_column:
-            return kept.write.format("parquet")
+            return files.parquet_writer(kept)
         if BLOCK not in rows.columns:
             # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
             kept = kept.hint("rebalance", F.col(self.date_column))
-        return kept.write.format("parquet").partitionBy(self.date_column)
+        return files.parquet_writer(kept).partitionBy(self.date_column)
 
 
 def _location(path: str) -> str:

@@ -41,7 +41,7 @@ def replay(
         held = f"{scratch_folder(spark, 'held')}/rows"
         arrival = _poll_day(table) - first + F.rand(0) * max_delay
         numbered = table.withColumn("delivery", F.zeroifnull(F.floor(arrival / delivery_days)))
-        numbered.write.partitionBy("delivery").parquet(held)
+        files.parquet_writer(numbered).partitionBy("delivery").save(held)
         return held, scratch_folder(spark, "inbox")
 
     folders = run_together(spark, *[partial(hold_back, table) for table in tables])

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from marketlake.operators.cleaning import priced_snapshots
 from marketlake.operators.smoothing import thin_prices, wilder_rsi
-from tests.support import TINY_SLICES, about, at, quote, settings, snapshots, tuples
+from tests.support import TINY_SLICES, about, at, market, quote, settings, tuples
 
 
 def price_histories():
@@ -23,8 +24,9 @@ def price_histories():
 
 @pytest.fixture(params=[{}, TINY_SLICES], ids=["whole", "in slices"])
 def prices(request):
+    quotes = [quote(coin, *point) for coin, points in price_histories().items() for point in points]
     with settings(request.param):
-        yield snapshots(*[quote(coin, *point) for coin, points in price_histories().items() for point in points])
+        yield priced_snapshots(market(*quotes, *quotes[::3]))
 
 
 def test_wilder_rsi_equals_the_recursion(prices):
