@@ -64,7 +64,7 @@ class Commands:
         return self._report_checks()
 
     def update(self) -> None:
-        """Load a new batch and rewrite only the dates it bears on. Needs a lake built with --candles latest."""
+        """Load a new batch and rewrite only the silver and gold dates it bears on."""
         responses = {feed: self._landing.read(feed) for feed in FEEDS}
         incremental.update_silver(self._lake, responses, self._pair_map, self._series_map)
         incremental.update_gold(self._lake)

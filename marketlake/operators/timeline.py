@@ -27,7 +27,7 @@ SLICE = "_slice"
 
 # A series of up to this many rows always stays whole, because cutting it would cost more than it saves.
 WHOLE_SERIES_ROWS_SETTING = "spark.marketlake.wholeSeriesRows"
-_WHOLE_SERIES_ROWS = 500_000
+_WHOLE_SERIES_ROWS = 300_000
 _MAX_SLICE_ROWS = 2_000_000
 _MAX_SLICES = 200_000
 _SLICES_PER_PARTITION = 3
@@ -80,7 +80,7 @@ class Timeline:
             return self
         total = rows.count()
         slice_rows, whole_rows = _sizes(rows.sparkSession, total)
-        if total <= whole_rows:
+        if total <= 2 * whole_rows:
             return replace(self, cuts=Cuts())
 
         cuts = self._sample_cuts(rows, slice_rows, whole_rows).collect()
@@ -168,8 +168,10 @@ def _sizes(spark: SparkSession, total: int) -> tuple[int, int]:
     """The rows of a slice, and the rows that a series may have without being cut.
 
     A slice is a fraction of an average shuffle partition, within limits that keep slices worthwhile and few.
+    A series is cut once it is more than one core's share of the work, or too large to sort with ease.
     """
-    whole_rows = int(spark.conf.get(WHOLE_SERIES_ROWS_SETTING, str(_WHOLE_SERIES_ROWS)))
-    fair_share = total // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(min(fair_share, _MAX_SLICE_ROWS), whole_rows // 5, total // _MAX_SLICES, 1)
-    return slice_rows, max(whole_rows, 2 * slice_rows)
+    always_whole = int(spark.conf.get(WHOLE_SERIES_ROWS_SETTING, str(_WHOLE_SERIES_ROWS)))
+    wanted = total // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slice_rows = max(min(wanted, _MAX_SLICE_ROWS), always_whole // 4, total // _MAX_SLICES, 1)
+    share_of_core = min(total // spark.sparkContext.defaultParallelism, 2 * _MAX_SLICE_ROWS)
+    return slice_rows, max(always_whole, share_of_core, 2 * slice_rows)

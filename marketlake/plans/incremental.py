@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, history
 from marketlake.operators.blocks import POLLS
-from marketlake.operators.enrichment import CandleMode, candles_by_day, daily_macro, enrich
+from marketlake.operators.enrichment import candles_by_day, daily_macro, enrich
 from marketlake.operators.features import COINS, add_gold_features
 from marketlake.operators.macro import dates_with_outdated_macro
 from marketlake.operators.relational import union_all
 from marketlake.plans.ingestion import load_responses, rows_of_responses, stored_bronze
 from marketlake.plans.runs import Backlog
+from marketlake.plans.transform import silver_mode
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
@@ -28,8 +29,8 @@ def update_silver(
 ) -> list[date]:
     """Load a batch of responses and rewrite the silver dates it bears on, which are returned.
 
-    Silver must have been built with one row per snapshot. A date is rewritten if it gains a snapshot
-    or a candle, if it loses its candle to a later poll, or if one of its macro values has changed.
+    A date is rewritten if it gains a snapshot or a candle, if it loses a candle to a later poll, or if
+    one of its macro values has changed.
     """
     silver = lake.silver.read()
 
@@ -98,6 +99,6 @@ def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, macro_da
     snapshots, day_candles = run_together(
         lake.spark,
         lambda: cleaning.clean_snapshots_in_blocks(on_dates(bronze[MARKET], dates)),
-        lambda: materialize(candles_by_day(candles, CandleMode.LATEST)),
+        lambda: materialize(candles_by_day(candles, silver_mode(lake))),
     )
     lake.silver.overwrite_dates(enrich(snapshots, day_candles, macro_daily), dates)

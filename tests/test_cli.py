@@ -7,7 +7,14 @@ from marketlake.queries import bronze_sql, silver_sql, streams_sql, updates_sql
 from marketlake.queries.inputs import landed
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.schemas import CANDLE
-from tests.support import assert_same_rows, day, run_sql
+from tests.support import assert_same_rows, day, run_sql, settings
+
+
+@pytest.fixture(autouse=True)
+def time_zone_restored():
+    """Commands switch the shared session to UTC, which must not carry over to other tests."""
+    with settings({"spark.sql.session.timeZone": "UTC"}):
+        yield
 
 
 @pytest.fixture

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import features, panels
 from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING, attach_in_place, in_blocks, is_in_blocks
+from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.relational import with_global_rank
+from marketlake.operators.smoothing import wilder_rsi
 from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING
 from marketlake.queries import gold, spikes
-from tests.support import at, frame, quote, settings, snapshots, tuples
+from marketlake.queries.inputs import market_history
+from tests.support import TINY_SLICES, at, frame, market, quote, settings, snapshots, tuples
 
 ROWS = 60_000
 SMALL_TASKS = {WHOLE_SERIES_ROWS_SETTING: "2000", "spark.sql.shuffle.partitions": "16"}
@@ -52,6 +55,19 @@ def test_a_hot_coin_is_spread_over_many_tasks(spark, seconds):
         assert largest_task(rated, "vol_spike_ratio") < ROWS / 12
 
 
+def test_the_dirty_tables_have_a_series_that_tiny_slices_cut(spark, dirty_dir):
+    with settings(TINY_SLICES):
+        assert features.coin_timeline(market_history(spark, dirty_dir)).cuts.series == {("bitcoin",)}
+
+
+def test_a_pile_of_copies_is_noticed_and_counts_once():
+    bronze = market(*[quote("bitcoin", at(), volume=1.0)] * 300, quote("bitcoin", at(hours=1), volume=3.0))
+    with settings(TINY_SLICES):
+        assert features.coin_timeline(bronze).cuts.has_pileup
+        assert tuples(features.snapshots_with(bronze, features.volume_spike()), "vol_spike_ratio") == [(1.0,), (1.5,)]
+        assert wilder_rsi(priced_snapshots(bronze)).count() == clean_snapshots_in_blocks(bronze).count() == 2
+
+
 def test_a_hot_date_is_spread_over_many_blocks(spark):
     with settings(SMALL_TASKS):
         rows = in_blocks(skewed_snapshots(spark, "if(id % 2 = 0, id, id * 100)"))

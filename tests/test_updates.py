@@ -26,7 +26,8 @@ def late_and_revised():
     }
 
 
-def test_an_update_that_stops_still_ends_in_the_tables_of_a_rebuild(lake):
+@pytest.mark.parametrize("mode", CandleMode)
+def test_an_update_that_stops_still_ends_in_the_tables_of_a_rebuild(lake, mode):
     history = {
         MARKET: support.market(*[quote("bitcoin", at(days=number), 100.0 + number) for number in range(10)]),
         CANDLE: support.candles(*[candle(at(days=6, hours=-back), at(days=6, minutes=5)) for back in (0, 1)]),
@@ -34,7 +35,7 @@ def test_an_update_that_stops_still_ends_in_the_tables_of_a_rebuild(lake):
     }
     lookups = support.pair_map(), support.series_map()
     import_history(Run(lake), history)
-    run_transform(Run(lake), history, support.pair_map(), CandleMode.LATEST)
+    run_transform(Run(lake), history, support.pair_map(), mode)
     silver_files, gold_files = support.files_by_date(lake.silver), support.files_by_date(lake.gold)
 
     with stopped_at("overwrite_dates", lake.silver):
@@ -46,7 +47,7 @@ def test_an_update_that_stops_still_ends_in_the_tables_of_a_rebuild(lake):
 
     assert changed == support.rewritten_dates(lake.silver, silver_files) == [day(2), day(4), day(6), day(8)]
     assert support.rewritten_dates(lake.gold, gold_files) == [day(number) for number in range(2, 10)]
-    rebuilt = silver_rows(stored_bronze(lake), support.pair_map(), CandleMode.LATEST)
+    rebuilt = silver_rows(stored_bronze(lake), support.pair_map(), mode)
     support.assert_same_rows(lake.silver.read(), rebuilt.drop(BLOCK))
     support.assert_same_rows(lake.gold.read(), add_gold_features(lake.silver.read()).drop(BLOCK))
 
