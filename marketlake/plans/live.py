@@ -32,7 +32,8 @@ _RATES = ("fed_funds_rate",)
 def update_features(lake: Lake, market: DataFrame, macro_daily: DataFrame) -> None:
     """Bring the five gold features up to date with new market rows."""
     log = _feature_log(lake)
-    log.advance(market, lambda dates: lake.live_features.overwrite_dates(_gold_rows(log, dates, macro_daily), dates))
+    dates = log.dates_from(log.record_and_digest(market))
+    lake.live_features.overwrite_dates(_gold_rows(log, dates, macro_daily), dates)
 
 
 def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -> None:
@@ -40,7 +41,7 @@ def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -
     log, gold = _feature_log(lake), lake.live_features
     changed, observed, _ = run_together(
         lake.spark,
-        lambda: log.record(market),
+        lambda: log.record_and_digest(market),
         lambda: distinct_dates(macro, "date"),
         lambda: merge_observations(lake, macro),
     )
@@ -50,9 +51,7 @@ def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -
     # Revisions are found by comparing with gold, so a rerun couldn't find them in a half-rewritten table.
     backlog = Backlog(gold)
     dates = log.dates_from(backlog.add(changed + revised))
-    run_together(
-        lake.spark, lambda: log.digest(changed), lambda: gold.overwrite_dates(_gold_rows(log, dates, rates), dates)
-    )
+    gold.overwrite_dates(_gold_rows(log, dates, rates), dates)
     backlog.clear()
 
 
@@ -60,7 +59,8 @@ def update_alerts(lake: Lake, market: DataFrame) -> None:
     """Raise, change and withdraw volume alerts in the light of new market rows."""
     log = SnapshotLog(lake, "alerts", also_keep=["symbol"])
     lake.spike_alerts.finish_rewrite()
-    log.advance(market, lambda dates: lake.spike_alerts.rewrite_dates(spikes.alerts(log.with_features(dates)), dates))
+    dates = log.dates_from(log.record_and_digest(market))
+    lake.spike_alerts.rewrite_dates(spikes.alerts(log.with_features(dates)), dates)
 
 
 def update_price_bars(lake: Lake, market: DataFrame) -> None:

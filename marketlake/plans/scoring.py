@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from marketlake.models.distance import INPUTS, DistanceModel
@@ -35,20 +33,17 @@ def prepare_scoring(lake: Lake, history: DataFrame) -> None:
     """Fit the model on exported history, and record that history. It feeds later features but isn't scored."""
     log = _log(lake)
     run_together(
-        lake.spark, lambda: release_distance_model(lake, model_inputs(history)), lambda: log.digest(log.record(history))
+        lake.spark, lambda: release_distance_model(lake, model_inputs(history)), lambda: log.record_and_digest(history)
     )
 
 
 def update_scores(lake: Lake, market: DataFrame, model: DistanceModel) -> None:
     """Score the snapshots of newly loaded market rows, and score again those whose features they change."""
     log = _log(lake)
-
-    def publish(dates: list[date]) -> None:
-        landed = log.with_features(dates, price_velocity(), rsi()).where("response_id IS NOT NULL")
-        scores = model.score(landed).select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
-        lake.anomaly_scores.overwrite_dates(scores, dates)
-
-    log.advance(market, publish)
+    dates = log.dates_from(log.record_and_digest(market))
+    landed = log.with_features(dates, price_velocity(), rsi()).where("response_id IS NOT NULL")
+    scores = model.score(landed).select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
+    lake.anomaly_scores.overwrite_dates(scores, dates)
 
 
 def _log(lake: Lake) -> SnapshotLog:

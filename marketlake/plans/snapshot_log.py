@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,6 @@ from marketlake.operators.features import Feature
 from marketlake.operators.macro import attach_macro
 from marketlake.operators.parsing import LINEAGE, with_lineage
 from marketlake.plans.upserts import upsert
-from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.table import distinct_dates
 
@@ -40,27 +39,21 @@ class SnapshotLog:
         self.snapshots.append_missing(batch, DATED_SNAPSHOT_KEY, dates)
         return dates
 
-    def digest(self, dates: Sequence[date]) -> None:
-        """Renew the digests of dates whose snapshots have changed."""
+    def record_and_digest(self, market: DataFrame) -> list[date]:
+        """As :meth:`record`, and renew the digests of those dates, which :meth:`with_features` relies on."""
+        dates = self.record(market)
         self.digests.overwrite_dates(history.digest(self.snapshots.read(dates)), dates)
+        return dates
 
     def dates_from(self, changed: Sequence[date]) -> list[date]:
         """The recorded dates whose features a change on the given dates can reach."""
         return [day for day in self.snapshots.dates() if changed and day >= min(changed)]
 
-    def advance(self, market: DataFrame, publish: Callable[[list[date]], None]) -> None:
-        """Record a batch, and call ``publish`` with the dates whose features it can have changed."""
-        changed = self.record(market)
-        run_together(market.sparkSession, lambda: self.digest(changed), lambda: publish(self.dates_from(changed)))
-
     def with_features(self, dates: Sequence[date], *wanted: Feature, macro_daily: DataFrame | None = None) -> DataFrame:
-        """The snapshots of consecutive dates, with their volume spike ratio and any other features.
-
-        Only the digests of earlier dates are read, so those of ``dates`` need not be up to date.
-        """
+        """The snapshots of consecutive dates, with their volume spike ratio and any other features."""
         first, last = (dates[0], dates[-1]) if dates else (date.max, date.max)
         earlier = [day for day in self.snapshots.dates() if day < first]
-        rows = history.abridged_for(self.snapshots.read(), self.digests.read(earlier) if earlier else None, first, last)
+        rows = history.abridged_for(self.snapshots.read(), self.digests.read(earlier), first, last)
         timeline = features.COINS.balanced_for(rows)
         if macro_daily is not None:
             rows = attach_macro(rows, macro_daily)

@@ -116,7 +116,7 @@ class Table:
 
     def empty_dates(self, dates: Collection[date]) -> None:
         """Leave the given dates without rows."""
-        for day in set(dates).intersection(self.dates()):
+        for day in sorted(set(dates).intersection(self.dates())):
             nulls = ", ".join("null" for name in self.spark.table(self.identifier).columns if name != self.date_column)
             self.spark.sql(f"INSERT OVERWRITE {self.identifier} {self._partition(day)} SELECT {nulls} WHERE false")
 
@@ -169,7 +169,7 @@ class Table:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(self.folder)}")
 
     def _add_partitions(self, dates: Collection[date]) -> None:
-        if added := " ".join(map(self._partition, set(dates).difference(self.dates()))):
+        if added := " ".join(map(self._partition, sorted(set(dates).difference(self.dates())))):
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
 
     def _partition(self, day: date) -> str:

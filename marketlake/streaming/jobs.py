@@ -133,6 +133,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+    # A wait with a timeout can return while a query is still winding down, and before it has reported an error.
+    for query in queries:
+        query.awaitTermination()
 
 
 def _start(
