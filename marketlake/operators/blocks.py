@@ -43,13 +43,17 @@ def select_in_place(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, BLOCK) if is_in_blocks(rows) else rows.select(*columns)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a narrow lookup has few enough rows to be sent to every task. This counts them."""
+    return lookup.count() <= int(lookup.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
+
+
 def attach_in_place(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join a narrow lookup that is cheap to count, such as a stored one.
 
     A small lookup is broadcast, so the rows stay where they are and what the join multiplies is never
     shuffled. A large one is joined by shuffling, which takes the rows out of their blocks.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), "left")
     return attach(rows.drop(BLOCK), lookup, key)
