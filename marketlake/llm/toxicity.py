@@ -47,7 +47,7 @@ def fit_severity_model(
     escalate_at: int | None = None,
     max_examples: int = 40_000,
     max_words: int = 4096,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn from ``labels``, which give a ``doc_id`` an integer grade: 0 is harmless, and higher is worse.
