@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.batches import Kernel, map_texts
 from marketlake.llm.bin_plan import Placement, plan_bins
 from marketlake.llm.frames import free_names, quotient, with_running_total
-from marketlake.llm.token_ids import ID_TYPE, TokenIds
+from marketlake.llm.token_ids import ID_BYTES, TokenIds, as_bytes
 from marketlake.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -30,10 +29,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TO
     little-endian 32-bit integers. ``tokenizer`` is the JSON of any tokenizer of the ``tokenizers`` library.
     A null or empty text is a piece with just the end id. Repeated rows give repeated pieces.
     """
-    width, end = ID_TYPE.itemsize, np.array([end_id], ID_TYPE).tobytes()
+    step, end = capacity * ID_BYTES, as_bytes([end_id])
 
     def cut(ids: bytes) -> list[bytes]:
-        return [ids[start : start + capacity * width] for start in range(0, len(ids), capacity * width)]
+        return [ids[start : start + step] for start in range(0, len(ids), step)]
 
     def make_kernel() -> Kernel:
         encode = TokenIds(tokenizer)
@@ -41,7 +40,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TO
 
     pieces = docs.select("doc_id", map_texts(make_kernel, "array<binary>").alias("pieces"))
     pieces = pieces.select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
-    start, length = F.col("piece").cast("long") * capacity, (F.length("ids") / width).cast("long")
+    start, length = F.col("piece").cast("long") * capacity, (F.length("ids") / ID_BYTES).cast("long")
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
 
@@ -77,9 +76,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    contents = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}
+    return sequences.withColumns(contents).drop("pieces")
 
 
 def _with_ranks(placements: list[Placement]) -> pa.Table:

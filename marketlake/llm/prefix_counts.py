@@ -11,35 +11,23 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
+from marketlake.llm.vocabulary import Memo, byte_alphabet
+
 # The kinds of characters that the byte-level splitter tells apart, each with one of its members.
 _LETTER, _DIGIT, _SIGN, _BLANK = 1, 2, 3, 4
 _EXAMPLES = {_LETTER: "a", _DIGIT: "1", _SIGN: "!", _BLANK: "\n"}
 # The English contractions that it keeps as pieces of their own.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
-_MEMO_ENTRIES = 400_000
 # A pair of tokens is written as left * _PAIR + right.
 _PAIR = 1 << 24
 
 
-class _Memo(dict):
-    """The values of a function, forgotten all at once when they become too many."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key):
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
-
-
 class PrefixCounter:
     """Counts as the ``tokenizers`` library does for a plain byte-level BPE, given as its JSON.
 
@@ -49,7 +37,7 @@ class PrefixCounter:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _check_supported(spec)
-        numbers = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
+        numbers = {letter: byte for byte, letter in enumerate(byte_alphabet())}
         self._lengths, self._right_parts, self._merged = [1] * 256, [None] * 256, {}
         for merge in spec["model"]["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -62,7 +50,7 @@ class PrefixCounter:
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._kinds = np.zeros(0x110000, np.uint8)
-        self._absorbed, self._steps = _Memo(self._absorb), _Memo(self._count_steps)
+        self._absorbed, self._steps = Memo(self._absorb), Memo(self._count_steps)
 
     def tables(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """For each text an array whose n-th entry is the number of tokens that its first n characters encode to."""
@@ -165,10 +153,3 @@ def _check_supported(spec: dict) -> None:
     strips = any(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
     if strips or not (is_plain_bpe and splits_bytes):
         raise ValueError("prefix counts need a plain byte-level BPE without a normalizer")
-
-
-def _byte_alphabet() -> list[str]:
-    """The letter that stands for each byte in a vocabulary: itself if visible, else the next one from U+0100 on."""
-    letters = set(ByteLevel.alphabet())
-    stand_ins = iter(sorted(letter for letter in letters if ord(letter) > 255))
-    return [chr(byte) if chr(byte) in letters else next(stand_ins) for byte in range(256)]

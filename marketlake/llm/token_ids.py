@@ -3,57 +3,81 @@
 from __future__ import annotations
 
 import json
-import os
+import re
+import struct
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+from marketlake.llm.vocabulary import Memo, byte_alphabet
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 512
+ID_BYTES = 4
+
+# The steps of a tokenizer that lower-cases, keeps the matches of a pattern, and encodes the bytes of each.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# Visible Latin-1 characters. They are composed already, and all versions of Unicode agree on their kind and case.
+_LATIN = {*map(chr, range(0x21, 0x7F)), *map(chr, range(0xC0, 0x100))}
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TokenIds:
     """Encodes batches of texts without added special tokens, truncation or padding.
 
-    A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands. For such a
-    one, each distinct word is encoded once, which is several times faster than encoding the texts.
+    A tokenizer that drops white space gives a word the same ids wherever it stands, so each distinct word is encoded
+    once. Latin words also skip the library's tracking of offsets, which costs more than the merges do.
     """
 
     def __init__(self, definition: str):
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        drops_blanks = self._encode("a \t\n\x0b\x0c\r.") == self._encode("a") + self._encode(".")
-        self._goes_by_words = marks_word_ends and drops_blanks
-        self._known: dict[str, bytes] = {}
+        spec = json.loads(definition)
+        drops_blanks = self._encode("a \t\n\x0b\x0c\r. b") == b"".join(map(self._encode, "a.b"))
+        self._pattern = _word_pattern(spec) if drops_blanks else None
+
+        ordinary = _LATIN - {case(token["content"][0]) for token in spec["added_tokens"] for case in (str, str.upper)}
+        self._is_latin = re.compile(f"[{re.escape(''.join(sorted(ordinary)))}]*").fullmatch
+        self._merge, self._alphabet = self._tokenizer.model.tokenize, byte_alphabet()
+        self._words, self._parts = Memo(self._encode_word), Memo(self._encode_part)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        if not self._goes_by_words:
+        if not self._pattern:
             return [self._encode(text) for text in texts.to_pylist()]
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._ids_of_words(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+        ids = pa.array(list(map(self._words.__getitem__, words.dictionary.to_numpy(False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            portion = new[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = (np.searchsorted(encoding.word_ids, range(len(portion) + 1)) * ID_TYPE.itemsize).tolist()
-            known.update((word, ids[begin:end]) for word, begin, end in zip(portion, edges, edges[1:]))
-        return [known[word] for word in words]
+        return as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        if not self._is_latin(word):
+            return self._encode(word)
+        return b"".join(map(self._parts.__getitem__, self._pattern.findall(word.lower())))
+
+    def _encode_part(self, part: str) -> bytes:
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._alphabet)
+        return as_bytes([token.id for token in self._merge(spelled)])
+
+
+def _word_pattern(spec: dict) -> regex.Pattern | None:
+    """The pattern by which a tokenizer finds the parts of a word, if it takes just the steps listed above."""
+    splitters = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if (spec["normalizer"] or {}).get("normalizers") != _WORD_NORMALIZERS or len(splitters) != len(_WORD_SPLITTERS):
+        return None
+    is_known = all(known.items() <= splitter.items() for known, splitter in zip(_WORD_SPLITTERS, splitters))
+    return regex.compile(splitters[0]["pattern"]["Regex"]) if is_known and "Regex" in splitters[0]["pattern"] else None
