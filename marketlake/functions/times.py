@@ -58,6 +58,12 @@ def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """Epoch milliseconds as an instant. Absurd values stop at the calendar's edge instead of failing."""
+    """Epoch milliseconds as an instant; null beyond the 290,000 years that a timestamp reaches."""
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+
+
+def partition_date(millis: Column) -> Column:
+    """The UTC date to store a time under. Absurd times share the calendar's edge, so this is never a result."""
     earliest, latest = _CALENDAR_MS
-    return F.timestamp_millis(F.when(millis < earliest, earliest).when(millis > latest, latest).otherwise(millis))
+    inside = F.when(millis < earliest, earliest).when(millis > latest, latest).otherwise(millis)
+    return utc_date(from_epoch_millis(inside))

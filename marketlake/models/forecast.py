@@ -13,10 +13,8 @@ from marketlake.operators.cleaning import COIN_DAY
 from marketlake.operators.daily import day_before
 
 _USUAL_DAYS = 14
-# No forecast is further than this factor from the day before.
-_MAX_CHANGE = 20.0
-# With fewer examples than this, repeating the day before is the safer forecast.
-_MIN_EXAMPLES = 30
+# The logarithms between which a double is positive and finite.
+_LOG_RANGE = (-745.0, 709.78)
 
 # What is known on the evening before, relative to that day's volume. One model thus fits all coins.
 _TERMS = {
@@ -57,15 +55,23 @@ class VolumeForecast:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> VolumeForecast:
-        if examples.count() < _MIN_EXAMPLES:
+        """Fit on all examples. Without any, the model repeats the day before."""
+        if not (count := examples.count()):
             return cls(0.0, {})
         change = F.expr("ln(actual_volume) - ln(previous_volume) AS label")
         training = examples.select(change, as_vector(_TERMS, list(_TERMS)))
-        fitted = LinearRegression(solver="normal", regParam=0.01).fit(training)
+        # Part of the penalty is a fixed prior on the weights, which fades as examples accumulate.
+        fitted = LinearRegression(solver="normal", regParam=0.01 + 1 / count).fit(training)
         return cls(fitted.intercept, dict(zip(_TERMS, fitted.coefficients.toArray().tolist())))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_volume``."""
-        factor = F.exp(weighted_sum(_TERMS, self.weights, self.intercept))
-        bounded = F.least(F.greatest(factor, F.lit(1 / _MAX_CHANGE)), F.lit(_MAX_CHANGE))
-        return examples.withColumn("predicted_volume", F.col("previous_volume") * bounded)
+        predicted = F.ln("previous_volume") + weighted_sum(_TERMS, self.weights, self.intercept)
+        lowest, highest = map(F.lit, _LOG_RANGE)
+        return examples.withColumn("predicted_volume", F.exp(F.least(F.greatest(predicted, lowest), highest)))
+
+
+def forecast_errors(predicted: DataFrame) -> dict[str, float | None]:
+    """The mean absolute error in the logarithm of the volume, of the forecast and of repeating the day before."""
+    errors = [f"avg(abs(ln({name}_volume) - ln(actual_volume))) AS {name}_error" for name in ("predicted", "previous")]
+    return predicted.selectExpr("count(*) AS days", *errors).first().asDict()

@@ -11,22 +11,27 @@ from pyspark.sql import functions as F
 from marketlake.functions.severity import AMBER_RATIO
 
 
+def _known(value: str, otherwise: float) -> str:
+    return f"if(abs({value}) < double('inf'), {value}, {otherwise}D)"
+
+
 def _magnitude(value: str) -> str:
     """Logarithms keep one glitch, such as a doubled price, from outweighing everything else."""
-    return f"log1p(least(abs(coalesce({value}, 0D)), 1e12))"
+    return f"log1p(abs({_known(value, 0)}))"
 
 
 _PRICE_MOVE = _magnitude("price_change_percentage_24h")
-_SURGE_ONSET = f"ln(least(greatest(vol_spike_ratio, 1D), {AMBER_RATIO}D))"
+_VOLUME_SURGE = f"ln(greatest({_known('vol_spike_ratio', 1)}, 1D))"
+_SURGE_ONSET = f"least({_VOLUME_SURGE}, ln({AMBER_RATIO}D))"
 
-# SQL for each signal. A missing feature counts as nothing unusual.
+# SQL for each signal. A missing or non-finite feature counts as nothing unusual.
 SIGNALS = {
-    "volume_surge": "ln(least(greatest(vol_spike_ratio, 1D), 1e12))",
+    "volume_surge": _VOLUME_SURGE,
     "surge_onset": _SURGE_ONSET,
     "price_move": _PRICE_MOVE,
     "surge_with_move": f"{_SURGE_ONSET} * {_PRICE_MOVE}",
     "price_speed": _magnitude("price_velocity"),
-    "rsi_extremity": "abs(coalesce(rsi_14, 50D) - 50) / 50",
+    "rsi_extremity": f"abs({_known('rsi_14', 50)} - 50) / 50",
     "dominance": _magnitude("mcap_dominance_pct"),
     "rate_move": _magnitude("macro_delta_rate"),
 }

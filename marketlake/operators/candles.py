@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import ratio
-from marketlake.functions.times import DAY, HOUR_MS, MINUTE_MS, floor_to, from_epoch_millis, hour_start, utc_date
+from marketlake.functions.times import DAY, HOUR_MS, MINUTE_MS, floor_to, from_epoch_millis, hour_start, partition_date
 from marketlake.operators.cleaning import CANDLE_KEY, CANDLE_PRICES, HOURLY, MINUTELY
 from marketlake.operators.features import VOLUME_DAYS
 from marketlake.operators.lookbacks import TrailingMean, look_back, previous
@@ -30,7 +30,7 @@ def is_closed() -> Column:
 
 def open_date() -> Column:
     """The UTC date on which the candle opens. Unlike the poll's date, it is the same for all its versions."""
-    return utc_date(from_epoch_millis(F.col("open_time")))
+    return partition_date(F.col("open_time"))
 
 
 def by_clock_hour(hourly_candles: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def price_bars(snapshots: DataFrame) -> DataFrame:
 def rollup_minutes(current: DataFrame) -> DataFrame:
     """Hourly candles from the current minute candles. ``minutes`` tells how complete an hour is."""
     minutes = current.where(F.col("interval") == MINUTELY)
-    return minutes.groupBy("symbol", hour_start(from_epoch_millis(F.col("open_time"))).alias("bar_start")).agg(
+    hours = minutes.groupBy("symbol", floor_to(F.col("open_time"), HOUR_MS).alias("bar_start")).agg(
         F.min_by("open", _time_if_known("open", "open_time")).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -64,6 +64,7 @@ def rollup_minutes(current: DataFrame) -> DataFrame:
         F.sum("num_trades").alias("num_trades"),
         F.count("*").alias("minutes"),
     )
+    return hours.withColumn("bar_start", from_epoch_millis(F.col("bar_start")))
 
 
 def volume_spikes(

@@ -1,4 +1,4 @@
-"""Windows that look back along a :class:`Timeline`, with one shuffle, one sort and linear work.
+"""Windows that look back along a :class:`Timeline`, with one shuffle and linear work.
 
 Each slice of a series is worked on alone. Whatever it must know about the slices before it is summed
 up beforehand and sent along as *guest* rows, which sort ahead of its own rows, take part in the
@@ -16,6 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import floor_to
 from marketlake.operators.relational import first_per_key, union_all
 from marketlake.operators.timeline import SLICE, TICK, Timeline
 
@@ -45,15 +46,19 @@ class Lookback:
         """Add the columns whose frames are measured in ticks."""
         return rows
 
+    def over_slices(self, rows: DataFrame, slice_keys: Sequence[str]) -> DataFrame:
+        """Add the columns that need the slice sorted in another way."""
+        return rows
+
 
 class TrailingMean(Lookback):
     """The mean of the non-null ``value`` over the ticks from ``span`` before a row's to the row's own.
 
     ``weight`` is for rows that stand in for several: ``value`` is then their sum, and ``weight`` their number.
 
-    Spark adds up a sliding frame anew for every row, which takes quadratic time. Here a frame is the
-    running sum so far minus the running sum of what has expired. Both sums are compensated for rounding,
-    so a huge value doesn't blur the frames after it, and a frame of zeros is exactly zero.
+    Spark adds up a sliding frame anew for every row, which takes quadratic time. Here time is divided into
+    periods as long as a frame, so that a frame is the end of one period plus the beginning of the next. Both
+    are running sums. Nothing is ever subtracted, so a value that has expired leaves no trace, however large.
     """
 
     def __init__(self, name: str, value: Column, span: int, weight: Column | None = None):
@@ -73,35 +78,45 @@ class TrailingMean(Lookback):
         expiring = ticks.select(*timeline.keys, later_slice.alias(SLICE), TICK, *self._inputs)
         return [expiring, self._outlasting(ticks.groupBy(*timeline.slice_keys, _EXPIRES_IN).agg(*sums), timeline)]
 
-    def over_rows(self, rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        return _with_rounding_loss(rows, self._total, in_order)
-
     def over_ticks(self, rows: DataFrame, by_tick: WindowSpec) -> DataFrame:
-        expired = by_tick.rangeBetween(Window.unboundedPreceding, -self.span - 1)
-        total, loss, count = (
-            F.zeroifnull(running.over(by_tick)) - F.zeroifnull(running.over(expired))
-            for running in map(F.sum, (self._total, f"{self._total}_loss", self._count))
-        )
-        if self._carried in rows.columns:
-            total += F.zeroifnull(F.max(f"{self._carried}.total").over(by_tick))
-            count += F.zeroifnull(F.max(f"{self._carried}.count").over(by_tick))
-        return rows.withColumn(self.name, F.nanvl(F.try_divide(total + loss, count), F.lit(None)))
+        has_guest = self._carried in rows.columns
+        return rows.withColumn(self._carried, F.max(self._carried).over(by_tick)) if has_guest else rows
+
+    def over_slices(self, rows: DataFrame, slice_keys: Sequence[str]) -> DataFrame:
+        period, so_far, rest = (f"{self.name}_{part}" for part in ("period", "so_far", "rest"))
+        in_period = Window.partitionBy(*slice_keys, period)
+
+        def sums(window: WindowSpec) -> Column:
+            return F.struct(period, *[F.sum(name).over(window).alias(name) for name in self._inputs])
+
+        rows = rows.withColumn(period, floor_to(F.col(TICK), self.span + 1))
+        rows = rows.withColumn(so_far, sums(in_period.orderBy(TICK)))
+        rows = rows.withColumn(rest, sums(in_period.orderBy(F.desc(TICK))))
+        # Seen backwards, the frame's oldest row is the last of a range that only grows, which takes linear time.
+        back = Window.partitionBy(*slice_keys).orderBy(F.desc(TICK)).rangeBetween(Window.unboundedPreceding, self.span)
+        rows = rows.withColumn(rest, F.last(rest).over(back))
+
+        parts = [F.col(so_far), F.when(F.col(rest)[period] < F.col(period), F.col(rest))]
+        parts += [F.col(self._carried)] if self._carried in rows.columns else []
+        total, count = (sum(F.zeroifnull(part[name]) for part in parts) for name in self._inputs)
+        return rows.withColumn(self.name, F.nanvl(F.try_divide(total, count), F.lit(None)))
 
     def _outlasting(self, stretches: DataFrame, timeline: Timeline) -> DataFrame:
         """From the sums by slice of origin and of expiry, what is in every frame of each slice.
 
-        Slice ``n`` takes two steps: ``2n - 1`` lets earlier values go, and ``2n`` takes in its own.
+        A sum belongs to all slices between those two. It is added to the few nodes of a binary tree over the slices
+        that cover just this range, and each slice then adds up the nodes above it.
         """
-        steps = f"stack(2, 2 * {SLICE}, 1, greatest(2 * {SLICE}, 2 * {_EXPIRES_IN} - 1), -1) AS (step, sign)"
-        changes = stretches.selectExpr("*", steps).withColumn("change", F.expr(f"sign * {self._total}"))
-        by_step = Window.partitionBy(*timeline.keys).orderBy("step")
-        total, loss, count, nonzero = (
-            F.sum(F.expr(term)).over(by_step.rangeBetween(Window.unboundedPreceding, -1))
-            for term in ("change", "change_loss", f"sign * {self._count}", "if(change != 0, sign, 0)")
-        )
-        carried = F.struct(F.when(nonzero > 0, total + loss).alias("total"), count.alias("count"))
-        balances = _with_rounding_loss(changes, "change", by_step).withColumn(self._carried, carried).where("sign = 1")
-        return balances.select(*timeline.slice_keys, F.lit(_BEFORE_ALL_TICKS).alias(TICK), self._carried)
+        widths = F.explode(F.lit([1 << level for level in range(len(timeline.cuts.positions).bit_length() + 1)]))
+        levels = stretches.withColumn("width", widths)
+        ends = levels.selectExpr("*", f"({SLICE} + width) div width AS low", f"{_EXPIRES_IN} div width AS high")
+        unpaired = F.expr("explode(array_compact(array(if(low % 2 = 1, low, null), if(high % 2 = 1, high - 1, null))))")
+        node, sums = [*timeline.keys, "width", "node"], [F.sum(name).alias(name) for name in self._inputs]
+        nodes = ends.where("low < high").withColumn("node", unpaired).groupBy(*node).agg(*sums)
+
+        above = levels.selectExpr(*timeline.slice_keys, "width", f"{SLICE} div width AS node").distinct()
+        carried = above.join(nodes, node).groupBy(*timeline.slice_keys).agg(F.struct(*sums).alias(self._carried))
+        return carried.withColumn(TICK, F.lit(_BEFORE_ALL_TICKS))
 
 
 @dataclass(frozen=True, eq=False)
@@ -192,6 +207,8 @@ def look_back(rows: DataFrame, timeline: Timeline, *lookbacks: Lookback, drop_re
         work = item.over_rows(work, in_order)
     for item in lookbacks:
         work = item.over_ticks(work, by_tick)
+    for item in lookbacks:
+        work = item.over_slices(work, timeline.slice_keys)
 
     outputs = [name for item in lookbacks for name in item.outputs if name not in rows.columns]
     return work.where(_IS_OWN).select(*rows.columns, *outputs)
@@ -239,12 +256,3 @@ def _rows_before_slices(rows: DataFrame, timeline: Timeline, columns: Sequence[s
         F.collect_list(F.struct(*columns)).over(in_order.rowsBetween(1 - depth, 0)).alias("_tail"),
     ).where(f"_next_slice != {SLICE}")
     return handovers.select(*timeline.keys, F.col("_next_slice").alias(SLICE), TICK, F.inline("_tail"))
-
-
-def _with_rounding_loss(rows: DataFrame, value: str, in_order: WindowSpec) -> DataFrame:
-    """Add ``<value>_loss``, what a running sum in this order loses when it adds the row (Neumaier, 1974)."""
-    before = f"{value}_before"
-    after = f"({before} + {value})"
-    loss = f"if(abs({before}) >= abs({value}), ({before} - {after}) + {value}, ({value} - {after}) + {before})"
-    summed = rows.withColumn(before, F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    return summed.withColumn(f"{value}_loss", F.zeroifnull(F.expr(loss)))

@@ -26,6 +26,13 @@ def test_a_minute_polled_twice_is_rolled_up_once():
     assert tuples(hours, "bar_start", "open", "close", "volume", "minutes") == [(at(), 2.0, 1.0, 14.0, 2)]
 
 
+def test_hours_far_off_the_calendar_stay_apart():
+    far = 480_000_000 * 3_600_000
+    versions = [minute(0, open_time=opened) for opened in (far, far + 60_000, far + 3_600_000, 2**62, 2**63 - 1)]
+    hours = rollup_minutes(current_candles(candles(*versions))).selectExpr("unix_millis(bar_start) AS start", "minutes")
+    assert tuples(hours, "start", "minutes") == [(None, 1), (None, 1), (far, 2), (far + 3_600_000, 1)]
+
+
 def test_a_candle_that_was_never_seen_closed_lies_in_a_gap():
     versions = [minute(0), minute(1, at(minutes=2)), minute(2, at(seconds=179)), minute(3, volume=None), minute(5)]
     found = gaps(candle_versions(candles(*versions)))

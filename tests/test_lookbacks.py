@@ -96,3 +96,11 @@ def test_an_update_reaches_all_later_rows_of_its_series():
     timeline = replace(cut_at({"hot": [5, 20, 30, 70]}), order=("time",))
     found = attach_latest(rows, updates, timeline)
     assert [version for *_, version in tuples(found, "series", "time", "version")] == [None, 1, 1, 2, None]
+
+
+@pytest.mark.parametrize("ticks", [{}, {"hot": [1, 2, 3, 50, 150, 200, 300]}], ids=["whole", "cut"])
+def test_extreme_values_leave_no_trace_once_they_have_expired(ticks):
+    values = [1e40, 3.3e22, 1e308, 1e308, *[0.7] * 400]
+    rows = frame(SCHEMA, [("hot", serial, serial, value) for serial, value in enumerate(values)])
+    found = look_back(rows, cut_at(ticks), TrailingMean("mean", F.col("value"), 200)).where("time > 203")
+    assert tuples(found, "mean") == about([(0.7,)] * 200)
