@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.severity import AMBER_RATIO
 from marketlake.operators.relational import attach
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import iterate, materialize
 
 # Volumes are sorted into bands that are about five percent wide.
 _BANDS_PER_LOG_UNIT = 20
@@ -27,15 +27,16 @@ def spike_free_baseline(snapshots: DataFrame, spike_ratio: float = AMBER_RATIO)
     ceiling = F.expr("total / kept") * spike_ratio
     has_spike = F.col("peak") > ceiling
 
-    coins = _pooled(groups.groupBy("coin_id")).selectExpr(
-        "*", "total / kept AS raw_mean", "kept AS volumes", "0 AS rounds"
-    )
-    while not coins.where(has_spike).isEmpty():
+    def trim(coins: DataFrame) -> DataFrame:
         spiking = coins.where(has_spike).select("coin_id", "raw_mean", "volumes", "rounds", ceiling.alias("ceiling"))
         remaining = attach(groups, spiking, ["coin_id"], "inner").where("peak <= ceiling")
         trimmed = _pooled(remaining.groupBy("coin_id", "raw_mean", "volumes", F.expr("rounds + 1 AS rounds")))
-        coins = materialize(coins.where(~has_spike).unionByName(trimmed))
-    return coins.selectExpr(
+        return coins.where(~has_spike).unionByName(trimmed)
+
+    untrimmed = _pooled(groups.groupBy("coin_id")).selectExpr(
+        "*", "total / kept AS raw_mean", "kept AS volumes", "0 AS rounds"
+    )
+    return iterate(untrimmed, trim, lambda coins: coins.where(has_spike).isEmpty()).selectExpr(
         "coin_id", "raw_mean", "total / kept AS baseline", "kept", "volumes - kept AS removed", "rounds"
     )
 

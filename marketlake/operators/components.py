@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.relational import attach
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The root is the smallest node of a component. Roots and unlinked nodes have no row.
     """
     downhill = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-    links = materialize(downhill.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    return iterate(materialize(downhill.distinct()), lambda links: _small_star(_large_star(links)), _are_stars)
 
 
 def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:

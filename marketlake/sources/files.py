@@ -20,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_without_checksum(spark: SparkSession, path: str):
+    """A local file's checksum is a second file, and the two can't be replaced in one step."""
+    file_system, location = _locate(spark, path)
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, location
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -33,7 +39,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate_without_checksum(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -44,12 +50,24 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+    """Write a small text file aside and rename it, so that a stop leaves either the old content or the new."""
+    file_system, location = _locate_without_checksum(spark, path)
+    aside = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(aside)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not file_system.rename(aside, location):
+        _rename_over(spark, file_system, aside, location)
+
+
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    """For stores such as HDFS, whose plain rename refuses a target that exists."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +34,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written to shared storage, so they outlive any executor. Unlike a checkpoint, Parquet
     lets later steps read single columns and tells the optimizer how large the rows really are.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    files.parquet_writer(rows).save(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply a step until the rows are done. Each result is materialized, and frees the space of the one before."""
+    spark, earlier = rows.sparkSession, ExitStack()
+    parent = scratch_folder(spark, "loop")
+    while not is_done(rows):
+        latest = ExitStack()
+        rows = _store(step(rows), latest.enter_context(files.working_folder(spark, parent, "step")))
+        earlier.close()
+        earlier = latest
+    return rows
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    files.parquet_writer(rows).save(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

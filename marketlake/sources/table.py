@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from threading import RLock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,9 @@ from marketlake.sources import files
 # Marks rows that are already spread by date over tasks of bounded size. They are written where they lie.
 BLOCK = "_block"
 
+# They keep the threads of one application from seeing a table between two entries in the catalog.
+_CATALOG_LOCKS: dict[str, RLock] = defaultdict(RLock)
+
 
 def distinct_dates(rows: DataFrame, column: str = "ingestion_date") -> list[date]:
     """The sorted dates in a column. The calendar bounds their number, whatever the number of rows."""
@@ -27,12 +34,31 @@ def on_dates(rows: DataFrame, dates: Collection[date], column: str = "ingestion_
     return rows.where(f"{column} IN ({listed})" if dates else "false")
 
 
+class Version(NamedTuple):
+    """One build of a table: which of its two folders holds it, its schema, and what its writer noted about it."""
+
+    slot: int
+    columns: str
+    remark: str
+    token: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, slot: int = 0, remark: str = "") -> Version:
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name != BLOCK)
+        return cls(slot, columns, remark, uuid.uuid4().hex)
+
+
+class LostRowsError(RuntimeError):
+    """A table doesn't hold the rows that were just written to it."""
+
+
 @dataclass(frozen=True)
 class Table:
-    """The table ``<database>.<name>``, stored in ``<folder>/<name>`` and partitioned by ``date_column``.
+    """The table ``<database>.<name>``, stored below ``<folder>/<name>`` and partitioned by ``date_column``.
 
-    Every write creates the database and the table if they are absent. Like any plain Parquet table,
-    it takes one writer at a time.
+    A small note says which version of the table is current. The catalog follows that note, so every session
+    finds the table, and a rebuild takes effect all at once. Every write creates the table if it is absent.
+    Like any plain Parquet table, it takes one writer at a time.
     """
 
     spark: SparkSession
@@ -47,47 +73,66 @@ class Table:
 
     @property
     def path(self) -> str:
-        return f"{self.folder}/{self.name}"
+        """The folder of the current version."""
+        return self._path_of(self.version())
 
     def note(self, subject: str) -> str:
         """The path of a small text file that is kept about this table."""
         return f"{self.folder}/_notes/{self.name}.{subject}"
 
+    def version(self) -> Version | None:
+        """The current version, if the table has been written."""
+        return next(iter(self._versions()), None)
+
     def exists(self) -> bool:
-        """Whether the table exists. One that this session's catalog doesn't know yet is registered with it."""
-        if self.spark.catalog.tableExists(self.identifier):
-            return True
-        if columns := files.read_text(self.spark, self.note("columns")):
-            self._register(columns)
-        return bool(columns)
+        """Whether the table exists. If this session's catalog doesn't know its current version, it learns of it."""
+        catalog = self.spark.catalog
+        with _CATALOG_LOCKS[self.identifier]:
+            if not (version := self.version()):
+                return False
+            is_known = catalog.tableExists(self.identifier)
+            if not is_known or catalog.getTable(self.identifier).description != version.token:
+                self._register(version)
+        return True
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, or those of some dates."""
-        if not self.exists():
-            raise LookupError(f"table {self.identifier} hasn't been written yet")
-        self.spark.catalog.refreshTable(self.identifier)
-        rows = self.spark.table(self.identifier)
+        """The stored rows, or those of some dates. Dates whose rewrite is unfinished come from its staged rows."""
+        rows = self._published()
+        if rewrite := self._unfinished_rewrite():
+            staged, rewritten = rewrite
+            rows = on_dates(rows, set(self._partitions()) - set(rewritten), self.date_column).unionByName(staged)
         return rows if dates is None else on_dates(rows, dates, self.date_column)
 
     def dates(self) -> list[date]:
-        """The sorted dates that have a partition, taken from the catalog without reading any file."""
-        if not self.exists():
-            return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return sorted(date.fromisoformat(row[0].partition("=")[2]) for row in partitions)
+        """The sorted dates that have a partition, taken from the catalog. A partition may have been emptied."""
+        rewrite = self._unfinished_rewrite()
+        return sorted({*self._partitions(), *(rewrite[1] if rewrite else ())})
+
+    def replace(self, rows: DataFrame, remark: str = "") -> None:
+        """Replace all rows and the schema. Readers keep the old table until the new one is complete.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
+        The new version is written over the one before the current, and the current is kept for :meth:`roll_back`.
+        """
+        self.finish_rewrite()
+        versions = self._versions()
+        if len(versions) > 1:
+            self._record(versions[0])
+        new = Version.of(rows, 1 - versions[0].slot if versions else 0, remark)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self._path_of(new))
+        self._record(new, *versions[:1])
+
+    def roll_back(self) -> None:
+        """Bring back the table as it was before the last :meth:`replace`. Doing it again undoes that."""
         self.finish_rewrite()
-        self._create_database()
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.option("path", self.path).saveAsTable(self.identifier)
-        self._note_columns(rows)
+        if len(versions := self._versions()) < 2:
+            raise LookupError(f"table {self.identifier} has no earlier version")
+        self._record(*reversed(versions))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Add rows. If their dates are given, even those that a stop leaves half written can be read."""
         self.finish_rewrite()
         self._create_for(rows)
+        self._add_partitions(dates)
         self._writer(rows).mode("append").saveAsTable(self.identifier)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None = None) -> None:
@@ -116,7 +161,7 @@ class Table:
 
     def empty_dates(self, dates: Collection[date]) -> None:
         """Leave the given dates without rows."""
-        for day in sorted(set(dates).intersection(self.dates())):
+        for day in sorted(set(dates).intersection(self._partitions() if dates else ())):
             nulls = ", ".join("null" for name in self.spark.table(self.identifier).columns if name != self.date_column)
             self.spark.sql(f"INSERT OVERWRITE {self.identifier} {self._partition(day)} SELECT {nulls} WHERE false")
 
@@ -128,6 +173,7 @@ class Table:
         until every date has been replaced. Call :meth:`finish_rewrite` before reading rows to rewrite.
         """
         rows = rows.drop(BLOCK)
+        self._create_for(rows)
         with files.working_folder(self.spark, f"{self.folder}/_staging", self.name) as folder:
             staged = f"{folder}/rows"
             files.parquet_writer(rows).save(staged)
@@ -137,39 +183,63 @@ class Table:
 
     def finish_rewrite(self) -> None:
         """Complete the rewrite that an earlier run staged but didn't get to finish, if there is one."""
-        if text := files.read_text(self.spark, self.note("rewrite")):
-            note = json.loads(text)
-            self._publish(self.spark.read.parquet(note["rows"]), [date.fromisoformat(day) for day in note["dates"]])
+        if rewrite := self._unfinished_rewrite():
+            self._publish(*rewrite)
+
+    def _unfinished_rewrite(self) -> tuple[DataFrame, list[date]] | None:
+        if not (text := files.read_text(self.spark, self.note("rewrite"))):
+            return None
+        note = json.loads(text)
+        return self.spark.read.parquet(note["rows"]), [date.fromisoformat(day) for day in note["dates"]]
 
     def _publish(self, staged: DataFrame, dates: Collection[date]) -> None:
-        filled = distinct_dates(staged, self.date_column)
-        self.overwrite_dates(staged, filled)
-        self.empty_dates(set(dates) - set(filled))
+        counts = dict(staged.groupBy(F.col(self.date_column).cast("date")).count().collect())
+        self.overwrite_dates(staged, counts)
+        self.empty_dates(set(dates) - set(counts))
+        if (found := on_dates(self._published(), dates, self.date_column).count()) != sum(counts.values()):
+            raise LostRowsError(f"{self.identifier} shows {found} rows where {sum(counts.values())} were written")
         files.write_text(self.spark, self.note("rewrite"), "")
 
+    def _published(self) -> DataFrame:
+        with _CATALOG_LOCKS[self.identifier]:
+            if not self.exists():
+                raise LookupError(f"table {self.identifier} hasn't been written yet")
+            self.spark.catalog.refreshTable(self.identifier)
+            return self.spark.table(self.identifier)
+
+    def _partitions(self) -> list[date]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect() if self.exists() else []
+        return [date.fromisoformat(row[0].partition("=")[2]) for row in listed]
+
+    def _versions(self) -> list[Version]:
+        """The current version, then the one before it if that is still there."""
+        return [Version(*fields) for fields in json.loads(files.read_text(self.spark, self.note("versions")) or "[]")]
+
+    def _record(self, *versions: Version) -> None:
+        files.write_text(self.spark, self.note("versions"), json.dumps(versions))
+        self.exists()
+
+    def _path_of(self, version: Version | None) -> str:
+        return f"{self.folder}/{self.name}/v{version.slot if version else 0}"
+
     def _create_for(self, rows: DataFrame) -> None:
         if not self.exists():
-            self._register(self._note_columns(rows))
+            self._record(Version.of(rows))
 
-    def _note_columns(self, rows: DataFrame) -> str:
-        """Keep the schema next to the files, so that a session without a lasting catalog finds the table."""
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name != BLOCK)
-        files.write_text(self.spark, self.note("columns"), columns)
-        return columns
-
-    def _register(self, columns: str) -> None:
-        self._create_database()
-        files.make_folder(self.spark, self.path)
+    def _register(self, version: Version) -> None:
+        """The table is external, so dropping its earlier entry in the catalog touches no file."""
+        path, sql = self._path_of(version), self.spark.sql
+        files.make_folder(self.spark, path)
         layout = f"PARTITIONED BY ({self.date_column})" if self.date_column else ""
-        self.spark.sql(f"CREATE TABLE {self.identifier} ({columns}) USING parquet {layout} {_location(self.path)}")
+        sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(self.folder)}")
+        sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        details = f"{layout} {_location(path)} COMMENT '{version.token}'"
+        sql(f"CREATE TABLE {self.identifier} ({version.columns}) USING parquet {details}")
         if self.date_column:
             self.spark.catalog.recoverPartitions(self.identifier)
 
-    def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(self.folder)}")
-
     def _add_partitions(self, dates: Collection[date]) -> None:
-        if added := " ".join(map(self._partition, sorted(set(dates).difference(self.dates())))):
+        if dates and (added := " ".join(map(self._partition, sorted(set(dates).difference(self._partitions()))))):
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
 
     def _partition(self, day: date) -> str:
