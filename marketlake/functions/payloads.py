@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of body 7c1e"
+# Drawn anew by every run, so that no body can contain it.
+_END_MARK = uuid.uuid4().hex
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 
@@ -40,8 +43,21 @@ def to_double(text: Column) -> Column:
 
 
 def to_long(text: Column) -> Column:
-    """A 64-bit whole number, else null."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
+    """A decimal number whose exact value is a 64-bit integer, such as ``1000``, ``1000.0`` or ``1e3``, else null."""
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1)
+
+    # How far behind the point the last digit other than zero stands, before the exponent moves it.
+    decimals = F.length(part(r"\.(\d*[1-9])"))
+    depth = F.when(decimals > 0, decimals).otherwise(-F.length(part(r"\A[+-]?\d*[1-9](0*)")))
+    is_whole = depth <= F.zeroifnull(part("[eE](.*)").try_cast("double"))
+    return (
+        F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
+        .when(~text.rlike(_DECIMAL_NUMBER), None)
+        .when(text.rlike(r"\A[+-]?[0.]+([eE]|\z)"), 0)
+        .when(is_whole & (F.abs(text.try_cast("double")) < 1e19), text.try_cast("decimal(38, 0)").try_cast("long"))
+    )
 
 
 def json_type(value: Column) -> Column:

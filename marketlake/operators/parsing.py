@@ -14,7 +14,7 @@ from marketlake.functions import payloads
 from marketlake.functions.numbers import finite
 from marketlake.functions.payloads import text_at, to_double, to_long
 from marketlake.functions.times import parse_iso_date, utc_date
-from marketlake.sources.schemas import CANDLE, MACRO, MARKET
+from marketlake.sources.schemas import CANDLE, MACRO, MARKET, TORN_LINE_STATUS
 
 # Where a bronze row came from. Imported history has nulls here.
 LINEAGE = ("response_id", "item_no")
@@ -72,7 +72,8 @@ def split_elements(responses: DataFrame, member: str | None = None, refusal: Col
     parsed = responses.withColumn("_envelope", F.when(answered, payloads.envelope(F.col("body"))))
     parsed = parsed.withColumn("_elements", payloads.array_at(F.col("_envelope"), member))
     reason = (
-        F.when(~answered.eqNullSafe(True), "http_error")
+        F.when(F.col("http_status") == TORN_LINE_STATUS, "torn_line")
+        .when(~answered.eqNullSafe(True), "http_error")
         .when(~payloads.is_well_formed(F.col("_envelope")), "bad_json")
         .when(F.col("_elements").isNull(), "bad_shape")
         .otherwise(refusal)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     # Split a hot join key even where that costs a later shuffle.
@@ -34,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the performance settings that the session doesn't set itself. None changes a result."""
     for key, value in (_DEFAULTS | _LOCAL_DEFAULTS if is_local(spark) else _DEFAULTS).items():

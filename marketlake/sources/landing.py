@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.session import no_rows
 from marketlake.sources import files
-from marketlake.sources.schemas import RESPONSE_SCHEMAS
+from marketlake.sources.schemas import RESPONSE_SCHEMAS, TORN_LINE_STATUS
 
 # Spark's default format would cut instants to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-# A broken body is data and gets quarantined. A broken line has no response_id to quarantine it
-# under, so it stops the load instead of vanishing.
-READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "recursiveFileLookup": "true"}
+_TORN = "torn_line"
+READ_OPTIONS = {"columnNameOfCorruptRecord": _TORN, "timeZone": "UTC", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -30,13 +33,46 @@ class LandingZone:
         """Add responses to the zone."""
         responses.write.mode("append").options(**WRITE_OPTIONS).json(self.path(feed))
 
-    def read(self, feed: str) -> DataFrame:
-        """Every response of the feed that has landed so far."""
+    def list_files(self, feed: str) -> DataFrame:
+        """The ``path`` and ``length`` of the feed's files. None of them is opened."""
         if not files.exists(self.spark, self.path(feed)):
-            return self.spark.createDataFrame([], RESPONSE_SCHEMAS[feed])
-        return self.spark.read.schema(RESPONSE_SCHEMAS[feed]).options(**READ_OPTIONS).json(self.path(feed))
+            return no_rows(self.spark, "path string, length bigint")
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(feed))
+        return listing.select("path", "length")
+
+    def read(self, feed: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """Every response of the feed that has landed so far, or those in some of its files."""
+        if paths is None:
+            paths = [self.path(feed)] if files.exists(self.spark, self.path(feed)) else []
+        if not paths:
+            return no_rows(self.spark, RESPONSE_SCHEMAS[feed])
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        return _responses(self.spark.read.schema(_line_schema(feed)).options(**READ_OPTIONS).json(literal))
 
     def stream(self, feed: str) -> DataFrame:
         """The responses of the feed as they land."""
         files.make_folder(self.spark, self.path(feed))
-        return self.spark.readStream.schema(RESPONSE_SCHEMAS[feed]).options(**READ_OPTIONS).json(self.path(feed))
+        reader = self.spark.readStream.schema(_line_schema(feed)).options(**READ_OPTIONS)
+        return _responses(reader.json(self.path(feed)))
+
+
+def _line_schema(feed: str) -> str:
+    return f"{RESPONSE_SCHEMAS[feed]}, {_TORN} string"
+
+
+def _responses(lines: DataFrame) -> DataFrame:
+    """Turn each line that can't be read into an unusable response, so that it is quarantined like one.
+
+    Its body names the file and quotes the line, its time is the file's, and its id is a negative hash.
+    """
+    line = F.coalesce(_TORN, F.to_json(F.struct(*lines.columns)))
+    text = F.concat_ws(": ", "_metadata.file_path", line)
+    stand_ins = {
+        "response_id": F.xxhash64(text).bitwiseOR(F.lit(-(2**63))),
+        "fetched_at": F.col("_metadata.file_modification_time"),
+        "http_status": F.lit(TORN_LINE_STATUS),
+        "body": text,
+    }
+    is_torn = F.expr(f"{_TORN} IS NOT NULL OR response_id IS NULL OR fetched_at IS NULL")
+    chosen = {name: F.when(is_torn, value).otherwise(F.col(name)) for name, value in stand_ins.items()}
+    return lines.withColumns(chosen).drop(_TORN)

@@ -15,6 +15,9 @@ RESPONSE_SCHEMAS = {
     MACRO: "response_id bigint, fetched_at timestamp, series_id string, http_status int, body string",
 }
 
+# The status of a landed line that isn't a response at all, for instance because it was only half written.
+TORN_LINE_STATUS = -1
+
 # Exported bronze history, with its stamps as ISO 8601 text.
 HISTORY_SCHEMAS = {
     MARKET: (

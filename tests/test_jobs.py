@@ -1,7 +1,10 @@
 """The ingestion and transform jobs, with stops and restarts."""
 
+import json
+
 import pytest
 
+from marketlake.operators import parsing
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode
 from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.plans import ingestion, transform
@@ -9,6 +12,7 @@ from marketlake.plans.runs import Run
 from marketlake.queries import bronze_sql
 from marketlake.queries.inputs import landed
 from marketlake.sources.dataset import Dataset
+from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
 from tests import support
 from tests.support import assert_same_rows, at, candle, day, files_by_date, quote, run_sql, stopped_at, tuples
@@ -33,6 +37,35 @@ def test_ingestion_that_fails_halfway_is_completed_without_doubling_rows(spark,
         assert_same_rows(ingestion.ingestion_report(lake, landing), run_sql(bronze_sql.INGESTION_JOB, dirty_dir))
 
 
+def test_a_torn_line_is_quarantined_and_no_body_is_parsed_twice(spark, lake, tmp_path, monkeypatch):
+    def line(number):
+        answer = support.response(number, [{"id": f"coin-{number}"}] if number else "[]")
+        return json.dumps(answer | {"fetched_at": at().isoformat()}) + "\n"
+
+    def ingest(**options):
+        parsed.clear()
+        ingestion.run_ingestion(Run(lake), LandingZone(spark, str(tmp_path)), None, [MARKET], **options)
+        return [number for (number,) in parsed]
+
+    def watched(feed, responses, series_map):
+        parsed.extend(tuples(responses.where("response_id >= 0"), "response_id"))
+        return parse(feed, responses, series_map)
+
+    parsed, parse = [], parsing.parse
+    monkeypatch.setattr(parsing, "parse", watched)
+    (tmp_path / MARKET).mkdir()
+    (tmp_path / MARKET / "whole.json").write_text(line(0) + line(1))
+    growing = tmp_path / MARKET / "growing [1].json"
+    growing.write_text(line(2) + line(3)[:30])
+
+    assert (ingest(), ingest()) == ([0, 1, 2], [])
+    ((reason, text),) = tuples(lake.quarantine(MARKET).read(), "reason", "rejected_text")
+    assert reason == "torn_line" and "growing" in text and text.endswith(line(3)[:30])
+    growing.write_text(line(2) + line(3))
+    assert (ingest(), ingest(reread=True)) == ([3], [0, 1, 2, 3])
+    assert tuples(lake.bronze(MARKET).read(), "id") == [("coin-1",), ("coin-2",), ("coin-3",)]
+
+
 def test_a_restarted_transform_skips_silver_and_builds_gold(lake, bronze):
     with stopped_at("replace", lake.gold):
         transform.run_transform(Run(lake, "nightly"), bronze, support.pair_map())

@@ -80,6 +80,15 @@ def test_a_candle_needs_only_its_open_time():
     assert tuples(parsing.rejected(parsed), "item_no", "reason") == [(item, "no_open_time") for item in range(2, 8)]
 
 
+def test_a_whole_number_may_be_written_in_any_way_quoted_or_not():
+    numbers = {"1000.0": 1000, "1e3": 1000, "1.25E2": 125, "-300e-2": -3, "0.0": 0, "0e-9": 0}
+    numbers[f"{2**63 - 1}.0"] = 2**63 - 1
+    numbers |= dict.fromkeys(["1.5", "125e-1", "1e19", "1e999", f"{2**63}.0", "1.00000000000000000001"])
+    body = ",".join(f"[1, 0, 0, 0, 0, 0, 0, 0, {mark}{text}{mark}]" for text in numbers for mark in ("", '"'))
+    parsed = parsing.parse_candles(responses(CANDLE, response(1, f"[{body}]", symbol="BTCUSDT", interval="1m")))
+    assert tuples(parsed, "item_no", "num_trades") == list(enumerate(n for n in numbers.values() for _ in range(2)))
+
+
 def test_observations_are_named_and_the_missing_marker_is_null():
     listed = [("2026-01-15", "5.33"), ("2026-01-16", "."), ("2026-02-30", "1"), ("2026-1-5", "1"), (None, "1")]
     body = {"observations": [{"date": text, "value": value} for text, value in listed]}
