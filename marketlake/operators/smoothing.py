@@ -2,50 +2,161 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.cleaning import SNAPSHOT_KEY
-from marketlake.operators.features import COINS, RSI_LENGTH
-from marketlake.operators.recurrence import Recurrence, walk
+from marketlake.operators.cleaning import COIN_DAY, SNAPSHOT_KEY
+from marketlake.operators.features import COINS, RSI_LENGTH, strength_index
+from marketlake.operators.lookbacks import Running, look_back, previous
 from marketlake.operators.timeline import Timeline
+from marketlake.sources.scratch import materialize
 
 # A thinned chart strays from the true price by at most this share of the price it shows.
 CHART_TOLERANCE = 0.01
+COIN_DAYS = Timeline(keys=COIN_DAY)
+
 # An index that has decayed below this is reported as zero.
 _NEGLIGIBLE_RSI = 1e-6
+# Over one stretch of rows, a price move fades to e ** -150 of itself. Ten stretches span the whole range of doubles.
+_FADING_PER_STRETCH = 150
+_STRETCHES_IN_RANGE = 10
 
 
 def wilder_rsi(snapshots: DataFrame, length: int = RSI_LENGTH, timeline: Timeline = COINS) -> DataFrame:
-    """The RSI with recursive smoothing. It is null until a coin has had ``length`` price moves."""
-
-    def step(state, price):
-        moves, last_price, gain, loss, index = state or (0, price, 0.0, 0.0, None)
-        move = price - last_price
-        kept = 1.0 if moves <= length else (length - 1) / length
-        gain, loss = gain * kept + max(move, 0.0) / length, loss * kept - min(move, 0.0) / length
-        # A flat price shrinks both means alike. Leaving the index alone keeps it right when they underflow.
-        if moves == length or (moves > length and move):
-            index = 100 * (gain / (gain + loss)) if loss else 100.0
-        return index, (min(moves, length) + 1, price, gain, loss, index)
-
-    walked = walk(snapshots, timeline, Recurrence(["current_price"], step, "index", "double"))
-    return walked.select(*SNAPSHOT_KEY, F.expr(f"if(index < {_NEGLIGIBLE_RSI}D, 0D, index) AS rsi_wilder"))
-
-
-def thin_prices(snapshots: DataFrame, tolerance: float = CHART_TOLERANCE, timeline: Timeline = COINS) -> DataFrame:
-    """Each coin's first and last snapshot of every day, and those that a step chart can't do without."""
-
-    def step(state, day, price):
-        shown_day, shown_price = state or (None, None)
-        if day != shown_day or abs(price - shown_price) > tolerance * abs(shown_price):
-            return True, (day, price)
-        return False, state
-
-    prices = snapshots.withColumn("day", F.unix_date("ingestion_date"))
-    steps = walk(prices, timeline, Recurrence(["day", "current_price"], step, "is_kept", "boolean")).where("is_kept")
-    # The next day starts afresh, so keeping a day's last snapshot has no bearing on the walk.
-    day_ends = prices.groupBy("coin_id", "day").agg(
-        F.max("ingested_at").alias("ingested_at"), F.max_by("current_price", "ingested_at").alias("current_price")
+    """The RSI with recursive smoothing. It is null until a coin has had ``length`` price moves.
+
+    The smoothing is linear: a mean is the sum of all earlier moves, each faded by its age. The index doesn't change
+    if both means are scaled alike, so moves are faded to the end of their stretch of some two thousand rows. That
+    leaves running sums within a stretch, plus what the stretches before it hand on.
+    """
+    if length < 2:
+        raise ValueError("smoothing takes a length of at least 2")
+    kept = (length - 1) / length
+    stretch_rows = int(_FADING_PER_STRETCH / -math.log(kept))
+    lookbacks = previous(last_price="current_price"), Running({"moves": F.lit(1)}, F.sum)
+    rows = look_back(snapshots.select(*SNAPSHOT_KEY, "current_price"), timeline, *lookbacks, drop_repeats=True)
+
+    # The first moves are averaged plainly, as if they had all come at once.
+    place, move = F.greatest("moves", F.lit(length)), F.expr("current_price - last_price")
+    faded = move * F.pow(F.lit(kept), stretch_rows - place % stretch_rows)
+    amounts = {"gain": F.greatest(faded, F.lit(0.0)), "loss": F.greatest(-faded, F.lit(0.0))}
+    rows = rows.withColumns({"stretch": F.floor(place / stretch_rows), **amounts})
+    rows = materialize(rows.drop("current_price", "last_price"))
+
+    so_far = Window.partitionBy("coin_id", "stretch").orderBy("ingested_at")
+    rows = rows.join(_handed_on(rows, kept**stretch_rows), ["coin_id", "stretch"])
+    rows = rows.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    # A flat price shrinks both means alike. Leaving them alone keeps the index right where they would underflow.
+    fading = F.expr("if(gain + loss > 0, fading, 1D)")
+    rows = rows.withColumns({name: F.col(name) + F.zeroifnull(F.col(f"earlier_{name}") * fading) for name in amounts})
+    rows = rows.withColumn("index", F.when(F.col("moves") >= length, F.expr(strength_index("gain", "loss"))))
+    return rows.select(*SNAPSHOT_KEY, F.expr(f"if(index < {_NEGLIGIBLE_RSI}D, 0D, index) AS rsi_wilder"))
+
+
+def _handed_on(rows: DataFrame, per_stretch: float) -> DataFrame:
+    """For each stretch, the sums at the end of the last earlier one with a move, and their ``fading`` since then."""
+    stretches = rows.groupBy("coin_id", "stretch").agg(F.sum("gain").alias("gain"), F.sum("loss").alias("loss"))
+    has_move = F.expr("gain + loss > 0")
+    alike = Window.partitionBy("coin_id", has_move).orderBy("stretch").rowsBetween(-_STRETCHES_IN_RANGE, 0)
+    before = Window.partitionBy("coin_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    recent = F.when(has_move, F.collect_list(F.struct("stretch", "gain", "loss")).over(alike))
+    stretches = stretches.repartition("coin_id").withColumn("recent", recent)
+    stretches = stretches.withColumn("earlier", F.last("recent", ignorenulls=True).over(before))
+
+    latest = "element_at(earlier, -1).stretch"
+    weight = f"pow({per_stretch}D, {latest} - one.stretch)"
+    totals = [
+        f"aggregate(earlier, 0D, (total, one) -> total + one.{name} * {weight}) AS earlier_{name}"
+        for name in ("gain", "loss")
+    ]
+    return stretches.selectExpr("coin_id", "stretch", *totals, f"pow({per_stretch}D, stretch - {latest}) AS fading")
+
+
+def thin_prices(snapshots: DataFrame, tolerance: float = CHART_TOLERANCE, timeline: Timeline = COIN_DAYS) -> DataFrame:
+    """Each coin's first and last snapshot of every day, and those that a step chart can't do without.
+
+    Every day starts afresh, so days are thinned side by side. So are the slices of a day that is too large for one
+    task, at the price of one more pass and of one more point for each slice in which the chart has to move.
+    """
+    timeline = timeline.balanced_for(snapshots)
+    prices = snapshots.select(*COIN_DAY, "ingested_at", "current_price")
+    sliced = timeline.with_slices(prices.distinct() if timeline.cuts.has_pileup else prices)
+    in_order = Window.partitionBy(*timeline.slice_keys).orderBy("ingested_at")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {"before": F.lag("ingested_at").over(in_order), "end": F.max("ingested_at").over(whole)}
+    rows = timeline.gather(sliced).withColumns(ends).where("NOT before <=> ingested_at")
+    if timeline.is_cut:
+        rows = rows.join(F.broadcast(_handovers(sliced, timeline, tolerance)), list(timeline.slice_keys), "left")
+    else:
+        rows = rows.withColumns({"shown": F.lit(None).cast("double"), "keeps_end": F.lit(True)})
+
+    goes_on = f"(before IS NULL AND abs(current_price - shown) <= {tolerance}D * abs(shown)) IS TRUE"
+    steps = rows.selectExpr(
+        *SNAPSHOT_KEY,
+        "current_price",
+        "before IS NULL AS starts",
+        f"{goes_on} AS goes_on",
+        f"if({goes_on}, shown, current_price) AS level",
+        "ingested_at = end AND keeps_end IS NOT FALSE AS is_required",
     )
-    return steps.drop("is_kept").unionByName(day_ends).drop("day").dropDuplicates(list(SNAPSHOT_KEY))
+    return steps.mapInArrow(_thinner(tolerance), "coin_id string, ingested_at timestamp, current_price double")
+
+
+def _handovers(sliced: DataFrame, timeline: Timeline, tolerance: float) -> DataFrame:
+    """For each slice of a day that is cut, the price ``shown`` when it begins and whether it ``keeps_end``.
+
+    A slice whose prices all stay near the one shown hands that on. Any other keeps its last snapshot, so that what it
+    hands on is known without walking through it. One short row per slice is collected.
+    """
+    slices = sliced.where(timeline.in_cut_series()).groupBy(*timeline.slice_keys)
+    slices = slices.agg(F.min("current_price"), F.max("current_price"), F.max_by("current_price", "ingested_at"))
+    handovers = []
+    for _, of_day in groupby(sorted(slices.collect()), key=lambda row: row[: len(timeline.keys)]):
+        of_day, shown = list(of_day), None
+        for row in of_day:
+            *name, low, high, last = row
+            moves = shown is None or max(high - shown, shown - low) > tolerance * abs(shown)
+            handovers.append((*name, shown, moves or row is of_day[-1]))
+            shown = last if moves else shown
+    schema = slices.selectExpr(*timeline.slice_keys, "double(null) AS shown", "true AS keeps_end").schema
+    return sliced.sparkSession.createDataFrame(handovers, schema)
+
+
+def _thinner(tolerance: float) -> Callable:
+    """The walk over sorted batches, on whole arrays. As a closure, it needs nothing installed on the executors."""
+
+    def on_walk(levels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The rows reached from the first by always going on to the next that starts anew or is too far off."""
+        size, bounds = len(levels), tolerance * np.abs(levels)
+        strides = [1 << power for power in range(size.bit_length())]
+        # The extremes of the next 1, 2, 4, ... rows. A start or the end among them makes them NaN, which stops a skip.
+        extremes = [(np.append(np.where(starts, np.nan, levels), np.nan),) * 2]
+        for stride in strides[:-1]:
+            (lows, highs), ahead = extremes[-1], np.minimum(np.arange(size + 1) + stride, size)
+            extremes.append((np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])))
+        following = np.arange(1, size + 1)
+        for stride, (lows, highs) in zip(strides[::-1], extremes[::-1]):
+            following += stride * ((highs[following] - levels <= bounds) & (levels - lows[following] <= bounds))
+
+        following, reached = np.append(following, size), np.arange(size + 1) == 0
+        for _ in strides:
+            reached[following[reached]] = True
+            following = following[following]
+        return reached[:-1]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shown = 0.0
+        for batch in batches:
+            starts, goes_on, levels, is_required = (column.to_numpy(False) for column in batch.columns[3:])
+            levels = np.append(shown, levels)
+            reached = on_walk(levels, np.append(True, starts))
+            shown = levels[reached][-1]
+            yield batch.select([0, 1, 2]).filter((reached[1:] & ~goes_on) | is_required)
+
+    return thin

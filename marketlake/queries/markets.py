@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import daily, estimates, features, smoothing
-from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snapshots
+from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snapshots, typed_snapshots
 from marketlake.operators.enrichment import daily_macro
 from marketlake.operators.versions import value_versions
 from marketlake.queries.inputs import market_history
@@ -42,7 +42,8 @@ def coin_symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's price history thinned to few points that stay within one percent of every price."""
     market = market_history(spark, data_dir)
-    return smoothing.thin_prices(priced_snapshots(market), timeline=features.coin_timeline(market))
+    timeline = smoothing.COIN_DAYS.balanced_for(typed_snapshots(market))
+    return smoothing.thin_prices(priced_snapshots(market), timeline=timeline)
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

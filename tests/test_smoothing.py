@@ -1,12 +1,17 @@
 """Walks along a coin's prices give the same result whole and in slices, and that of a plain loop."""
 
 import random
+from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 
 from marketlake.operators.cleaning import priced_snapshots
-from marketlake.operators.smoothing import thin_prices, wilder_rsi
-from tests.support import TINY_SLICES, about, at, market, quote, settings, tuples
+from marketlake.operators.smoothing import COIN_DAYS, thin_prices, wilder_rsi
+from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING
+from tests.support import TINY_SLICES, about, at, day, frame, in_time_order, market, quote, settings, tuples
+
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
 
 
 def price_histories():
@@ -50,3 +55,41 @@ def test_thinning_keeps_day_ends_and_only_the_prices_that_break_the_bound(prices
                 shown = price
                 expected.append((coin, polled, price))
     assert tuples(thin_prices(prices), "coin_id", "ingested_at", "current_price") == expected
+
+
+def test_wilder_rsi_remembers_through_long_walks_and_endless_flat_stretches():
+    dice = random.Random(3)
+    moves = [0] * 20 + dice.choices([-3, -1, 0, 2, 5], k=5000) + [0] * 25_000 + [-1, 0, 2]
+    expected, gain, loss = [None], Decimal(0), Decimal(0)
+    for step, move in enumerate(moves, 1):
+        kept = Decimal(13) / 14 if step > 14 else 1
+        gain, loss = gain * kept + max(move, 0), loss * kept + max(-move, 0)
+        expected.append(None if step < 14 else float(100 * gain / (gain + loss)) if loss else 100.0)
+    with settings({WHOLE_SERIES_ROWS_SETTING: "1000"}):
+        assert in_time_order(wilder_rsi(one_day(accumulate(moves, initial=1e6))), "rsi_wilder") == about(expected)
+
+
+def one_day(prices):
+    rows = [("hot", at(seconds=step), day(0), price) for step, price in enumerate(prices)]
+    return frame("coin_id string, ingested_at timestamp, ingestion_date date, current_price double", rows)
+
+
+@pytest.mark.parametrize(("drift", "greedy_points"), [(1.0001, 49), (1.0, 2)], ids=["drifting", "flat"])
+def test_a_hot_day_is_thinned_in_as_few_jobs_for_many_slices_as_for_some(spark, drift, greedy_points):
+    prices, jobs = [drift**step for step in range(4800)], []
+    for slices in (12, 48):
+        rows, group = one_day(prices), f"thinning {drift} in {slices}"
+        with settings(TINY_SLICES | TINY_BATCHES | {"spark.sql.shuffle.partitions": str(slices // 3)}):
+            timeline = COIN_DAYS.balanced_for(rows)
+            assert abs(len(timeline.cuts.positions) - slices) <= 2
+            spark.sparkContext.setJobGroup(group, group)
+            kept = dict(tuples(thin_prices(rows, timeline=timeline), "ingested_at", "current_price"))
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+
+        assert {at(), at(seconds=4799)} <= set(kept) and len(kept) <= 2 * greedy_points
+        shown = None
+        for step, price in enumerate(prices):
+            shown = kept.get(at(seconds=step), shown)
+            assert abs(price - shown) <= 0.01 * shown
+    assert jobs[0] == jobs[1]
