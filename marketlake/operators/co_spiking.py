@@ -11,6 +11,8 @@ Four exact steps keep the comparisons few and evenly spread:
 3. In an hour that is still crowded, each node is first compared with just one other. Only
    connectivity matters, so the nodes that this joins into the hour's largest group are never paired.
 4. What remains is cut into tiles of bounded size, which Spark spreads over its tasks.
+
+All of this works on narrow rows. The lists of hours are attached only to the distinct candidates.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ def co_spiking_groups(rated: DataFrame, min_share: Fraction = MIN_SHARE, tile_no
     # The calendar bounds a coin's set of hours, however many alerts it has.
     hours = F.sort_array(F.collect_set(hour))
     coins = materialize(rated.where(is_alert()).groupBy("coin_id").agg(hours.alias("hours")))
-    nodes = coins.groupBy("hours").agg(F.min("coin_id").alias("node"))
+    nodes = materialize(coins.groupBy("hours").agg(F.min("coin_id").alias("node")))
 
     components = connected_components(similar_nodes(nodes, min_share, tile_nodes))
     members = with_root(attach(coins, nodes, ["hours"], "inner"), components).selectExpr(
@@ -50,33 +52,25 @@ def co_spiking_groups(rated: DataFrame, min_share: Fraction = MIN_SHARE, tile_no
 def similar_nodes(nodes: DataFrame, min_share: Fraction, tile_nodes: int) -> DataFrame:
     """Links from ``node`` to ``other`` that connect the same nodes as all links together would."""
     entries = materialize(_early_hours(nodes, min_share))
-    anchor = F.min_by(F.struct("node", "hours"), F.struct("length", "node"))
-    hours = entries.groupBy("hour").agg(F.count("*").alias("crowd"), anchor.alias("anchor"))
-    crowded = hours.where(F.col("crowd") > tile_nodes)
-    if crowded.isEmpty():
-        return _compare(entries, entries, min_share, ["hour"])
-
-    anchors = crowded.selectExpr("hour", "anchor.node AS other", "anchor.hours AS other_hours")
-    to_anchors = attach(entries, anchors, ["hour"], "inner").where(_are_linked(min_share))
-    known = connected_components(to_anchors.select("node", "other"))
+    anchor = F.min_by("node", F.struct("length", "node"))
+    hours = entries.groupBy("hour").agg(F.count("*").alias("crowd"), anchor.alias("other"))
+    anchors = hours.where(F.col("crowd") > tile_nodes)
+    if anchors.isEmpty():
+        return _linked(_candidates(entries, entries, min_share, ["hour"]), nodes, min_share)
 
+    known = connected_components(_linked(attach(entries, anchors, ["hour"], "inner"), nodes, min_share))
     rooted = with_root(entries, known)
     largest = rooted.groupBy("hour", "root").count().groupBy("hour").agg(F.max(F.struct("count", "root")).alias("top"))
     marked = attach(rooted, largest, ["hour"]).selectExpr(*entries.columns, "root = top.root AS is_inside")
     marked = materialize(marked)
     inside, outside = marked.where("is_inside"), marked.where("NOT is_inside")
-    return union_all(
-        [
-            known.withColumnRenamed("root", "other"),
-            _compare_in_tiles(outside, marked, min_share, tile_nodes),
-            _compare_in_tiles(inside, outside, min_share, tile_nodes),
-        ]
-    )
+    tiled = [_candidates_in_tiles(*sides, min_share, tile_nodes) for sides in ((outside, marked), (inside, outside))]
+    return union_all([known.withColumnRenamed("root", "other"), _linked(union_all(tiled), nodes, min_share)])
 
 
 def _early_hours(nodes: DataFrame, min_share: Fraction) -> DataFrame:
     """The hours in which a node can first meet a linked one, with how many of its hours then ``remain``."""
-    spread = nodes.select("node", "hours", F.size("hours").alias("length"), F.explode("hours").alias("hour"))
+    spread = nodes.select("node", F.size("hours").alias("length"), F.explode("hours").alias("hour"))
     # One count per hour of the calendar.
     popularity = F.broadcast(spread.groupBy("hour").count())
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("hour"))
@@ -90,22 +84,26 @@ def _is_enough(shared: str, first_length: str, second_length: str, min_share: Fr
     return F.expr(f"{shared} * {min_share.numerator + min_share.denominator} >= {union} * {min_share.numerator}")
 
 
-def _are_linked(min_share: Fraction) -> Column:
-    return _is_enough("size(array_intersect(hours, other_hours))", "size(hours)", "size(other_hours)", min_share)
+def _linked(candidates: DataFrame, nodes: DataFrame, min_share: Fraction) -> DataFrame:
+    """The candidates that are links. Each is compared once, in however many hours it came up."""
+    pairs = attach(candidates.select("node", "other").distinct(), nodes, ["node"], "inner")
+    pairs = attach(pairs, nodes.selectExpr("node AS other", "hours AS other_hours"), ["other"], "inner")
+    is_link = _is_enough("size(array_intersect(hours, other_hours))", "size(hours)", "size(other_hours)", min_share)
+    return pairs.where(is_link).select("node", "other")
 
 
-def _compare(longer: DataFrame, shorter: DataFrame, min_share: Fraction, on: list[str]) -> DataFrame:
-    """Links from the first entries to those of the second that have fewer hours, or as many and a lower name."""
+def _candidates(longer: DataFrame, shorter: DataFrame, min_share: Fraction, on: list[str]) -> DataFrame:
+    """Possible links from the first entries to those of the second with fewer hours, or as many and a lower name."""
     others = shorter.where(_is_enough("remain", "length", "length", min_share)).selectExpr(
-        *on, "node AS other", "hours AS other_hours", "length AS other_length", "remain AS other_remain"
+        *on, "node AS other", "length AS other_length", "remain AS other_remain"
     )
     is_shorter = F.expr("other_length < length OR (other_length = length AND other < node)")
     can_still_link = _is_enough("least(remain, other_remain)", "length", "other_length", min_share)
-    return longer.join(others, on).where(is_shorter & can_still_link & _are_linked(min_share)).select("node", "other")
+    return longer.join(others, on).where(is_shorter & can_still_link).select("node", "other")
 
 
-def _compare_in_tiles(longer: DataFrame, shorter: DataFrame, min_share: Fraction, tile_nodes: int) -> DataFrame:
-    """As :func:`_compare`, with each hour's candidates cut into tiles of about ``tile_nodes`` a side."""
+def _candidates_in_tiles(longer: DataFrame, shorter: DataFrame, min_share: Fraction, tile_nodes: int) -> DataFrame:
+    """As :func:`_candidates`, with each hour's entries cut into tiles of about ``tile_nodes`` a side."""
     tiles = F.ceil(F.count("*") / tile_nodes)
     rows, columns = longer.groupBy("hour").agg(tiles.alias("rows")), shorter.groupBy("hour").agg(tiles.alias("columns"))
     grid = F.broadcast(rows.join(columns, "hour"))
@@ -121,4 +119,4 @@ def _compare_in_tiles(longer: DataFrame, shorter: DataFrame, min_share: Fraction
         # Tiles are small to ship but costly to compare, so they must not be merged by their size.
         return spread.repartition(tasks, *tile)
 
-    return _compare(placed(longer, "row", "column"), placed(shorter, "column", "row"), min_share, tile)
+    return _candidates(placed(longer, "row", "column"), placed(shorter, "column", "row"), min_share, tile)
