@@ -11,14 +11,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models import retraining
+from marketlake.models.classifier import AnomalyClassifier
+from marketlake.models.detector import SurgeDetector
 from marketlake.models.evaluation import latest_date
+from marketlake.models.forecast import VolumeForecast
+from marketlake.models.registry import ModelRegistry
 from marketlake.operators import parsing
-from marketlake.operators.cleaning import clean_candles
-from marketlake.operators.enrichment import CandleMode, candles_by_day, daily_macro
-from marketlake.plans import incremental, ingestion, scoring, transform
+from marketlake.operators.enrichment import CandleMode
+from marketlake.plans import incremental, ingestion, live, scoring, transform
 from marketlake.plans.dashboard import refresh_dashboard
 from marketlake.plans.maintenance import compact_bronze
 from marketlake.plans.runs import Run
+from marketlake.queries import models
 from marketlake.queries.listing import all_queries
 from marketlake.session import build_session
 from marketlake.sources import lookups
@@ -26,12 +30,16 @@ from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
-from marketlake.sources.scratch import materialize
 from marketlake.streaming import jobs
 
 STREAM_JOBS = ("bronze", "silver", "candles", "macro", "bars", "features", "alerts", "matches", "scores")
 
 _SHOWN_ROWS = 200
+_TRAINERS = {
+    SurgeDetector: models.anomaly_detector,
+    AnomalyClassifier: models.anomaly_classifier,
+    VolumeForecast: models.expected_volume_forecast,
+}
 
 
 class Commands:
@@ -46,8 +54,8 @@ class Commands:
         ingestion.import_history(self._run, Dataset(self.spark, self.options.data_dir).bronze())
 
     def ingest(self) -> None:
-        """Load landed responses into bronze, and quarantine those that can't be loaded."""
-        ingestion.run_ingestion(self._run, self._landing, self._series_map, self.options.feeds)
+        """Load newly landed responses into bronze, and quarantine those that can't be loaded."""
+        ingestion.run_ingestion(self._run, self._landing, self._series_map, self.options.feeds, self.options.reread)
 
     def transform(self) -> None:
         """Rebuild silver from bronze, and gold from silver."""
@@ -64,10 +72,13 @@ class Commands:
         return self._report_checks()
 
     def update(self) -> None:
-        """Load a new batch and rewrite only the silver and gold dates it bears on."""
-        responses = {feed: self._landing.read(feed) for feed in FEEDS}
-        incremental.update_silver(self._lake, responses, self._pair_map, self._series_map)
-        incremental.update_gold(self._lake)
+        """Load what has landed since the last update, and rewrite only the silver and gold dates it changes."""
+        incremental.run_update(self._lake, self._landing, self._pair_map, self._series_map)
+
+    def roll_back(self) -> None:
+        """Bring back silver or gold as they were before their last rebuild."""
+        for name in self.options.tables:
+            getattr(self._lake, name).roll_back()
 
     def backfill(self) -> None:
         """Recompute a range of gold dates from silver."""
@@ -79,7 +90,18 @@ class Commands:
 
     def compact(self) -> None:
         """Rewrite bronze into few files per date, dropping rows that were appended twice."""
-        compact_bronze(self._lake, self.options.dates).orderBy("source", "ingestion_date").show(_SHOWN_ROWS)
+        compact_bronze(self._lake, self.options.dates).groupBy("source").sum("rows_before", "rows_after").show()
+        print(f"each date is reported in {self._lake.compaction_report.identifier}")
+
+    def train(self) -> None:
+        """Fit the detector, the classifier and the forecast on exported history, and put them into service."""
+        for kind, fit_and_release in _TRAINERS.items():
+            fit_and_release(self.spark, self.options.data_dir, self._lake)
+            print(f"{kind.__name__}: {ModelRegistry(self._lake).quality(kind)}")
+
+    def classify(self) -> None:
+        """Store the anomaly probability of gold's new snapshots, from the classifier in service."""
+        scoring.classify_gold(self._lake, self.options.dates)
 
     def retrain(self) -> None:
         """Retrain the anomaly classifier on gold, and put it into service if it is better."""
@@ -95,6 +117,7 @@ class Commands:
     def stream(self) -> None:
         """Keep tables up to date from the landing zone, resuming where the last run stopped."""
         lake, landing, every = self._lake, self._landing, self.options.every
+        from_bronze = live.bronze_lookups(lake, self._pair_map)
 
         def rows(feed: str) -> DataFrame:
             return parsing.loaded(parsing.parse(feed, landing.stream(feed), self._series_map))
@@ -103,16 +126,18 @@ class Commands:
             "bronze": lambda: jobs.ingest_bronze(
                 lake, {feed: landing.stream(feed) for feed in FEEDS}, self._series_map, every
             ),
-            "silver": lambda: [jobs.enrich_silver(lake, rows(MARKET), self._day_candles, self._macro_daily, every)],
+            "silver": lambda: [jobs.enrich_silver(lake, rows(MARKET), from_bronze, every)],
             "candles": lambda: [jobs.maintain_candles(lake, landing.stream(CANDLE), every)],
             "macro": lambda: [jobs.maintain_macro_daily(lake, rows(MACRO), every)],
             "bars": lambda: [jobs.maintain_price_bars(lake, rows(MARKET), every)],
-            "features": lambda: [jobs.maintain_features(lake, rows(MARKET), self._macro_daily, every)],
+            "features": lambda: [jobs.maintain_features(lake, rows(MARKET), from_bronze, every)],
             "alerts": lambda: [jobs.raise_alerts(lake, rows(MARKET), every)],
             "matches": lambda: [jobs.match_candles(lake, rows(MARKET), rows(CANDLE), self._pair_map, every)],
             "scores": lambda: [jobs.score_anomalies(lake, landing.stream(MARKET), every)],
         }
-        jobs.await_all([query for job in self.options.jobs for query in starters[job]()])
+        # The job for the features appends to silver itself, and a table takes one writer.
+        wanted = [job for job in self.options.jobs if job != "silver" or "features" not in self.options.jobs]
+        jobs.await_all([query for job in wanted for query in starters[job]()])
 
     def query(self) -> None:
         """Run a ready-made query on a folder of exported tables."""
@@ -147,15 +172,6 @@ class Commands:
     def _series_map(self) -> DataFrame:
         return lookups.series_map(self.spark, self.options.series_map)
 
-    @cached_property
-    def _macro_daily(self) -> DataFrame:
-        return materialize(daily_macro(self._lake.bronze(MACRO).read()))
-
-    @cached_property
-    def _day_candles(self) -> DataFrame:
-        candles = clean_candles(self._lake.bronze(CANDLE).read(), self._pair_map)
-        return materialize(candles_by_day(candles, CandleMode.LATEST))
-
 
 _ARGUMENTS = {
     "lake": {"help": "root folder of the lake"},
@@ -163,11 +179,13 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of exported Parquet tables"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "jobs": {"choices": STREAM_JOBS, "nargs": "+", "help": "the jobs to run side by side"},
+    "tables": {"choices": transform.TRANSFORM_TASKS, "nargs": "+", "help": "the tables to roll back"},
     "first": {"type": date.fromisoformat, "help": "first date, as 2026-01-31"},
     "last": {"type": date.fromisoformat, "help": "last date, included"},
     "--prefix": {"default": "", "help": "prefix of the names of the lake's three databases"},
     "--run-id": {"help": "name of the run; a restart under the same name skips the steps that are done"},
     "--feeds": {"choices": FEEDS, "nargs": "+", "default": FEEDS, "help": "the feeds to load (default: all)"},
+    "--reread": {"action": "store_true", "help": "parse all landed responses again, as after mapping more series"},
     "--candles": {
         "type": CandleMode,
         "choices": list(CandleMode),
@@ -177,7 +195,7 @@ _ARGUMENTS = {
     "--pair-map": {"default": lookups.DEFAULT_PAIRS, "help": "Parquet table of symbol and coin_id"},
     "--series-map": {"default": lookups.DEFAULT_SERIES, "help": "Parquet table of series_id and indicator"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the instant to show, in UTC (default: the latest poll)"},
-    "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates to compact (default: all)"},
+    "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates to work on (default: all that are due)"},
     "--run-date": {"type": date.fromisoformat, "help": "the last date to learn from (default: the latest)"},
     "--every": {"help": 'trigger interval, such as "1 minute" (default: work off what has landed, then end)'},
     "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
@@ -186,14 +204,17 @@ _LAKE = ("lake", "--prefix")
 _LOOKUPS = ("--pair-map", "--series-map")
 _COMMANDS: dict[Callable, Sequence[str]] = {
     Commands.import_history: (*_LAKE, "data_dir", "--run-id"),
-    Commands.ingest: (*_LAKE, "landing", "--feeds", "--series-map", "--run-id"),
+    Commands.ingest: (*_LAKE, "landing", "--feeds", "--reread", "--series-map", "--run-id"),
     Commands.transform: (*_LAKE, "--candles", "--pair-map", "--run-id"),
     Commands.check: _LAKE,
     Commands.refresh: (*_LAKE, "landing", "--candles", *_LOOKUPS, "--run-id"),
     Commands.update: (*_LAKE, "landing", *_LOOKUPS),
+    Commands.roll_back: (*_LAKE, "tables"),
     Commands.backfill: (*_LAKE, "first", "last"),
     Commands.dashboard: (*_LAKE, "--as-of"),
     Commands.compact: (*_LAKE, "--dates"),
+    Commands.train: (*_LAKE, "data_dir"),
+    Commands.classify: (*_LAKE, "--dates"),
     Commands.retrain: (*_LAKE, "data_dir", "--run-date"),
     Commands.prepare_scores: (*_LAKE, "data_dir"),
     Commands.stream: (*_LAKE, "landing", "jobs", "--every", *_LOOKUPS),

@@ -7,7 +7,7 @@ operators and tables that see the column do their work in place. Other rows cost
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +51,23 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def attach_in_place(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join a narrow lookup that is cheap to count, such as a stored one.
 
-    A small lookup is broadcast, so the rows stay where they are and what the join multiplies is never
-    shuffled. A large one is joined by shuffling, which takes the rows out of their blocks.
+    A small lookup is broadcast, so the rows stay where they are. A large one is joined by shuffling, which
+    takes the rows out of their blocks.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), "left")
     return attach(rows.drop(BLOCK), lookup, key)
+
+
+def attach_after(
+    last_shuffle: Callable[[DataFrame], DataFrame], rows: DataFrame, lookup: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Left-join a stored lookup with a few rows per key, so that rows multiply only after their last shuffle.
+
+    A lookup that is too large to broadcast is packed into one array per key, which the rows take through that shuffle.
+    """
+    if fits_broadcast(lookup):
+        return last_shuffle(rows).join(F.broadcast(lookup), list(key), "left")
+    values = F.struct(*[name for name in lookup.columns if name not in key])
+    packed = lookup.groupBy(*key).agg(F.collect_list(values).alias("_matches"))
+    return last_shuffle(attach(rows, packed, key)).select("*", F.inline_outer("_matches")).drop("_matches")

@@ -16,6 +16,7 @@ from marketlake.functions.times import parse_stamp
 from marketlake.operators.blocks import POLL_IN_BLOCK, POLLS, in_blocks, is_in_blocks, select_in_place
 from marketlake.operators.parsing import LINEAGE
 from marketlake.operators.relational import first_per_key
+from marketlake.operators.timeline import Timeline
 
 SNAPSHOT_KEY = ("coin_id", "ingested_at")
 # The date follows from the stamp. As part of the key, filters on it reach the scan.
@@ -66,18 +67,25 @@ def priced_snapshots(market: DataFrame) -> DataFrame:
 
 def clean_snapshots(market: DataFrame) -> DataFrame:
     """One typed snapshot per coin and poll that has a price."""
-    rows, key, precedence = priced_snapshots(market), list(DATED_SNAPSHOT_KEY), first_loaded(market)
-    unique = first_per_key(rows, key, precedence) if precedence else rows.dropDuplicates(key)
-    return unique.select(*SNAPSHOT_COLUMNS)
+    return _unique(priced_snapshots(market)).select(*SNAPSHOT_COLUMNS)
 
 
 def clean_snapshots_in_blocks(market: DataFrame) -> DataFrame:
     """As :func:`clean_snapshots`, but the same shuffle also readies the rows for sums by poll and for a write."""
-    rows = in_blocks(priced_snapshots(market), POLLS.balanced_for(typed_snapshots(market)))
+    return select_in_place(unique_in_blocks(priced_snapshots(market), poll_timeline(market)), *SNAPSHOT_COLUMNS)
+
+
+def poll_timeline(market: DataFrame) -> Timeline:
+    """The timeline that cuts the snapshots of these bronze rows into blocks."""
+    return POLLS.balanced_for(typed_snapshots(market))
+
+
+def unique_in_blocks(priced: DataFrame, polls: Timeline) -> DataFrame:
+    """Each priced snapshot once, with all its columns, and in blocks unless a single poll is too large for that."""
+    rows = in_blocks(priced, polls)
     if not is_in_blocks(rows):
-        return clean_snapshots(market)
-    unique = first_per_key(rows, [*POLL_IN_BLOCK, "coin_id"], first_loaded(rows) or ["coin_id"])
-    return select_in_place(unique, *SNAPSHOT_COLUMNS)
+        return _unique(rows)
+    return first_per_key(rows, [*POLL_IN_BLOCK, "coin_id"], first_loaded(rows) or ["coin_id"])
 
 
 def candle_versions(candles: DataFrame) -> DataFrame:
@@ -124,6 +132,11 @@ def final_labels(labels: DataFrame) -> DataFrame:
     return last.select(*SNAPSHOT_KEY, F.col("is_anomaly").alias("label"))
 
 
+def _unique(priced: DataFrame) -> DataFrame:
+    key, precedence = list(DATED_SNAPSHOT_KEY), first_loaded(priced)
+    return first_per_key(priced, key, precedence) if precedence else priced.dropDuplicates(key)
+
+
 def _stamp_of(rows: DataFrame) -> Column:
     stamp = F.col("ingested_at")
     return parse_stamp(stamp) if ("ingested_at", "string") in rows.dtypes else stamp

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import HOUR_MS, floor_to
 from marketlake.operators import cleaning
-from marketlake.operators.blocks import attach_in_place, select_in_place
+from marketlake.operators.blocks import POLLS, attach_after, select_in_place
 from marketlake.operators.candles import by_clock_hour, open_date
 from marketlake.operators.cleaning import CANDLE_COLUMNS, COIN_DAY, SNAPSHOT_COLUMNS
 from marketlake.operators.macro import INDICATORS, attach_macro, pivot_macro
 from marketlake.operators.relational import attach, first_per_key
+from marketlake.operators.timeline import Timeline
 from marketlake.session import run_together
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
 from marketlake.sources.scratch import materialize
@@ -40,9 +41,14 @@ def candles_by_day(candles: DataFrame, mode: CandleMode, by_opening: bool = Fals
     return first_per_key(keyed, COIN_DAY, [F.desc("open_time")]) if mode == CandleMode.LATEST else keyed
 
 
-def enrich(snapshots: DataFrame, day_candles: DataFrame, macro_daily: DataFrame) -> DataFrame:
-    """Attach the stored candles and the macro values of each snapshot's day. No snapshot is lost."""
-    rows = attach_in_place(attach_macro(snapshots, macro_daily), day_candles, COIN_DAY)
+def enrich(market: DataFrame, day_candles: DataFrame, macro_daily: DataFrame, polls: Timeline = POLLS) -> DataFrame:
+    """The snapshots of bronze market rows with the stored candles and the macro values of their day, in blocks."""
+    polls = polls.balanced_for(cleaning.typed_snapshots(market))
+
+    def clean(priced: DataFrame) -> DataFrame:
+        return attach_macro(cleaning.unique_in_blocks(priced, polls), macro_daily)
+
+    rows = attach_after(clean, cleaning.priced_snapshots(market), day_candles, COIN_DAY)
     return select_in_place(rows, *SILVER_COLUMNS)
 
 
@@ -53,12 +59,12 @@ def daily_macro(macro: DataFrame) -> DataFrame:
 
 def silver_rows(bronze: Mapping[str, DataFrame], pair_map: DataFrame, mode: CandleMode) -> DataFrame:
     """Clean the three bronze feeds and join them. The rows come in blocks, ready to be written."""
-    snapshots, day_candles = run_together(
+    polls, day_candles = run_together(
         pair_map.sparkSession,
-        lambda: cleaning.clean_snapshots_in_blocks(bronze[MARKET]),
+        lambda: cleaning.poll_timeline(bronze[MARKET]),
         lambda: materialize(candles_by_day(cleaning.clean_candles(bronze[CANDLE], pair_map), mode)),
     )
-    return enrich(snapshots, day_candles, daily_macro(bronze[MACRO]))
+    return enrich(bronze[MARKET], day_candles, daily_macro(bronze[MACRO]), polls)
 
 
 def attach_covering_candle(snapshots: DataFrame, hourly_candles: DataFrame) -> DataFrame:

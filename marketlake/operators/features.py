@@ -91,6 +91,15 @@ def rsi(length: int = RSI_LENGTH) -> Feature:
     return Feature(name, RowWindow(length, ["current_price"], [name], compute), F.col(name))
 
 
+def has_full_rsi(length: int = RSI_LENGTH, name: str = "has_full_rsi") -> Feature:
+    """Whether so many rows precede a row that no older one could change its RSI."""
+
+    def compute(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows.withColumn(name, F.lag("current_price", length).over(in_order).isNotNull())
+
+    return Feature(name, RowWindow(length, ["current_price"], [name], compute), F.col(name))
+
+
 def rate_change(rate: str = "fed_funds_rate", name: str = "macro_delta_rate", days: int = RATE_DAYS) -> Feature:
     """The rate minus its value at the coin's latest earlier second that had one, at most ``days`` ago."""
     second, value, last = F.unix_seconds("ingested_at"), F.col(rate), f"_{name}_last"
@@ -99,6 +108,11 @@ def rate_change(rate: str = "fed_funds_rate", name: str = "macro_delta_rate", da
     return Feature(name, Running({last: seen}, skip_same_tick=True), F.when(is_recent, value - F.col(f"{last}.rate")))
 
 
+def coin_features() -> tuple[Feature, ...]:
+    """The four gold features that look back along a coin's own history."""
+    return volume_spike(), price_velocity(), rsi(), rate_change()
+
+
 def add_features(
     rows: DataFrame, *features: Feature, timeline: Timeline = COINS, drop_repeats: bool = False
 ) -> DataFrame:
@@ -143,5 +157,5 @@ def add_gold_features(
     coins, polls = run_together(silver.sparkSession, *[partial(line.balanced_for, silver) for line in (coins, polls)])
     if "open_time" in silver.columns:
         coins = coins.then_by("open_time")
-    rows = add_features(silver, volume_spike(), price_velocity(), rsi(), rate_change(), timeline=coins)
+    rows = add_features(silver, *coin_features(), timeline=coins)
     return add_dominance(in_blocks(rows if wanted is None else rows.where(wanted), polls))

@@ -134,13 +134,14 @@ def price_divergence(covered: DataFrame) -> DataFrame:
 
 
 def freshness(snapshots: DataFrame, as_of: datetime, timeline: Timeline = COINS) -> DataFrame:
-    """Per coin, the age of its feed, its longest pause and its stale quotes.
+    """Per coin, the age of its feed, its longest pause and its stale quotes, as they stood at ``as_of``.
 
     The snapshots need their ``last_updated``, and may be repeated.
     """
     second = F.unix_seconds("ingested_at")
     quote_age = second - F.unix_seconds(parse_iso_instant(F.col("last_updated")))
-    polls = snapshots.select(*SNAPSHOT_KEY, (quote_age > STALE_SECONDS).alias("is_stale"))
+    known = snapshots.where(F.col("ingested_at") <= as_of)
+    polls = known.select(*SNAPSHOT_KEY, (quote_age > STALE_SECONDS).alias("is_stale"))
     return (
         look_back(polls, timeline, previous(last_seen="ingested_at"), drop_repeats=True)
         .groupBy("coin_id")

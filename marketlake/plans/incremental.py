@@ -3,68 +3,91 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, history
+from marketlake.operators import cleaning, features, history
 from marketlake.operators.blocks import POLLS
-from marketlake.operators.enrichment import candles_by_day, daily_macro, enrich
+from marketlake.operators.cleaning import COIN_DAY
+from marketlake.operators.enrichment import daily_macro, enrich
 from marketlake.operators.features import COINS, add_gold_features
 from marketlake.operators.macro import dates_with_outdated_macro
 from marketlake.operators.relational import union_all
-from marketlake.plans.ingestion import load_responses, rows_of_responses, stored_bronze
+from marketlake.plans.ingestion import load_new_responses, newly_landed, rows_of_responses
+from marketlake.plans.live import bronze_lookups
+from marketlake.plans.patches import FeatureSource, differing, patch
 from marketlake.plans.runs import Backlog
-from marketlake.plans.transform import silver_mode
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
-from marketlake.sources.schemas import CANDLE, MACRO, MARKET
+from marketlake.sources.landing import LandingZone
+from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
 from marketlake.sources.scratch import materialize
-from marketlake.sources.table import Table, distinct_dates, on_dates
+from marketlake.sources.table import BLOCK, Table, distinct_dates, on_dates
+
+
+def run_update(lake: Lake, landing: LandingZone, pair_map: DataFrame, series_map: DataFrame) -> None:
+    """Carry what has landed since the last finished update through bronze and silver into gold."""
+    with ExitStack() as stack:
+        responses = {feed: stack.enter_context(newly_landed(lake, landing, feed, "update")) for feed in FEEDS}
+        update_silver(lake, responses, pair_map, series_map)
+    update_gold(lake)
 
 
 def update_silver(
     lake: Lake, responses: Mapping[str, DataFrame], pair_map: DataFrame, series_map: DataFrame
 ) -> list[date]:
-    """Load a batch of responses and rewrite the silver dates it bears on, which are returned.
+    """Load a batch of responses and rewrite the silver dates that it changes, which are returned.
 
-    A date is rewritten if it gains a snapshot or a candle, if it loses a candle to a later poll, or if
+    A date is looked at if it gains a snapshot or a candle, if it loses a candle to a later poll, or if
     one of its macro values has changed.
     """
     silver = lake.silver.read()
 
     def load(feed: str) -> DataFrame:
-        load_responses(lake, feed, responses[feed], series_map)
+        load_new_responses(lake, feed, responses[feed], series_map)
         return rows_of_responses(lake, feed, responses[feed])
 
-    def load_macro() -> tuple[DataFrame, list[date]]:
+    def load_macro() -> list[date]:
         observed = distinct_dates(load(MACRO), "date")
-        daily = materialize(daily_macro(lake.bronze(MACRO).read()))
-        return daily, distinct_dates(dates_with_outdated_macro(on_dates(silver, observed), daily))
+        daily = daily_macro(on_dates(lake.bronze(MACRO).read(), observed, "date"))
+        return distinct_dates(dates_with_outdated_macro(on_dates(silver, observed), daily))
 
-    snapshot_dates, candle_dates, (macro_daily, macro_dates) = run_together(
+    found = run_together(
         lake.spark,
         lambda: distinct_dates(cleaning.priced_snapshots(load(MARKET))),
         lambda: _dates_gaining_or_losing(cleaning.clean_candles(load(CANDLE), pair_map), silver),
         load_macro,
     )
-    concerned = {*snapshot_dates, *candle_dates, *macro_dates}
+    concerned = set().union(*found)
 
-    backlog = Backlog(lake.silver)
+    backlog, changed = Backlog(lake.silver), []
     if dates := backlog.add(concerned.intersection(lake.bronze(MARKET).dates())):
-        Backlog(lake.gold).add(dates)
-        _rewrite_silver(lake, dates, pair_map, macro_daily)
+        changed = _rewrite_silver(lake, dates, pair_map)
         backlog.clear()
-    return dates
+    return changed
 
 
 def update_gold(lake: Lake) -> None:
-    """Recompute gold from the earliest date that :func:`update_silver` has changed since the last call."""
-    backlog = Backlog(lake.gold)
-    if dates := backlog.dates():
-        backfill_gold(lake.gold, lake.silver.read(), dates[0], max(dates + lake.silver.dates()))
-        backlog.clear()
+    """Carry what has changed in silver since the last call over to gold, which is created if need be.
+
+    The coins whose rows differ between the two tables are computed again as far as the change can reach. Dates are
+    rewritten, with their dominance, only if a row of theirs comes out otherwise.
+    """
+    lake.gold.finish_rewrite()
+    backlog, source = Backlog(lake.gold), FeatureSource(lake, lake.silver)
+    pending = backlog.add(set(lake.silver.dates()).difference(lake.gold.dates()))
+    source.note_change(pending)
+    silver = lake.silver.read(pending)
+    stored = lake.gold.read(pending) if lake.gold.exists() else silver.where("false")
+    changed = materialize(differing(silver, stored, COIN_DAY))
+
+    coins = changed.select("coin_id").distinct()
+    rows, dates = source.recompute(coins, distinct_dates(changed), *features.coin_features())
+    patch(lake.gold, rows, coins, dates, features.add_dominance)
+    backlog.clear()
 
 
 def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> None:
@@ -92,13 +115,11 @@ def _dates_gaining_or_losing(new_candles: DataFrame, silver: DataFrame) -> list[
     return distinct_dates(union_all([candles, recent.join(candles, key, "left_semi")]))
 
 
-def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, macro_daily: DataFrame) -> None:
-    bronze = stored_bronze(lake)
-    # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.
-    candles = cleaning.clean_candles(bronze[CANDLE].where(F.col("ingestion_date") >= dates[0]), pair_map)
-    snapshots, day_candles = run_together(
-        lake.spark,
-        lambda: cleaning.clean_snapshots_in_blocks(on_dates(bronze[MARKET], dates)),
-        lambda: materialize(candles_by_day(candles, silver_mode(lake))),
-    )
-    lake.silver.overwrite_dates(enrich(snapshots, day_candles, macro_daily), dates)
+def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame) -> list[date]:
+    """Build the dates anew from bronze, and write and return those that come out otherwise than they are stored."""
+    rebuilt = enrich(lake.bronze(MARKET).read(dates), *bronze_lookups(lake, pair_map)(dates))
+    rebuilt = materialize(rebuilt.drop(BLOCK))
+    if changed := distinct_dates(differing(rebuilt, lake.silver.read(dates), ["ingestion_date"])):
+        Backlog(lake.gold).add(changed)
+        lake.silver.overwrite_dates(on_dates(rebuilt, changed), changed)
+    return changed

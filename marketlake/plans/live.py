@@ -1,85 +1,70 @@
-"""Tables that follow the market feed batch by batch: features, alerts and price bars.
+"""Tables that follow the market feed batch by batch: silver, alerts and price bars.
 
-Each batch is first recorded in the job's :class:`SnapshotLog`. The table is then recomputed from the
-batch's earliest date on. That reads those dates, the ones 30 days before them and the digests of all
-others, so the cost of a batch hardly grows with the length of the history. A late row needs no special
-case: it only moves the earliest date back.
+Only the coins or hours that a batch really changes are computed again, and only the dates whose rows then differ
+are rewritten. A late row needs no special case, and a batch of repeats writes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.times import utc_date
-from marketlake.operators import candles, features, spikes
-from marketlake.operators.blocks import POLLS, in_blocks
-from marketlake.operators.macro import dates_with_outdated_macro, pivot_macro
-from marketlake.operators.parsing import LINEAGE
+from marketlake.functions.times import hour_start, utc_date
+from marketlake.operators import candles, features, parsing, spikes
+from marketlake.operators.cleaning import DATED_SNAPSHOT_KEY, clean_candles
+from marketlake.operators.enrichment import candles_by_day, daily_macro, enrich
+from marketlake.plans.patches import patch
 from marketlake.plans.runs import Backlog
 from marketlake.plans.snapshot_log import SnapshotLog
-from marketlake.plans.upserts import merge_observations
-from marketlake.session import run_together
+from marketlake.plans.transform import silver_mode
+from marketlake.session import no_rows
 from marketlake.sources.lake import Lake
-from marketlake.sources.table import distinct_dates
+from marketlake.sources.schemas import CANDLE, HISTORY_SCHEMAS, MACRO
+from marketlake.sources.scratch import materialize
+from marketlake.sources.table import distinct_dates, on_dates
 
-# The only indicator that a feature depends on.
-_RATES = ("fed_funds_rate",)
+# Gives for some dates the stored candles to attach, by coin and day, and the daily macro values.
+Lookups = Callable[[Sequence[date]], tuple[DataFrame, DataFrame]]
 
 
-def update_features(lake: Lake, market: DataFrame, macro_daily: DataFrame) -> None:
-    """Bring the five gold features up to date with new market rows."""
-    log = _feature_log(lake)
-    dates = log.dates_from(log.record_and_digest(market))
-    lake.live_features.overwrite_dates(_gold_rows(log, dates, macro_daily), dates)
+def bronze_lookups(lake: Lake, pair_map: DataFrame) -> Lookups:
+    """Lookups that read bronze anew each time, so that a job which runs for months sees every new day."""
 
+    def bronze(feed: str) -> DataFrame:
+        if lake.bronze(feed).exists():
+            return lake.bronze(feed).read()
+        return parsing.history_as_bronze(feed, no_rows(lake.spark, HISTORY_SCHEMAS[feed]))
 
-def update_features_and_rates(lake: Lake, market: DataFrame, macro: DataFrame) -> None:
-    """As :func:`update_features`, for a batch that also brings new and revised macro rows."""
-    log, gold = _feature_log(lake), lake.live_features
-    changed, observed, _ = run_together(
-        lake.spark,
-        lambda: log.record_and_digest(market),
-        lambda: distinct_dates(macro, "date"),
-        lambda: merge_observations(lake, macro),
-    )
-    rates = pivot_macro(lake.observations.read(), _RATES)
-    revised = distinct_dates(dates_with_outdated_macro(gold.read(observed), rates)) if gold.exists() else []
+    def look_up(dates: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+        # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.
+        polled = bronze(CANDLE).where(F.col("ingestion_date") >= min(dates, default=date.max))
+        day_candles = on_dates(candles_by_day(clean_candles(polled, pair_map), silver_mode(lake)), dates)
+        return materialize(day_candles), daily_macro(on_dates(bronze(MACRO), dates, "date"))
 
-    # Revisions are found by comparing with gold, so a rerun couldn't find them in a half-rewritten table.
-    backlog = Backlog(gold)
-    dates = log.dates_from(backlog.add(changed + revised))
-    gold.overwrite_dates(_gold_rows(log, dates, rates), dates)
-    backlog.clear()
+    return look_up
+
+
+def append_to_silver(lake: Lake, market: DataFrame, lookups: Lookups) -> None:
+    """Add the snapshots that silver lacks, with the candles and macro values known by now, and tell gold of them."""
+    dates = distinct_dates(market)
+    Backlog(lake.gold).add(dates)
+    lake.silver.append_missing(enrich(market, *lookups(dates)), DATED_SNAPSHOT_KEY, dates)
 
 
 def update_alerts(lake: Lake, market: DataFrame) -> None:
     """Raise, change and withdraw volume alerts in the light of new market rows."""
     log = SnapshotLog(lake, "alerts", also_keep=["symbol"])
-    lake.spike_alerts.finish_rewrite()
-    dates = log.dates_from(log.record_and_digest(market))
-    lake.spike_alerts.rewrite_dates(spikes.alerts(log.with_features(dates)), dates)
+    log.follow(market, lake.spike_alerts, [features.volume_spike()], spikes.alerts)
 
 
 def update_price_bars(lake: Lake, market: DataFrame) -> None:
-    """Rebuild the hourly price bars of the dates that new market rows fall on."""
-    log = SnapshotLog(lake, "price_bars")
-    dates = log.record(market)
-    bars = candles.price_bars(log.snapshots.read(dates))
-    lake.price_bars.overwrite_dates(bars.withColumn("ingestion_date", utc_date("bar_start")), dates)
-
-
-def _feature_log(lake: Lake) -> SnapshotLog:
-    return SnapshotLog(lake, "features", also_keep=["symbol", "market_cap", "price_change_percentage_24h"])
-
-
-def _gold_rows(log: SnapshotLog, dates: Sequence[date], macro_daily: DataFrame) -> DataFrame:
-    wanted = (features.price_velocity(), features.rsi(), features.rate_change())
-    rows, polls = run_together(
-        macro_daily.sparkSession,
-        lambda: log.with_features(dates, *wanted, macro_daily=macro_daily.select("date", *_RATES)),
-        lambda: POLLS.balanced_for(log.snapshots.read(dates)),
-    )
-    return features.add_dominance(in_blocks(rows.drop(*LINEAGE, "volume_sum", "volume_count"), polls))
+    """Rebuild the hourly price bars that new market rows fall in."""
+    log, bar_start = SnapshotLog(lake, "price_bars"), hour_start("ingested_at")
+    with log.recording(market) as change:
+        hours = change.rows.select("coin_id", bar_start.alias("bar_start")).distinct()
+        snapshots = log.snapshots.read(change.dates).withColumn("bar_start", bar_start)
+        bars = candles.price_bars(snapshots.join(hours, hours.columns, "left_semi"))
+        patch(lake.price_bars, bars.withColumn("ingestion_date", utc_date("bar_start")), hours, change.dates)

@@ -20,8 +20,8 @@ from marketlake.sources.table import Table
 def compact(table: Table, dates: Sequence[date] | None = None) -> DataFrame:
     """Rewrite dates, by default all, into few files, keeping rows that are equal in all columns once.
 
-    Returns each date's rows before and after, and its polls. A stop at any point loses no row: the
-    next write to the table completes the rewrite from its staged copy.
+    Returns each date's rows before and after, and its polls. A stop at any point loses no row: readers
+    are served the staged copy, and the next write to the table completes the rewrite from it.
     """
     table.finish_rewrite()
     dates = table.dates() if dates is None else dates
@@ -37,6 +37,8 @@ def compact(table: Table, dates: Sequence[date] | None = None) -> DataFrame:
 
 
 def compact_bronze(lake: Lake, dates: Sequence[date] | None = None) -> DataFrame:
-    """Compact the three bronze tables and report on each ``source``."""
+    """Compact the three bronze tables and store a report on each ``source``, which is returned."""
     reports = run_together(lake.spark, *[partial(compact, lake.bronze(feed), dates) for feed in FEEDS])
-    return union_all(report.select(F.lit(feed).alias("source"), "*") for feed, report in zip(FEEDS, reports))
+    named = (report.select(F.lit(feed).alias("source"), "*") for feed, report in zip(FEEDS, reports))
+    lake.compaction_report.replace(union_all(named))
+    return lake.compaction_report.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,37 +11,40 @@ from marketlake.operators import cleaning
 from marketlake.operators.candles import is_closed, open_date
 from marketlake.operators.cleaning import HOURLY, SNAPSHOT_KEY
 from marketlake.operators.enrichment import match_covering_candles
+from marketlake.operators.history import of_coins
 from marketlake.operators.parsing import LINEAGE, with_lineage
+from marketlake.operators.relational import union_all
+from marketlake.plans.patches import patch
 from marketlake.plans.snapshot_log import SnapshotLog
-from marketlake.plans.upserts import upsert
-from marketlake.session import run_together
+from marketlake.plans.upserts import upserted
 from marketlake.sources.lake import Lake
-from marketlake.sources.table import Table
+from marketlake.sources.scratch import materialize
 
 _ONE_DAY = timedelta(days=1)
 
 
 def update_matches(lake: Lake, market: DataFrame, candles: DataFrame, pair_map: DataFrame) -> None:
-    """Record new bronze rows of both sides, and match again the dates on which either side has changed."""
+    """Record new bronze rows of both sides, and match again the coins and dates for which either has changed."""
     log, finished = SnapshotLog(lake, "matches"), lake.state("matches_candles", "open_date")
-    snapshot_dates, candle_dates = run_together(
-        lake.spark, lambda: log.record(market), lambda: _record_finished(finished, candles, pair_map)
-    )
-    # A candle that doesn't open on the hour can reach past midnight.
-    dates = [
-        day for day in log.snapshots.dates() if day in snapshot_dates or {day, day - _ONE_DAY} & set(candle_dates)
-    ]
-    covering = finished.read({*dates, *(day - _ONE_DAY for day in dates)})
-    matches = match_covering_candles(
-        log.snapshots.read(dates).select(*SNAPSHOT_KEY, "current_price", "ingestion_date"),
-        covering.select("coin_id", "open_time", "close", "volume"),
-    )
-    lake.candle_matches.overwrite_dates(matches, dates)
-
-
-def _record_finished(finished: Table, candles: DataFrame, pair_map: DataFrame) -> list[date]:
+    batch = _finished_candles(candles, pair_map)
+    with (
+        log.recording(market) as new_snapshots,
+        upserted(finished, batch, ["symbol", "open_time"], cleaning.newest_poll_first(batch)) as new_candles,
+    ):
+        # A candle that doesn't open on the hour can reach past midnight.
+        reached = {*new_snapshots.dates, *new_candles.dates, *(day + _ONE_DAY for day in new_candles.dates)}
+        dates = sorted(reached.intersection(log.snapshots.dates()))
+        coins = materialize(union_all(new.rows.select("coin_id") for new in (new_snapshots, new_candles)).distinct())
+        covering = finished.read({*dates, *(day - _ONE_DAY for day in dates)})
+        matches = match_covering_candles(
+            of_coins(log.snapshots.read(dates), coins).select(*SNAPSHOT_KEY, "current_price", "ingestion_date"),
+            covering.select("coin_id", "open_time", "close", "volume"),
+        )
+        patch(lake.candle_matches, matches, coins, dates)
+
+
+def _finished_candles(candles: DataFrame, pair_map: DataFrame) -> DataFrame:
     hourly = cleaning.candle_versions(with_lineage(candles).where(F.col("interval") == HOURLY))
     closed = hourly.where(is_closed()).join(pair_map, "symbol")
     kept = ("coin_id", "symbol", "open_time", "close", "volume", "ingested_at", *LINEAGE)
-    batch = closed.select(*kept, open_date().alias("open_date"))
-    return upsert(finished, batch, ["symbol", "open_time"], cleaning.newest_poll_first(batch))
+    return closed.select(*kept, open_date().alias("open_date"))

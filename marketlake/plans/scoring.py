@@ -1,14 +1,20 @@
-"""Anomaly scores for newly landed snapshots, from a model that is fitted once on the history."""
+"""Applying the saved anomaly models to new snapshots."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketlake.models.classifier import AnomalyClassifier
 from marketlake.models.distance import INPUTS, DistanceModel
 from marketlake.models.evaluation import latest_date, mark_test_period
 from marketlake.models.registry import ModelRegistry
 from marketlake.operators.cleaning import SNAPSHOT_KEY, priced_snapshots
 from marketlake.operators.features import price_velocity, rsi, snapshots_with, volume_spike
+from marketlake.operators.relational import first_per_key
 from marketlake.plans.snapshot_log import SnapshotLog
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
@@ -31,19 +37,36 @@ def release_distance_model(lake: Lake, inputs: DataFrame) -> None:
 
 def prepare_scoring(lake: Lake, history: DataFrame) -> None:
     """Fit the model on exported history, and record that history. It feeds later features but isn't scored."""
-    log = _log(lake)
     run_together(
-        lake.spark, lambda: release_distance_model(lake, model_inputs(history)), lambda: log.record_and_digest(history)
+        lake.spark, lambda: release_distance_model(lake, model_inputs(history)), lambda: _log(lake).preload(history)
     )
 
 
 def update_scores(lake: Lake, market: DataFrame, model: DistanceModel) -> None:
     """Score the snapshots of newly loaded market rows, and score again those whose features they change."""
-    log = _log(lake)
-    dates = log.dates_from(log.record_and_digest(market))
-    landed = log.with_features(dates, price_velocity(), rsi()).where("response_id IS NOT NULL")
-    scores = model.score(landed).select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
-    lake.anomaly_scores.overwrite_dates(scores, dates)
+
+    def score_landed(featured: DataFrame) -> DataFrame:
+        scored = model.score(featured.where("response_id IS NOT NULL"))
+        return scored.select(*SNAPSHOT_KEY, "score", "is_flagged", "ingestion_date")
+
+    _log(lake).follow(market, lake.anomaly_scores, [volume_spike(), price_velocity(), rsi()], score_landed)
+
+
+def classify_gold(lake: Lake, dates: Sequence[date] | None = None) -> None:
+    """Store each snapshot's probability of being an anomaly, as the classifier in service sees it.
+
+    By default this covers gold from the last date that has been classified on, since that may have grown.
+    """
+    registry, table = ModelRegistry(lake), lake.anomaly_probabilities
+    version = registry.serving_version(AnomalyClassifier)
+    model = registry.load(AnomalyClassifier, version)
+    if dates is None:
+        resumed = max(table.dates(), default=date.min)
+        dates = [day for day in lake.gold.dates() if day >= resumed]
+    # Of a snapshot's copies, one per candle, only the first has a price velocity.
+    scored = model.score(first_per_key(lake.gold.read(dates), SNAPSHOT_KEY, ["open_time"]))
+    kept = (*SNAPSHOT_KEY, "probability", F.lit(version).alias("model_version"), "ingestion_date")
+    table.overwrite_dates(scored.select(*kept), dates)
 
 
 def _log(lake: Lake) -> SnapshotLog:

@@ -2,60 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from marketlake.operators import cleaning, features, history
-from marketlake.operators.cleaning import DATED_SNAPSHOT_KEY, SNAPSHOT_KEY
+from marketlake.operators import cleaning
+from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.features import Feature
-from marketlake.operators.macro import attach_macro
 from marketlake.operators.parsing import LINEAGE, with_lineage
-from marketlake.plans.upserts import upsert
+from marketlake.plans.patches import FeatureSource, patch
+from marketlake.plans.upserts import Change, upsert, upserted
 from marketlake.sources.lake import Lake
-from marketlake.sources.table import distinct_dates
+from marketlake.sources.scratch import materialize
+from marketlake.sources.table import LostRowsError, Table, distinct_dates
 
 
 class SnapshotLog:
-    """Every snapshot that a job has seen, with price, volume and ``also_keep``, and a digest of each date.
+    """Every snapshot that a job has seen, once, with price, volume and ``also_keep``.
 
     Each job has a log of its own, so jobs can run side by side and be at different points of the feed.
     """
 
     def __init__(self, lake: Lake, job: str, also_keep: Sequence[str] = ()):
+        self.lake = lake
         self.snapshots = lake.state(f"{job}_snapshots")
-        self.digests = lake.state(f"{job}_digests")
         self._columns = (*SNAPSHOT_KEY, "current_price", "total_volume", *also_keep, *LINEAGE, "ingestion_date")
 
-    def record(self, market: DataFrame) -> list[date]:
-        """Add the snapshots of bronze market rows, each once, and return the dates they are on."""
-        if precedence := cleaning.first_loaded(market):
-            batch = cleaning.priced_snapshots(market).select(*self._columns)
-            return upsert(self.snapshots, batch, SNAPSHOT_KEY, precedence)
-        # Without lineage, a repeated key is a mere copy, and nothing stored ever has to be replaced.
-        dates = distinct_dates(market)
-        batch = with_lineage(cleaning.clean_snapshots(market)).select(*self._columns)
-        self.snapshots.append_missing(batch, DATED_SNAPSHOT_KEY, dates)
-        return dates
-
-    def record_and_digest(self, market: DataFrame) -> list[date]:
-        """As :meth:`record`, and renew the digests of those dates, which :meth:`with_features` relies on."""
-        dates = self.record(market)
-        self.digests.overwrite_dates(history.digest(self.snapshots.read(dates)), dates)
-        return dates
-
-    def dates_from(self, changed: Sequence[date]) -> list[date]:
-        """The recorded dates whose features a change on the given dates can reach."""
-        return [day for day in self.snapshots.dates() if changed and day >= min(changed)]
-
-    def with_features(self, dates: Sequence[date], *wanted: Feature, macro_daily: DataFrame | None = None) -> DataFrame:
-        """The snapshots of consecutive dates, with their volume spike ratio and any other features."""
-        first, last = (dates[0], dates[-1]) if dates else (date.max, date.max)
-        earlier = [day for day in self.snapshots.dates() if day < first]
-        rows = history.abridged_for(self.snapshots.read(), self.digests.read(earlier), first, last)
-        timeline = features.COINS.balanced_for(rows)
-        if macro_daily is not None:
-            rows = attach_macro(rows, macro_daily)
-        featured = features.add_features(rows, history.pooled_volume_spike(), *wanted, timeline=timeline)
-        return featured.where(history.dated(first, last))
+    def preload(self, market: DataFrame) -> None:
+        """Add the snapshots of bronze market rows as mere history, before the job starts."""
+        batch = self._batch(market)
+        upsert(self.snapshots, batch, SNAPSHOT_KEY, cleaning.first_loaded(batch))
+
+    @contextmanager
+    def recording(self, market: DataFrame) -> Iterator[Change]:
+        """Add the snapshots of bronze market rows, make sure they have arrived, and let a block act on the change."""
+        batch = self._batch(market)
+        with upserted(self.snapshots, batch, SNAPSHOT_KEY, cleaning.first_loaded(batch)) as change:
+            if lost := batch.join(self.snapshots.read(distinct_dates(batch)), list(SNAPSHOT_KEY), "left_anti").count():
+                raise LostRowsError(f"{lost} rows of the batch haven't reached {self.snapshots.identifier}")
+            yield change
+
+    def follow(
+        self, market: DataFrame, table: Table, wanted: Sequence[Feature], derive: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Record a batch, and correct a table whose rows are derived from snapshots with the wanted features."""
+        with self.recording(market) as change:
+            coins = materialize(change.rows.select("coin_id").distinct())
+            featured, dates = FeatureSource(self.lake, self.snapshots).recompute(coins, change.dates, *wanted)
+            patch(table, derive(featured), coins, dates)
+
+    def _batch(self, market: DataFrame) -> DataFrame:
+        return cleaning.priced_snapshots(with_lineage(market)).select(*self._columns)

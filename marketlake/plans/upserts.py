@@ -1,13 +1,15 @@
 """Tables that keep one current row per key, and the merges that maintain them.
 
 Which row wins depends only on the rows, never on when they arrive. Batches can thus come late,
-twice or in any order. A merge reads and rewrites only the dates that its batch has rows for.
+twice or in any order. A merge reads the dates that its batch has rows for, and writes those that it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,38 +20,71 @@ from marketlake.operators.cleaning import CANDLE_COLUMNS, CANDLE_KEY, OBSERVATIO
 from marketlake.operators.macro import pivot_macro
 from marketlake.operators.parsing import LINEAGE, with_lineage
 from marketlake.operators.relational import first_per_key, union_all
+from marketlake.plans.runs import Backlog
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import materialize
 from marketlake.sources.table import Table, distinct_dates
 
 CURRENT_CANDLE_COLUMNS = ("symbol", "interval", *CANDLE_COLUMNS, "ingested_at")
 
 
+class Change(NamedTuple):
+    """The dates that a merge has changed, and rows of these dates among which are all that it wrote."""
+
+    dates: list[date]
+    rows: DataFrame
+
+
 def upsert(
     table: Table,
     batch: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    reconcile: Callable[[DataFrame], DataFrame] | None = None,
-) -> list[date]:
-    """Keep per key the first of the stored and the new rows in ``order``, and return the dates concerned.
+    reconcile: Callable[[DataFrame], DataFrame] = lambda rivals: rivals,
+    before_writing: Callable[[list[date]], object] = lambda dates: None,
+) -> Change:
+    """Keep per key the first of the stored and the new rows in ``order``.
 
     A key must belong to one date. A tie goes to the stored row. ``reconcile`` may adjust the stored and
     the best new row of each key, told apart by ``is_stored``, before one of them is chosen.
     """
     table.finish_rewrite()
-    key, dates = time_first(key), distinct_dates(batch, table.date_column)
+    key, dates = list(time_first(key)), distinct_dates(batch, table.date_column)
     best_new = first_per_key(batch, key, order)
     if set(dates).isdisjoint(table.dates()):
+        before_writing(dates)
         table.overwrite_dates(best_new, dates)
-        return dates
-
-    def against_stored(new: DataFrame) -> DataFrame:
-        sides = ((table.read(dates), True), (new, False))
-        return union_all(rows.withColumn("is_stored", F.lit(is_stored)) for rows, is_stored in sides)
-
-    rivals = reconcile(against_stored(best_new)) if reconcile else against_stored(batch)
-    table.rewrite_dates(first_per_key(rivals, key, [*order, F.desc("is_stored")]).drop("is_stored"), dates)
-    return dates
+        return Change(dates, table.read(dates))
+
+    sides = ((table.read(dates), True), (best_new, False))
+    rivals = reconcile(union_all(rows.withColumn("is_stored", F.lit(is_stored)) for rows, is_stored in sides))
+    by_rank = Window.partitionBy(*key).orderBy(*order, F.desc("is_stored"))
+    neighbours = {"_better": F.lag("is_stored").over(by_rank), "_replaces": F.lead("is_stored").over(by_rank)}
+    winners = materialize(rivals.withColumns(neighbours).where("NOT is_stored AND _better IS NULL"))
+    replaces = dict(winners.groupBy(table.date_column).agg(F.max("_replaces")).collect())
+
+    change = Change(sorted(replaces), winners.select(*batch.columns))
+    before_writing(change.dates)
+    if any(replaces.values()):
+        kept = table.read(change.dates).join(change.rows, key, "left_anti")
+        table.rewrite_dates(union_all([kept, change.rows]), change.dates)
+    elif change.dates:
+        table.append(change.rows, change.dates)
+    return change
+
+
+@contextmanager
+def upserted(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> Iterator[Change]:
+    """Merge a batch, and let a block carry the change on to other tables.
+
+    After a stop, merging the batch again would change nothing. So the dates stay on record until the block
+    succeeds, and all rows of the dates that an earlier run left there count as changed.
+    """
+    backlog = Backlog(table)
+    is_resumed = bool(backlog.dates())
+    change = upsert(table, batch, key, order, before_writing=backlog.add)
+    yield Change(backlog.dates(), table.read(backlog.dates())) if is_resumed else change
+    backlog.clear()
 
 
 def merge_candles(lake: Lake, candles: DataFrame, batch_name: str) -> None:
@@ -59,7 +94,7 @@ def merge_candles(lake: Lake, candles: DataFrame, batch_name: str) -> None:
     batch = versions.withColumns({"open_date": open_date(), "inserted_by": name, "written_by": name})
 
     def keep_first_batch(rivals: DataFrame) -> DataFrame:
-        same_candle = Window.partitionBy(*CANDLE_KEY)
+        same_candle = Window.partitionBy(*time_first(CANDLE_KEY))
         return rivals.withColumn("inserted_by", F.max_by("inserted_by", "is_stored").over(same_candle))
 
     upsert(lake.current_candles, batch, CANDLE_KEY, newest_poll_first(batch), keep_first_batch)
@@ -75,17 +110,12 @@ def candles_after(lake: Lake, batch_name: str) -> DataFrame:
     return lake.current_candles.read().select(*CURRENT_CANDLE_COLUMNS, action.alias("merge_action"))
 
 
-def merge_observations(lake: Lake, macro: DataFrame) -> list[date]:
-    """Merge bronze macro rows into the current observations, and return the years concerned."""
+def update_macro_daily(lake: Lake, macro: DataFrame) -> None:
+    """Merge bronze macro rows into the current observations, and bring the daily indicator table in line."""
     newest = with_lineage(cleaning.current_observations(macro))
     batch = _with_year_start(newest.select(*OBSERVATION_KEY, "indicator", "value", "ingested_at", *LINEAGE))
-    return upsert(lake.observations, batch, OBSERVATION_KEY, newest_poll_first(batch))
-
-
-def update_macro_daily(lake: Lake, macro: DataFrame) -> None:
-    """Merge bronze macro rows and bring the daily indicator table in line with them."""
-    years = merge_observations(lake, macro)
-    lake.macro_daily.overwrite_dates(_with_year_start(pivot_macro(lake.observations.read(years))), years)
+    with upserted(lake.observations, batch, OBSERVATION_KEY, newest_poll_first(batch)) as (years, _):
+        lake.macro_daily.overwrite_dates(_with_year_start(pivot_macro(lake.observations.read(years))), years)
 
 
 def _with_year_start(observed: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Models fitted on the history and saved in a scratch lake. The last 14 days are held out as a test."""
+"""Models fitted on the history, with the last 14 days held out as a test.
+
+Each model is saved with its measured quality and put into service in ``lake``, by default a scratch one.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from marketlake.models.classifier import AnomalyClassifier
 from marketlake.models.detector import SurgeDetector, flag_highest
 from marketlake.models.distance import DistanceModel
 from marketlake.models.evaluation import judge, latest_date, mark_test_period
-from marketlake.models.forecast import VolumeForecast, daily_examples
+from marketlake.models.forecast import VolumeForecast, daily_examples, forecast_errors
 from marketlake.models.registry import ModelRegistry
 from marketlake.operators import features
 from marketlake.operators.cleaning import COIN_DAY, SNAPSHOT_KEY, clean_snapshots, final_labels, priced_snapshots
@@ -26,15 +29,15 @@ from marketlake.sources.schemas import MACRO, MARKET
 from marketlake.sources.scratch import materialize
 
 
-def anomaly_distance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_distance_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Score every snapshot by its distance from the normal joint behaviour of ratio, velocity and RSI."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     rows = materialize(model_inputs(market_history(spark, data_dir)))
     release_distance_model(lake, rows)
     return ModelRegistry(lake).load(DistanceModel).score(rows).select(*SNAPSHOT_KEY, "is_test", "score", "is_flagged")
 
 
-def anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_detector(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Fit a detector without labels and flag the most unusual hundredth. Labels only measure its quality."""
     data = Dataset(spark, data_dir)
     rows = materialize(model_inputs(data.history(MARKET)))
@@ -42,11 +45,11 @@ def anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.score(rows).select(*SNAPSHOT_KEY, "is_test", "score")
     tested = scored.where("is_test").join(final_labels(data.labels()), list(SNAPSHOT_KEY))
     flagged, quality = run_together(spark, lambda: flag_highest(scored), lambda: judge(tested, "score"))
-    ModelRegistry(Lake.scratch(spark)).release(model, quality)
+    ModelRegistry(lake or Lake.scratch(spark)).release(model, quality)
     return flagged
 
 
-def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_classifier(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Learn from labeled snapshots which volume surges are harmful, and give every snapshot a probability."""
     data = Dataset(spark, data_dir)
     labels = final_labels(data.labels())
@@ -54,13 +57,13 @@ def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = AnomalyClassifier.fit(rows.where("NOT is_test"))
     scored = model.score(rows).select(*SNAPSHOT_KEY, "is_test", "label", "probability")
     quality = judge(scored.where("is_test"), "probability", is_probability=True)
-    ModelRegistry(Lake.scratch(spark)).release(model, quality)
+    ModelRegistry(lake or Lake.scratch(spark)).release(model, quality)
     return scored
 
 
-def anomaly_model_retraining(spark: SparkSession, data_dir: str, weeks: int = 3) -> DataFrame:
+def anomaly_model_retraining(spark: SparkSession, data_dir: str, lake: Lake | None = None, weeks: int = 3) -> DataFrame:
     """Retrain the classifier at the end of each of the last weeks, and list the contenders of every run."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
     market = data.history(MARKET)
     silver = attach_macro(clean_snapshots(market), daily_macro(data.history(MACRO)))
     gold = features.add_gold_features(silver, features.coin_timeline(market))
@@ -71,7 +74,7 @@ def anomaly_model_retraining(spark: SparkSession, data_dir: str, weeks: int = 3)
     return lake.model_runs.read().drop("version")
 
 
-def expected_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_volume_forecast(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Predict each coin's daily volume in the test period from what was known the evening before."""
     market = market_history(spark, data_dir)
     days, last = run_together(
@@ -81,8 +84,8 @@ def expected_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     examples = mark_test_period(days, last)
     model = VolumeForecast.fit(examples.where("NOT is_test"))
-    ModelRegistry(Lake.scratch(spark)).release(model)
     forecast = model.predict(examples.where("is_test"))
+    ModelRegistry(lake or Lake.scratch(spark)).release(model, forecast_errors(forecast))
     return forecast.select(*COIN_DAY, "actual_volume", "previous_volume", "predicted_volume")
 
 

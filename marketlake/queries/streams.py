@@ -10,13 +10,16 @@ from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.operators.macro import INDICATORS
 from marketlake.operators.parsing import LINEAGE
 from marketlake.operators.relational import union_all
+from marketlake.plans.live import Lookups
 from marketlake.plans.scoring import prepare_scoring
 from marketlake.plans.upserts import CURRENT_CANDLE_COLUMNS
-from marketlake.session import run_together
+from marketlake.session import no_rows, run_together
+from marketlake.sources import lookups
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
-from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
+from marketlake.sources.schemas import CANDLE, FEEDS, HISTORY_SCHEMAS, MACRO, MARKET
 from marketlake.sources.scratch import materialize
+from marketlake.sources.table import on_dates
 from marketlake.streaming import jobs
 from marketlake.streaming.replay import replay
 
@@ -40,12 +43,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicate and enrich snapshots as they arrive, appending each to silver once."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    day_candles, macro_daily = run_together(
-        spark,
-        lambda: materialize(candles_by_day(clean_candles(data.history(CANDLE), data.pair_map()), CandleMode.LATEST)),
-        lambda: materialize(daily_macro(data.history(MACRO))),
-    )
-    replay([_market(data)], lambda market: jobs.enrich_silver(lake, market, day_candles, macro_daily))
+    at_rest = _lookups_at_rest(data.history(CANDLE), data.pair_map(), data.history(MACRO))
+    replay([_market(data)], lambda market: jobs.enrich_silver(lake, market, at_rest))
     return lake.silver.read().select(*SILVER_COLUMNS)
 
 
@@ -73,9 +72,9 @@ def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the five gold features from the snapshot stream, correcting them when late rows arrive."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    macro_daily = materialize(daily_macro(data.history(MACRO)))
-    replay([_market(data)], lambda market: jobs.maintain_features(lake, market, macro_daily))
-    return lake.live_features.read().select(*SNAPSHOT_KEY, *FEATURE_COLUMNS)
+    at_rest = _lookups_at_rest(no_rows(spark, HISTORY_SCHEMAS[CANDLE]), lookups.pair_map(spark), data.history(MACRO))
+    replay([_market(data)], lambda market: jobs.maintain_features(lake, market, at_rest))
+    return lake.gold.read().select(*SNAPSHOT_KEY, *FEATURE_COLUMNS)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +102,15 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.anomaly_scores.read().drop("ingestion_date")
 
 
+def _lookups_at_rest(candles: DataFrame, pair_map: DataFrame, macro: DataFrame) -> Lookups:
+    """Lookups for bronze rows that don't change while the stream runs, and so are cleaned once."""
+    day_candles, macro_daily = run_together(
+        macro.sparkSession,
+        lambda: materialize(candles_by_day(clean_candles(candles, pair_map), CandleMode.LATEST)),
+        lambda: materialize(daily_macro(macro)),
+    )
+    return lambda dates: (on_dates(day_candles, dates), macro_daily)
+
+
 def _market(data: Dataset) -> DataFrame:
     return snapshot_fields(data.history(MARKET))

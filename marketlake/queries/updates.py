@@ -8,14 +8,15 @@ from marketlake.operators import parsing
 from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode
 from marketlake.operators.features import FEATURE_COLUMNS
-from marketlake.plans import incremental, live, upserts
+from marketlake.plans import incremental, upserts
 from marketlake.plans.ingestion import import_history
 from marketlake.plans.runs import Run
-from marketlake.plans.transform import build_silver
-from marketlake.session import run_together
+from marketlake.plans.transform import build_silver, run_transform
+from marketlake.session import no_rows, run_together
+from marketlake.sources import lookups
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
-from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
+from marketlake.sources.schemas import CANDLE, FEEDS, HISTORY_SCHEMAS, MACRO, MARKET, RESPONSE_SCHEMAS
 from marketlake.sources.scratch import materialize
 
 
@@ -33,16 +34,19 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold features after new, late and revised rows, recomputed only from the earliest change on."""
+    """Gold, one row per snapshot and without candles, after an update with new, late and revised rows."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    _, market, macro = run_together(
+    pair_map, feeds = lookups.pair_map(spark), (MARKET, MACRO)
+    bronze = {feed: data.history(feed) for feed in feeds} | {CANDLE: no_rows(spark, HISTORY_SCHEMAS[CANDLE])}
+    responses = {feed: data.responses(feed) for feed in feeds} | {CANDLE: no_rows(spark, RESPONSE_SCHEMAS[CANDLE])}
+    run_together(
         spark,
-        lambda: live.update_features_and_rates(lake, data.history(MARKET), data.history(MACRO)),
-        lambda: _parsed(data, MARKET),
-        lambda: _parsed(data, MACRO),
+        lambda: import_history(Run(lake), bronze),
+        lambda: run_transform(Run(lake), bronze, pair_map, CandleMode.LATEST),
     )
-    live.update_features_and_rates(lake, market, macro)
-    return lake.live_features.read().select(
+    incremental.update_silver(lake, responses, pair_map, data.series_map())
+    incremental.update_gold(lake)
+    return lake.gold.read().select(
         *SNAPSHOT_KEY, "ingestion_date", "current_price", "fed_funds_rate", *FEATURE_COLUMNS
     )
 
@@ -51,13 +55,9 @@ def candles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current candles after merging in the responses, with what the merge did to each."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     _, batch = run_together(
-        spark, lambda: upserts.merge_candles(lake, data.history(CANDLE), "history"), lambda: _parsed(data, CANDLE)
+        spark,
+        lambda: upserts.merge_candles(lake, data.history(CANDLE), "history"),
+        lambda: materialize(parsing.loaded(parsing.parse_candles(data.responses(CANDLE)))),
     )
     upserts.merge_candles(lake, batch, "responses")
     return upserts.candles_after(lake, "responses")
-
-
-def _parsed(data: Dataset, feed: str) -> DataFrame:
-    """The rows that the feed's responses add to bronze, parsed once."""
-    series_map = data.series_map() if feed == MACRO else None
-    return materialize(parsing.loaded(parsing.parse(feed, data.responses(feed), series_map)))

@@ -30,6 +30,8 @@ class Lake:
         self.prefix = prefix
         self._refuse_foreign_databases()
 
+        self.compaction_report = self._table("bronze", "compaction_report", None)
+
         self.silver = self._table("silver", "enriched")
         self.current_candles = self._table("silver", "current_candles", "open_date")
         self.candle_matches = self._table("silver", "candle_matches")
@@ -39,9 +41,9 @@ class Lake:
         self.macro_revisions = self._table("silver", "macro_revisions", None)
 
         self.gold = self._table("gold", "features")
-        self.live_features = self._table("gold", "live_features")
         self.spike_alerts = self._table("gold", "spike_alerts")
         self.anomaly_scores = self._table("gold", "anomaly_scores")
+        self.anomaly_probabilities = self._table("gold", "anomaly_probabilities")
         self.daily_summary = self._table("gold", "daily_summary", None)
         self.check_results = self._table("gold", "check_results", None)
         self.model_runs = self._table("gold", "model_runs", None)
@@ -59,7 +61,7 @@ class Lake:
         """The responses and elements of a feed that couldn't be loaded, with their text."""
         return self._table("bronze", f"{feed}_rejected")
 
-    def state(self, name: str, date_column: str = "ingestion_date") -> Table:
+    def state(self, name: str, date_column: str | None = "ingestion_date") -> Table:
         """A table in which a job keeps, for its own use, what it has seen so far."""
         return self._table("silver", f"state_{name}", date_column)
 

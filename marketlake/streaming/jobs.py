@@ -6,7 +6,8 @@ date-partitioned tables instead, and each micro-batch touches only the dates it
 batch twice changes nothing, which together with Spark's saved progress makes every job exactly-once.
 
 Each job takes ``every``, a trigger interval such as ``"1 minute"``. Without it, the job works off
-what has arrived and ends. No two jobs share a table, so all of them can run at the same time.
+what has arrived and ends. The job for gold includes the one for silver. No other two jobs share a
+table, so they can run at the same time.
 """
 
 from __future__ import annotations
@@ -20,15 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.models.distance import DistanceModel
 from marketlake.models.registry import ModelRegistry
-from marketlake.operators import cleaning, parsing
-from marketlake.operators.cleaning import DATED_SNAPSHOT_KEY, snapshot_fields
-from marketlake.operators.enrichment import enrich
+from marketlake.operators import parsing
+from marketlake.operators.cleaning import snapshot_fields
 from marketlake.operators.relational import union_all
-from marketlake.plans import live, matching, scoring, upserts
+from marketlake.plans import incremental, live, matching, scoring, upserts
 from marketlake.plans.ingestion import load_responses
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import cached
-from marketlake.sources.table import distinct_dates, on_dates
 
 
 def ingest_bronze(
@@ -42,17 +41,10 @@ def ingest_bronze(
     return [_start(lake, f"ingest_{feed}", stream, partial(load, feed), every) for feed, stream in responses.items()]
 
 
-def enrich_silver(
-    lake: Lake, market: DataFrame, day_candles: DataFrame, macro_daily: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append each snapshot of a bronze market stream to silver once, joined with tables at rest."""
-
-    def append(batch: DataFrame, _: int) -> None:
-        dates = distinct_dates(batch)
-        rows = enrich(cleaning.clean_snapshots(batch), on_dates(day_candles, dates), macro_daily)
-        lake.silver.append_missing(rows, DATED_SNAPSHOT_KEY, dates)
-
-    return _start(lake, "enrich_silver", snapshot_fields(market), append, every)
+def enrich_silver(lake: Lake, market: DataFrame, lookups: live.Lookups, every: str | None = None) -> StreamingQuery:
+    """Append each snapshot of a bronze market stream to silver once. The lookups are consulted for every batch."""
+    rows = snapshot_fields(market)
+    return _start(lake, "enrich_silver", rows, lambda batch, _: live.append_to_silver(lake, batch, lookups), every)
 
 
 def maintain_candles(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -76,13 +68,12 @@ def maintain_price_bars(lake: Lake, market: DataFrame, every: str | None = None)
     return _start(lake, "maintain_price_bars", rows, lambda batch, _: live.update_price_bars(lake, batch), every)
 
 
-def maintain_features(
-    lake: Lake, market: DataFrame, macro_daily: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep the five gold features for a bronze market stream, correcting them when late rows arrive."""
+def maintain_features(lake: Lake, market: DataFrame, lookups: live.Lookups, every: str | None = None) -> StreamingQuery:
+    """As :func:`enrich_silver`, and keep gold in step after every batch, correcting it when late rows arrive."""
 
     def update(batch: DataFrame, _: int) -> None:
-        live.update_features(lake, batch, macro_daily)
+        live.append_to_silver(lake, batch, lookups)
+        incremental.update_gold(lake)
 
     return _start(lake, "maintain_features", snapshot_fields(market), update, every)
 

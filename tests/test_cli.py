@@ -46,10 +46,13 @@ def test_from_exported_history_to_an_updated_dashboard(run, lake, landing, dirty
         ("check",),
         ("dashboard",),
         ("retrain", dirty_dir),
+        ("classify",),
     ]
     for command in commands:
         assert run(*command) == 0
     assert_holds(lake.gold, updates_sql.GOLD_INCREMENTAL, dirty_dir)
+    assert lake.anomaly_probabilities.read().count() == lake.gold.read().count()
+    assert lake.compaction_report.read().count() == 6
     assert not lake.dashboard("price_tracker").read().isEmpty()
 
 
@@ -58,7 +61,7 @@ def test_all_stream_jobs_run_side_by_side(run, lake, landing, dirty_dir):
     assert_holds(lake.bronze(CANDLE), bronze_sql.INGEST_CANDLES, dirty_dir)
     assert_holds(lake.current_candles, streams_sql.STREAM_CURRENT_CANDLES, dirty_dir)
     assert_holds(lake.anomaly_scores, streams_sql.STREAM_ANOMALY_SCORES, dirty_dir)
-    assert lake.live_features.read().count() == lake.silver.read().count() > 0
+    assert lake.gold.read().count() == lake.silver.read().count() > 0
 
 
 def test_a_refresh_without_any_data_fails_its_checks(run, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """Models are judged on days they haven't seen, against simple rules that they must not lose to."""
 
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,19 @@ from pyspark.sql import functions as F
 
 from marketlake.models import peers, retraining
 from marketlake.models.classifier import AnomalyClassifier
+from marketlake.models.detector import SurgeDetector
 from marketlake.models.distance import INPUTS, DistanceModel
+from marketlake.models.evaluation import mark_test_period
 from marketlake.models.forecast import VolumeForecast, daily_examples
 from marketlake.models.registry import ModelRegistry
+from marketlake.models.signals import SIGNALS
+from marketlake.operators.cleaning import clean_snapshots
+from marketlake.plans.scoring import model_inputs
 from marketlake.queries import gold, models
+from marketlake.queries.inputs import market_history
+from marketlake.sources.dataset import Dataset
 from marketlake.sources.schemas import LABEL_SCHEMA
-from tests.support import at, day, frame, quote, snapshots, tuples
+from tests.support import about, assert_same_rows, at, day, frame, quote, snapshots, tuples
 
 KEY = ["coin_id", "ingested_at"]
 
@@ -79,17 +87,53 @@ def test_a_forecast_knows_nothing_of_its_own_day():
     assert predictions(1.0) == predictions(1e9)
 
 
+def test_few_examples_are_enough_to_forecast_a_hundredfold_rise():
+    quotes = [quote("seesaw", at(days=number), volume=100.0 ** (number % 2)) for number in range(30)]
+    examples = daily_examples(snapshots(*quotes))
+    # The usual volume only shows the pattern once it covers two full weeks.
+    rises = examples.where((F.col("previous_volume") == 1) & (F.col("ingestion_date") > day(14)))
+    assert tuples(VolumeForecast.fit(examples).predict(rises), "predicted_volume")[0][0] > 50
+    from_one_example = VolumeForecast.fit(examples.where(F.col("ingestion_date") == day(1)))
+    assert from_one_example.intercept == pytest.approx(math.log(100))
+
+
+def test_huge_values_still_rank_and_infinite_ones_count_as_missing():
+    rows = frame("vol_spike_ratio double", zip([1e13, 1e300, math.inf, math.nan, None]))
+    surges = tuples(rows.selectExpr(f"{SIGNALS['volume_surge']} AS surge"), "surge")
+    assert surges == about([(0.0,)] * 3 + [(math.log(1e13),), (math.log(1e300),)])
+
+
 @pytest.mark.parametrize(
-    ("query", "output"),
-    [
-        (models.anomaly_detector, "score"),
-        (models.anomaly_classifier, "probability"),
-        (models.expected_volume_forecast, "predicted_volume"),
-    ],
+    ("query", "kind", "output"),
+    [(models.anomaly_detector, SurgeDetector, "score"), (models.anomaly_classifier, AnomalyClassifier, "probability")],
 )
-def test_dirty_rows_get_finite_outputs(spark, dirty_dir, query, output):
-    values = to_pandas(query(spark, dirty_dir))[output]
+def test_a_saved_anomaly_model_repeats_its_finite_outputs_on_dirty_rows(spark, dirty_dir, lake, query, kind, output):
+    scored, registry = query(spark, dirty_dir, lake).select(*KEY, output), ModelRegistry(lake)
+    values = to_pandas(scored)[output]
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
+    again = registry.load(kind).score(model_inputs(market_history(spark, dirty_dir)))
+    assert_same_rows(again.select(scored.columns), scored)
+    assert 0 < registry.quality(kind)["roc_auc"] < 1
+
+
+def test_a_saved_forecast_repeats_its_finite_outputs_on_dirty_rows(spark, dirty_dir, lake):
+    forecast, registry = models.expected_volume_forecast(spark, dirty_dir, lake), ModelRegistry(lake)
+    rows = to_pandas(forecast)
+    errors = np.log(rows.predicted_volume / rows.actual_volume).abs()
+    assert len(rows) and np.isfinite(errors).all()
+    assert registry.quality(VolumeForecast)["predicted_error"] == pytest.approx(errors.mean())
+    examples = mark_test_period(daily_examples(clean_snapshots(market_history(spark, dirty_dir)))).where("is_test")
+    assert_same_rows(registry.load(VolumeForecast).predict(examples).select(forecast.columns), forecast)
+
+
+def test_the_labels_of_the_test_period_have_no_bearing_on_the_classifier(spark, dirty_dir, tmp_path):
+    flipped = F.col("is_anomaly") != (F.col("ingested_at") >= day(26).isoformat())
+    labels = Dataset(spark, dirty_dir).labels().withColumn("is_anomaly", flipped)
+    labels.write.parquet(f"{tmp_path}/anomaly_labels.parquet")
+    shutil.copy(f"{dirty_dir}/market_raw.parquet", tmp_path)
+    honest, misled = (models.anomaly_classifier(spark, str(folder)) for folder in (dirty_dir, tmp_path))
+    assert tuples(honest, *KEY, "label") != tuples(misled, *KEY, "label")
+    assert_same_rows(honest.drop("label"), misled.drop("label"))
 
 
 def test_labels_of_one_kind_give_their_smoothed_share():

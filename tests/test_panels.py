@@ -4,7 +4,8 @@ from datetime import timedelta, timezone
 
 from marketlake.operators import panels
 from marketlake.plans.dashboard import DATASETS, refresh_dashboard
-from tests.support import at, frame, records, tuples
+from marketlake.queries.dashboard import panel_spike_alerts
+from tests.support import at, day, frame, market, quote, records, tuples
 
 GOLD = (
     "coin_id string, ingested_at timestamp, ingestion_date date, symbol string, current_price double, "
@@ -68,3 +69,17 @@ def test_a_second_refresh_replaces_the_first(lake):
         assert refresh_dashboard(lake, as_of) == (as_of or at(days=9))
         for name in DATASETS:
             assert tuples(lake.dashboard(name).read(), "coin_id") == [(coin,)]
+
+
+def test_a_refresh_steps_back_over_an_emptied_last_date(lake):
+    lake.gold.replace(frame(GOLD, [row("bitcoin", at()), row("bitcoin", at(days=2))]))
+    lake.gold.empty_dates([day(2)])
+    assert refresh_dashboard(lake) == at()
+    assert lake.dashboard("price_tracker").read().count() == 1
+
+
+def test_an_alert_after_a_long_pause_has_the_rsi_of_its_whole_history(spark, tmp_path):
+    polls = [(0, 9.0, 1.0), (1, 5.0, 1.0), (50, 6.0, 1.0), (51, 6.0, 1.0), (52, 6.0, 28.0)]
+    quotes = [quote("sleeper", at(days=number), price, volume) for number, price, volume in polls]
+    market(*quotes).write.parquet(str(tmp_path / "market_raw.parquet"))
+    assert tuples(panel_spike_alerts(spark, str(tmp_path)), "vol_spike_ratio", "rsi_14") == [(2.8, 20.0)]

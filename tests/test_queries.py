@@ -5,12 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING
 from marketlake.queries.listing import all_queries
-from tests.support import TINY_SLICES, assert_same_rows, run_sql, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql, settings
 
-# Makes Spark take the ways meant for huge inputs: long series are cut and lookups are shuffled.
-AS_IF_HUGE = {**TINY_SLICES, MAX_BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Estimates and fitted models, which have tests of their own.
 WITHOUT_SQL = {
     "anomaly_classifier",

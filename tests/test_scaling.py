@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import features, panels
+from marketlake.operators import copies, features, panels
 from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING, attach_in_place, in_blocks, is_in_blocks
 from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snapshots
+from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
 from marketlake.operators.smoothing import wilder_rsi
 from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING
 from marketlake.queries import gold, spikes
 from marketlake.queries.inputs import market_history
-from tests.support import TINY_SLICES, at, frame, market, quote, settings, snapshots, tuples
+from marketlake.sources.dataset import Dataset
+from marketlake.sources.scratch import materialize
+from tests.support import AS_IF_HUGE, TINY_SLICES, at, frame, market, quote, settings, snapshots, tuples
 
 ROWS = 60_000
 SMALL_TASKS = {WHOLE_SERIES_ROWS_SETTING: "2000", "spark.sql.shuffle.partitions": "16"}
@@ -100,6 +103,29 @@ def test_a_lookup_is_only_broadcast_while_it_is_small(plan_of):
             assert tuples(joined, "rank") == [(1,)]
 
 
+def test_without_broadcasts_no_shuffle_carries_the_candle_copies(spark, lake, dirty_dir, plan_of):
+    def assert_multiplied_last(rows):
+        steps = re.findall(r"^\(\d+\) (Exchange)|^Arguments: (inline)\(_matches", plan_of(rows), re.MULTILINE)
+        assert [step for step in steps if step[1]] == steps[-1:]
+
+    def assert_folded_first(rows):
+        first_steps = re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)[:3]
+        assert first_steps == ["Scan", "HashAggregate", "Exchange"]
+
+    data = Dataset(spark, dirty_dir)
+    with settings(AS_IF_HUGE), pytest.MonkeyPatch.context() as patch:
+        silver = silver_rows(data.bronze(), data.pair_map(), CandleMode.ALL)
+        assert_multiplied_last(silver)
+        lake.silver.replace(silver)
+        stored = []
+        patch.setattr(copies, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+        gold_rows = copies.add_gold_features_to_copies(lake.silver.read())
+        assert_multiplied_last(gold_rows)
+        assert is_in_blocks(silver) and is_in_blocks(gold_rows) and lake.silver.name not in plan_of(gold_rows)
+        for rows in stored:
+            assert_folded_first(rows)
+
+
 def test_a_panel_reads_only_the_dates_it_shows(lake, plan_of):
     lake.gold.replace(snapshots(*[quote("bitcoin", at(days=number)) for number in range(4)]))
     plan = plan_of(panels.price_tracker(lake.gold.read(), at(days=3)))

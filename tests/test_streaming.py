@@ -3,11 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketlake.operators.cleaning import SNAPSHOT_KEY
-from marketlake.operators.enrichment import daily_macro
+from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_candles
+from marketlake.operators.enrichment import CandleMode, candles_by_day, daily_macro
 from marketlake.operators.features import FEATURE_COLUMNS, add_gold_features
 from marketlake.operators.macro import attach_macro
+from marketlake.plans import live
+from marketlake.plans.ingestion import import_history
+from marketlake.plans.runs import Run
 from marketlake.sources.schemas import CANDLE, HISTORY_SCHEMAS, MACRO, MARKET
+from marketlake.sources.table import LostRowsError, Table
 from marketlake.streaming import jobs
 from tests import support
 from tests.support import at, candle, day, observation, quote, tuples
@@ -39,7 +43,10 @@ def test_a_late_row_withdraws_an_alert_and_a_repeat_changes_nothing(lake, quotes
     history = [quote("bitcoin", at(days=1, minutes=minute), volume=1.0) for minute in range(3)]
     surge = quote("bitcoin", at(days=2), volume=9.0)
     assert alerts_after(*history) == []
-    assert alerts_after(surge, history[0]) == alerts_after(surge) == [(3.0, "amber")]
+    assert alerts_after(surge, history[0]) == [(3.0, "amber")]
+    written = [support.files_by_date(table) for table in (lake.spike_alerts, lake.price_bars)]
+    assert alerts_after(surge) == [(3.0, "amber")]
+    assert [support.files_by_date(table) for table in (lake.spike_alerts, lake.price_bars)] == written
     assert alerts_after(quote("bitcoin", at(), volume=8.0)) == []
     assert tuples(lake.price_bars.read(), "bar_start", "snapshots") == [(at(), 1), (at(days=1), 3), (at(days=2), 1)]
 
@@ -52,20 +59,21 @@ def test_features_are_right_after_a_failed_batch_and_rows_in_any_order(lake, quo
         for coin in ("bitcoin", "other")
     ]
     rates = daily_macro(support.macro(*[observation(day(number), at(), number / 10) for number in (0, 5, 35, 36)]))
+    no_candles = candles_by_day(clean_candles(support.candles(), support.pair_map()), CandleMode.LATEST)
 
     def work_off(*delivered):
         quotes.deliver(*delivered)
-        jobs.await_all([jobs.maintain_features(lake, quotes.stream, rates)])
+        jobs.await_all([jobs.maintain_features(lake, quotes.stream, lambda dates: (no_candles, rates))])
 
     work_off(*rows[41:101])
-    with support.stopped_at("overwrite_dates", lake.live_features, StreamingQueryException):
+    with support.stopped_at("overwrite_dates", lake.gold, StreamingQueryException):
         work_off(*rows[:45])
     work_off(*rows[101:160])
     work_off(*rows[160:])
 
     columns = [*SNAPSHOT_KEY, *FEATURE_COLUMNS]
     at_once = add_gold_features(attach_macro(support.snapshots(*rows), rates))
-    support.assert_same_rows(lake.live_features.read().select(columns), at_once.select(columns))
+    support.assert_same_rows(lake.gold.read().select(columns), at_once.select(columns))
 
 
 def test_an_older_or_empty_poll_replaces_no_macro_value(spark, lake, tmp_path):
@@ -94,3 +102,31 @@ def test_a_match_is_made_whichever_side_arrives_first(spark, lake, quotes, tmp_p
     quotes.deliver(quote("bitcoin", at(days=3)))
     candles.deliver(candle(at(minutes=-30), at(minutes=30), volume=2.0))
     assert matches() == [(at(minutes=10), 2.0), (at(days=3), 3.0)]
+
+
+def test_a_running_stream_sees_candles_and_rates_that_land_after_its_start(lake, quotes):
+    running = jobs.enrich_silver(lake, quotes.stream, live.bronze_lookups(lake, support.pair_map()), "0 seconds")
+    try:
+        quotes.deliver(quote("bitcoin", at()))
+        running.processAllAvailable()
+        polled = at(days=1)
+        rate = support.macro(observation(day(1), polled, 5.0))
+        import_history(Run(lake), {CANDLE: support.candles(candle(polled, polled)), MACRO: rate})
+        quotes.deliver(quote("bitcoin", polled))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    enriched = tuples(lake.silver.read(), "ingested_at", "close", "fed_funds_rate")
+    assert enriched == [(at(), None, None), (polled, 105, 5)]
+
+
+def test_a_batch_that_misses_the_log_fails_and_one_that_stops_later_is_completed(lake):
+    live.update_alerts(lake, support.market(*[quote("bitcoin", at(minutes=minute), volume=1.0) for minute in range(3)]))
+    surge = support.market(quote("bitcoin", at(hours=1), volume=9.0))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(LostRowsError, match="haven't reached"):
+        patch.setattr(Table, "append", lambda *_: None)
+        live.update_alerts(lake, surge)
+    with support.stopped_at("rewrite_dates", lake.spike_alerts):
+        live.update_alerts(lake, surge)
+    live.update_alerts(lake, surge)
+    assert tuples(lake.spike_alerts.read(), "vol_spike_ratio") == [(3.0,)]

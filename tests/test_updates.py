@@ -1,5 +1,8 @@
 """Updates rewrite few dates, survive a stop, and end in the tables of a full rebuild."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from marketlake.plans import incremental, live, upserts
 from marketlake.plans.ingestion import import_history, stored_bronze
 from marketlake.plans.runs import Run
 from marketlake.plans.transform import run_transform
+from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
 from marketlake.sources.table import BLOCK
 from tests import support
@@ -67,15 +71,66 @@ def test_a_backfill_sees_old_predecessors_and_removes_stray_rows(lake):
         incremental.backfill_gold(lake.gold, silver, day(2), day(1))
 
 
-def test_a_revised_rate_alone_corrects_later_rate_changes(lake):
-    quotes = [quote("bitcoin", at(days=number)) for number in (0, 1, 8)]
-    rates = [observation(day(number), at(days=9), 5.0) for number in (0, 1, 8)]
-    live.update_features_and_rates(lake, support.market(*quotes), support.macro(*rates))
-    before = support.files_by_date(lake.live_features)
+def built(lake, quotes, rates=()):
+    history = {MARKET: support.market(*quotes), CANDLE: support.candles(), MACRO: support.macro(*rates)}
+    import_history(Run(lake), history)
+    run_transform(Run(lake), history, support.pair_map(), CandleMode.LATEST)
+
+
+def add_snapshots(lake, *quotes):
+    live.append_to_silver(lake, support.market(*quotes), live.bronze_lookups(lake, support.pair_map()))
+    incremental.update_gold(lake)
+
+
+def test_a_revised_rate_corrects_later_rate_changes_and_repeats_rewrite_nothing(spark, lake, tmp_path):
+    quotes = [quote("bitcoin", at(days=number)) for number in (0, 1, 8, 20)]
+    built(lake, quotes, [observation(day(number), at(days=9), 5.0) for number in (0, 1, 8)])
+    landing = LandingZone(spark, str(tmp_path))
+
+    def update():
+        before = [support.files_by_date(table) for table in (lake.silver, lake.gold)]
+        incremental.run_update(lake, landing, support.pair_map(), support.series_map())
+        return list(map(support.rewritten_dates, (lake.silver, lake.gold), before))
+
+    revision = {"observations": [{"date": day(1).isoformat(), "value": "4.5"}]}
+    landing.land(MACRO, responses(MACRO, response(1, revision, at(days=10), series_id="FEDFUNDS")))
+    landing.land(MARKET, responses(MARKET, response(1, [{"id": "bitcoin", "current_price": 1}], at())))
+    assert update() == [[day(1)], [day(1), day(8)]]
+    assert support.in_time_order(lake.gold.read(), "macro_delta_rate") == [None, -0.5, 0.5, None]
+    assert update() == [[], []]
 
-    live.update_features_and_rates(lake, support.market(), support.macro(observation(day(1), at(days=10), 4.5)))
-    assert support.in_time_order(lake.live_features.read(), "macro_delta_rate") == [None, -0.5, 0.5]
-    assert support.rewritten_dates(lake.live_features, before) == [day(1), day(8)]
+
+def test_an_update_opens_no_old_date_however_long_the_history(lake):
+    days = [*range(0, 540, 60), 575, 599]
+    quotes = [quote("bitcoin", at(days=number, hours=hour), 1.0 + hour % 5) for number in days for hour in range(15)]
+    quotes += [quote("sleeper", at(days=number), price) for number, price in ((0, 9.0), (60, 5.0))]
+    batches = [[quote("new", at(days=600))], [quote(coin, at(days=601), 6.0) for coin in ("bitcoin", "sleeper")]]
+    built(lake, quotes)
+    add_snapshots(lake, *batches[0])
+
+    # Spoiled on purpose, so that reading any of these files fails.
+    for table in (lake.silver, lake.gold):
+        for (path,) in set(tuples(table.read(list(map(day, days[:-2]))).selectExpr("input_file_name() AS f"), "f")):
+            Path(urlparse(path).path).write_bytes(b"not Parquet")
+    add_snapshots(lake, *batches[1])
+
+    snapshots = support.snapshots(*quotes, *batches[0], *batches[1])
+    snapshots = snapshots.withColumn("fed_funds_rate", F.lit(None).cast("double"))
+    rebuilt = add_gold_features(snapshots).where(F.col("ingestion_date") >= day(575)).drop(BLOCK)
+    support.assert_same_rows(lake.gold.read([day(575), day(599), day(600), day(601)]).select(rebuilt.columns), rebuilt)
+
+
+def test_very_late_rows_still_end_in_the_table_of_a_rebuild(lake):
+    quotes = [quote("busy", at(days=number, hours=hour), 9.0 - hour % 4) for number in (0, 9, 90) for hour in range(15)]
+    built(lake, [*quotes, quote("sleeper", at(), 9.0), quote("sleeper", at(days=90), 5.0), quote("gone", at(), 9.0)])
+    add_snapshots(lake, quote("new", at(days=91)))
+
+    before = support.files_by_date(lake.gold)
+    add_snapshots(lake, quote("busy", at(minutes=1), 50.0, 5.0))
+    assert support.rewritten_dates(lake.gold, before) == [day(0), day(9)]
+    add_snapshots(lake, quote("sleeper", at(days=9), 2.0), quote("gone", at(days=9), 2.0))
+    add_snapshots(lake, quote("gone", at(days=92), 3.0))
+    support.assert_same_rows(lake.gold.read(), add_gold_features(lake.silver.read()).drop(BLOCK))
 
 
 def test_only_a_strictly_later_poll_replaces_a_stored_candle(lake):
