@@ -49,7 +49,8 @@ def spans_of(texts):
 
 def test_plain_spans_are_those_of_the_bare_patterns_whatever_else_is_found():
     dice = random.Random(0)
-    parts = [*"@.. -+()_a09é🙂\n", "b.c", "@x.y", "255.", "256.", "001.", "1.2.3", "4111 1111", "11111111", "+1 555", " one"]
+    parts = [*"@.. -+()_a09é🙂\n", "b.c", "@x.y", "255.", "256.", "001.", "1.2.3"]
+    parts += ["4111 1111", "11111111", "+1 555", " one"]
     texts = ["".join(dice.choices(parts, k=dice.randint(1, 25))) for _ in range(6000)]
     expected = [list(plain_spans(text)) for text in texts]
     assert [[span[:3] for span in spans if not span[3]] for spans in spans_of(texts)] == expected
@@ -73,7 +74,8 @@ def test_redaction_covers_overlapping_and_half_disguised_spans():
 
 
 def test_odd_rows_and_clashing_columns():
-    long_runs = ["a" * 300_000 + " @", "7" * 300_000, "+1" + "(" * 300_000, "x at " * 50_000 + "dot", "9" * 5000 + ".1.1.1"]
+    long_runs = ["a" * 300_000 + " @", "7" * 300_000, "+1" + "(" * 300_000]
+    long_runs += ["x at " * 50_000 + "dot", "9" * 5000 + ".1.1.1"]
     rows = [*enumerate([*corpus.ODD_TEXTS, *long_runs]), *[(None, "filler " * 100_000 + "a@b.c")] * 2]
     found = records(find_pii(corpus.with_clashing_columns(documents(*rows), "pii")))
     assert [len(record["pii"]) for record in found] == [0] * (len(rows) - 2) + [1, 1]

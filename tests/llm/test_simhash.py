@@ -84,7 +84,8 @@ def test_fingerprints_and_components_equal_those_of_a_plain_loop():
 
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null():
-    rows = [*[(1, "twice")] * 2, (1, "same id"), (None, "same id"), (None, "nameless"), (3, None), (2, ""), (4, "TWICE")]
+    rows = [*[(1, "twice")] * 2, (1, "same id"), (None, "same id"), (None, "nameless")]
+    rows += [(3, None), (2, ""), (4, "TWICE")]
     docs = corpus.with_clashing_columns(documents(*rows), "fingerprint", "document")
     kept = records(simhash.drop_near_duplicates(docs))
     assert bag(kept, "doc_id", "text") == Counter([(1, "twice"), (1, "same id"), (None, "nameless"), (2, "")])
