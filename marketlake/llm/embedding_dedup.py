@@ -115,20 +115,24 @@ def _tile_meetings(classes: DataFrame, min_cosine: float, tile_rows: int) -> Dat
     return met.withColumns({"low_tile": F.least("tile", "met"), "high_tile": F.greatest("tile", "met")})
 
 
-def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of length one, in double precision."""
+def _scaled_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors as rows of doubles, each scaled by a power of two. That is exact, and keeps squares in range."""
     rows = np.zeros((len(vectors), width))
     rows[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    # Scaling by a power of two is exact, and keeps the squares of extreme components in range.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
+    rows = _scaled_rows(vectors, width)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _compare_tiles(rows: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Table:
     """For each linked ``node`` of two tiles, its number of ``links`` there and one ``other`` node of its component."""
     nodes, copies, tile, met = (rows[name].to_numpy() for name in ("node", "copies", "tile", "met"))
-    units = _unit_rows(rows["embedding"].combine_chunks(), len(axes))
-    stages = _stages((units @ axes).astype(np.float32))
+    vectors = _scaled_rows(rows["embedding"].combine_chunks(), len(axes))
+    squares = np.square(vectors).sum(axis=1)
+    stages = _stages((vectors @ axes / np.sqrt(squares)[:, None]).astype(np.float32))
     lower, upper = np.flatnonzero(tile <= met), np.flatnonzero(tile >= met)
     is_one_tile = tile[0] == met[0]
 
@@ -137,7 +141,7 @@ def _compare_tiles(rows: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Ta
         for side in range(top if is_one_tile else 0, len(upper), _PANEL_ROWS):
             panel = lower[top : top + _PANEL_ROWS], upper[side : side + _PANEL_ROWS]
             left, right = _survivors(stages, *panel, min_cosine)
-            linked = units[left] @ units[right].T >= min_cosine
+            linked = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= min_cosine
             if is_one_tile:
                 linked &= left[:, None] < right
             links[left] += linked @ copies[right]

@@ -50,8 +50,11 @@ def test_the_threshold_is_applied_in_double_precision_at_any_scale():
         return [scale * cosine, scale * side * math.sqrt(1 - cosine**2)]
 
     vectors = [[1e-300, 0.0], at_cosine(0.95 + 1e-12, 1, 1e300), at_cosine(0.95 - 1e-12, -1, 1.0)]
+    # These two share 19 of their 20 ones, which is exactly the threshold.
+    vectors += [[0.0] * start + [1.0] * 20 for start in (2, 3)]
     found = embedding_near_duplicates(frame("vec_id bigint, embedding array<double>", enumerate(vectors)))
-    assert tuples(found, *COLUMNS) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+    exactly = [(3, 1, 3, True), (4, 1, 3, False)]
+    assert tuples(found, *COLUMNS) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), *exactly]
 
 
 def test_odd_rows_and_clashing_columns():
