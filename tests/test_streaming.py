@@ -1,8 +1,11 @@
 """Streaming jobs under late rows, repeats, failures and restarts."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketlake.operators import spikes
 from marketlake.operators.cleaning import SNAPSHOT_KEY, clean_candles
 from marketlake.operators.enrichment import CandleMode, candles_by_day, daily_macro
 from marketlake.operators.features import FEATURE_COLUMNS, add_gold_features
@@ -10,6 +13,8 @@ from marketlake.operators.macro import attach_macro
 from marketlake.plans import live
 from marketlake.plans.ingestion import import_history
 from marketlake.plans.runs import Run
+from marketlake.queries import gold, streams
+from marketlake.session import run_together
 from marketlake.sources.schemas import CANDLE, HISTORY_SCHEMAS, MACRO, MARKET
 from marketlake.sources.table import LostRowsError, Table
 from marketlake.streaming import jobs
@@ -76,6 +81,13 @@ def test_features_are_right_after_a_failed_batch_and_rows_in_any_order(lake, quo
     support.assert_same_rows(lake.gold.read().select(columns), at_once.select(columns))
 
 
+def test_replays_beside_each_other_and_beside_a_rebuild_lose_no_alert(spark, dirty_dir):
+    queries = [*[streams.stream_spike_alerts] * 3, gold.gold_per_snapshot]
+    *replayed, rebuilt = run_together(spark, *[partial(query, spark, dirty_dir) for query in queries])
+    for alerts in replayed:
+        support.assert_same_rows(alerts, spikes.alerts(rebuilt).select(alerts.columns))
+
+
 def test_an_older_or_empty_poll_replaces_no_macro_value(spark, lake, tmp_path):
     inbox = Inbox(spark, tmp_path, MACRO)
     deliveries = [
