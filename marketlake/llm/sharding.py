@@ -21,6 +21,8 @@ from marketlake.sources.scratch import materialize
 _RECORD_BYTES = 8
 _RUNS_PER_PARTITION = 4
 _RUN_TOLERANCE = 0.5
+# This bounds the candidates of a pass. At 100 TB, a run then has about 1.5 GB.
+_MAX_RUNS = 65_536
 
 
 def shard_by_bytes(
@@ -45,8 +47,8 @@ def shard_by_bytes(
     weighted = materialize(docs.select(F.col(place).alias("position"), F.col("size").alias("weight")))
     total, largest = (value or 0 for value in weighted.agg(F.sum("weight"), F.max("weight")).first())
     goals = even_goals(total, shards, tolerance, tie_slack=largest / 2)
-    goals += even_goals(total, _RUNS_PER_PARTITION * shuffle_partitions(docs.sparkSession), _RUN_TOLERANCE)
-    splitters = find_splitters(weighted, goals)
+    runs = min(_RUNS_PER_PARTITION * shuffle_partitions(docs.sparkSession), _MAX_RUNS)
+    splitters = find_splitters(weighted, goals + even_goals(total, runs, _RUN_TOLERANCE))
 
     run_starts = sorted(set(splitters))
     first_row_of_shard = [0, *(splitter.rows_below for splitter in splitters[: shards - 1])]
