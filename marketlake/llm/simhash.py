@@ -78,8 +78,10 @@ def drop_near_duplicates(
     """Of each component of :func:`simhash_components`, exactly one row with the smallest id, in all its columns."""
     (key,) = free_names(docs, "key")
     classes = _classes(_signed(docs, shingle_words), max_distance, _SHARD_SIZE)
-    keepers = classes.groupBy("root").agg(F.min("first")["document"].alias(key))
-    return docs.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With a plain key, unlike a struct, the join and the removal of repeated rows share their shuffle.
+    keepers = classes.groupBy("root").agg(F.min("first")["document"].cast("string").alias(key))
+    kept = docs.withColumn(key, document_key().cast("string")).join(keepers, key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = _SHARD_SIZE) -> DataFrame:
