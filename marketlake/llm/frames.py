@@ -68,15 +68,17 @@ def with_running_total(
     """
     stretch, rank, amount, before = free_names(rows.withColumn(name, size), "stretch", "rank", "amount", "before")
     bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.withColumns({rank: order, amount: size})
-    rows = rows.withColumn(stretch, F.struct(group.alias("group"), F.shiftright(rank, 64 - bits).alias("number")))
+    number = F.shiftright(rank, 64 - bits)
+    # With a plain key, unlike a struct, the join and the window below share their shuffle.
+    rows = rows.withColumns({rank: order, amount: size}).withColumn(stretch, F.concat_ws(" ", number, group))
 
-    sums = materialize(rows.groupBy(stretch).agg(F.sum(amount).alias("total")))
-    along_group = Window.partitionBy(f"{stretch}.group").orderBy(f"{stretch}.number")
+    sums = rows.groupBy(stretch, group.alias("group"), number.alias("number")).agg(F.sum(amount).alias("total"))
+    sums = materialize(sums)
+    along_group = Window.partitionBy("group").orderBy("number")
     starts = sums.select(stretch, (F.sum("total").over(along_group) - F.col("total")).alias(before))
     along_stretch = Window.partitionBy(stretch).orderBy(rank, amount).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col(before) + F.sum(amount).over(along_stretch) - F.col(amount)
     return (
         rows.join(starts, stretch).withColumn(name, total).drop(stretch, rank, amount, before),
-        sums.groupBy(F.col(f"{stretch}.group").alias("group")).agg(F.sum("total").alias("total")),
+        sums.groupBy("group").agg(F.sum("total").alias("total")),
     )
