@@ -6,6 +6,8 @@ the last return the columns of the documents table, and ignore any others. Empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from marketlake.llm import line_dedup, mixing, packing, simhash, toxicity
 from marketlake.llm.batches import read_tokenizer
 from marketlake.llm.frames import WORD
 from marketlake.llm.queries import PACKING_TOKENIZER, SHARDS, SOURCE_WEIGHTS, read_table, severity_model
+from marketlake.session import build_session
 from marketlake.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the sequences to")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -52,7 +52,7 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from ``labels``, which give a ``doc_id`` an integer grade: 0 is harmless, and higher is worse.
 
-    If reviewers only flagged documents, ``escalate_at`` supplies the missing grade: after a first fit, a flagged
+    If the labels only flag documents, ``escalate_at`` supplies the missing grade: after a first fit, a flagged
     document with that many different telling words goes up one grade, and the model is fitted again.
 
     At most ``max_examples`` labelled documents are drawn and at most ``max_words`` words are weighed. Labels that
