@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.frames import document_key, free_names, let
+from marketlake.operators.blocks import fits_broadcast
 from marketlake.sources.scratch import materialize
 
 MIN_SITES = 5
@@ -42,8 +43,7 @@ def remove_cross_site_lines(
     key, removed = free_names(docs, "key", "removed")
     occurrences = materialize(_occurrences(docs, site))
     boilerplate = materialize(_widespread_lines(occurrences, min_sites, sketch_bits))
-    # Both sides come straight from storage, so adaptive execution can split the partition of a ubiquitous line.
-    hits = occurrences.join(boilerplate, "line")
+    hits = _occurrences_of(boilerplate, occurrences)
     if spare_first:
         hits = hits.where(F.col("document") != F.col("first_document"))
     cuts = hits.groupBy(F.col("document").alias(key)).agg(F.collect_set("number").alias(removed))
@@ -64,6 +64,11 @@ def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     return lines.where(F.col("line") != "").withColumn("line", F.unhex(F.md5("line")))
 
 
+def _occurrences_of(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Few lines are broadcast. Else both sides come from storage, so adaptive execution can split a ubiquitous one."""
+    return occurrences.join(F.broadcast(lines) if fits_broadcast(lines) else lines, "line")
+
+
 def _widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """Each ``line`` that is on enough sites, with its ``first_document``."""
     margin = math.ceil(min_sites * _SAFE_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
@@ -75,7 +80,7 @@ def _widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int)
     certain = candidates.where(F.col("estimate") > min_sites + margin)
     doubtful = candidates.where(F.col("estimate") <= min_sites + margin)
 
-    sites = occurrences.join(doubtful, "line").select("line", "first_document", "site").distinct()
+    sites = _occurrences_of(doubtful, occurrences).select("line", "first_document", "site").distinct()
     confirmed = sites.groupBy("line", "first_document").count().where(F.col("count") >= min_sites)
     return certain.drop("estimate").unionByName(confirmed.drop("count"))
 
