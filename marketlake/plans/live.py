@@ -34,9 +34,10 @@ def bronze_lookups(lake: Lake, pair_map: DataFrame) -> Lookups:
     """Lookups that read bronze anew each time, so that a job which runs for months sees every new day."""
 
     def bronze(feed: str) -> DataFrame:
-        if lake.bronze(feed).exists():
-            return lake.bronze(feed).read()
-        return parsing.history_as_bronze(feed, no_rows(lake.spark, HISTORY_SCHEMAS[feed]))
+        if not (table := lake.bronze(feed)).exists():
+            return parsing.history_as_bronze(feed, no_rows(lake.spark, HISTORY_SCHEMAS[feed]))
+        table.discover_dates()
+        return table.read()
 
     def look_up(dates: Sequence[date]) -> tuple[DataFrame, DataFrame]:
         # Only a later poll can displace a candle of these dates, so earlier bronze stays unread.

@@ -108,6 +108,10 @@ class Table:
         rewrite = self._unfinished_rewrite()
         return sorted({*self._partitions(), *(rewrite[1] if rewrite else ())})
 
+    def discover_dates(self) -> None:
+        """Tell the catalog of the dates that an application with a catalog of its own has added."""
+        self.spark.catalog.recoverPartitions(self.identifier)
+
     def replace(self, rows: DataFrame, remark: str = "") -> None:
         """Replace all rows and the schema. Readers keep the old table until the new one is complete.
 
@@ -236,7 +240,7 @@ class Table:
         details = f"{layout} {_location(path)} COMMENT '{version.token}'"
         sql(f"CREATE TABLE {self.identifier} ({version.columns}) USING parquet {details}")
         if self.date_column:
-            self.spark.catalog.recoverPartitions(self.identifier)
+            self.discover_dates()
 
     def _add_partitions(self, dates: Collection[date]) -> None:
         if dates and (added := " ".join(map(self._partition, sorted(set(dates).difference(self._partitions()))))):

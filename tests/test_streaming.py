@@ -116,7 +116,7 @@ def test_a_match_is_made_whichever_side_arrives_first(spark, lake, quotes, tmp_p
     assert matches() == [(at(minutes=10), 2.0), (at(days=3), 3.0)]
 
 
-def test_a_running_stream_sees_candles_and_rates_that_land_after_its_start(lake, quotes):
+def test_a_running_stream_sees_candles_and_rates_that_land_after_its_start(spark, lake, quotes):
     running = jobs.enrich_silver(lake, quotes.stream, live.bronze_lookups(lake, support.pair_map()), "0 seconds")
     try:
         quotes.deliver(quote("bitcoin", at()))
@@ -124,6 +124,8 @@ def test_a_running_stream_sees_candles_and_rates_that_land_after_its_start(lake,
         polled = at(days=1)
         rate = support.macro(observation(day(1), polled, 5.0))
         import_history(Run(lake), {CANDLE: support.candles(candle(polled, polled)), MACRO: rate})
+        # As if another application had loaded the candle: the files are there, but this catalog wasn't told.
+        spark.sql(f"ALTER TABLE {lake.bronze(CANDLE).identifier} DROP PARTITION (ingestion_date = '{day(1)}')")
         quotes.deliver(quote("bitcoin", polled))
         running.processAllAvailable()
     finally:
