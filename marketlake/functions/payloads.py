@@ -44,7 +44,12 @@ def to_double(text: Column) -> Column:
 
 def to_long(text: Column) -> Column:
     """A decimal number whose exact value is a 64-bit integer, such as ``1000``, ``1000.0`` or ``1e3``, else null."""
+    # Inside a lambda, the rare case stays out of the generated code, which would grow too large to be compiled.
+    rare = F.transform(F.array(text), _whole_value)[0]
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long")).when(text.rlike(_DECIMAL_NUMBER), rare)
 
+
+def _whole_value(text: Column) -> Column:
     def part(pattern: str) -> Column:
         return F.regexp_extract(text, pattern, 1)
 
@@ -52,12 +57,8 @@ def to_long(text: Column) -> Column:
     decimals = F.length(part(r"\.(\d*[1-9])"))
     depth = F.when(decimals > 0, decimals).otherwise(-F.length(part(r"\A[+-]?\d*[1-9](0*)")))
     is_whole = depth <= F.zeroifnull(part("[eE](.*)").try_cast("double"))
-    return (
-        F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
-        .when(~text.rlike(_DECIMAL_NUMBER), None)
-        .when(text.rlike(r"\A[+-]?[0.]+([eE]|\z)"), 0)
-        .when(is_whole & (F.abs(text.try_cast("double")) < 1e19), text.try_cast("decimal(38, 0)").try_cast("long"))
-    )
+    is_zero, fits = text.rlike(r"\A[+-]?[0.]+([eE]|\z)"), F.abs(text.try_cast("double")) < 1e19
+    return F.when(is_zero, 0).when(is_whole & fits, text.try_cast("decimal(38, 0)").try_cast("long"))
 
 
 def json_type(value: Column) -> Column:

@@ -65,6 +65,17 @@ def priced_snapshots(market: DataFrame) -> DataFrame:
     return _stamped(typed_snapshots(_having(market, "current_price")))
 
 
+def latest_stamps(history: DataFrame) -> DataFrame:
+    """Two values of ``ingested_at``, one of which is the latest of any snapshot in exported history.
+
+    Stamps that are written in UTC sort like their instants, so only the greatest of them has to be parsed.
+    """
+    stamp = F.col("ingested_at")
+    in_utc = stamp.rlike(r"\A\d{4}-[01]\d-[0-3]\dT[0-2]\d:[0-5]\d:[0-5]\d(\.\d+)?\+00:00\z")
+    latest = F.array(parse_stamp(F.max(F.when(in_utc, stamp))), F.max(F.when(~in_utc, parse_stamp(stamp))))
+    return _having(history, "current_price").agg(latest.alias("both")).select(F.explode("both").alias("ingested_at"))
+
+
 def clean_snapshots(market: DataFrame) -> DataFrame:
     """One typed snapshot per coin and poll that has a price."""
     return _unique(priced_snapshots(market)).select(*SNAPSHOT_COLUMNS)

@@ -16,7 +16,6 @@ from marketlake.functions.times import hour_start, utc_date
 from marketlake.operators import candles, features, parsing, spikes
 from marketlake.operators.cleaning import DATED_SNAPSHOT_KEY, clean_candles
 from marketlake.operators.enrichment import candles_by_day, daily_macro, enrich
-from marketlake.plans.patches import patch
 from marketlake.plans.runs import Backlog
 from marketlake.plans.snapshot_log import SnapshotLog
 from marketlake.plans.transform import silver_mode
@@ -68,4 +67,8 @@ def update_price_bars(lake: Lake, market: DataFrame) -> None:
         hours = change.rows.select("coin_id", bar_start.alias("bar_start")).distinct()
         snapshots = log.snapshots.read(change.dates).withColumn("bar_start", bar_start)
         bars = candles.price_bars(snapshots.join(hours, hours.columns, "left_semi"))
-        patch(lake.price_bars, bars.withColumn("ingestion_date", utc_date("bar_start")), hours, change.dates)
+        bars = bars.withColumn("ingestion_date", utc_date("bar_start"))
+        if lake.price_bars.exists():
+            bars = bars.unionByName(lake.price_bars.read(change.dates).join(hours, hours.columns, "left_anti"))
+        # No staging is needed: after a stop, every hour of these dates counts as changed.
+        lake.price_bars.overwrite_dates(bars, change.dates)

@@ -38,8 +38,9 @@ class SnapshotLog:
     def recording(self, market: DataFrame) -> Iterator[Change]:
         """Add the snapshots of bronze market rows, make sure they have arrived, and let a block act on the change."""
         batch = self._batch(market)
-        with upserted(self.snapshots, batch, SNAPSHOT_KEY, cleaning.first_loaded(batch)) as change:
-            if lost := batch.join(self.snapshots.read(distinct_dates(batch)), list(SNAPSHOT_KEY), "left_anti").count():
+        dates = distinct_dates(batch)
+        with upserted(self.snapshots, batch, SNAPSHOT_KEY, cleaning.first_loaded(batch), dates) as change:
+            if lost := batch.join(self.snapshots.read(dates), list(SNAPSHOT_KEY), "left_anti").count():
                 raise LostRowsError(f"{lost} rows of the batch haven't reached {self.snapshots.identifier}")
             yield change
 

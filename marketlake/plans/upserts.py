@@ -42,14 +42,16 @@ def upsert(
     order: Sequence[Column],
     reconcile: Callable[[DataFrame], DataFrame] = lambda rivals: rivals,
     before_writing: Callable[[list[date]], object] = lambda dates: None,
+    dates: list[date] | None = None,
 ) -> Change:
     """Keep per key the first of the stored and the new rows in ``order``.
 
     A key must belong to one date. A tie goes to the stored row. ``reconcile`` may adjust the stored and
     the best new row of each key, told apart by ``is_stored``, before one of them is chosen.
+    Pass the ``dates`` of the batch if they are known.
     """
     table.finish_rewrite()
-    key, dates = list(time_first(key)), distinct_dates(batch, table.date_column)
+    key, dates = list(time_first(key)), dates or distinct_dates(batch, table.date_column)
     best_new = first_per_key(batch, key, order)
     if set(dates).isdisjoint(table.dates()):
         before_writing(dates)
@@ -74,7 +76,9 @@ def upsert(
 
 
 @contextmanager
-def upserted(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> Iterator[Change]:
+def upserted(
+    table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[Column], dates: list[date] | None = None
+) -> Iterator[Change]:
     """Merge a batch, and let a block carry the change on to other tables.
 
     After a stop, merging the batch again would change nothing. So the dates stay on record until the block
@@ -82,7 +86,7 @@ def upserted(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence
     """
     backlog = Backlog(table)
     is_resumed = bool(backlog.dates())
-    change = upsert(table, batch, key, order, before_writing=backlog.add)
+    change = upsert(table, batch, key, order, before_writing=backlog.add, dates=dates)
     yield Change(backlog.dates(), table.read(backlog.dates())) if is_resumed else change
     backlog.clear()
 

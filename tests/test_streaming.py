@@ -134,6 +134,17 @@ def test_a_running_stream_sees_candles_and_rates_that_land_after_its_start(spark
     assert enriched == [(at(), None, None), (polled, 105, 5)]
 
 
+def test_bars_that_a_stop_has_taken_away_come_back_with_the_next_batch(lake):
+    live.update_price_bars(lake, support.market(quote("bitcoin", at()), quote("other", at(hours=1))))
+    live.update_price_bars(lake, support.market(quote("bitcoin", at(minutes=1))))
+    assert tuples(lake.price_bars.read(), "coin_id", "snapshots") == [("bitcoin", 2), ("other", 1)]
+    with support.stopped_at("overwrite_dates", lake.price_bars):
+        live.update_price_bars(lake, support.market(quote("bitcoin", at(minutes=2))))
+    lake.price_bars.empty_dates([day(0)])
+    live.update_price_bars(lake, support.market())
+    assert tuples(lake.price_bars.read(), "coin_id", "snapshots") == [("bitcoin", 3), ("other", 1)]
+
+
 def test_a_batch_that_misses_the_log_fails_and_one_that_stops_later_is_completed(lake):
     live.update_alerts(lake, support.market(*[quote("bitcoin", at(minutes=minute), volume=1.0) for minute in range(3)]))
     surge = support.market(quote("bitcoin", at(hours=1), volume=9.0))
