@@ -7,6 +7,8 @@ every element ends up in exactly one of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from marketlake.sources.schemas import CANDLE, MACRO, MARKET, TORN_LINE_STATUS
 # Where a bronze row came from. Imported history has nulls here.
 LINEAGE = ("response_id", "item_no")
 WHOLE_RESPONSE = -1
+UNKNOWN_SERIES = "unknown_series"
+# What a poll of each feed asks for.
+REQUEST_COLUMNS = {MARKET: (), CANDLE: ("symbol", "interval"), MACRO: ("series_id",)}
 
 # The known fields of a market element and their types.
 MARKET_FIELDS = {
@@ -111,7 +116,7 @@ def parse_candles(responses: DataFrame) -> DataFrame:
 def parse_observations(responses: DataFrame, series_map: DataFrame) -> DataFrame:
     """One row per dated observation of a mapped series. The marker ``"."`` is no number and gives null."""
     named = responses.join(series_map, "series_id", "left")
-    elements = split_elements(named, "observations", F.when(F.col("indicator").isNull(), "unknown_series"))
+    elements = split_elements(named, "observations", F.when(F.col("indicator").isNull(), UNKNOWN_SERIES))
     fields = {name: (text_at(F.col("element"), f"$.{name}"), kind) for name, kind in OBSERVATION_FIELDS.items()}
     typed = _read_fields(elements, fields)
     return _finish(typed, ["series_id", "indicator", "date", "value"], required="date", reason="bad_date")
@@ -131,10 +136,10 @@ def loaded(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("reason", "rejected_text")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The responses and elements that belong in quarantine, with the text that was refused."""
+def rejected(parsed: DataFrame, request: Sequence[str] = ()) -> DataFrame:
+    """The responses and elements that belong in quarantine, with the ``request`` columns and the refused text."""
     return parsed.where("reason IS NOT NULL").select(
-        *LINEAGE, F.col("ingested_at").alias("fetched_at"), "reason", "rejected_text", "ingestion_date"
+        *LINEAGE, *request, F.col("ingested_at").alias("fetched_at"), "reason", "rejected_text", "ingestion_date"
     )
 
 

@@ -20,14 +20,14 @@ DATASETS = {
 
 def refresh_dashboard(lake: Lake, as_of: datetime | None = None) -> datetime:
     """Replace the four datasets by their state at ``as_of``, by default gold's latest poll, and return it."""
-    as_of = as_of or _latest_poll(lake.gold)
+    as_of = as_of or latest_poll(lake.gold)
     gold = lake.gold.read()
     writes = [partial(lake.dashboard(name).replace, panel(gold, as_of)) for name, panel in DATASETS.items()]
     run_together(lake.spark, *writes)
     return panels.in_utc(as_of)
 
 
-def _latest_poll(gold: Table) -> datetime:
+def latest_poll(gold: Table) -> datetime:
     """Steps back from the last date to one that has rows. Only a table without any gives the present."""
     filled = (rows for day in reversed(gold.dates()) if not (rows := gold.read([day])).isEmpty())
     return next(map(panels.latest_instant, filled), datetime.now(UTC))

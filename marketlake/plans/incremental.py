@@ -20,6 +20,7 @@ from marketlake.plans.ingestion import load_new_responses, newly_landed, rows_of
 from marketlake.plans.live import bronze_lookups
 from marketlake.plans.patches import FeatureSource, differing, patch
 from marketlake.plans.runs import Backlog
+from marketlake.plans.update_log import UpdateEntry
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.landing import LandingZone
@@ -30,24 +31,35 @@ from marketlake.sources.table import BLOCK, Table, distinct_dates, on_dates
 
 def run_update(lake: Lake, landing: LandingZone, pair_map: DataFrame, series_map: DataFrame) -> None:
     """Carry what has landed since the last finished update through bronze and silver into gold."""
+    run_cycle(lake, landing, pair_map, series_map)
+    update_gold(lake)
+
+
+def run_cycle(lake: Lake, landing: LandingZone, pair_map: DataFrame, series_map: DataFrame) -> None:
+    """Find what has landed since the last finished update, carry it into bronze and silver, and log what that did."""
+    entry = UpdateEntry(lake)
     with ExitStack() as stack:
         responses = {feed: stack.enter_context(newly_landed(lake, landing, feed, "update")) for feed in FEEDS}
-        update_silver(lake, responses, pair_map, series_map)
-    update_gold(lake)
+        update_silver(lake, responses, pair_map, series_map, entry)
+        entry.write(responses)
 
 
 def update_silver(
-    lake: Lake, responses: Mapping[str, DataFrame], pair_map: DataFrame, series_map: DataFrame
+    lake: Lake,
+    responses: Mapping[str, DataFrame],
+    pair_map: DataFrame,
+    series_map: DataFrame,
+    entry: UpdateEntry | None = None,
 ) -> list[date]:
     """Load a batch of responses and rewrite the silver dates that it changes, which are returned.
 
     A date is looked at if it gains a snapshot or a candle, if it loses a candle to a later poll, or if
-    one of its macro values has changed.
+    one of its macro values has changed. The work is credited to the log's ``entry``, if there is one.
     """
     silver = lake.silver.read()
 
     def load(feed: str) -> DataFrame:
-        load_new_responses(lake, feed, responses[feed], series_map)
+        load_new_responses(lake, feed, responses[feed], series_map, entry.run_no if entry else None)
         return rows_of_responses(lake, feed, responses[feed])
 
     def load_macro() -> list[date]:
@@ -65,7 +77,7 @@ def update_silver(
 
     backlog, changed = Backlog(lake.silver), []
     if dates := backlog.add(concerned.intersection(lake.bronze(MARKET).dates())):
-        changed = _rewrite_silver(lake, dates, pair_map)
+        changed = _rewrite_silver(lake, dates, pair_map, entry)
         backlog.clear()
     return changed
 
@@ -115,11 +127,13 @@ def _dates_gaining_or_losing(new_candles: DataFrame, silver: DataFrame) -> list[
     return distinct_dates(union_all([candles, recent.join(candles, key, "left_semi")]))
 
 
-def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame) -> list[date]:
+def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, entry: UpdateEntry | None) -> list[date]:
     """Build the dates anew from bronze, and write and return those that come out otherwise than they are stored."""
     rebuilt = enrich(lake.bronze(MARKET).read(dates), *bronze_lookups(lake, pair_map)(dates))
     rebuilt = materialize(rebuilt.drop(BLOCK))
     if changed := distinct_dates(differing(rebuilt, lake.silver.read(dates), ["ingestion_date"])):
         Backlog(lake.gold).add(changed)
+        if entry:
+            entry.remember_silver(changed)
         lake.silver.overwrite_dates(on_dates(rebuilt, changed), changed)
     return changed

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import history
@@ -21,9 +21,14 @@ from marketlake.sources.table import Table, distinct_dates, on_dates
 _TAIL_MARGIN = timedelta(days=7)
 
 
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A hash that tells a null from a value in any column, in a type whose sums don't overflow."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+
+
 def differing(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ between two frames, in the columns of the first. Only checksums are shuffled."""
-    checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+    checksum = row_checksum(rows.columns)
     signed = [side.select(*key, (checksum * sign).alias("_sum")) for side, sign in ((rows, 1), (others, -1))]
     return union_all(signed).groupBy(*key).agg(F.sum("_sum").alias("_sum")).where("_sum != 0").drop("_sum")
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import quality
 from marketlake.operators.parsing import LINEAGE
-from marketlake.plans import ingestion
+from marketlake.plans import ingestion, quarantine
 from marketlake.plans.runs import Run
 from marketlake.queries.inputs import landed
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
+from marketlake.sources.lookups import DEFAULT_SERIES
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
 
 
@@ -45,6 +47,15 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.quarantined(lake).select("source", *LINEAGE, "fetched_at", "reason")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load macro responses of the default series only, then replay the other mapped ones from quarantine."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    known_at_first = data.series_map().where(F.col("series_id").isin(*DEFAULT_SERIES))
+    ingestion.load_responses(lake, MACRO, data.responses(MACRO), known_at_first)
+    quarantine.replay_mapped_series(lake, data.series_map())
+    return quarantine.macro_ledger(lake)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types of the market payload over time, to catch new fields and type flips."""
     return quality.schema_drift(Dataset(spark, data_dir).responses(MARKET))

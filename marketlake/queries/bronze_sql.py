@@ -92,6 +92,18 @@ REJECTED_RESPONSES = " UNION ALL ".join(
     for source, judged, _, required, reason in _SOURCES
 )
 
+QUARANTINE_REPLAY = f"""
+    WITH added AS (SELECT series_id FROM series_map WHERE series_id NOT IN ('FEDFUNDS', 'CPIAUCSL', 'DGS10'))
+    SELECT * EXCLUDE (ingestion_date), CASE WHEN series_id IN (FROM added) THEN 'replayed' ELSE 'loaded' END AS state
+    FROM ({INGEST_MACRO})
+    UNION ALL BY NAME
+    SELECT response_id, -1 AS item_no, series_id, fetched_at AS ingested_at,
+        CASE WHEN reason IS NULL THEN 'resolved' ELSE 'open' END AS state, coalesce(reason, 'unknown_series') AS reason
+    FROM {_MACRO} WHERE reason IS NOT NULL OR series_id IN (FROM added)
+    UNION ALL BY NAME
+    SELECT response_id, item_no, series_id, fetched_at AS ingested_at, 'open' AS state, 'bad_date' AS reason
+    FROM {_elements(_MACRO)} WHERE {_DATE} IS NULL"""
+
 PAYLOAD_SCHEMA_DRIFT = f"""
     WITH members AS (
         SELECT fetched_at, member.key AS field_name, member.type, TRY_CAST(member.value AS DOUBLE) AS number

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of :mod:`marketlake.queries.dashboard`."""
 
-from marketlake.queries.inputs_sql import FEATURED, GOLD_WITH_COPIES
+from marketlake.queries.bronze_sql import ALL_CANDLES, ALL_MACRO, ALL_MARKET
+from marketlake.queries.inputs_sql import FEATURED, GOLD_WITH_COPIES, gold, silver
 
 
 def _with_age(rows: str) -> str:
@@ -33,10 +34,26 @@ PANEL_VOLUME_SPIKES = f"{_with_age(FEATURED)} {_SPIKES}"
 PANEL_DOMINANCE = f"{_with_age(FEATURED)} {_DOMINANCE}"
 PANEL_SPIKE_ALERTS = f"{_with_age(FEATURED)} {_ALERTS}"
 
-DASHBOARD_REFRESH = f"""
-    {_with_age(GOLD_WITH_COPIES)}
+_POINTS = f"""
     SELECT 'price_tracker' AS dataset, coin_id, symbol, ingested_at AS shown_at, current_price AS shown_value
     FROM ({_PRICES})
     UNION ALL SELECT 'volume_spikes', coin_id, symbol, (SELECT max(as_of) FROM shown), spike_24h FROM ({_SPIKES})
     UNION ALL SELECT 'mcap_dominance', coin_id, symbol, hour, avg_dominance_pct FROM ({_DOMINANCE})
     UNION ALL SELECT 'spike_alerts', coin_id, symbol, ingested_at, vol_spike_ratio FROM ({_ALERTS})"""
+
+DASHBOARD_REFRESH = f"{_with_age(GOLD_WITH_COPIES)} {_POINTS}"
+
+LIVE_DASHBOARD = f"""
+    {_with_age(gold(silver(True, ALL_MARKET, ALL_CANDLES, ALL_MACRO)))},
+    checks(check_name, observed) AS (
+        SELECT 'market_has_rows', count(*) FROM {ALL_MARKET}
+        UNION ALL SELECT 'candles_has_rows', count(*) FROM {ALL_CANDLES}
+        UNION ALL SELECT 'macro_has_rows', count(*) FROM {ALL_MACRO}
+        UNION ALL SELECT unnest(['silver_has_rows', 'gold_has_rows']), count(*) FROM shown
+        UNION ALL SELECT 'silver_no_null_prices', count(*) - count(current_price) FROM shown
+        UNION ALL SELECT 'gold_has_spike_ratio', count(vol_spike_ratio) FROM shown
+        UNION ALL SELECT 'gold_rsi_in_bounds', count(*) FILTER (rsi_14 NOT BETWEEN 0 AND 100) FROM shown
+        UNION ALL SELECT 'gold_dominance_sums', round(max(abs(shares - 100)), 4)
+        FROM (SELECT sum(mcap_dominance_pct) AS shares FROM shown GROUP BY ingested_at))
+    SELECT dataset, coin_id AS subject, symbol, shown_at, shown_value FROM ({_POINTS})
+    UNION ALL SELECT 'checks', check_name, NULL, (SELECT max(as_of) FROM shown), observed FROM checks"""

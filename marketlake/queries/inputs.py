@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.enrichment import CandleMode
+from marketlake.plans.ingestion import import_history
 from marketlake.plans.runs import Run
-from marketlake.plans.transform import run_transform
+from marketlake.plans.transform import TRANSFORM_TASKS, run_transform
 from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
@@ -35,3 +36,14 @@ def built_lake(data: Dataset, mode: CandleMode) -> Lake:
     lake = Lake.scratch(data.spark)
     run_transform(Run(lake), data.bronze(), data.pair_map(), mode)
     return lake
+
+
+def lake_to_update(data: Dataset, tasks: Collection[str] = TRANSFORM_TASKS) -> Lake:
+    """A scratch lake that stores the bronze history, and the tables built from it with one row per snapshot."""
+    lake = Lake.scratch(data.spark)
+    run_together(
+        data.spark,
+        lambda: import_history(Run(lake), data.bronze()),
+        lambda: run_transform(Run(lake), data.bronze(), data.pair_map(), CandleMode.LATEST, tasks),
+    )
+    return lake

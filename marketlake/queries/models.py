@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.models import peers, retraining
+from marketlake.models import drift, peers, retraining
 from marketlake.models.classifier import AnomalyClassifier
 from marketlake.models.detector import SurgeDetector, flag_highest
 from marketlake.models.distance import DistanceModel
@@ -74,6 +74,14 @@ def anomaly_model_retraining(spark: SparkSession, data_dir: str, lake: Lake | No
     return lake.model_runs.read().drop("version")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ratio, velocity and RSI of each of the last 14 days lie from the training period's, to time a refit."""
+    watched = features.volume_spike(), features.price_velocity(), features.rsi()
+    rows = features.snapshots_with(market_history(spark, data_dir), *watched)
+    rows = materialize(rows.select("ingestion_date", *drift.WATCHED))
+    return drift.daily_drift(rows, latest_date(rows))
+
+
 def expected_volume_forecast(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Predict each coin's daily volume in the test period from what was known the evening before."""
     market = market_history(spark, data_dir)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.functions.times import utc_date
 from marketlake.operators import parsing
 from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode
@@ -11,28 +15,44 @@ from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.plans import incremental, upserts
 from marketlake.plans.ingestion import import_history
 from marketlake.plans.runs import Run
-from marketlake.plans.transform import build_silver, run_transform
+from marketlake.plans.transform import run_transform
+from marketlake.queries.inputs import lake_to_update
 from marketlake.session import no_rows, run_together
 from marketlake.sources import lookups
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.lake import Lake
+from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, FEEDS, HISTORY_SCHEMAS, MACRO, MARKET, RESPONSE_SCHEMAS
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, scratch_folder
 
 
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, one row per snapshot, after rewriting only the dates that the responses bear on."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    run_together(
-        spark,
-        lambda: import_history(Run(lake), data.bronze()),
-        lambda: build_silver(lake, data.bronze(), data.pair_map(), CandleMode.LATEST),
-    )
+    data = Dataset(spark, data_dir)
+    lake = lake_to_update(data, ["silver"])
     responses = {feed: data.responses(feed) for feed in FEEDS}
     incremental.update_silver(lake, responses, data.pair_map(), data.series_map())
     return lake.silver.read().select(*SILVER_COLUMNS)
 
 
+def poll_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of four scheduled updates over one growing landing zone.
+
+    The first finds all but the last two days, the second the last day, the third the day before it, and the fourth
+    nothing.
+    """
+    data, landing = Dataset(spark, data_dir), LandingZone(spark, scratch_folder(spark, "landing"))
+    lake, polled = lake_to_update(data, ["silver"]), utc_date("fetched_at")
+    last = union_all(data.responses(feed).select("fetched_at") for feed in FEEDS).agg(F.max(polled)).first()[0]
+    age = F.datediff(F.lit(last), polled)
+    update = partial(incremental.run_cycle, lake, landing, data.pair_map(), data.series_map())
+    for arrives in (age > 1, age == 0, age == 1):
+        run_together(spark, *[partial(landing.land, feed, data.responses(feed).where(arrives)) for feed in FEEDS])
+        update()
+    update()
+    return lake.update_log.read()
+
+
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, one row per snapshot and without candles, after an update with new, late and revised rows."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)

@@ -39,6 +39,7 @@ class Lake:
         self.observations = self._table("silver", "observations", "year_start")
         self.macro_daily = self._table("silver", "macro_daily", "year_start")
         self.macro_revisions = self._table("silver", "macro_revisions", None)
+        self.update_log = self._table("silver", "update_log", None)
 
         self.gold = self._table("gold", "features")
         self.spike_alerts = self._table("gold", "spike_alerts")

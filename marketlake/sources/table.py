@@ -117,13 +117,21 @@ class Table:
 
         The new version is written over the one before the current, and the current is kept for :meth:`roll_back`.
         """
+        self.switch_to(self.write_aside(rows, remark))
+
+    def write_aside(self, rows: DataFrame, remark: str = "") -> Version:
+        """The first half of :meth:`replace`: write a new version that no reader sees yet."""
         self.finish_rewrite()
         versions = self._versions()
         if len(versions) > 1:
             self._record(versions[0])
         new = Version.of(rows, 1 - versions[0].slot if versions else 0, remark)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self._path_of(new))
-        self._record(new, *versions[:1])
+        return new
+
+    def switch_to(self, new: Version) -> None:
+        """The second half of :meth:`replace`: make the version that was last written aside the current one."""
+        self._record(new, *[version for version in self._versions() if version.slot != new.slot])
 
     def roll_back(self) -> None:
         """Bring back the table as it was before the last :meth:`replace`. Doing it again undoes that."""

@@ -6,8 +6,9 @@ date-partitioned tables instead, and each micro-batch touches only the dates it
 batch twice changes nothing, which together with Spark's saved progress makes every job exactly-once.
 
 Each job takes ``every``, a trigger interval such as ``"1 minute"``. Without it, the job works off
-what has arrived and ends. The job for gold includes the one for silver. No other two jobs share a
-table, so they can run at the same time.
+what has arrived and ends. The job for gold includes the one for silver, and the job for the dashboard
+takes the place of those for bronze, silver and gold. No other two jobs share a table, so they can run
+at the same time.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from marketlake.operators import parsing
 from marketlake.operators.cleaning import snapshot_fields
 from marketlake.operators.relational import union_all
 from marketlake.plans import incremental, live, matching, scoring, upserts
+from marketlake.plans.dashboard import refresh_dashboard
 from marketlake.plans.ingestion import load_responses
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import cached
@@ -41,6 +43,26 @@ def ingest_bronze(
     return [_start(lake, f"ingest_{feed}", stream, partial(load, feed), every) for feed, stream in responses.items()]
 
 
+def feed_dashboard(
+    lake: Lake, responses: Mapping[str, DataFrame], pair_map: DataFrame, series_map: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Carry the three streams of responses through bronze, silver and gold, and publish the dashboard after each batch.
+
+    It continues the tables of a batch rebuild, and new candles and macro values correct earlier snapshots too.
+    The feeds go through one query, so that each table has one writer and all advance under one record of progress.
+    """
+    merged = union_all(stream.withColumn("feed", F.lit(feed)) for feed, stream in responses.items())
+
+    def update(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            feeds = {feed: batch.where(F.col("feed") == feed).select(responses[feed].columns) for feed in responses}
+            incremental.update_silver(lake, feeds, pair_map, series_map)
+        incremental.update_gold(lake)
+        refresh_dashboard(lake)
+
+    return _start(lake, "feed_dashboard", merged, update, every)
+
+
 def enrich_silver(lake: Lake, market: DataFrame, lookups: live.Lookups, every: str | None = None) -> StreamingQuery:
     """Append each snapshot of a bronze market stream to silver once. The lookups are consulted for every batch."""
     rows = snapshot_fields(market)

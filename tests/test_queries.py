@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_spike_quantiles",
     "coin_peer_clusters",
     "expected_volume_forecast",
+    "feature_drift",
     "price_chart_downsample",
 }
 EXACT = {name: query for name, query in all_queries().items() if name not in WITHOUT_SQL}
