@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.models import retraining
 from marketlake.models.classifier import AnomalyClassifier
 from marketlake.models.detector import SurgeDetector
+from marketlake.models.drift import daily_drift
 from marketlake.models.evaluation import latest_date
 from marketlake.models.forecast import VolumeForecast
 from marketlake.models.registry import ModelRegistry
 from marketlake.operators import parsing
 from marketlake.operators.enrichment import CandleMode
 from marketlake.plans import incremental, ingestion, live, scoring, transform
-from marketlake.plans.dashboard import refresh_dashboard
+from marketlake.plans.dashboard import latest_poll, refresh_dashboard
 from marketlake.plans.maintenance import compact_bronze
+from marketlake.plans.quarantine import replay_mapped_series
 from marketlake.plans.runs import Run
 from marketlake.queries import models
 from marketlake.queries.listing import all_queries
@@ -57,6 +59,10 @@ class Commands:
         """Load newly landed responses into bronze, and quarantine those that can't be loaded."""
         ingestion.run_ingestion(self._run, self._landing, self._series_map, self.options.feeds, self.options.reread)
 
+    def replay_quarantine(self) -> None:
+        """Load the quarantined macro responses whose series has been mapped since, and mark them as resolved."""
+        print(f"replayed {replay_mapped_series(self._lake, self._series_map)} responses")
+
     def transform(self) -> None:
         """Rebuild silver from bronze, and gold from silver."""
         transform.run_transform(self._run, ingestion.stored_bronze(self._lake), self._pair_map, self.options.candles)
@@ -74,6 +80,13 @@ class Commands:
     def update(self) -> None:
         """Load what has landed since the last update, and rewrite only the silver and gold dates it changes."""
         incremental.run_update(self._lake, self._landing, self._pair_map, self._series_map)
+        self._lake.update_log.read().orderBy("run_no", ascending=False).show(len(FEEDS) + 1)
+
+    def live(self) -> int:
+        """Stream landed responses through bronze, silver and gold to the dashboard. Once that ends, run the checks."""
+        streams = {feed: self._landing.stream(feed) for feed in FEEDS}
+        jobs.await_all([jobs.feed_dashboard(self._lake, streams, self._pair_map, self._series_map, self.options.every)])
+        return self.check()
 
     def roll_back(self) -> None:
         """Bring back silver or gold as they were before their last rebuild."""
@@ -103,6 +116,12 @@ class Commands:
         """Store the anomaly probability of gold's new snapshots, from the classifier in service."""
         scoring.classify_gold(self._lake, self.options.dates)
 
+    def drift(self) -> None:
+        """Store and show how far gold's features of each of the last 14 days lie from those of all earlier days."""
+        gold, report = self._lake.gold, self._lake.feature_drift
+        report.replace(daily_drift(gold.read(), self.options.run_date or latest_poll(gold).date()))
+        report.read().orderBy("feature", "ingestion_date").show(_SHOWN_ROWS)
+
     def retrain(self) -> None:
         """Retrain the anomaly classifier on gold, and put it into service if it is better."""
         gold = self._lake.gold.read()
@@ -185,7 +204,7 @@ _ARGUMENTS = {
     "--prefix": {"default": "", "help": "prefix of the names of the lake's three databases"},
     "--run-id": {"help": "name of the run; a restart under the same name skips the steps that are done"},
     "--feeds": {"choices": FEEDS, "nargs": "+", "default": FEEDS, "help": "the feeds to load (default: all)"},
-    "--reread": {"action": "store_true", "help": "parse all landed responses again, as after mapping more series"},
+    "--reread": {"action": "store_true", "help": "parse all landed responses again, and load what bronze lacks"},
     "--candles": {
         "type": CandleMode,
         "choices": list(CandleMode),
@@ -196,7 +215,7 @@ _ARGUMENTS = {
     "--series-map": {"default": lookups.DEFAULT_SERIES, "help": "Parquet table of series_id and indicator"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the instant to show, in UTC (default: the latest poll)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates to work on (default: all that are due)"},
-    "--run-date": {"type": date.fromisoformat, "help": "the last date to learn from (default: the latest)"},
+    "--run-date": {"type": date.fromisoformat, "help": "the last date to look at (default: the latest)"},
     "--every": {"help": 'trigger interval, such as "1 minute" (default: work off what has landed, then end)'},
     "--output": {"help": "new folder to write the result to, instead of showing its first rows"},
 }
@@ -205,16 +224,19 @@ _LOOKUPS = ("--pair-map", "--series-map")
 _COMMANDS: dict[Callable, Sequence[str]] = {
     Commands.import_history: (*_LAKE, "data_dir", "--run-id"),
     Commands.ingest: (*_LAKE, "landing", "--feeds", "--reread", "--series-map", "--run-id"),
+    Commands.replay_quarantine: (*_LAKE, "--series-map"),
     Commands.transform: (*_LAKE, "--candles", "--pair-map", "--run-id"),
     Commands.check: _LAKE,
     Commands.refresh: (*_LAKE, "landing", "--candles", *_LOOKUPS, "--run-id"),
     Commands.update: (*_LAKE, "landing", *_LOOKUPS),
+    Commands.live: (*_LAKE, "landing", "--every", *_LOOKUPS),
     Commands.roll_back: (*_LAKE, "tables"),
     Commands.backfill: (*_LAKE, "first", "last"),
     Commands.dashboard: (*_LAKE, "--as-of"),
     Commands.compact: (*_LAKE, "--dates"),
     Commands.train: (*_LAKE, "data_dir"),
     Commands.classify: (*_LAKE, "--dates"),
+    Commands.drift: (*_LAKE, "--run-date"),
     Commands.retrain: (*_LAKE, "data_dir", "--run-date"),
     Commands.prepare_scores: (*_LAKE, "data_dir"),
     Commands.stream: (*_LAKE, "landing", "jobs", "--every", *_LOOKUPS),

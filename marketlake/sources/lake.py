@@ -47,6 +47,7 @@ class Lake:
         self.anomaly_probabilities = self._table("gold", "anomaly_probabilities")
         self.daily_summary = self._table("gold", "daily_summary", None)
         self.check_results = self._table("gold", "check_results", None)
+        self.feature_drift = self._table("gold", "feature_drift", None)
         self.model_runs = self._table("gold", "model_runs", None)
 
     @classmethod

@@ -42,7 +42,10 @@ def test_from_exported_history_to_an_updated_dashboard(run, lake, landing, dirty
         ("transform", "--candles=latest", pairs),
         ("compact", "--dates", day(31), day(39)),
         ("update", landing, pairs, series),
+        ("replay-quarantine", series),
+        ("live", landing, pairs, series),
         ("backfill", day(7), day(8)),
+        ("drift",),
         ("check",),
         ("dashboard",),
         ("retrain", dirty_dir),
@@ -52,6 +55,8 @@ def test_from_exported_history_to_an_updated_dashboard(run, lake, landing, dirty
         assert run(*command) == 0
     assert_holds(lake.gold, updates_sql.GOLD_INCREMENTAL, dirty_dir)
     assert lake.anomaly_probabilities.read().count() == lake.gold.read().count()
+    assert lake.update_log.read().count() == 4
+    assert not lake.feature_drift.read().isEmpty()
     assert lake.compaction_report.read().count() == 6
     assert not lake.dashboard("price_tracker").read().isEmpty()
 

@@ -1,5 +1,6 @@
 """Updates rewrite few dates, survive a stop, and end in the tables of a full rebuild."""
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,6 +16,7 @@ from marketlake.plans.transform import run_transform
 from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
 from marketlake.sources.table import BLOCK
+from marketlake.streaming import jobs
 from tests import support
 from tests.support import at, candle, day, millis, observation, quote, response, responses, stopped_at, tuples
 
@@ -100,6 +102,53 @@ def test_a_revised_rate_corrects_later_rate_changes_and_repeats_rewrite_nothing(
     assert update() == [[], []]
 
 
+def test_the_log_counts_the_work_of_a_stopped_update_once(spark, lake, tmp_path):
+    built(lake, [quote("bitcoin", at(days=number)) for number in range(10)], [observation(day(3), at(days=4), 5.5)])
+    landing = LandingZone(spark, str(tmp_path))
+    for feed, answers in late_and_revised().items():
+        landing.land(feed, answers)
+    landing.land(MARKET, responses(MARKET, response(2, "busy", at(days=9), status=503), response(3, [], at(days=9))))
+    update = partial(incremental.run_cycle, lake, landing, support.pair_map(), support.series_map())
+
+    # The first stop comes after silver is rewritten, the second after the log is written.
+    for table in (lake.update_log, lake.state("update_macro_files")):
+        with stopped_at("replace", table):
+            update()
+    update()
+
+    log = lake.update_log.read()
+    assert tuples(log, *log.columns) == [
+        (1, "candle", 1, 0, 1, 0, 1, 1),
+        (1, "macro", 1, 0, 2, 0, 3, 1),
+        (1, "market", 3, 1, 1, 0, 11, 1),
+        (1, "silver", 0, 0, 1, 2, 11, 3),
+        (2, "candle", 0, 0, 0, 0, 1, 0),
+        (2, "macro", 0, 0, 0, 0, 3, 0),
+        (2, "market", 0, 0, 0, 0, 11, 0),
+        (2, "silver", 0, 0, 0, 0, 11, 0),
+    ]
+
+
+def test_the_dashboard_stream_continues_a_rebuild_and_leaves_other_dates_alone(spark, lake, tmp_path):
+    built(lake, [quote("bitcoin", at(days=number)) for number in (0, 4, 8)])
+    landing, batch = LandingZone(spark, str(tmp_path)), late_and_revised()
+    batch[MARKET] = responses(MARKET, response(1, [{"id": "bitcoin", "current_price": 7}], at(days=10)))
+
+    def deliver(*feeds):
+        before = support.files_by_date(lake.gold)
+        for feed in feeds:
+            landing.land(feed, batch[feed])
+        streams = {feed: landing.stream(feed) for feed in batch}
+        jobs.await_all([jobs.feed_dashboard(lake, streams, support.pair_map(), support.series_map())])
+        return support.rewritten_dates(lake.gold, before)
+
+    assert deliver(MARKET) == [day(10)]
+    assert tuples(lake.dashboard("price_tracker").read(), "ingested_at", "current_price") == [(at(days=10), 7.0)]
+    assert deliver(CANDLE, MACRO) == [day(4), day(8)]
+    assert support.in_time_order(lake.gold.read(), "fed_funds_rate") == [None, 5.5, None, None]
+    assert support.in_time_order(lake.gold.read(), "volume") == [None, None, 9.0, None]
+
+
 def test_an_update_opens_no_old_date_however_long_the_history(lake):
     days = [*range(0, 540, 60), 575, 599]
     quotes = [quote("bitcoin", at(days=number, hours=hour), 1.0 + hour % 5) for number in days for hour in range(15)]
