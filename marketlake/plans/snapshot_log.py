@@ -13,6 +13,7 @@ from marketlake.operators.features import Feature
 from marketlake.operators.parsing import LINEAGE, with_lineage
 from marketlake.plans.patches import FeatureSource, patch
 from marketlake.plans.upserts import Change, upsert, upserted
+from marketlake.session import alongside
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import materialize
 from marketlake.sources.table import LostRowsError, Table, distinct_dates
@@ -39,9 +40,16 @@ class SnapshotLog:
         """Add the snapshots of bronze market rows, make sure they have arrived, and let a block act on the change."""
         batch = self._batch(market)
         dates = distinct_dates(batch)
-        with upserted(self.snapshots, batch, SNAPSHOT_KEY, cleaning.first_loaded(batch), dates) as change:
+
+        def check_arrival() -> None:
             if lost := batch.join(self.snapshots.read(dates), list(SNAPSHOT_KEY), "left_anti").count():
                 raise LostRowsError(f"{lost} rows of the batch haven't reached {self.snapshots.identifier}")
+
+        # If the check fails, the change stays on record, and the next attempt does the block's work again.
+        with (
+            upserted(self.snapshots, batch, SNAPSHOT_KEY, cleaning.first_loaded(batch), dates) as change,
+            alongside(self.lake.spark, check_arrival),
+        ):
             yield change
 
     def follow(
