@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with exhaustive term-at-a-time accumulation.
 
-Queries and candidates are sparse rows. Both are dealt into blocks of bounded size, and every block of queries
-meets every block of candidates in one task. The task inverts its candidates into postings, adds one term's weighted
-postings after the other into dense score arrays, and selects the best k of each array. Spark merges these lists.
+Queries and candidates are sparse rows. Both are dealt into blocks of bounded bytes, and every block of queries
+meets every block of candidates in one task. A panel at a time, the task inverts its candidates into postings, adds
+one term's weighted postings after the other into dense score arrays, and selects the best k of each array. It
+merges the panels' lists as it goes, and Spark merges those of the tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from marketlake.llm.vectors import is_finite, one_per_id
 from marketlake.operators.relational import first_per_key
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+# A row is shuffled once per block of the other side, so blocks are as large as a task holds with ease: about 50 MB.
+_BLOCK_ENTRIES = 1 << 22
+# The postings of this many candidates stay in the processor's cache while all queries visit them.
+_PANEL_ROWS = 8192
 # As many queries are scored together as keep their score arrays in the processor's cache.
 _SCORES_AT_ONCE = 1 << 17
 # The postings of a term that at least this share of the candidates have are added as one contiguous row.
@@ -45,22 +50,29 @@ def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     return one_per_id(embeddings).where(is_finite(F.col("embedding"))).select("vec_id", terms.alias("terms"))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int = 8192) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int | None = None) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` (from 1), ``vec_id`` and integer ``score``.
 
     Both inputs are sparse rows as :func:`quantize` makes them, and are read twice. A query never finds its own id.
     Ties go to the smaller id, candidates that share no term score 0, and a query gets all candidates if there are
     fewer than ``k``. A score beyond 64 bits counts as the nearest 64-bit integer. Empty input gives no rows.
+
+    Unless ``block_rows`` is set, blocks take the fewer rows the more terms these have.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+
+    def blocks_filled(rows: DataFrame, hits_per_row: int) -> float:
+        count, terms = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
+        return count / block_rows if block_rows else (terms + count * (1 + hits_per_row)) / _BLOCK_ENTRIES
+
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(math.ceil(candidates.count() / block_rows), 1)
-    query_blocks = max(math.ceil(queries.count() / block_rows), math.ceil(2 * cores / candidate_blocks))
+    query_blocks, candidate_blocks = _grid(blocks_filled(queries, k), blocks_filled(candidates, 0), 2 * cores)
 
     def deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
-        rows = rows.select("vec_id", F.map_entries("terms").alias("terms"), block.alias(own))
+        entries = F.map_keys("terms").alias("terms"), F.map_values("terms").alias("weights")
+        rows = rows.select("vec_id", *entries, block.alias(own))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         return rows.groupBy("query_block", "candidate_block")
 
@@ -74,10 +86,28 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _grid(queries: float, candidates: float, tasks: int) -> tuple[int, int]:
+    """The numbers of query and candidate blocks, given how many each side would fill.
+
+    Where full blocks would give too few tasks, both sides get equally small ones, which copies the fewest rows.
+    """
+    balanced = math.isqrt(int(tasks * queries / candidates)) if candidates else 0
+    query_blocks = max(math.ceil(queries), min(balanced, tasks), 1)
+    return query_blocks, max(math.ceil(candidates), math.ceil(tasks / query_blocks))
+
+
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The best candidates of one block for each query of one block."""
-    if not (len(queries) and len(candidates)):
-        return _HITS.empty_table()
+    """The ``k`` best candidates of one block for each query of one block."""
+    best = _HITS.empty_table()
+    for start in range(0, len(candidates) if len(queries) else 0, _PANEL_ROWS):
+        hits = pa.concat_tables([best, _search_panel(queries, candidates.slice(start, _PANEL_ROWS), k)])
+        hits = hits.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+        best = hits.filter(_place_among_equals(hits["query_id"].to_numpy()) < k)
+    return best.combine_chunks()
+
+
+def _search_panel(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Hits among which are the ``k`` best of these candidates for each query."""
     candidates = candidates.sort_by("vec_id")
     ids = candidates["vec_id"].to_numpy()
     score_type = _score_type(_largest_norm(queries) * _largest_norm(candidates))
@@ -108,9 +138,9 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and weight of every entry."""
-    lists = rows["terms"].combine_chunks()
-    terms, weights = (field.to_numpy() for field in lists.flatten().flatten())
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), terms, weights
+    terms, weights = (rows[name].combine_chunks() for name in ("terms", "weights"))
+    owners = np.repeat(np.arange(len(rows)), terms.value_lengths().to_numpy())
+    return owners, terms.flatten().to_numpy(), weights.flatten().to_numpy()
 
 
 def _invert(rows: pa.Table, weight_type: type) -> dict[int, _Postings]:
@@ -136,5 +166,9 @@ def _select(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     cutoffs = np.partition(scores, -count, axis=1)[:, -count]
     rows, columns = np.nonzero(scores >= cutoffs[:, None])
     order = np.lexsort((columns, scores[rows, columns] == cutoffs[rows], rows))
-    chosen = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+    chosen = order[_place_among_equals(rows) < count]
     return rows[chosen], columns[chosen]
+
+
+def _place_among_equals(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
