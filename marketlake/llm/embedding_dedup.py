@@ -28,6 +28,8 @@ from marketlake.operators.relational import attach
 from marketlake.sources.scratch import materialize
 
 MIN_COSINE = 0.95
+# A vector is shuffled once per tile within reach, so tiles are as large as a task holds with ease: 32 MB of doubles.
+_TILE_COMPONENTS = 1 << 22
 # Tiles are compared in square panels of this many rows, which fit the processor's cache.
 _PANEL_ROWS = 512
 _LEADING_DIMENSIONS = 16
@@ -38,12 +40,13 @@ _KEY_SCALE = 2**40
 
 
 def embedding_near_duplicates(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, *, tile_rows: int = 16_384
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, *, tile_rows: int | None = None
 ) -> DataFrame:
     """One row per ``vec_id`` with ``n_links``, ``component_id`` and whether the vector is ``kept``.
 
     Vectors link at a cosine of at least ``min_cosine``. ``n_links`` counts the other vectors linked directly. The
-    component is named after its smallest id, which is the one to keep.
+    component is named after its smallest id, which is the one to keep. Unless ``tile_rows`` is set, tiles take
+    the fewer vectors the wider these are.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. A shorter
     vector counts as padded with zeros. Rows without an id are left out, and a repeated id counts once.
@@ -66,6 +69,7 @@ def embedding_near_duplicates(
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_tiles(rows, axes, min_cosine)
 
+    tile_rows = tile_rows or _TILE_COMPONENTS // max(len(axes), _LEADING_DIMENSIONS)
     meetings = _tile_meetings(classes, min_cosine, tile_rows).groupBy("low_tile", "high_tile")
     found = materialize(meetings.applyInArrow(compare, "node long, other long, links long"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
