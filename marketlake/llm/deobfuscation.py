@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -15,15 +16,23 @@ _LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХ", "aeopcyxijs
 # Hyphens, figure and en dash and minus sign, and the ideographic full stop.
 _LOOKALIKES |= dict.fromkeys("\u2010\u2011\u2012\u2013\u2212", "-") | {"\u3002": "."}
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Words that repeat the digit after them, and how often.
+_REPEATS = {"double": 2, "triple": 3}
 
 _DIGIT_NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
+_REPEAT = "|".join(_REPEATS)
 _BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-_DOT = f"(?:{_BRACKETED.format('dot|[.]')}| dot )"
+_DOT = f"(?:{_BRACKETED.format('dot|[.]')}| dot |_dot_)"
+# HTML character references, and the escapes that addresses in links use for "@", "+" and ".".
+_REFERENCE = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp|shy);"
+_ESCAPE = "%(?:40|2b|2e)"
 # Anything but ASCII and accented Latin letters.
 _FOREIGN = "[^\x00-\x9f\xc0-\u024f]"
 
 # A text in which this doesn't match is left as it is. The syntax also suits RE2, which screens whole batches.
-DISGUISE_CUE = rf"{_FOREIGN}|(?i:\b(?:{_DIGIT_NAME}|plus|dot)\b|[\[({{<] ?(?:at|@|[.]) ?[\])}}>]| @ )"
+DISGUISE_CUE = (
+    rf"{_FOREIGN}|(?i:\b(?:{_DIGIT_NAME}|plus|dot)\b|[\[({{<] ?(?:at|@|[.]) ?[\])}}>]| @ |_dot_|{_REFERENCE}|{_ESCAPE})"
+)
 
 
 class _Transducer(NamedTuple):
@@ -37,15 +46,22 @@ def _transducer(pattern: str, rewrite: Callable[[re.Match], str]) -> _Transducer
     return _Transducer(re.compile(pattern, re.IGNORECASE | re.ASCII), rewrite)
 
 
+_DECODERS = (
+    _transducer(_REFERENCE, lambda match: html.unescape(match[0])),
+    _transducer(_ESCAPE, lambda match: chr(int(match[0][1:], 16))),
+)
 _TRANSDUCERS = (
     # Soft hyphens and characters without width.
     _transducer("[\xad\u200b-\u200f\u2060\ufeff]+", lambda _: ""),
+    # "Oh" is a zero only where digits are being read out.
+    _transducer(rf"\b(?:{_DIGIT_NAME}|{_REPEAT})(?:[ -]oh\b)+", lambda match: match[0].lower().replace("oh", "zero")),
+    _transducer(rf"\b({_REPEAT}) ({_DIGIT_NAME})\b", lambda match: " ".join([match[2]] * _REPEATS[match[1].lower()])),
     _transducer(
         rf"\b({_DIGIT_NAME})\b(?:[ -](?={_DIGIT_NAME}\b))?", lambda match: str(_DIGIT_NAMES.index(match[1].lower()))
     ),
     _transducer(r"\bplus (?=[0-9])", lambda _: "+"),
     # A bare "at" is too common a word to count, unless the domain after it is disguised as well.
-    _transducer(rf"{_BRACKETED.format('at|@')}| @ | at (?=[a-z0-9.-]+{_DOT}[a-z0-9])", lambda _: "@"),
+    _transducer(rf"{_BRACKETED.format('at|@')}| @ |(?: at |_at_)(?=[a-z0-9.-]+{_DOT}[a-z0-9])", lambda _: "@"),
     _transducer(rf"(?<=[a-z0-9]){_DOT}(?=[a-z0-9])", lambda _: "."),
 )
 
@@ -60,12 +76,15 @@ class _Edit(NamedTuple):
 
 
 class Deobfuscated:
-    """A ``text`` with plain characters for homoglyphs, digits for their names, and signs for "at" and "dot"."""
+    """A ``text`` without escapes and homoglyphs, with digits for their names and signs for "at" and "dot"."""
 
     def __init__(self, source: str):
-        # Homoglyphs are replaced one for one, which moves nothing.
-        self.text = source.translate({ord(glyph): _plain(glyph) for glyph in set(re.findall(_FOREIGN, source))})
+        self.text = source
         self._passes: list[list[_Edit]] = []
+        for decoder in _DECODERS:
+            self._apply(decoder)
+        # Homoglyphs are replaced one for one, which moves nothing.
+        self.text = self.text.translate({ord(glyph): _plain(glyph) for glyph in set(re.findall(_FOREIGN, self.text))})
         for transducer in _TRANSDUCERS:
             self._apply(transducer)
 

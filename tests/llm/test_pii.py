@@ -21,11 +21,17 @@ DISGUISES = [
     ("email", "ann @ example.org"),
     ("email", "аnn＠exаmple．оrg"),
     ("email", "a​nn@​example.or\xadg"),
+    ("email", "ann_at_example_dot_org"),
+    ("email", "&#97;nn&commat;example&#x2E;or&#103;"),
+    ("email", "ann&#xFF20;example.org"),
+    ("email", "ann%2Bnews%40example.org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot 2 dot one-seven"),
     ("card", "four one one one 1111 １１１１ one one one one"),
     ("card", "𝟒𝟏𝟏𝟏‑1111\xa01111 ١١١١"),
     ("phone", "plus one (five five five) 010-nine nine nine nine"),
+    ("phone", "plus one Triple five oh one oh oh nine double oh"),
+    ("phone", "&plus;1&nbsp;555&nbsp;010&nbsp;9999"),
 ]
 
 
@@ -68,6 +74,11 @@ def test_ordinary_prose_is_left_alone():
     assert spans_of([*texts, "Call +1 555 010 9999 one day"]) == [[], [], [], [("phone", 5, 20, False)]]
 
 
+def test_escapes_and_exclamations_that_hide_nothing_are_left_alone():
+    texts = ["Oh, double or nothing: one oh so rare win.", "Up 40%2 days on&nbsp;end &#0; &#xD800; &#9999999; &#1;"]
+    assert spans_of([*texts, "call look_at_me or the_dot_product"]) == [[], [], []]
+
+
 def test_redaction_covers_overlapping_and_half_disguised_spans():
     text = "Mail ann [dot] lee@example.org or root@192.0.2.1, from 192.0.2.7."
     assert tuples(redact_pii(numbered([text, None])), "redacted") == [("",), ("Mail <EMAIL> or <EMAIL>, from <IP>.",)]
@@ -76,6 +87,7 @@ def test_redaction_covers_overlapping_and_half_disguised_spans():
 def test_odd_rows_and_clashing_columns():
     long_runs = ["a" * 300_000 + " @", "7" * 300_000, "+1" + "(" * 300_000]
     long_runs += ["x at " * 50_000 + "dot", "9" * 5000 + ".1.1.1"]
+    long_runs += ["x_at_" * 50_000 + " _dot_", "one" + " oh" * 50_000, "&#64;" * 50_000]
     rows = [*enumerate([*corpus.ODD_TEXTS, *long_runs]), *[(None, "filler " * 100_000 + "a@b.c")] * 2]
     found = records(find_pii(corpus.with_clashing_columns(documents(*rows), "pii")))
     assert [len(record["pii"]) for record in found] == [0] * (len(rows) - 2) + [1, 1]
