@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 
-def capped_shares(amount: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
-    """Share the amount by weight. What exceeds a cap is shared again among the others, until nothing does."""
-    shares = [Fraction(0)] * len(weights)
-    open_weight = sum(weights)
-    weighted = (source for source, weight in enumerate(weights) if weight)
-    for source in sorted(weighted, key=lambda source: caps[source] / weights[source]):
-        shares[source] = min(amount * weights[source] / open_weight, Fraction(caps[source]))
-        amount, open_weight = amount - shares[source], open_weight - weights[source]
-    return shares
+def fill_level(amount: Fraction, tally: Callable[[Fraction], tuple[int, Fraction]]) -> Fraction:
+    """The level at which the shares ``min(level * weight, cap)`` add up to the amount, or else all reach their caps.
+
+    ``tally`` gives for a level the sum of the caps that are reached and the total weight of the other entries.
+    What exceeds a cap is shared again among those others, until nothing does.
+    """
+    level = Fraction(0)
+    while True:
+        filled, open_weight = tally(level)
+        if not open_weight or filled + level * open_weight >= amount:
+            return level
+        level = (amount - filled) / open_weight
 
 
 def sainte_lague(votes: Sequence[Fraction], house: int, caps: Sequence[int]) -> list[int]:

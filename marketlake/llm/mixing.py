@@ -6,7 +6,10 @@ after shard, so that every shard gets whole quotas near the weights and their er
 then picks each source's blocks and deals them to the quotas. The picked blocks adjoin each other, so no word is
 repeated before all others of its source are used, and at most two documents per source are cut short.
 
-Only one total per source is collected. Documents are shuffled once, and a large source is spread over all tasks.
+Sources may be as many as the sites of a crawl. Their targets come from aggregates over all of them, and the blocks
+are then apportioned inside tasks, in districts of a thousand sources that each get the blocks their targets add up
+to. A large source is spread over all tasks. Documents are shuffled once, or twice if the recipes are too many to
+broadcast.
 """
 
 from __future__ import annotations
@@ -15,20 +18,33 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from marketlake.llm.apportionment import capped_shares, sainte_lague
-from marketlake.llm.frames import BLANK, WORD, count_up_to, free_names, quotient, with_running_total, word_count
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from marketlake.llm.apportionment import fill_level, sainte_lague
+from marketlake.llm.frames import (
+    BLANK,
+    WORD,
+    constant,
+    count_up_to,
+    free_names,
+    quotient,
+    with_running_total,
+    word_count,
+)
+from marketlake.operators.relational import attach, with_global_rank
+from marketlake.sources.scratch import materialize
 
 # The weight of each source by name, or weights that repeat along the sources in code point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# A mix is a recipe with one entry per source. More sources than this are refused, which bounds its broadcast.
-MAX_SOURCES = 100_000
+_DISTRICT_SOURCES = 1000
+# Recipes are broadcast up to about 16 MB. Besides one number per shard, each takes the room of about 24.
+_MAX_BROADCAST_NUMBERS = 2_000_000
+_RECIPE_OVERHEAD = 24
 _BLOCK_WORDS = 2048
 _MIN_BLOCKS_PER_SOURCE = 4096
 _RECIPE = pa.schema(
@@ -67,23 +83,30 @@ def mix_sources(
     Every row is returned, and repeated rows count as documents of their own. Null and blank texts have size 0
     and no passages. Null is a source like any other. Sources that a mapping of weights lacks get nothing.
     """
+    if share < 0:
+        raise ValueError("the share can't be negative")
     start, source, recipe = free_names(docs, "start", "source", "recipe")
     name = F.col("source").cast("string")
     docs = docs.withColumn("size", word_count(F.col("text")))
     docs, totals = with_running_total(docs, name, F.xxhash64(F.lit(seed), "doc_id", "text"), F.col("size"), start)
-    sizes = dict(totals.limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group them into broader ones")
+    sources, tier_weights = _weighted_sources(totals, weights)
+    count, words = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_size"))).first()
+    tier_targets = _tier_targets(sources, tier_weights, Fraction(share) * words, max_epochs)
+    block_words = block_words or min(max(words // (max(count, 1) * _MIN_BLOCKS_PER_SOURCE), 1), _BLOCK_WORDS)
+
+    def apportion(district: pa.Table) -> pa.Table:
+        return _recipes(district, tier_targets, max_epochs, shards, block_words, seed)
 
-    fitting = sum(sizes.values()) // (max(len(sizes), 1) * _MIN_BLOCKS_PER_SOURCE)
-    block_words = block_words or min(max(fitting, 1), _BLOCK_WORDS)
-    recipes = docs.sparkSession.createDataFrame(_recipes(sizes, weights, share, max_epochs, shards, block_words, seed))
+    districts = sources.withColumn("district", quotient(F.col("rank") - 1, _DISTRICT_SOURCES)).groupBy("district")
+    recipes = materialize(districts.applyInArrow(apportion, from_arrow_schema(_RECIPE)))
     recipes = recipes.select(F.struct("source").alias(source), F.struct("*").alias(recipe))
-    docs = docs.withColumn(source, F.struct(name.alias("source"))).join(F.broadcast(recipes), source)
+    docs = docs.withColumn(source, F.struct(name.alias("source")))
+    is_small = count * (shards + _RECIPE_OVERHEAD) <= _MAX_BROADCAST_NUMBERS
+    docs = docs.join(F.broadcast(recipes), source) if is_small else attach(docs, recipes, [source], "inner")
 
     own = F.col(recipe)
     passages = _passages(own, F.col(start), F.col("size"), max_epochs, shards, block_words)
-    taken = F.aggregate("passages", F.lit(0).cast("long"), lambda words, passage: words + passage["length"])
+    taken = F.aggregate("passages", F.lit(0).cast("long"), lambda so_far, passage: so_far + passage["length"])
     docs = docs.withColumns({"source_size": own["source_size"], "target": own["target"], "passages": passages})
     return docs.withColumn("taken", taken).drop(start, source, recipe)
 
@@ -103,17 +126,45 @@ def mixed_documents(mix: DataFrame) -> DataFrame:
     return epochs.withColumns({"text": text, "size": length}).drop("passages")
 
 
+def _weighted_sources(totals: DataFrame, weights: Weights) -> tuple[DataFrame, list[Fraction]]:
+    """Each ``source`` with its ``source_size``, its ``rank`` from 1 and its ``tier``, and the weight of each tier."""
+    listed = list(map(Fraction, weights.values() if isinstance(weights, Mapping) else weights))
+    if not listed or min(listed) < 0:
+        raise ValueError("there must be weights, and none can be negative")
+    tier_of = {weight: tier for tier, weight in enumerate(sorted({Fraction(0), *listed}))}
+    tiers = [tier_of[weight] for weight in listed]
+
+    sources = with_global_rank(totals.toDF("source", "source_size"), [F.asc_nulls_last("source")], "rank")
+    if isinstance(weights, Mapping):
+        named = totals.sparkSession.createDataFrame(list(zip(weights, tiers)), "name string, tier int")
+        sources = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+        tier = F.zeroifnull("tier")
+    else:
+        tier = constant(tiers, "array<int>")[(F.col("rank") - 1) % len(tiers)]
+    return sources.withColumn("tier", tier), list(tier_of)
+
+
+def _tier_targets(sources: DataFrame, weights: Sequence[Fraction], amount: Fraction, epochs: int) -> list[Fraction]:
+    """The target of each tier's sources, where they are large enough to meet it. A pass collects a row per tier."""
+
+    def tally(level: Fraction) -> tuple[int, Fraction]:
+        offers = constant([min(math.floor(level * weight), 2**63 - 1) for weight in weights], "array<long>")
+        limit = F.col("source_size") * epochs
+        is_used_up = limit <= offers[F.col("tier")]
+        tiers = sources.groupBy("tier").agg(F.sum(F.when(is_used_up, limit)), F.count_if(~is_used_up)).collect()
+        return sum(filled or 0 for _, filled, _ in tiers), sum(weights[tier] * others for tier, _, others in tiers)
+
+    level = fill_level(amount, tally)
+    return [level * weight for weight in weights]
+
+
 def _recipes(
-    sizes: Mapping[str | None, int], weights: Weights, share: float, epochs: int, shards: int, block: int, seed: int
+    district: pa.Table, tier_targets: Sequence[Fraction], epochs: int, shards: int, block: int, seed: int
 ) -> pa.Table:
     """Each source's target, its quota of blocks in every shard, and the seeded choice of those blocks."""
-    names = sorted(sizes, key=lambda name: (name is None, name))
-    listed = [weights.get(name, 0) for name in names] if isinstance(weights, Mapping) else weights
-    if share < 0 or any(weight < 0 for weight in listed):
-        raise ValueError("the share and the weights can't be negative")
-    limits = [epochs * sizes[name] for name in names]
-    exact_weights = [Fraction(weight) for weight, _ in zip(cycle(listed), names)]
-    targets = capped_shares(Fraction(share) * sum(sizes.values()), exact_weights, limits)
+    names, sizes, tiers = district.sort_by("rank").select(["source", "source_size", "tier"]).to_pydict().values()
+    limits = [epochs * size for size in sizes]
+    targets = [min(tier_targets[tier], Fraction(limit)) for tier, limit in zip(tiers, limits)]
 
     # A source that is used up claims all its blocks, the short last one too.
     caps = [-(-limit // block) for limit in limits]
@@ -122,13 +173,13 @@ def _recipes(
     awarded = [sainte_lague(votes, house * (shard + 1) // shards, caps) for shard in range(shards)]
 
     recipes = []
-    for name, target, limit, quota_ends in zip(names, targets, limits, zip(*awarded)):
+    for name, size, target, limit, quota_ends in zip(names, sizes, targets, limits, zip(*awarded)):
         draw, blocks = random.Random(repr((seed, name))), quota_ends[-1]
         first_block = draw.randint(0, max(limit // block - blocks, 0))
         stride = draw.randrange(1, 1 << 20)
         while blocks and math.gcd(stride, blocks) > 1:
             stride += 1
-        values = (name, sizes[name], float(target), first_block, blocks, stride, draw.randint(0, blocks), quota_ends)
+        values = (name, size, float(target), first_block, blocks, stride, draw.randint(0, blocks), quota_ends)
         recipes.append(dict(zip(_RECIPE.names, values)))
     return pa.Table.from_pylist(recipes, _RECIPE)
 

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketlake.llm.apportionment import capped_shares, sainte_lague
+from marketlake.llm import mixing
+from marketlake.llm.apportionment import fill_level, sainte_lague
 from marketlake.llm.mixing import mix_sources, mixed_documents
 from tests.llm import corpus
 from tests.llm.corpus import WORD, bag, documents
@@ -27,16 +28,24 @@ def test_seats_go_as_if_awarded_one_by_one(entries, house):
     assert sainte_lague(votes, house, caps) == seats
 
 
-@given(ENTRIES, st.integers(0, 150))
-def test_shares_are_those_of_capping_and_sharing_again(entries, amount):
-    weights, caps = zip(*entries)
+def by_sharing_again(amount, weights, caps):
     shares, free = [0] * len(weights), {entry for entry, weight in enumerate(weights) if weight}
     while free and (excess := amount - sum(shares)):
+        per_weight = Fraction(excess) / sum(weights[entry] for entry in free)
         for entry in free:
-            more = Fraction(excess) * weights[entry] / sum(weights[other] for other in free)
-            shares[entry] = min(shares[entry] + more, caps[entry])
+            shares[entry] = min(shares[entry] + per_weight * weights[entry], caps[entry])
         free = {entry for entry in free if shares[entry] < caps[entry]}
-    assert capped_shares(Fraction(amount), list(map(Fraction, weights)), caps) == shares
+    return shares
+
+
+@given(ENTRIES, st.integers(0, 150))
+def test_shares_are_those_of_capping_and_sharing_again(entries, amount):
+    def tally(level):
+        filled = sum(cap for weight, cap in entries if cap <= level * weight)
+        return filled, sum(weight for weight, cap in entries if cap > level * weight)
+
+    level = fill_level(Fraction(amount), tally)
+    assert [min(level * weight, cap) for weight, cap in entries] == by_sharing_again(amount, *zip(*entries))
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +97,34 @@ def test_the_mixed_documents_hold_exactly_the_words_taken(docs):
     assert words.total() == 3750 and set(cut) == {"a", "é"} and max(cut.values()) <= 2
 
 
+def test_many_districts_and_a_hot_source_mix_alike_with_and_without_a_broadcast(monkeypatch):
+    dice = random.Random(0)
+    names = [*(f"site {number:04}" for number in range(2400)), None]
+    sources = [*names, *[names[7]] * 1200]
+    rows = [(doc_id, "word " * dice.randint(0, 60), source) for doc_id, source in enumerate(sources)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    weights = [(5, 2, 1)[number % 3] for number in range(len(names))]
+    targets = dict(zip(names, by_sharing_again(sizes.total(), weights, [3 * sizes[name] for name in names])))
+
+    found, taken = records(mix_sources(documents(*rows), (5, 2, 1))), Counter()
+    for record in found:
+        assert record["target"] == float(targets[record["source"]]) and record["taken"] <= 3 * record["size"]
+        taken[record["source"]] += record["taken"]
+    assert len(found) == len(rows) and all(abs(taken[name] - targets[name]) <= 1 for name in names)
+    assert abs(taken.total() - sizes.total()) <= 1
+
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_NUMBERS", 0)
+    with settings(corpus.SHUFFLED):
+        assert bag(mix_sources(documents(*rows), (5, 2, 1)), "doc_id", "taken") == bag(found, "doc_id", "taken")
+
+
+def test_a_mapping_can_weigh_the_documents_without_a_source(docs):
+    targets = dict(set(bag(mix_sources(docs, {None: 3, "b": 1, "absent": 9}, share=0.5), "source", "target")))
+    assert targets == {"B": 0, "a": 0, "b": 937.5, "é": 0, None: 2812.5}
+
+
 def test_a_source_smaller_than_a_block_is_still_used_up():
     docs = documents((0, "word " * 5000, "large"), (1, "two words", "tiny"))
     assert bag(mix_sources(docs, (1,), block_words=100), "source", "taken")[("tiny", 6)] == 1
