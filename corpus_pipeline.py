@@ -7,6 +7,7 @@ the last return the columns of the documents table, and ignore any others. Empty
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from marketlake.llm.batches import read_tokenizer
 from marketlake.llm.frames import WORD
 from marketlake.llm.queries import PACKING_TOKENIZER, SHARDS, SOURCE_WEIGHTS, read_table, severity_model
 from marketlake.session import build_session
+from marketlake.sources import files
 from marketlake.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -78,13 +80,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result below ``work_dir``, and skip the stages that are there already.
+
+    A stage counts as done once ``<stage>.json`` names its folder, so what a stopped run left half written is
+    never read. Nothing is deleted. A work folder serves one corpus, which must not change in between.
+    """
+    corpus, docs = files.qualified(spark, sf_dir), read_table(spark, sf_dir, "documents")
+    origin = corpus
+    for name, stage in STAGES:
+        marker = f"{work_dir}/{name}.json"
+        done = json.loads(files.read_text(spark, marker) or "null")
+        if done and done["corpus"] != corpus:
+            raise ValueError(f"{work_dir} holds the stages of another corpus, {done['corpus']}")
+        # A stage that is made again outdates those after it.
+        if not done or done["input"] != origin:
+            output = files.qualified(spark, f"{files.new_folder(spark, work_dir, name)}/rows")
+            stage(spark, docs, sf_dir).write.parquet(output)
+            done = {"corpus": corpus, "input": origin, "output": output}
+            files.write_text(spark, marker, json.dumps(done))
+        origin, docs = done["output"], spark.read.parquet(done["output"])
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line and write one row of token ids per training sequence."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder to write the sequences to")
-    options = parser.parse_args()
-    packing.assemble_sequences(run(build_session(), options.corpus)).write.parquet(options.output)
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can be resumed")
+    options, spark = parser.parse_args(), build_session()
+    pieces = run_resumably(spark, options.corpus, options.work) if options.work else run(spark, options.corpus)
+    packing.assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":
