@@ -17,10 +17,12 @@ from functools import reduce
 from operator import and_
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.times import HOUR
 from marketlake.session import shuffle_partitions
+from marketlake.sources.scratch import cached
 
 TICK = "_tick"
 SLICE = "_slice"
@@ -83,7 +85,7 @@ class Timeline:
         if total <= 2 * whole_rows:
             return replace(self, cuts=Cuts())
 
-        cuts = self._sample_cuts(rows, slice_rows, whole_rows).collect()
+        cuts = self._sample_cuts(rows, slice_rows, whole_rows)
         positions = frozenset(cut.position for cut in cuts)
         chosen = Cuts(
             series=frozenset(cut.series for cut in cuts),
@@ -144,19 +146,13 @@ class Timeline:
         """Where a row with a ``TICK`` column, moved ``delay`` ticks later, lies on the shared axis."""
         return F.expr(f"{self._lane} * {_LANE_SECONDS} + ({TICK} + {delay}) / {self.ticks_per_second}")
 
-    def _sample_cuts(self, rows: DataFrame, slice_rows: int, whole_rows: int) -> DataFrame:
+    def _sample_cuts(self, rows: DataFrame, slice_rows: int, whole_rows: int) -> list[Row]:
         """The ``series`` and ``position`` of every sampled row that starts another slice of an oversized series."""
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(step / slice_rows, seed=0).withColumn(TICK, F.expr(self.tick))
         placed = sample.select(F.struct(*self.keys).alias("series"), self.position().alias("position"))
-        series = Window.partitionBy("series")
-        ranked = placed.where("position IS NOT NULL").select(
-            "*",
-            (F.row_number().over(series.orderBy("position")) - 1).alias("before"),
-            F.count("*").over(series).alias("size"),
-        )
-        oversized = ranked.where(F.col("size") > step * whole_rows // slice_rows)
-        return oversized.where(f"before > 0 AND before % {step} = 0")
+        with cached(placed.where("position IS NOT NULL").groupBy("series", "position").count()) as ticks:
+            return every_nth_position(ticks, step, step * whole_rows // slice_rows).collect()
 
     @property
     def _lane(self) -> str:
@@ -164,6 +160,24 @@ class Timeline:
         return f"pmod(hash({quoted}), {_LANES})" if self.keys else "0"
 
 
+def every_nth_position(ticks: DataFrame, step: int, longer_than: int) -> DataFrame:
+    """The ``series`` and ``position`` of the rows that follow ``step``, ``2 * step``, ... rows of each long series.
+
+    ``ticks`` holds the ``count`` of rows at each position of a series. Every hour is ranked on its own, and only
+    the hours' totals meet, so no task sorts a whole series.
+    """
+    ticks = ticks.withColumn("hour", F.floor(F.col("position") / HOUR))
+    series = Window.partitionBy("series")
+    hours = ticks.groupBy("series", "hour").agg(F.sum("count").alias("rows"))
+    hours = hours.withColumns(
+        {"start": F.sum("rows").over(series.orderBy("hour")) - F.col("rows"), "size": F.sum("rows").over(series)}
+    )
+    end = F.col("start") + F.sum("count").over(Window.partitionBy("series", "hour").orderBy("position"))
+    ranked = ticks.join(hours.where(F.col("size") > longer_than), ["series", "hour"]).withColumn("end", end)
+    steps_passed = F.expr(f"int((end - 1) div {step} - greatest(end - count - 1, 0) div {step})")
+    return ranked.select("series", F.explode(F.array_repeat("position", steps_passed)).alias("position"))
+
+
 def _sizes(spark: SparkSession, total: int) -> tuple[int, int]:
     """The rows of a slice, and the rows that a series may have without being cut.
 

@@ -11,7 +11,7 @@ from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snap
 from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
 from marketlake.operators.smoothing import wilder_rsi
-from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING
+from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING, every_nth_position
 from marketlake.queries import gold, spikes
 from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
@@ -58,6 +58,14 @@ def test_a_hot_coin_is_spread_over_many_tasks(spark, seconds):
         assert largest_task(rated, "vol_spike_ratio") < ROWS / 12
 
 
+@pytest.mark.parametrize("step", [1, 7])
+def test_ranking_by_hours_finds_the_cuts_of_sorting_a_whole_series(step):
+    ticks = [("long", number * 1000.5 - 9000, 30 if number == 20 else 1 + number % 3) for number in range(40)]
+    in_order = [(series, position) for series, position, count in ticks for _ in range(count)]
+    counted = frame("series string, position double, count bigint", [*ticks, ("short", 0.0, 20)])
+    assert tuples(every_nth_position(counted, step, 20), "series", "position") == in_order[step::step]
+
+
 def test_the_dirty_tables_have_a_series_that_tiny_slices_cut(spark, dirty_dir):
     with settings(TINY_SLICES):
         assert features.coin_timeline(market_history(spark, dirty_dir)).cuts.series == {("bitcoin",)}
