@@ -35,6 +35,16 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def assert_candles_travel_apart(plan):
+    with_snapshots = [columns for columns in shuffled_columns(plan) if "current_price" in columns]
+    assert with_snapshots and not any(columns & {"_matches", "close"} for columns in with_snapshots)
+
+
 def largest_task(rows, computed):
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count(computed).alias("rows"))
     return tasks.agg(F.max("rows")).first()[0]
@@ -144,3 +154,15 @@ def test_a_global_rank_counts_through_all_ranges(spark):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_global_rank(spark.range(1000), [F.desc("id")], "place")
     assert tuples(ranked, "place", "id") == [(place, 1000 - place) for place in range(1, 1001)]
+
+
+@pytest.fixture
+def huge_silver(spark, dirty_dir):
+    """Silver rows with all candles, under the settings for huge inputs, which last for the test."""
+    data = Dataset(spark, dirty_dir)
+    with settings(AS_IF_HUGE):
+        yield silver_rows(data.bronze(), data.pair_map(), CandleMode.ALL)
+
+
+def test_no_snapshot_takes_its_candles_through_a_shuffle_into_silver(huge_silver, plan_of):
+    assert_candles_travel_apart(plan_of(huge_silver))
