@@ -26,7 +26,7 @@ from marketlake.sources.lake import Lake
 from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
 from marketlake.sources.scratch import materialize
-from marketlake.sources.table import BLOCK, Table, distinct_dates, on_dates
+from marketlake.sources.table import BLOCK, Table, distinct_dates, in_place, on_dates
 
 
 def run_update(lake: Lake, landing: LandingZone, pair_map: DataFrame, series_map: DataFrame) -> None:
@@ -135,5 +135,5 @@ def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, entry: U
         Backlog(lake.gold).add(changed)
         if entry:
             entry.remember_silver(changed)
-        lake.silver.overwrite_dates(on_dates(rebuilt, changed), changed)
+        lake.silver.overwrite_dates(in_place(on_dates(rebuilt, changed)), changed)
     return changed

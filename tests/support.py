@@ -1,8 +1,9 @@
 """Builders for small inputs, and comparisons of results. All coins, prices and payloads are made up."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING
 from marketlake.operators.cleaning import clean_snapshots
 from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING
-from marketlake.sources import lookups
+from marketlake.sources import files, lookups
 from marketlake.sources.schemas import CANDLE, HISTORY_SCHEMAS, MACRO, MARKET, RESPONSE_SCHEMAS
 from marketlake.sources.table import Table
 
@@ -196,3 +197,24 @@ def stopped_at(method: str, table: Table, error: type[Exception] = Stop):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(error):
         patch.setattr(Table, method, stop_or_go_on)
         yield
+
+
+@contextmanager
+def writes_with(column: str):
+    """Gather the frames with this column that the block writes, to tables and to scratch space alike."""
+    original, written = files.parquet_writer, []
+
+    def note_and_write(rows):
+        if column in rows.columns:
+            written.append(rows)
+        return original(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "parquet_writer", note_and_write)
+        yield written
+
+
+def shuffle_count(rows: DataFrame) -> int:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue().count(") Exchange\n")

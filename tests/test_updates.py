@@ -195,3 +195,10 @@ def test_only_a_strictly_later_poll_replaces_a_stored_candle(lake):
     merged = tuples(upserts.candles_after(lake, "second"), "open_time", "volume", "merge_action")
     assert [row[1:] for row in merged] == [(1.0, "kept")] * 3 + [(2.0, "updated"), (2.0, "inserted")]
     assert support.rewritten_dates(lake.current_candles, before) == [day(0)]
+
+
+def test_an_update_shuffles_the_rows_of_silver_only_to_rebuild_them(lake):
+    built(lake, [quote("bitcoin", at(days=number)) for number in range(3)])
+    with support.writes_with("treasury_10y") as written:
+        incremental.update_silver(lake, late_and_revised(), support.pair_map(), support.series_map())
+    assert [support.shuffle_count(rows) > 0 for rows in written] == [True, False]
