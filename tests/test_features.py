@@ -154,3 +154,18 @@ def test_weighting_snapshots_equals_working_on_every_copy():
 def test_snapshots_of_one_day_may_have_different_candles():
     silver = silver_with_copies().where(F.hash("ingested_at", "open_time") > 0)
     support.assert_same_rows(add_gold_features_to_copies(silver), features.add_gold_features(silver))
+
+
+def test_copies_are_folded_without_a_shuffle():
+    silver = silver_with_copies()
+    with support.writes_with("current_price") as written:
+        add_gold_features_to_copies(silver)
+    assert list(map(support.shuffle_count, written)) == [0]
+
+
+def test_two_candles_of_a_coin_may_open_together():
+    silver = silver_with_copies()
+    silver = silver.union(silver.where("open_time IS NOT NULL").withColumn("close", F.lit(1.0)))
+    gold, expected = add_gold_features_to_copies(silver), features.add_gold_features(silver)
+    support.assert_same_rows(gold.select(silver.columns), silver)
+    support.assert_same_rows(*[rows.select(*silver.columns, "vol_spike_ratio") for rows in (gold, expected)])
