@@ -10,9 +10,15 @@ from marketlake.functions.times import DAY, HOUR_MS, MINUTE_MS, floor_to, from_e
 from marketlake.operators.cleaning import CANDLE_KEY, CANDLE_PRICES, HOURLY, MINUTELY
 from marketlake.operators.features import VOLUME_DAYS
 from marketlake.operators.lookbacks import TrailingMean, look_back, previous
-from marketlake.operators.timeline import Timeline
-
-CANDLE_SERIES = Timeline(keys=("symbol", "interval"), order=("open_time",), tick="open_time", ticks_per_second=1000)
+from marketlake.operators.timeline import TRAILING_MEAN_SLICE_ROWS, Timeline
+
+CANDLE_SERIES = Timeline(
+    keys=("symbol", "interval"),
+    order=("open_time",),
+    tick="open_time",
+    ticks_per_second=1000,
+    max_slice_rows=TRAILING_MEAN_SLICE_ROWS,
+)
 
 # An hour and its minutes agree if their volumes differ by no more than this share of the hour's.
 _VOLUME_TOLERANCE = 1e-6

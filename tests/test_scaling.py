@@ -166,3 +166,14 @@ def huge_silver(spark, dirty_dir):
 
 def test_no_snapshot_takes_its_candles_through_a_shuffle_into_silver(huge_silver, plan_of):
     assert_candles_travel_apart(plan_of(huge_silver))
+
+
+def long_history(spark, rows):
+    """One snapshot a second, a sixth of them of one coin."""
+    coin = "if(id % 6 = 0, 'bitcoin', concat('coin-', id % 500)) AS coin_id"
+    return spark.range(rows).selectExpr(coin, "timestamp_seconds(id) AS ingested_at")
+
+
+def test_a_long_series_is_cut_even_if_it_is_less_than_the_share_of_a_core(spark):
+    cuts = features.COINS.balanced_for(long_history(spark, 3_600_000)).cuts
+    assert cuts.series == {("bitcoin",)} and len(cuts.positions) >= 3
