@@ -8,11 +8,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# At its fastest level, Zstandard writes as quickly as Snappy, and candle copies take half the space.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that builds no dictionaries for measures. They would take a third of the time and save little."""
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    return rows.write.format("parquet").options(**plain)
+    return rows.write.format("parquet").options(**COMPRESSION, **plain)
 
 
 def _locate(spark: SparkSession, path: str):
