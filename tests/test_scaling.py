@@ -16,6 +16,7 @@ from marketlake.queries import gold, spikes
 from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.scratch import materialize
+from marketlake.sources.table import BLOCK
 from tests.support import AS_IF_HUGE, TINY_SLICES, at, frame, market, quote, settings, snapshots, tuples
 
 ROWS = 60_000
@@ -177,3 +178,12 @@ def long_history(spark, rows):
 def test_a_long_series_is_cut_even_if_it_is_less_than_the_share_of_a_core(spark):
     cuts = features.COINS.balanced_for(long_history(spark, 3_600_000)).cuts
     assert cuts.series == {("bitcoin",)} and len(cuts.positions) >= 3
+
+
+@pytest.fixture
+def huge_gold(huge_silver):
+    return copies.add_gold_features_to_copies(materialize(huge_silver.drop(BLOCK)))
+
+
+def test_no_snapshot_takes_its_candles_through_a_shuffle_into_gold(huge_gold, plan_of):
+    assert_candles_travel_apart(plan_of(huge_gold))
