@@ -187,3 +187,11 @@ def huge_gold(huge_silver):
 
 def test_no_snapshot_takes_its_candles_through_a_shuffle_into_gold(huge_gold, plan_of):
     assert_candles_travel_apart(plan_of(huge_gold))
+
+
+def assert_in_date_order_already(rows, plan_of):
+    assert plan_of(rows.sortWithinPartitions("ingestion_date")).count(") Sort\n") == plan_of(rows).count(") Sort\n")
+
+
+def test_writing_gold_sorts_no_candle_copies(huge_gold, plan_of):
+    assert_in_date_order_already(huge_gold, plan_of)
