@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import copies, features, panels
-from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING, attach_in_place, in_blocks, is_in_blocks
+from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING, POLLS, attach_in_place, in_blocks, is_in_blocks
 from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
@@ -195,3 +195,11 @@ def assert_in_date_order_already(rows, plan_of):
 
 def test_writing_gold_sorts_no_candle_copies(huge_gold, plan_of):
     assert_in_date_order_already(huge_gold, plan_of)
+
+
+def test_writing_silver_sorts_no_candle_copies(huge_silver, plan_of):
+    assert_in_date_order_already(huge_silver, plan_of)
+
+
+def test_more_polls_make_more_blocks_and_not_larger_ones(spark):
+    assert POLLS.balanced_for(long_history(spark, 9_000_000)).cuts.tasks >= 30
