@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, features, history
-from marketlake.operators.blocks import POLLS
+from marketlake.operators.blocks import POLLS, in_blocks
 from marketlake.operators.cleaning import COIN_DAY
 from marketlake.operators.enrichment import daily_macro, enrich
 from marketlake.operators.features import COINS, add_gold_features
@@ -98,7 +98,8 @@ def update_gold(lake: Lake) -> None:
 
     coins = changed.select("coin_id").distinct()
     rows, dates = source.recompute(coins, distinct_dates(changed), *features.coin_features())
-    patch(lake.gold, rows, coins, dates, features.add_dominance)
+    polls = POLLS.balanced_for(lake.silver.read(dates))
+    patch(lake.gold, rows, coins, dates, lambda whole_dates: features.add_dominance(in_blocks(whole_dates, polls)))
     backlog.clear()
 
 

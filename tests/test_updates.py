@@ -202,3 +202,24 @@ def test_an_update_shuffles_the_rows_of_silver_only_to_rebuild_them(lake):
     with support.writes_with("treasury_10y") as written:
         incremental.update_silver(lake, late_and_revised(), support.pair_map(), support.series_map())
     assert [support.shuffle_count(rows) > 0 for rows in written] == [True, False]
+
+
+def test_dominance_and_the_write_of_an_update_share_one_shuffle(lake):
+    built(lake, [quote("bitcoin", at(days=number)) for number in range(3)])
+    with support.writes_with("mcap_dominance_pct") as written:
+        add_snapshots(lake, quote("bitcoin", at(days=3)), quote("other", at(days=3)))
+    # The other two find the changed coins and gather their rows.
+    assert list(map(support.shuffle_count, written)) == [3]
+    assert tuples(lake.gold.read([day(3)]), "mcap_dominance_pct") == [(50.0,), (50.0,)]
+
+
+@pytest.mark.parametrize(("days", "shuffles"), [("number div 12000", 0), ("number % 4", 1)], ids=["by date", "mixed"])
+def test_history_is_only_shuffled_if_its_dates_are_mixed(spark, lake, days, shuffles):
+    numbers = spark.range(48_000, numPartitions=4).toDF("number")
+    export = numbers.crossJoin(F.broadcast(support.market(quote("bitcoin", at()))))
+    export = export.withColumn("ingestion_date", F.expr(f"string(date_add('2026-01-15', int({days})))")).drop("number")
+    with support.writes_with("current_price") as written:
+        import_history(Run(lake), {MARKET: export})
+    assert list(map(support.shuffle_count, written)) == [shuffles]
+    assert list(map(len, support.files_by_date(lake.bronze(MARKET)).values())) == [1] * 4
+    assert lake.bronze(MARKET).read().count() == 48_000
