@@ -203,3 +203,9 @@ def test_writing_silver_sorts_no_candle_copies(huge_silver, plan_of):
 
 def test_more_polls_make_more_blocks_and_not_larger_ones(spark):
     assert POLLS.balanced_for(long_history(spark, 9_000_000)).cuts.tasks >= 30
+
+
+def test_short_series_are_not_merged_into_large_tasks(spark):
+    with settings({WHOLE_SERIES_ROWS_SETTING: "8000", "spark.sql.shuffle.partitions": "200"}):
+        rows = long_history(spark, ROWS).where("coin_id != 'bitcoin'").withColumn("total_volume", F.lit(1.0))
+        assert largest_task(features.add_features(rows, features.volume_spike()), "vol_spike_ratio") < ROWS / 12
