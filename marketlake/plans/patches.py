@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import history
@@ -21,16 +21,27 @@ from marketlake.sources.table import Table, distinct_dates, on_dates
 _TAIL_MARGIN = timedelta(days=7)
 
 
-def row_checksum(columns: Sequence[str]) -> Column:
-    """A hash that tells a null from a value in any column, in a type whose sums don't overflow."""
-    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+def row_checksums(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's key and its ``checksum``, a hash that tells a null from a value in any column."""
+    return rows.select(*key, F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("checksum"))
+
+
+def compare_checksums(new: DataFrame, old: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key of two sets of row checksums, its ``new_rows`` and ``old_rows`` and whether they ``differ``."""
+    both = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
+    # The halves of a hash can be added up as plain longs without overflowing.
+    high, low = (f"sum(sign * shiftright({bits}, 32))" for bits in ("checksum", "shiftleft(checksum, 32)"))
+    return both.groupBy(*key).agg(
+        F.expr("count_if(sign > 0) AS new_rows"),
+        F.expr("count_if(sign < 0) AS old_rows"),
+        F.expr(f"{high} != 0 OR {low} != 0 AS differ"),
+    )
 
 
 def differing(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ between two frames, in the columns of the first. Only checksums are shuffled."""
-    checksum = row_checksum(rows.columns)
-    signed = [side.select(*key, (checksum * sign).alias("_sum")) for side, sign in ((rows, 1), (others, -1))]
-    return union_all(signed).groupBy(*key).agg(F.sum("_sum").alias("_sum")).where("_sum != 0").drop("_sum")
+    new, old = (row_checksums(side.select(*rows.columns), key) for side in (rows, others))
+    return compare_checksums(new, old, key).where("differ").select(*key)
 
 
 def patch(

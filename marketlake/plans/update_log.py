@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.cleaning import SNAPSHOT_KEY
 from marketlake.operators.relational import union_all
 from marketlake.plans.ingestion import handled_by
-from marketlake.plans.patches import row_checksum
+from marketlake.plans.patches import compare_checksums, row_checksums
 from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.table import Table
@@ -34,7 +34,7 @@ class UpdateEntry:
         self.run_no = int(last.remark) + 1 if last else 1
 
     def remember_silver(self, dates: Collection[date]) -> None:
-        """Keep a checksum per snapshot of the dates that are about to be rewritten. An earlier attempt's stand."""
+        """Keep a checksum per row of the dates that are about to be rewritten. An earlier attempt's stand."""
         known = self._rewritten_dates()
         if fresh := set(dates) - known:
             kept = [self._before.read()] if known else []
@@ -68,9 +68,9 @@ class UpdateEntry:
     def _silver_row(self) -> DataFrame:
         if not (dates := self._rewritten_dates()):
             return self._row("silver", self._lake.silver)
-        before = self._before.read().select(*SNAPSHOT_KEY, F.col("checksum").alias("before"))
-        compared = self._silver_checksums(dates).join(before, list(SNAPSHOT_KEY), "left")
-        added, changed = compared.selectExpr("sum(nvl2(before, 0, n_rows))", "count_if(checksum != before)").first()
+        compared = compare_checksums(self._silver_checksums(dates), self._before.read(), SNAPSHOT_KEY)
+        counts = "sum(if(old_rows = 0, new_rows, 0))", "count_if(differ AND old_rows > 0 AND new_rows > 0)"
+        added, changed = compared.selectExpr(*counts).first()
         return self._row("silver", self._lake.silver, rows_added=added, rows_changed=changed, dates_written=len(dates))
 
     def _row(self, name: str, table: Table, **figures: int) -> DataFrame:
@@ -80,9 +80,7 @@ class UpdateEntry:
         return self._lake.spark.sql(f"SELECT {self.run_no} AS run_no, '{name}' AS table_name, {counts}")
 
     def _silver_checksums(self, dates: Collection[date]) -> DataFrame:
-        rows = self._lake.silver.read(dates)
-        checksum = F.sum(row_checksum(rows.columns)).alias("checksum")
-        return rows.groupBy(*SNAPSHOT_KEY).agg(checksum, F.count("*").alias("n_rows"))
+        return row_checksums(self._lake.silver.read(dates), SNAPSHOT_KEY)
 
     def _rewritten_dates(self) -> set[date]:
         version = self._before.version()

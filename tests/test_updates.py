@@ -13,6 +13,7 @@ from marketlake.plans import incremental, live, upserts
 from marketlake.plans.ingestion import import_history, stored_bronze
 from marketlake.plans.runs import Run
 from marketlake.plans.transform import run_transform
+from marketlake.plans.update_log import UpdateEntry
 from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
 from marketlake.sources.table import BLOCK
@@ -223,3 +224,10 @@ def test_history_is_only_shuffled_if_its_dates_are_mixed(spark, lake, days, shuf
     assert list(map(support.shuffle_count, written)) == [shuffles]
     assert list(map(len, support.files_by_date(lake.bronze(MARKET)).values())) == [1] * 4
     assert lake.bronze(MARKET).read().count() == 48_000
+
+
+def test_the_log_remembers_silver_without_a_shuffle(lake):
+    lake.silver.replace(support.snapshots(quote("bitcoin", at())))
+    with support.writes_with("checksum") as written:
+        UpdateEntry(lake).remember_silver([day(0)])
+    assert list(map(support.shuffle_count, written)) == [0]
