@@ -96,10 +96,10 @@ def update_gold(lake: Lake) -> None:
     stored = lake.gold.read(pending) if lake.gold.exists() else silver.where("false")
     changed = materialize(differing(silver, stored, COIN_DAY))
 
-    coins = changed.select("coin_id").distinct()
-    rows, dates = source.recompute(coins, distinct_dates(changed), *features.coin_features())
+    coins, outdated = changed.select("coin_id").distinct(), distinct_dates(changed)
+    rows, dates = source.recompute(coins, outdated, *features.coin_features())
     polls = POLLS.balanced_for(lake.silver.read(dates))
-    patch(lake.gold, rows, coins, dates, lambda whole_dates: features.add_dominance(in_blocks(whole_dates, polls)))
+    patch(lake.gold, rows, coins, dates, lambda whole: features.add_dominance(in_blocks(whole, polls)), outdated)
     backlog.clear()
 
 

@@ -50,20 +50,25 @@ def patch(
     scope: DataFrame,
     dates: Sequence[date],
     finish: Callable[[DataFrame], DataFrame] = lambda whole_dates: whole_dates,
+    outdated: Sequence[date] = (),
 ) -> None:
     """On the given dates, replace by ``rows`` the stored rows that match a row of ``scope``, such as a coin.
 
     Only the dates that this changes are rewritten. ``finish`` adds the columns that depend on a date's other rows.
+    Dates that are known to be ``outdated`` are rewritten without comparing them first.
     """
     table.finish_rewrite()
     if set(dates).isdisjoint(table.dates()):
         if dates or not table.exists():
             table.overwrite_dates(finish(rows), dates)
         return
-    rows = materialize(rows)
     stored = table.read(dates).select(*rows.columns)
     replaced, kept = (stored.join(scope, scope.columns, how) for how in ("left_semi", "left_anti"))
-    if outdated := distinct_dates(differing(rows, replaced, ["ingestion_date"])):
+    if unsure := set(dates).difference(outdated):
+        rows = materialize(rows)
+        found = differing(on_dates(rows, unsure), on_dates(replaced, unsure), ["ingestion_date"])
+        outdated = [*outdated, *distinct_dates(found)]
+    if outdated:
         table.rewrite_dates(finish(on_dates(union_all([kept, rows]), outdated)), outdated)
 
 

@@ -231,3 +231,11 @@ def test_the_log_remembers_silver_without_a_shuffle(lake):
     with support.writes_with("checksum") as written:
         UpdateEntry(lake).remember_silver([day(0)])
     assert list(map(support.shuffle_count, written)) == [0]
+
+
+def test_dates_that_gained_rows_are_not_stored_once_more_to_compare_them(lake):
+    built(lake, [quote("bitcoin", at()), quote("other", at())])
+    with support.writes_with("rsi_14") as written:
+        add_snapshots(lake, quote("bitcoin", at(hours=1), 90.0), quote("bitcoin", at(days=1)))
+    assert len(written) == 2
+    support.assert_same_rows(lake.gold.read(), add_gold_features(lake.silver.read()).drop(BLOCK))
