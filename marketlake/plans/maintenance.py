@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.relational import union_all
@@ -14,10 +14,12 @@ from marketlake.session import run_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.schemas import FEEDS
 from marketlake.sources.scratch import materialize
-from marketlake.sources.table import Table
+from marketlake.sources.table import BLOCK, Table
 
+FILE_ROWS = 1_000_000
 
-def compact(table: Table, dates: Sequence[date] | None = None) -> DataFrame:
+
+def compact(table: Table, dates: Sequence[date] | None = None, file_rows: int = FILE_ROWS) -> DataFrame:
     """Rewrite dates, by default all, into few files, keeping rows that are equal in all columns once.
 
     Returns each date's rows before and after, and its polls. A stop at any point loses no row: readers
@@ -27,7 +29,7 @@ def compact(table: Table, dates: Sequence[date] | None = None) -> DataFrame:
     dates = table.dates() if dates is None else dates
     fragmented = table.read(dates)
     before = materialize(fragmented.groupBy("ingestion_date").agg(F.count("*").alias("rows_before")))
-    table.rewrite_dates(fragmented.distinct(), dates)
+    table.rewrite_dates(_in_files(fragmented, before, file_rows).distinct(), dates)
     after = (
         table.read(dates)
         .groupBy("ingestion_date")
@@ -42,3 +44,13 @@ def compact_bronze(lake: Lake, dates: Sequence[date] | None = None) -> DataFrame
     named = (report.select(F.lit(feed).alias("source"), "*") for feed, report in zip(FEEDS, reports))
     lake.compaction_report.replace(union_all(named))
     return lake.compaction_report.read()
+
+
+def _in_files(rows: DataFrame, sizes: DataFrame, file_rows: int) -> DataFrame:
+    """Give each date one task per ``file_rows`` rows. Equal rows meet there, so dropping them takes no more shuffle."""
+    files = sizes.select("ingestion_date", F.ceil(F.col("rows_before") / file_rows).alias("_files"))
+    # One row per date, so the calendar bounds both this window and the broadcast.
+    layout = files.withColumn("_first", F.sum("_files").over(Window.orderBy("ingestion_date")) - F.col("_files"))
+    number = (F.col("_first") + F.pmod(F.xxhash64(*rows.columns), "_files")).cast("int")
+    numbered = rows.join(F.broadcast(layout), "ingestion_date").select(*rows.columns, number.alias(BLOCK))
+    return numbered.repartitionById(files.agg(F.sum("_files")).first()[0] or 1, BLOCK)

@@ -12,12 +12,13 @@ from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
 from marketlake.operators.smoothing import wilder_rsi
 from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING, every_nth_position
+from marketlake.plans.maintenance import compact
 from marketlake.queries import gold, spikes
 from marketlake.queries.inputs import market_history
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.scratch import materialize
 from marketlake.sources.table import BLOCK
-from tests.support import AS_IF_HUGE, TINY_SLICES, at, frame, market, quote, settings, snapshots, tuples
+from tests.support import AS_IF_HUGE, TINY_SLICES, at, frame, market, quote, settings, snapshots, tuples, writes_with
 
 ROWS = 60_000
 SMALL_TASKS = {WHOLE_SERIES_ROWS_SETTING: "2000", "spark.sql.shuffle.partitions": "16"}
@@ -209,3 +210,10 @@ def test_short_series_are_not_merged_into_large_tasks(spark):
     with settings({WHOLE_SERIES_ROWS_SETTING: "8000", "spark.sql.shuffle.partitions": "200"}):
         rows = long_history(spark, ROWS).where("coin_id != 'bitcoin'").withColumn("total_volume", F.lit(1.0))
         assert largest_task(features.add_features(rows, features.volume_spike()), "vol_spike_ratio") < ROWS / 12
+
+
+def test_compaction_shuffles_the_rows_once(lake, plan_of):
+    lake.silver.append(snapshots(quote("bitcoin", at())))
+    with writes_with("current_price") as written:
+        compact(lake.silver)
+    assert sum("current_price" in columns for rows in written for columns in shuffled_columns(plan_of(rows))) == 1
