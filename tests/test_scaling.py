@@ -217,3 +217,8 @@ def test_compaction_shuffles_the_rows_once(lake, plan_of):
     with writes_with("current_price") as written:
         compact(lake.silver)
     assert sum("current_price" in columns for rows in written for columns in shuffled_columns(plan_of(rows))) == 1
+
+
+@pytest.mark.parametrize("rows", [3_000_000, 9_000_000])
+def test_more_snapshots_make_more_feature_tasks_and_not_larger_ones(spark, rows):
+    assert rows / features.COINS.balanced_for(long_history(spark, rows)).cuts.tasks <= 75_000
