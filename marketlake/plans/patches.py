@@ -94,7 +94,7 @@ class FeatureSource:
             following = rows.where(history.dated(max(changed) + timedelta(days=1), last))
             last = last if history.sparse_coins(coins, following).isEmpty() else stored[-1]
 
-        needed = [of_coins(rows.where(history.with_lookback(first, last)), coins)]
+        needed = [of_coins(history.dates_and_lookback(rows, first, last), coins)]
         if stored[0] < first - LOOKBACK and (sparse := history.needing_older_rows(coins, rows, first)) is not None:
             needed.append(history.last_prices(of_coins(self._before(first - LOOKBACK), sparse)))
         featured = add_features(union_all(needed), *wanted).where(history.dated(first, last))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.features import add_gold_features
+from marketlake.operators.history import needed_for
 from marketlake.plans import incremental, live, upserts
 from marketlake.plans.ingestion import import_history, stored_bronze
 from marketlake.plans.runs import Run
@@ -239,3 +240,10 @@ def test_dates_that_gained_rows_are_not_stored_once_more_to_compare_them(lake):
         add_snapshots(lake, quote("bitcoin", at(hours=1), 90.0), quote("bitcoin", at(days=1)))
     assert len(written) == 2
     support.assert_same_rows(lake.gold.read(), add_gold_features(lake.silver.read()).drop(BLOCK))
+
+
+def test_rows_of_the_lookback_bring_only_what_features_read():
+    silver = support.snapshots(quote("bitcoin", at()), quote("bitcoin", at(days=1)))
+    needed = needed_for(silver, day(1), day(1))
+    assert support.in_time_order(needed, "total_volume") == [1000.0, 1000.0]
+    assert support.in_time_order(needed, "symbol") == [None, "bit"]
