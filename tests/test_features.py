@@ -169,3 +169,11 @@ def test_two_candles_of_a_coin_may_open_together():
     gold, expected = add_gold_features_to_copies(silver), features.add_gold_features(silver)
     support.assert_same_rows(gold.select(silver.columns), silver)
     support.assert_same_rows(*[rows.select(*silver.columns, "vol_spike_ratio") for rows in (gold, expected)])
+
+
+def test_a_repeated_write_of_gold_does_not_repeat_the_windows_along_coins(capsys):
+    silver = silver_with_copies()
+    gold = add_gold_features_to_copies(silver, for_retries=True)
+    gold.explain("formatted")
+    assert "windowspecdefinition(coin_id" not in capsys.readouterr().out
+    support.assert_same_rows(gold, features.add_gold_features(silver))

@@ -1,8 +1,10 @@
 """The ingestion and transform jobs, with stops and restarts."""
 
 import json
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.operators import parsing
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode
@@ -11,6 +13,7 @@ from marketlake.plans import ingestion, transform
 from marketlake.plans.runs import Run
 from marketlake.queries import bronze_sql
 from marketlake.queries.inputs import landed
+from marketlake.session import run_together
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, FEEDS, MACRO, MARKET
@@ -108,3 +111,17 @@ def test_failed_checks_are_rows_and_do_not_stop_the_others(lake, bronze):
 def test_a_run_id_cannot_point_outside_the_lake(lake):
     with pytest.raises(ValueError, match="run id"):
         Run(lake, "../elsewhere")
+
+
+def test_loads_that_run_side_by_side_read_each_body_once(spark, lake, dirty_dir):
+    data, reads = Dataset(spark, dirty_dir), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: reads.add(1) or body, "string")("body")
+
+    def load(feed):
+        ingestion.load_responses(lake, feed, data.responses(feed).withColumn("body", counted), data.series_map())
+
+    with pytest.MonkeyPatch.context() as patch:
+        # Stands for a cache that misses.
+        patch.setattr(type(data.series_map()), "persist", lambda rows: rows)
+        run_together(spark, *[partial(load, feed) for feed in FEEDS])
+    assert reads.value == sum(data.responses(feed).count() for feed in FEEDS)
