@@ -1,13 +1,21 @@
 """The shape of the plans: few shuffles, narrow scans, and no task that gets a hot key whole."""
 
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import copies, features, panels
-from marketlake.operators.blocks import MAX_BROADCAST_ROWS_SETTING, POLLS, attach_in_place, in_blocks, is_in_blocks
-from marketlake.operators.cleaning import clean_snapshots_in_blocks, priced_snapshots
+from marketlake.operators.blocks import (
+    MAX_BROADCAST_ROWS_SETTING,
+    POLLS,
+    attach_after,
+    attach_in_place,
+    in_blocks,
+    is_in_blocks,
+)
+from marketlake.operators.cleaning import COIN_DAY, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
 from marketlake.operators.smoothing import wilder_rsi
@@ -222,3 +230,14 @@ def test_compaction_shuffles_the_rows_once(lake, plan_of):
 @pytest.mark.parametrize("rows", [3_000_000, 9_000_000])
 def test_more_snapshots_make_more_feature_tasks_and_not_larger_ones(spark, rows):
     assert rows / features.COINS.balanced_for(long_history(spark, rows)).cuts.tasks <= 75_000
+
+
+def test_the_copies_of_a_coin_lie_together_even_if_its_candles_could_be_broadcast(spark):
+    rows = skewed_snapshots(spark, "id")
+    candles = rows.select(*COIN_DAY).distinct().withColumn("open_time", F.explode(F.lit([1, 2])))
+    with settings(SMALL_TASKS):
+        polls = POLLS.balanced_for(rows)
+        joined = attach_after(lambda part: in_blocks(part, polls), rows, candles, COIN_DAY, polls)
+        written = joined.select(BLOCK, *COIN_DAY).collect()
+    runs = [key for key, _ in groupby(written)]
+    assert len(written) == 2 * ROWS and len(runs) == len(set(runs))
