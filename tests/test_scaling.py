@@ -241,3 +241,9 @@ def test_the_copies_of_a_coin_lie_together_even_if_its_candles_could_be_broadcas
         written = joined.select(BLOCK, *COIN_DAY).collect()
     runs = [key for key, _ in groupby(written)]
     assert len(written) == 2 * ROWS and len(runs) == len(set(runs))
+
+
+def test_snapshots_take_no_helper_sums_through_their_shuffle(plan_of):
+    rated = features.add_features(materialize(snapshots(quote("bitcoin", at()))), features.volume_spike())
+    (columns,) = shuffled_columns(plan_of(rated))
+    assert "total_volume" in columns and not any("baseline" in name for name in columns)
