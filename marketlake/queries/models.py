@@ -17,7 +17,14 @@ from marketlake.models.evaluation import judge, latest_date, mark_test_period
 from marketlake.models.forecast import VolumeForecast, daily_examples, forecast_errors
 from marketlake.models.registry import ModelRegistry
 from marketlake.operators import features
-from marketlake.operators.cleaning import COIN_DAY, SNAPSHOT_KEY, clean_snapshots, final_labels, priced_snapshots
+from marketlake.operators.cleaning import (
+    COIN_DAY,
+    SNAPSHOT_KEY,
+    clean_snapshots,
+    final_labels,
+    poll_timeline,
+    priced_snapshots,
+)
 from marketlake.operators.enrichment import daily_macro
 from marketlake.operators.macro import attach_macro
 from marketlake.plans.scoring import model_inputs, release_distance_model
@@ -65,8 +72,9 @@ def anomaly_model_retraining(spark: SparkSession, data_dir: str, lake: Lake | No
     """Retrain the classifier at the end of each of the last weeks, and list the contenders of every run."""
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
     market = data.history(MARKET)
-    silver = attach_macro(clean_snapshots(market), daily_macro(data.history(MACRO)))
-    gold = features.add_gold_features(silver, features.coin_timeline(market))
+    coins, polls = run_together(spark, lambda: features.coin_timeline(market), lambda: poll_timeline(market))
+    silver = attach_macro(clean_snapshots(market, polls), daily_macro(data.history(MACRO)))
+    gold = features.add_gold_features(silver, coins, polls)
     labeled = materialize(gold.join(final_labels(data.labels()), list(SNAPSHOT_KEY), "left_semi"))
     last = latest_date(priced_snapshots(market))
     for weeks_ago in reversed(range(weeks)):

@@ -15,7 +15,7 @@ from marketlake.operators.blocks import (
     in_blocks,
     is_in_blocks,
 )
-from marketlake.operators.cleaning import COIN_DAY, clean_snapshots_in_blocks, priced_snapshots
+from marketlake.operators.cleaning import COIN_DAY, clean_snapshots, clean_snapshots_in_blocks, priced_snapshots
 from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
 from marketlake.operators.smoothing import wilder_rsi
@@ -247,3 +247,11 @@ def test_snapshots_take_no_helper_sums_through_their_shuffle(plan_of):
     rated = features.add_features(materialize(snapshots(quote("bitcoin", at()))), features.volume_spike())
     (columns,) = shuffled_columns(plan_of(rated))
     assert "total_volume" in columns and not any("baseline" in name for name in columns)
+
+
+def test_cleaning_a_long_history_is_not_merged_into_large_tasks(spark):
+    measures = dict.fromkeys(["current_price", "price_change_percentage_24h", "circulating_supply"], F.lit(1.0))
+    bronze = skewed_snapshots(spark, "id * 100").withColumns({"symbol": F.lit("btc"), **measures})
+    with settings(SMALL_TASKS):
+        clean = clean_snapshots(bronze.union(bronze).withColumnRenamed("coin_id", "id"))
+        assert clean.count() == ROWS and largest_task(clean, "current_price") < ROWS / 24
