Work out a batch's dates once in live_dashboard

Symptom: Each batch of live_dashboard reread its responses, its parsed rows and silver only to learn dates that were known already.
Evidence: At sf0.1 the run read 6,163,563 rows in 299 scans and 517 stages. Poll dates were looked up four times per feed and batch, and dates due for a rebuild were still searched for outdated candles and rates.
Fix: A load reads its source once, finds the poll dates once and passes them on. Silver is searched only on dates without new snapshots, and dates that it lacks aren't compared. A poll date without rows now leaves an empty partition in bronze or quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5754 -> 3929 s, shuffle 7.15 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 31.47 -> 17.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 377 -> 445 MB; at 6 GB of input CPU 18108 -> 13791 s, shuffle 49.42 -> 49.55 GB, spill 0.20 -> 0.11 GB, read 189.89 -> 109.11 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 4820 -> 4854 s, shuffle 8.13 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 34.44 -> 21.09 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 411 -> 478 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from contextlib import ExitStack
 from datetime import date
 
@@ -56,28 +56,30 @@ def update_silver(
     A date is looked at if it gains a snapshot or a candle, if it loses a candle to a later poll, or if
     one of its macro values has changed. The work is credited to the log's ``entry``, if there is one.
     """
-    silver = lake.silver.read()
+    silver, stored = lake.silver.read(), set(lake.silver.dates())
 
     def load(feed: str) -> DataFrame:
-        load_new_responses(lake, feed, responses[feed], series_map, entry.run_no if entry else None)
-        return rows_of_responses(lake, feed, responses[feed])
-
-    def load_macro() -> list[date]:
-        observed = distinct_dates(load(MACRO), "date")
-        daily = daily_macro(on_dates(lake.bronze(MACRO).read(), observed, "date"))
-        return distinct_dates(dates_with_outdated_macro(on_dates(silver, observed), daily))
+        polled = load_new_responses(lake, feed, responses[feed], series_map, entry.run_no if entry else None)
+        return rows_of_responses(lake, feed, responses[feed], polled)
 
+    with_snapshots, candles, observed = run_together(
+        lake.spark,
+        lambda: set(distinct_dates(cleaning.priced_snapshots(load(MARKET)))),
+        lambda: cleaning.clean_candles(load(CANDLE), pair_map),
+        lambda: distinct_dates(load(MACRO), "date"),
+    )
+    # Dates with new snapshots are built anew in any case, so only the others are searched for outdated values.
+    others = stored - with_snapshots
     found = run_together(
         lake.spark,
-        lambda: distinct_dates(cleaning.priced_snapshots(load(MARKET))),
-        lambda: _dates_gaining_or_losing(cleaning.clean_candles(load(CANDLE), pair_map), silver),
-        load_macro,
+        lambda: _dates_gaining_or_losing(candles, silver, others),
+        lambda: _dates_with_revised_macro(lake.bronze(MACRO).read(), silver, others.intersection(observed)),
     )
-    concerned = set().union(*found)
+    concerned = with_snapshots.union(*found)
 
     backlog, changed = Backlog(lake.silver), []
     if dates := backlog.add(concerned.intersection(lake.bronze(MARKET).dates())):
-        changed = _rewrite_silver(lake, dates, pair_map, entry)
+        changed = _rewrite_silver(lake, dates, with_snapshots - stored, pair_map, entry)
         backlog.clear()
     return changed
 
@@ -119,20 +121,34 @@ def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> No
     gold.empty_dates([day for day in gold.dates() if first <= day <= last and day not in dates])
 
 
-def _dates_gaining_or_losing(new_candles: DataFrame, silver: DataFrame) -> list[date]:
-    """The dates on which the candles were polled, and those on which silver shows an earlier poll of them."""
+def _dates_gaining_or_losing(new_candles: DataFrame, silver: DataFrame, dates: Collection[date]) -> list[date]:
+    """The dates on which the candles were polled, and those of ``dates`` on which silver shows another poll of them."""
     key = ["coin_id", "open_time"]
     candles = materialize(new_candles.select(*key, "ingestion_date"))
+    gaining, earliest = candles.agg(F.collect_set("ingestion_date"), F.min("open_time")).first()
     # With this filter, Parquet's statistics spare reading the history from before the batch's candles.
-    recent = silver.where(F.col("open_time") >= F.lit(candles.agg(F.min("open_time")).first()[0]))
-    return distinct_dates(union_all([candles, recent.join(candles, key, "left_semi")]))
+    recent = on_dates(silver, set(dates).difference(gaining)).where(F.col("open_time") >= F.lit(earliest))
+    return sorted([*gaining, *distinct_dates(recent.join(candles, key, "left_semi"))])
+
 
+def _dates_with_revised_macro(macro: DataFrame, silver: DataFrame, dates: Collection[date]) -> list[date]:
+    """Those of the dates on which silver carries other macro values than bronze now gives."""
+    daily = daily_macro(on_dates(macro, dates, "date"))
+    return distinct_dates(dates_with_outdated_macro(on_dates(silver, dates), daily))
 
-def _rewrite_silver(lake: Lake, dates: list[date], pair_map: DataFrame, entry: UpdateEntry | None) -> list[date]:
-    """Build the dates anew from bronze, and write and return those that come out otherwise than they are stored."""
+
+def _rewrite_silver(
+    lake: Lake, dates: list[date], missing: set[date], pair_map: DataFrame, entry: UpdateEntry | None
+) -> list[date]:
+    """Build the dates anew from bronze, and write and return those that come out otherwise than they are stored.
+
+    Dates that are known to be ``missing`` from silver are written without comparing them first.
+    """
     rebuilt = enrich(lake.bronze(MARKET).read(dates), *bronze_lookups(lake, pair_map)(dates))
     rebuilt = materialize(rebuilt.drop(BLOCK))
-    if changed := distinct_dates(differing(rebuilt, lake.silver.read(dates), ["ingestion_date"])):
+    unsure = set(dates) - missing
+    found = differing(on_dates(rebuilt, unsure), lake.silver.read(unsure), ["ingestion_date"])
+    if changed := sorted(missing.union(distinct_dates(found))):
         Backlog(lake.gold).add(changed)
         if entry:
             entry.remember_silver(changed)

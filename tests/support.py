@@ -214,6 +214,25 @@ def writes_with(column: str):
         yield written
 
 
+@contextmanager
+def lookups_in(folder: str):
+    """Gather, for each count or other answer that the block fetches from files below a folder, those files."""
+    kind, opened = type(SparkSession.active().range(0)), []
+
+    def noting(action):
+        def note_and_run(rows):
+            if paths := [path for path in rows.inputFiles() if urlparse(folder).path in path]:
+                opened.append(paths)
+            return action(rows)
+
+        return note_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "count", "isEmpty"):
+            patch.setattr(kind, name, noting(getattr(kind, name)))
+        yield opened
+
+
 def shuffle_count(rows: DataFrame) -> int:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")

@@ -11,12 +11,13 @@ from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.features import add_gold_features
 from marketlake.operators.history import needed_for
 from marketlake.plans import incremental, live, upserts
-from marketlake.plans.ingestion import import_history, stored_bronze
+from marketlake.plans.ingestion import import_history, load_new_responses, stored_bronze
 from marketlake.plans.runs import Run
 from marketlake.plans.transform import run_transform
 from marketlake.plans.update_log import UpdateEntry
 from marketlake.sources.landing import LandingZone
 from marketlake.sources.schemas import CANDLE, MACRO, MARKET
+from marketlake.sources.scratch import scratch_root
 from marketlake.sources.table import BLOCK
 from marketlake.streaming import jobs
 from tests import support
@@ -247,3 +248,37 @@ def test_rows_of_the_lookback_bring_only_what_features_read():
     needed = needed_for(silver, day(1), day(1))
     assert support.in_time_order(needed, "total_volume") == [1000.0, 1000.0]
     assert support.in_time_order(needed, "symbol") == [None, "bit"]
+
+
+def test_dates_with_new_snapshots_are_not_searched_for_outdated_candles_or_rates(lake):
+    built(lake, [quote("bitcoin", at(days=number)) for number in (3, 4)])
+    batch = late_and_revised()
+    batch[MARKET] = responses(MARKET, response(1, [{"id": "bitcoin", "current_price": 7}], at(days=3, hours=1)))
+    with support.lookups_in(f"{lake.silver.path}/ingestion_date={day(3)}") as lookups:
+        assert incremental.update_silver(lake, batch, support.pair_map(), support.series_map()) == [day(3), day(4)]
+    # The one that is left compares the rebuilt date with the stored one.
+    assert len(lookups) == 1
+    assert support.in_time_order(lake.silver.read(), "fed_funds_rate") == [5.5] * 3
+
+
+def test_a_load_finds_its_dates_once_and_doubles_nothing_after_a_stop(spark, lake):
+    def load(*answers):
+        return load_new_responses(lake, MARKET, responses(MARKET, *answers), support.series_map())
+
+    first = response(1, [{"id": "bitcoin"}])
+    # Made up for the test: a repeated coin, an element without an id, and days without a body or without elements.
+    odd = [
+        response(2, [{"id": "twice"}, {"id": "twice"}, {"id": None}], at(days=1)),
+        response(3, None, at(days=2)),
+        response(4, [], at(days=3)),
+    ]
+    load(first)
+    with stopped_at("append", lake.state("market_responses")):
+        load(first, *odd)
+    with support.lookups_in(scratch_root(spark)) as lookups:
+        dates = load(first, *odd)
+
+    assert tuples(lake.bronze(MARKET).read(), "response_id", "item_no") == [(1, 0), (2, 0), (2, 1)]
+    assert tuples(lake.quarantine(MARKET).read(), "response_id", "item_no") == [(2, 2), (3, -1)]
+    assert len(lookups) == 1
+    assert (dates, load()) == ([day(number) for number in range(4)], [])
