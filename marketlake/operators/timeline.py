Count silver once per step in gold_incremental

Symptom: gold_incremental scanned silver again and again only to size its tasks and to find coins with little history.
Evidence: At sf0.1 the run read 3,032,595 rows in 67 scans and 150 stages. The rebuild counted silver once per timeline, and the update read its 30-day lookback three times.
Fix: Both timelines of a rebuild share one count and one sample. An update keeps one count per coin, which names the coins that need older rows and sizes the tasks; it samples only if a coin is long enough to be cut. Slice sizes are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2651 -> 2625 s, shuffle 4.93 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.33 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 411 -> 478 MB; at 6 GB of input CPU 9703 -> 7103 s, shuffle 33.00 -> 33.04 GB, spill 0.07 -> 0.07 GB, read 38.30 -> 37.56 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 2893 -> 2109 s, shuffle 5.09 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.79 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -169,6 +169,31 @@ class Timeline:
         return f"pmod(hash({quoted}), {_LANES})" if self.keys else "0"
 
 
+def balanced_together(
+    rows: DataFrame, *timelines: Timeline, total: int | None = None, longest: float = math.inf
+) -> list[Timeline]:
+    """Choose the cuts of all timelines from one count and one sample of rows that hold just their keys and times.
+
+    Pass the ``total`` number of rows and that of the ``longest`` series if they are known. The rows are then
+    read only if a series has to be cut.
+    """
+    total = rows.count() if total is None else total
+    sizes = [_sizes(rows.sparkSession, total, line.max_slice_rows) for line in timelines]
+    # The sample suits the timeline with the smallest slices. The others thin it further.
+    one_in = max(min(slice_rows for slice_rows, _ in sizes) // _SAMPLES_PER_SLICE, 1)
+
+    def choose(line: Timeline, sample: DataFrame, slice_rows: int, whole_rows: int) -> Cuts:
+        if total <= 2 * whole_rows:
+            return Cuts()
+        cuts = line._sample_cuts(sample, slice_rows // one_in, whole_rows // one_in) if longest > whole_rows else []
+        series, positions = frozenset(cut.series for cut in cuts), frozenset(cut.position for cut in cuts)
+        tasks = max(total // slice_rows, len(positions) + 1)
+        return Cuts(series, positions, has_pileup=len(positions) < len(cuts), tasks=tasks)
+
+    with cached(rows.sample(1 / one_in, seed=0)) as sample:
+        return [replace(line, cuts=choose(line, sample, *size)) for line, size in zip(timelines, sizes)]
+
+
 def every_nth_position(ticks: DataFrame, step: int, longer_than: int) -> DataFrame:
     """The ``series`` and ``position`` of the rows that follow ``step``, ``2 * step``, ... rows of each long series.
 

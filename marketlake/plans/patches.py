@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import history
-from marketlake.operators.features import Feature, add_features
+from marketlake.operators.cleaning import SNAPSHOT_KEY
+from marketlake.operators.features import COINS, RSI_LENGTH, Feature, add_features
 from marketlake.operators.history import LOOKBACK, of_coins
 from marketlake.operators.relational import union_all
+from marketlake.operators.timeline import balanced_together
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import materialize
 from marketlake.sources.table import Table, distinct_dates, on_dates
@@ -92,12 +94,17 @@ class FeatureSource:
         first, last = min(changed), max(changed) + LOOKBACK
         if stored[-1] > last:
             following = rows.where(history.dated(max(changed) + timedelta(days=1), last))
-            last = last if history.sparse_coins(coins, following).isEmpty() else stored[-1]
-
-        needed = [of_coins(history.dates_and_lookback(rows, first, last), coins)]
-        if stored[0] < first - LOOKBACK and (sparse := history.needing_older_rows(coins, rows, first)) is not None:
-            needed.append(history.last_prices(of_coins(self._before(first - LOOKBACK), sparse)))
-        featured = add_features(union_all(needed), *wanted).where(history.dated(first, last))
+            last = last if history.sparse_coins(history.row_counts(coins, following)).isEmpty() else stored[-1]
+
+        # One count per coin tells both which coins need older rows and how to spread the work.
+        counts = materialize(history.lookback_counts(coins, rows, first, last))
+        with_older = F.col("rows") + RSI_LENGTH
+        total, longest = counts.agg(F.zeroifnull(F.sum(with_older)), F.zeroifnull(F.max(with_older))).first()
+        needed = of_coins(history.dates_and_lookback(rows, first, last), coins)
+        (timeline,) = balanced_together(needed.select(*SNAPSHOT_KEY), COINS, total=total, longest=longest)
+        if stored[0] < first - LOOKBACK and (sparse := history.needing_older_rows(counts)) is not None:
+            needed = union_all([needed, history.last_prices(of_coins(self._before(first - LOOKBACK), sparse))])
+        featured = add_features(needed, *wanted, timeline=timeline).where(history.dated(first, last))
         return featured, sorted({*changed, *(day for day in stored if first <= day <= last)})
 
     def note_change(self, dates: Sequence[date]) -> None:

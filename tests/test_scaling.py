@@ -19,7 +19,7 @@ from marketlake.operators.cleaning import COIN_DAY, clean_snapshots, clean_snaps
 from marketlake.operators.enrichment import CandleMode, silver_rows
 from marketlake.operators.relational import with_global_rank
 from marketlake.operators.smoothing import wilder_rsi
-from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING, every_nth_position
+from marketlake.operators.timeline import WHOLE_SERIES_ROWS_SETTING, balanced_together, every_nth_position
 from marketlake.plans.maintenance import compact
 from marketlake.queries import gold, spikes
 from marketlake.queries.inputs import market_history
@@ -255,3 +255,16 @@ def test_cleaning_a_long_history_is_not_merged_into_large_tasks(spark):
     with settings(SMALL_TASKS):
         clean = clean_snapshots(bronze.union(bronze).withColumnRenamed("coin_id", "id"))
         assert clean.count() == ROWS and largest_task(clean, "current_price") < ROWS / 24
+
+
+def test_timelines_share_one_count_and_one_sample_and_known_sizes_spare_both(spark):
+    reads, rows = spark.sparkContext.accumulator(0), skewed_snapshots(spark, "id * 100")
+    is_read = F.udf(lambda _: reads.add(1) or True, "boolean")("coin_id")
+    keys = rows.where(is_read).select("coin_id", "ingested_at")
+    with settings(SMALL_TASKS):
+        coins, polls = balanced_together(keys, features.COINS, POLLS)
+        (whole,) = balanced_together(keys, features.COINS, total=ROWS, longest=100)
+    assert reads.value == 2 * ROWS
+    assert coins.cuts.series == {("bitcoin",)} and not whole.is_cut and whole.cuts.tasks == coins.cuts.tasks
+    for line in (coins, polls):
+        assert largest_task(line.gather(line.with_slices(rows)), "coin_id") < ROWS / 12

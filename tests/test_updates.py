@@ -282,3 +282,28 @@ def test_a_load_finds_its_dates_once_and_doubles_nothing_after_a_stop(spark, lak
     assert tuples(lake.quarantine(MARKET).read(), "response_id", "item_no") == [(2, 2), (3, -1)]
     assert len(lookups) == 1
     assert (dates, load()) == ([day(number) for number in range(4)], [])
+
+
+def test_a_rebuild_of_gold_counts_silver_once(lake):
+    with support.lookups_in(lake.silver.path) as lookups:
+        built(lake, [quote("bitcoin", at())])
+    # The other one looks for repeated snapshots.
+    assert len(lookups) == 2
+
+
+def test_an_update_reads_its_lookback_once_to_count_and_once_for_the_features(lake):
+    built(lake, [quote("bitcoin", at(days=number)) for number in (0, 30)])
+    lookback = urlparse(f"{lake.silver.path}/ingestion_date={day(30)}").path
+    with support.lookups_in(lookback) as lookups, support.writes_with("coin_id") as written:
+        add_snapshots(lake, quote("bitcoin", at(days=40)))
+    assert len(lookups) + sum(any(lookback in path for path in rows.inputFiles()) for rows in written) == 2
+
+
+def test_an_update_copes_with_a_hot_coin_beside_nameless_repeated_and_paused_ones(lake):
+    hot = [quote("bitcoin", at(days=39, minutes=number), 9.0 - number % 4) for number in range(40)]
+    built(lake, [*hot, quote("sleeper", at(), 9.0), quote("nameless", at(days=40), id=None, symbol=None)])
+    batch = [quote(coin, at(days=40, hours=1), 5.0, volume=None) for coin in ("bitcoin", "sleeper", "new", "new")]
+    live.append_to_silver(lake, support.market(*batch), live.bronze_lookups(lake, support.pair_map()))
+    with support.settings(support.TINY_SLICES):
+        incremental.update_gold(lake)
+    support.assert_same_rows(lake.gold.read(), add_gold_features(lake.silver.read()).drop(BLOCK))
