@@ -233,6 +233,12 @@ def lookups_in(folder: str):
         yield opened
 
 
+def scan_count(rows: DataFrame, table: Table) -> int:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().count(f"FileScan parquet spark_catalog.{table.identifier}[")
+
+
 def shuffle_count(rows: DataFrame) -> int:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import parsing
+from marketlake.operators import parsing, quality
 from marketlake.operators.enrichment import SILVER_COLUMNS, CandleMode
 from marketlake.operators.features import FEATURE_COLUMNS
 from marketlake.plans import ingestion, transform
@@ -125,3 +125,40 @@ def test_loads_that_run_side_by_side_read_each_body_once(spark, lake, dirty_dir)
         patch.setattr(type(data.series_map()), "persist", lambda rows: rows)
         run_together(spark, *[partial(load, feed) for feed in FEEDS])
     assert reads.value == sum(data.responses(feed).count() for feed in FEEDS)
+
+
+def test_a_refresh_reads_silver_once_for_gold_and_each_table_once_for_the_checks(spark, lake, bronze, tmp_path):
+    ingestion.import_history(Run(lake), bronze)
+    with support.writes_with("coin_id") as built, support.writes_with("check_name") as checked:
+        transform.run_refresh(Run(lake), LandingZone(spark, str(tmp_path)), support.pair_map(), support.series_map())
+    assert sum(support.scan_count(rows, lake.silver) for rows in built) == 1
+    assert [support.scan_count(rows, table) for rows in checked for table in (lake.silver, lake.gold)] == [1, 1]
+
+
+@pytest.mark.parametrize("hours_apart", [0, 1], ids=["equal candles", "other candles"])
+def test_reused_candles_give_the_gold_of_the_stored_silver(lake, bronze, hours_apart):
+    pairs = support.frame("symbol string, coin_id string", [("BTCUSDT", "bitcoin"), ("A", "other"), ("B", "other")])
+    odd_quotes = support.market(quote("bitcoin", at(), volume=1.0), quote("nameless", at(), volume=None, id=None))
+    odd_candles = support.candles(
+        candle(at(), at(), "A"),
+        candle(at(hours=hours_apart), at(hours=2), "B"),
+        candle(at(days=1), at(days=1), close=None),
+        candle(at(days=5), at(days=5)),
+    )
+    bronze |= {MARKET: bronze[MARKET].union(odd_quotes), CANDLE: bronze[CANDLE].union(odd_candles)}
+    transform.run_transform(Run(lake), bronze, pairs, reuse_candles=True)
+    reused = lake.gold.read().toArrow()
+    transform.build_gold(lake, CandleMode.ALL)
+    assert reused.num_rows == 7
+    assert_same_rows(reused, lake.gold.read())
+
+
+def test_an_empty_gold_table_counts_as_no_rows_and_no_sum(bronze):
+    schema = "ingested_at timestamp, rsi_14 double, mcap_dominance_pct double, vol_spike_ratio double"
+    results = quality.acceptance_checks(bronze, bronze[MARKET], support.frame(schema, []))
+    assert tuples(results.where("check_name LIKE 'gold%'"), "check_name", "observed", "passed") == [
+        ("gold_dominance_sums", None, False),
+        ("gold_has_rows", 0.0, False),
+        ("gold_has_spike_ratio", 0.0, False),
+        ("gold_rsi_in_bounds", 0.0, True),
+    ]
